@@ -1,0 +1,120 @@
+"""The list of data folders that make up a stored table.
+
+Every write goes to a new folder, a *segment*, and becomes part of the table when a small numbered
+JSON file in ``_commits`` lists it. Readers therefore see a write whole or not at all, and a job
+that stops halfway leaves the table as it was. The same file records the last batch of each
+stream, so that a batch which Spark replays after a restart is recognised.
+"""
+
+import json
+import uuid
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from gaugeline.storage import Storage
+
+# How many commits a superseded file outlives, for the sake of readers that still use it.
+KEPT_COMMITS = 100
+
+
+class Batch(NamedTuple):
+    """Identifies one micro-batch of one stream across restarts."""
+
+    stream: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Segment:
+    """One data folder of a table, with whatever the table notes about it."""
+
+    name: str
+    notes: dict = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table as one commit left it."""
+
+    version: int
+    definition: dict
+    segments: Sequence[Segment]
+    batches: dict[str, int]
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Tell whether the batch has been applied already."""
+        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
+
+
+class Commits:
+    """Reads and extends the commits of the table at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._storage = Storage(spark, path)
+        self._own_segments: set[str] = set()
+        self._own_superseded: deque[tuple[int, str]] = deque()
+
+    def define(self, definition: dict) -> None:
+        """Create the table, or check that the existing one has this definition."""
+        try:
+            found = self.latest().definition
+        except FileNotFoundError:
+            self._write(Snapshot(0, definition, [], {}))
+            return
+        if found != definition:
+            raise ValueError(f"{self.path} holds a table defined as {found}, not {definition}")
+
+    def latest(self) -> Snapshot:
+        name = self._storage.last_name(f"{self.path}/_commits/*.json")
+        if name is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        content = json.loads(self._storage.read_text(f"{self.path}/_commits/{name}"))
+        segments = [Segment(**segment) for segment in content.pop("segments")]
+        return Snapshot(segments=segments, **content)
+
+    def new_segment(self, **notes: object) -> Segment:
+        """Name a segment that is yet to be written and committed."""
+        segment = Segment(uuid.uuid4().hex, notes)
+        self._own_segments.add(segment.name)
+        return segment
+
+    def folder(self, segment: Segment) -> str:
+        return f"{self.path}/segment={segment.name}"
+
+    def commit(
+        self, change: Callable[[Sequence[Segment]], Sequence[Segment]], batch: Batch | None = None
+    ) -> Snapshot:
+        """Apply ``change`` to the list of segments; if another job commits first, try again."""
+        while True:
+            before = self.latest()
+            if before.holds(batch):
+                return before
+            batches = before.batches | (dict([batch]) if batch else {})
+            segments = change(before.segments)
+            after = Snapshot(before.version + 1, before.definition, segments, batches)
+            try:
+                self._write(after)
+            except FileExistsError:
+                continue
+            self._tidy(before, after)
+            return after
+
+    def _write(self, snapshot: Snapshot) -> None:
+        file = f"{self.path}/_commits/{snapshot.version:012d}.json"
+        self._storage.create_text(file, json.dumps(asdict(snapshot)))
+        self._own_superseded.append((snapshot.version, file))
+
+    def _tidy(self, before: Snapshot, after: Snapshot) -> None:
+        """Remove long superseded commits and segments, but only those this object wrote."""
+        live = {segment.name for segment in after.segments}
+        for segment in before.segments:
+            if segment.name in self._own_segments and segment.name not in live:
+                self._own_segments.remove(segment.name)
+                self._own_superseded.append((after.version, self.folder(segment)))
+        while self._own_superseded[0][0] < after.version - KEPT_COMMITS:
+            self._storage.remove(self._own_superseded.popleft()[1])
