@@ -10,15 +10,16 @@ _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 
 
-def parse_number(text: Column, kind: str = "float") -> Column:
-    """Read decimal text as a finite ``float`` or ``double``."""
-    value = text.try_cast(kind)
-    return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
+def parse_number(column: str, kind: str = "float") -> Column:
+    """Read a column of decimal text as a finite ``float`` or ``double``."""
+    value = f"try_cast(`{column}` AS {kind})"
+    valid = f"`{column}` RLIKE r'{_DECIMAL}' AND abs({value}) < double('infinity')"
+    return F.expr(f"CASE WHEN {valid} THEN {value} END")
 
 
-def parse_integer(text: Column, kind: str = "int") -> Column:
-    """Read signed digits as an ``int`` or ``bigint``; null if they do not fit."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+def parse_integer(column: str, kind: str = "int") -> Column:
+    """Read a column of signed digits as an ``int`` or ``bigint``; null if they do not fit."""
+    return F.expr(f"CASE WHEN `{column}` RLIKE r'{_INTEGER}' THEN try_cast(`{column}` AS {kind}) END")
 
 
 def is_finite(value: Column | str) -> Column:

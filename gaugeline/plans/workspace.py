@@ -7,10 +7,14 @@ from gaugeline.session import scratch_folder
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sources.replay import PollReplay
-from gaugeline.sources.tables import read_table, stream_table
+from gaugeline.sources.tables import read_table, stream_table, table_bytes
 from gaugeline.sources.topics import FolderTopic
 from gaugeline.streaming.run import RunOptions
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEWEST_PARTITIONS = 2
+_BYTES_PER_PARTITION = 1 << 20
+
 
 class Workspace:
     """Opens the recorded tables in ``data_dir``, and names and reads the outputs of one run."""
@@ -19,17 +23,21 @@ class Workspace:
         self._spark = spark
         self._data_dir = data_dir
         self._folder = scratch_folder(spark, "run")
+        self._streamed_bytes = 0
 
     def table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
     def backlog(self, name: str) -> DataFrame:
         """Stream a recorded table as one batch, in which nothing can be late."""
+        self._streamed_bytes += table_bytes(self._spark, self._data_dir, name)
         return stream_table(self._spark, self._data_dir, name)
 
     def replay(self, name: str) -> PollReplay:
         """Prepare to stream a recorded message log poll by poll."""
-        return PollReplay(self.table(name), self.path(f"replay/{name}"))
+        self._streamed_bytes += table_bytes(self._spark, self._data_dir, name)
+        messages = read_table(self._spark, self._data_dir, name, spread=False)
+        return PollReplay(messages, self.path(f"replay/{name}"))
 
     def once(self, job: str = "job") -> RunOptions:
         """Return the options for a job that handles what has arrived and stops."""
@@ -60,8 +68,9 @@ class Workspace:
         return FolderTopic(self.path(name)).stream(self._spark)
 
     def _options(self, job: str, once: bool) -> RunOptions:
-        # Every state partition costs a few files per batch, and one machine gains nothing from
-        # having more of them than cores.
-        context = self._spark.sparkContext
-        partitions = context.defaultParallelism if context.master.startswith("local") else None
-        return RunOptions(self.path(f"checkpoints/{job}"), once=once, state_partitions=partitions)
+        # Every partition of the state costs a task and a few files per batch. The size of a
+        # recording is known, so a small one need not pay for partitions that it cannot fill.
+        wanted = max(_FEWEST_PARTITIONS, self._streamed_bytes // _BYTES_PER_PARTITION)
+        partitions = min(wanted, int(self._spark.conf.get(_PARTITIONS)))
+        settings = {_PARTITIONS: str(partitions)}
+        return RunOptions(self.path(f"checkpoints/{job}"), once=once, settings=settings)

@@ -54,11 +54,8 @@ def typed_access(messages: DataFrame, *fields: str) -> DataFrame:
 
     The code is an int and the size a bigint. The message's sender becomes ``web_server``.
     """
-    integers = {
-        name: parse_integer(F.col(name), kind)
-        for name, kind in _INTEGER_FIELDS.items()
-        if name in fields
-    }
+    kinds = _INTEGER_FIELDS.items()
+    integers = {name: parse_integer(name, kind) for name, kind in kinds if name in fields}
     flat = ACCESS_RECORD.flatten(messages, ["time", *fields])
     typed = with_computed(flat, {"ts": parse_time("time"), **integers})
     return typed.drop("payload", "time").withColumnRenamed("sender", "web_server")

@@ -24,7 +24,7 @@ def alerts_as_text(alerts: DataFrame, host: str) -> DataFrame:
 
 def with_numeric_means(alerts: DataFrame) -> DataFrame:
     """Read the four means of text alerts back as doubles."""
-    return alerts.withColumns({name: parse_number(F.col(name), "double") for name in ALERT_MEANS})
+    return alerts.withColumns({name: parse_number(name, "double") for name in ALERT_MEANS})
 
 
 def alert_versions(messages: DataFrame) -> DataFrame:

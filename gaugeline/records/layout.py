@@ -16,9 +16,8 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into it, so each
     condition on a parsed field would parse the text again. No filter passes a generator.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(values)))
+    return rows.select(*others, F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
 
 
 def record_key(*parts: Column | str) -> Column:
@@ -56,7 +55,7 @@ class RecordLayout:
         """
         columns = self.columns if columns is None else columns
         record = json_object(source, _schema(self._tree(columns)))
-        fields = {name: F.col(_field_name("_record", *self.paths[name])) for name in columns}
+        fields = {name: F.expr(_field_name("_record", *self.paths[name])) for name in columns}
         return (
             with_computed(rows, {"_record": record})
             .withColumns({"well_formed": F.isnotnull("_record"), **fields})

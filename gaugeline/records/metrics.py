@@ -1,8 +1,6 @@
 """Metric records: one machine's CPU, memory, disk, paging, network and system readings."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,10 +44,10 @@ def keyed_metrics(messages: DataFrame) -> DataFrame:
 
 def with_types(flat: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
     """Turn the chosen measures of flat text rows into floats, and add ``event_time``."""
-    numbers = {name: parse_number(F.col(name)) for name in _reported_for(measures)}
+    numbers = {name: parse_number(name) for name in _reported_for(measures)}
     typed = with_computed(flat, {"event_time": parse_time("time"), **numbers})
     if CPU_TOTAL in measures:
-        return typed.withColumn(CPU_TOTAL, reduce(operator.add, map(F.col, _BUSY_STATES)))
+        return typed.withColumn(CPU_TOTAL, F.expr(" + ".join(_BUSY_STATES)))
     return typed
 
 

@@ -9,11 +9,11 @@ stream, so that a batch which Spark replays after a restart is recognised.
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.storage import Storage
 
@@ -118,3 +118,19 @@ class Commits:
                 self._own_superseded.append((after.version, self.folder(segment)))
         while self._own_superseded[0][0] < after.version - KEPT_COMMITS:
             self._storage.remove(self._own_superseded.popleft()[1])
+
+
+def load_folders(
+    spark: SparkSession,
+    folders: Sequence[str],
+    columns: Mapping[str, str],
+    file_format: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """Read data folders with known names and types of columns."""
+    if not folders:
+        # Spark can tell that this is empty, and plans no work for joins with it.
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+        return spark.range(1).selectExpr(*nulls).limit(0)
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return spark.read.load(list(folders), file_format, schema, **options)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.groups import latest_per_key
-from gaugeline.sinks.commits import Batch, Commits, Segment
+from gaugeline.operators.pruning import around_times_of
+from gaugeline.sinks.commits import Batch, Commits, Segment, load_folders
 
 # This many segments of one level are merged into one segment of the next.
 MERGE_WIDTH = 8
@@ -50,39 +51,53 @@ class KeyedTable:
         """Tell whether the batch has been applied already."""
         return self._commits.latest().holds(batch)
 
-    def is_unwritten(self) -> bool:
-        return not self._commits.latest().segments
-
     def read(self) -> DataFrame:
         """Return the table as it is now. Filters on key columns reach the Parquet scan."""
         rows = self._newest(self._spark, self._commits.latest().segments)
-        return rows.where("_live").select(*self.columns)
+        return rows.where("_live").drop("_live", "_version")
+
+    def read_around(self, rows: DataFrame, time: str, before: int = 0, after: int = 0) -> DataFrame:
+        """Return at least the rows whose key column ``time`` is close to a time of ``rows``."""
+        if not self._commits.latest().segments:
+            return self.read()
+        return self.read().where(around_times_of(rows, time, before, after))
 
     def upsert(
-        self, rows: DataFrame, batch: Batch | None = None, remove: DataFrame | None = None
+        self, rows: DataFrame, batch: Batch | None = None, keep: Column | None = None
     ) -> None:
-        """In one step, drop the keys of ``remove`` and then insert or replace ``rows``."""
+        """In one step, insert or replace rows; those that fail ``keep`` remove their key instead.
+
+        A key may come more than once only if the table has an order.
+        """
+        live = F.lit(True) if keep is None else keep.eqNullSafe(True)
+        changes = rows.select(*self.columns, live.alias("_live"))
+        if self._order:
+            changes = latest_per_key(changes, self.key, F.struct(*self._order))
+        self._append(changes, batch)
+
+    def replace(self, old: DataFrame, new: DataFrame, batch: Batch | None = None) -> None:
+        """In one step, remove the keys of the ``old`` rows and then upsert the ``new`` ones."""
+        removals = old.select(*self.key, *self._order, F.lit(False).alias("_live"))
+        additions = new.select(*self.columns, F.lit(True).alias("_live"))
+        changes = additions.unionByName(removals, allowMissingColumns=True)
+        self._append(latest_per_key(changes, self.key, "_live"), batch)
+
+    def compact(self) -> None:
+        """Merge all segments into one, after which reading needs no shuffle."""
+        segments = self._commits.latest().segments
+        if len(segments) > 1:
+            self._merge(self._spark, segments, whole=True)
+
+    def _append(self, changes: DataFrame, batch: Batch | None) -> None:
         snapshot = self._commits.latest()
         if snapshot.holds(batch):
             return
-        changes = rows.select(*self.columns, F.lit(True).alias("_live"))
-        if remove is not None:
-            removals = remove.select(*self.key, *self._order, F.lit(False).alias("_live"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = latest_per_key(changes, self.key, F.struct(*self._order, "_live"))
-
         segment = self._commits.new_segment(level=0)
         version = F.lit(snapshot.version + 1).cast("bigint")
         changes.withColumn("_version", version).write.parquet(self._commits.folder(segment))
         segments = self._commits.commit(lambda live: [*live, segment], batch).segments
         while _due_for_merge(recent := segments[-MERGE_WIDTH:]):
-            segments = self._merge(rows.sparkSession, recent, whole=len(recent) == len(segments))
-
-    def compact(self) -> None:
-        """Merge all segments into one, after which reading needs no shuffle."""
-        segments = self._commits.latest().segments
-        if len(segments) > 1:
-            self._merge(self._spark, segments, whole=True)
+            segments = self._merge(changes.sparkSession, recent, len(recent) == len(segments))
 
     def _merge(
         self, spark: SparkSession, segments: Sequence[Segment], whole: bool
@@ -99,8 +114,7 @@ class KeyedTable:
 
     def _newest(self, spark: SparkSession, segments: Sequence[Segment]) -> DataFrame:
         stored = {**self.columns, "_live": "boolean", "_version": "bigint"}
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in stored.items())
-        rows = spark.read.schema(schema).parquet(*map(self._commits.folder, segments))
+        rows = load_folders(spark, [self._commits.folder(each) for each in segments], stored)
         if len(segments) <= 1:
             return rows
         return latest_per_key(rows, self.key, F.struct(*self._order, "_version"))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.sinks.commits import Batch, Commits, Segment
+from gaugeline.sinks.commits import Batch, Commits, Segment, load_folders
 
 MAIN_LAYER = "main"
 
@@ -155,12 +155,8 @@ class PartitionedTable:
 
     def _load(self, file_format: str, paths: Sequence[str], inside: Mapping[str, str]) -> DataFrame:
         columns = {**inside, **dict.fromkeys(["segment", *self.folders], "string")}
-        return (
-            self._spark.read.format(file_format)
-            .schema(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
-            .options(basePath=self._commits.path, **_OPTIONS.get(file_format, {}))
-            .load(list(paths))
-        )
+        options = {"basePath": self._commits.path, **_OPTIONS.get(file_format, {})}
+        return load_folders(self._spark, paths, columns, file_format, **options)
 
 
 def folder_name(column: str) -> Column:

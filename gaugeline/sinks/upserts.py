@@ -1,15 +1,17 @@
 """Where a job's keyed rows go: a folder, a catalog table or a Kudu table."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.groups import latest_per_key
+from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.keyed import KeyedTable
 
@@ -18,9 +20,13 @@ class UpsertSink(Protocol):
     """A table with one row per key. Writing a batch a second time leaves it unchanged."""
 
     def upsert(
-        self, rows: DataFrame, batch: Batch | None = None, remove: DataFrame | None = None
+        self, rows: DataFrame, batch: Batch | None = None, keep: Column | None = None
     ) -> None:
-        """Drop the keys of ``remove`` and then insert or replace ``rows``."""
+        """Insert or replace rows; those that fail ``keep`` remove their key instead."""
+
+    def holds(self, batch: Batch) -> bool:
+        """Tell whether the table knows that it has the batch, and would skip it."""
+        return False
 
 
 def open_upsert_sink(
@@ -41,7 +47,7 @@ def open_upsert_sink(
 
 
 @dataclass(frozen=True)
-class CatalogTable:
+class CatalogTable(UpsertSink):
     """A catalog table in a format that supports ``MERGE INTO``."""
 
     name: str
@@ -49,20 +55,19 @@ class CatalogTable:
     order: Sequence[str] = ()
 
     def upsert(
-        self, rows: DataFrame, batch: Batch | None = None, remove: DataFrame | None = None
+        self, rows: DataFrame, batch: Batch | None = None, keep: Column | None = None
     ) -> None:
         equal = (F.equal_null(f"{self.name}.{name}", f"changes.{name}") for name in self.key)
         same_key = reduce(operator.and_, equal)
-        if remove is not None:
-            keys = remove.select(*self.key).distinct().alias("changes")
-            keys.mergeInto(self.name, same_key).whenMatched().delete().merge()
-        winners = _winners(rows, self.key, self.order).alias("changes")
-        merge = winners.mergeInto(self.name, same_key)
-        merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        with _kept_and_removed(rows, self.key, self.order, keep) as (kept, removed):
+            if removed is not None:
+                removed.alias("changes").mergeInto(self.name, same_key).whenMatched().delete().merge()
+            merge = kept.alias("changes").mergeInto(self.name, same_key)
+            merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
 
 @dataclass(frozen=True)
-class KuduTable:
+class KuduTable(UpsertSink):
     """A table in Apache Kudu, whose Spark connector must be on the class path."""
 
     masters: str
@@ -71,11 +76,12 @@ class KuduTable:
     order: Sequence[str] = ()
 
     def upsert(
-        self, rows: DataFrame, batch: Batch | None = None, remove: DataFrame | None = None
+        self, rows: DataFrame, batch: Batch | None = None, keep: Column | None = None
     ) -> None:
-        if remove is not None:
-            self._write(remove.select(*self.key), "delete_ignore")
-        self._write(_winners(rows, self.key, self.order), "upsert")
+        with _kept_and_removed(rows, self.key, self.order, keep) as (kept, removed):
+            if removed is not None:
+                self._write(removed, "delete_ignore")
+            self._write(kept, "upsert")
 
     def _write(self, rows: DataFrame, operation: str) -> None:
         options = {"kudu.master": self.masters, "kudu.table": self.name}
@@ -83,5 +89,14 @@ class KuduTable:
         writer.mode("append").save()
 
 
-def _winners(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return latest_per_key(rows, key, F.struct(*order)).drop(*order) if order else rows
+@contextmanager
+def _kept_and_removed(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], keep: Column | None
+) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+    if order:
+        rows = latest_per_key(rows, key, F.struct(*order)).drop(*order)
+    if keep is None:
+        yield rows, None
+        return
+    with cached(rows.withColumn("_kept", keep.eqNullSafe(True))) as marked:
+        yield marked.where("_kept").drop("_kept"), marked.where("NOT _kept").select(*key)

@@ -33,14 +33,15 @@ SCHEMAS = {
 _LIVE_NAMES = {"web_server": "sender", "device": "sender", "row_key": "key", "sample_time": "time"}
 
 # Compressed bytes that are worth a task of their own, and that make Spark split a scan by itself.
-_BYTES_WORTH_A_TASK = 256 << 10
-_BYTES_SPLIT_BY_SPARK = 8 << 20
+_BYTES_WORTH_A_TASK = 512 << 10
+_BYTES_SPLIT_BY_SPARK = 4 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a recorded table."""
-    path = _table_path(data_dir, name)
-    return _prepare(spark.read.schema(SCHEMAS[name]).parquet(path), path)
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read a recorded table; ``spread`` deals a small one over all cores, for parsing."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
+    rows = rows.withColumnsRenamed(_LIVE_NAMES)
+    return _spread(rows, table_bytes(spark, data_dir, name)) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,23 +49,28 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = _table_path(data_dir, name)
     # A file stream takes a single file only when it is given as a pattern.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return _prepare(spark.readStream.schema(SCHEMAS[name]).parquet(pattern), path)
+    rows = spark.readStream.schema(SCHEMAS[name]).parquet(pattern).withColumnsRenamed(_LIVE_NAMES)
+    return _spread(rows, table_bytes(spark, data_dir, name))
+
+
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """Return the size of a recorded table's files."""
+    path = _table_path(data_dir, name)
+    return Storage(spark, path).size(path)
 
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def _prepare(rows: DataFrame, path: str) -> DataFrame:
-    """Rename columns, and deal out a table that is too small for its scan to use every core.
+def _spread(rows: DataFrame, size: int) -> DataFrame:
+    """Deal out a table that is too small for its scan to use every core.
 
     JSON compresses so well that one split of a file can take seconds to parse. Large tables are
     never shuffled here.
     """
-    spark = rows.sparkSession
-    size = Storage(spark, path).size(path)
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     if tasks > 1 and size < cores * _BYTES_SPLIT_BY_SPARK:
-        rows = rows.repartition(tasks, rows.columns[0])
-    return rows.withColumnsRenamed(_LIVE_NAMES)
+        return rows.repartition(tasks, rows.columns[0])
+    return rows

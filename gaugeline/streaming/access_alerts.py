@@ -9,8 +9,6 @@ from gaugeline.functions.web import NOT_FOUND, is_not_found
 from gaugeline.operators.windows import Windows, aggregate_windows
 from gaugeline.records.access import REQUEST_GROUP, requests
 from gaugeline.records.alerts import alerts_as_text
-from gaugeline.sinks.commits import Batch
-from gaugeline.sinks.upserts import open_upsert_sink
 from gaugeline.streaming.run import RunOptions
 from gaugeline.thresholds import ACCESS_WINDOWS, NOT_FOUND_LIMIT
 
@@ -96,15 +94,8 @@ def start_scanner_alerts(
     both = every_request.unionByName(new_missing_pages, allowMissingColumns=True)
     counted = aggregate_windows(both, ["host"], counts)
     candidates = counted.where(F.col("missing_pages") >= min_pages)
-
-    sink = open_upsert_sink(table, candidates, ["host", "window_start"])
     scanning = F.col("not_found") >= F.col("requests") * min_share
-
-    def write(changed: DataFrame, batch: Batch) -> None:
-        sink.upsert(changed.where(scanning), batch, remove=changed.where(~scanning))
-        run.echo(changed.where(scanning))
-
-    return run.for_each_batch(candidates, write)
+    return run.to_keyed_table(candidates, table, ["host", "window_start"], keep=scanning)
 
 
 def start_not_found_spread(

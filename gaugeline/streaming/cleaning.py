@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.times import month_text
 from gaugeline.operators.groups import earliest_per_key
-from gaugeline.operators.pruning import around_times_of
 from gaugeline.records.metrics import ALL_MEASURES, METRIC_RECORD, REPORTED_MEASURES, with_types
+from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sources.topics import open_topic
-from gaugeline.streaming.run import RunOptions, cached
+from gaugeline.streaming.run import RunOptions
 
 
 def check_metrics(messages: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def start_deduplication(
         if digests.holds(batch):
             return
         firsts = earliest_per_key(arrived, key, F.struct("poll_no", "message_id"))
-        known = digests.read().where(around_times_of(arrived, "event_time"))
+        known = digests.read_around(arrived, "event_time")
         with cached(firsts.join(known, key, "left_anti")) as fresh:
             open_topic(topic).publish(fresh, batch)
             run.echo(fresh)

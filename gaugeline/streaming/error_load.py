@@ -8,13 +8,13 @@ from gaugeline.functions.times import MINUTE
 from gaugeline.functions.web import is_server_error
 from gaugeline.operators.groups import named
 from gaugeline.operators.means import combined_totals, mean_of_totals, totals_of
-from gaugeline.operators.pruning import around_times_of
 from gaugeline.operators.sequences import Nearby, with_nearby
 from gaugeline.records.access import requests
 from gaugeline.records.metrics import CPU_TOTAL, DISK_WRITES, named_samples
+from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.keyed import KeyedTable
-from gaugeline.streaming.run import RunOptions, cached
+from gaugeline.streaming.run import RunOptions
 
 _MOMENT = ["web_server", "ts"]
 _ERROR = ["message_id", *_MOMENT, "access_code"]
@@ -51,10 +51,9 @@ def start_errors_with_load(
         new_load = _load_per_second(arrived.where(is_sample))
         load_table.upsert(new_load.withColumn("batch", F.lit(f"{batch.stream}/{batch.number}")), batch)
 
-        after_new_load = around_times_of(arrived.where(is_sample), "ts", after=look_back_seconds)
-        outdated = results.read().where(after_new_load).select(_ERROR)
-        with cached(arrived.where(~is_sample).select(_ERROR).union(outdated)) as due:
-            known = load_table.read().where(around_times_of(due, "ts", before=look_back_seconds))
+        outdated = results.read_around(arrived.where(is_sample), "ts", after=look_back_seconds)
+        with cached(arrived.where(~is_sample)[_ERROR].union(outdated[_ERROR])) as due:
+            known = load_table.read_around(due, "ts", before=look_back_seconds)
             enriched = _with_load(due, known, look_back_seconds)
             results.upsert(enriched, batch)
             run.echo(enriched)

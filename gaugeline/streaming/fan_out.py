@@ -6,16 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.operators.groups import join_with_nulls, named
 from gaugeline.operators.means import combined_totals, mean_of_totals, totals_of
-from gaugeline.operators.pruning import around_times_of
 from gaugeline.operators.windows import Windows
 from gaugeline.records.alerts import alerts_as_text
 from gaugeline.records.metrics import ALERT_MEASURES, DISK_WRITES, keyed_metrics, with_types
+from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.sinks.lake import lake_rows, metrics_lake
 from gaugeline.sinks.upserts import open_upsert_sink
 from gaugeline.streaming.mean_alerts import HOST_WINDOW
-from gaugeline.streaming.run import RunOptions, cached
+from gaugeline.streaming.run import RunOptions
 from gaugeline.streaming.storing import open_metrics_table
 from gaugeline.thresholds import DISK_WRITE_LIMIT, METRIC_WINDOWS
 
@@ -47,7 +47,7 @@ def start_fan_out(
     alert_table = open_upsert_sink(alerts, _as_alerts(shape), ["key"])
     totals_table = KeyedTable.create(spark, totals, shape.dtypes, HOST_WINDOW)
 
-    alerting = mean_of_totals(DISK_WRITES) > threshold
+    alerting = F.col(f"avg_{DISK_WRITES}").cast("double") > threshold
     may_have_alerted = F.col("peak") > threshold
 
     def write(flat: DataFrame, batch: Batch) -> None:
@@ -60,8 +60,7 @@ def start_fan_out(
             cached(_window_totals(flat, windows)) as added,
             cached(_plus_stored(added, totals_table)) as summed,
         ):
-            fell_back = _as_alerts(summed.where(may_have_alerted & ~alerting))
-            alert_table.upsert(_as_alerts(summed.where(alerting)), batch, remove=fell_back)
+            alert_table.upsert(_as_alerts(summed.where(may_have_alerted)), batch, keep=alerting)
             totals_table.upsert(summed, batch)
         run.echo(flat)
 
@@ -74,7 +73,7 @@ def _window_totals(flat: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _plus_stored(added: DataFrame, totals: KeyedTable) -> DataFrame:
-    nearby = totals.read().where(around_times_of(added, "window_start"))
+    nearby = totals.read_around(added, "window_start")
     both = added.unionByName(join_with_nulls(nearby, added, HOST_WINDOW, "left_semi"))
     combined = {**combined_totals(ALERT_MEASURES), "peak": F.max("peak")}
     return both.groupBy(*HOST_WINDOW, "window_end").agg(*named(combined))

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.functions.times import seconds_between
 from gaugeline.operators.spans import find_spans, merge_spans
 from gaugeline.records.metrics import ALERT_MEASURES, named_samples
+from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.keyed import KeyedTable
-from gaugeline.streaming.run import RunOptions, cached
+from gaugeline.streaming.run import RunOptions
 
 SILENCE_SECONDS = 120
 
@@ -53,7 +54,7 @@ def start_silence_alerts(
             touched = spells.read().join(since, "hostname").where(reached).select(fresh.columns)
             merged = merge_spans(fresh.unionByName(touched), ["hostname"], silence_seconds, {})
             changed = merged.withColumn("resumed_at", next_start)
-            spells.upsert(changed, batch, remove=touched)
+            spells.replace(touched, changed, batch)
             run.echo(changed)
 
     times = named_samples(messages, []).select("hostname", "event_time")

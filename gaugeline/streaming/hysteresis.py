@@ -9,9 +9,10 @@ from gaugeline.operators.pruning import earliest_time_of
 from gaugeline.operators.sequences import with_preceding
 from gaugeline.operators.windows import Windows
 from gaugeline.records.metrics import CPU_TOTAL, readings
+from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.keyed import KeyedTable
-from gaugeline.streaming.run import RunOptions, cached
+from gaugeline.streaming.run import RunOptions
 from gaugeline.thresholds import CPU_LIMIT, METRIC_WINDOWS
 
 _ALERT_COLUMNS = [
@@ -86,7 +87,7 @@ def start_hysteresis_alerts(
             recent = history.read().where(minute >= earliest_time_of(rewound, "since"))
             again = rewound.join(recent, "hostname").where(minute >= F.col("since"))
             found = hysteresis_alerts(again, open_above, close_below)
-            alerts.upsert(found, batch, remove=stale)
+            alerts.replace(stale, found, batch)
             run.echo(found)
 
     return run.for_each_batch(means, write)

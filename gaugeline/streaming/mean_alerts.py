@@ -7,17 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.functions.json_text import json_record
 from gaugeline.functions.times import month_text, plain_time_text
 from gaugeline.operators.groups import join_with_nulls
-from gaugeline.operators.pruning import around_times_of
 from gaugeline.operators.windows import Windows, host_means
 from gaugeline.records.alerts import alerts_as_text
 from gaugeline.records.layout import record_key
 from gaugeline.records.metrics import ALERT_MEASURES, DISK_WRITES, samples
+from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sinks.upserts import open_upsert_sink
 from gaugeline.sources.topics import open_topic
-from gaugeline.streaming.run import RunOptions, cached
+from gaugeline.streaming.run import RunOptions
 from gaugeline.thresholds import DISK_WRITE_LIMIT, METRIC_WINDOWS
 
 HOST_WINDOW = ("hostname", "window_start")
@@ -47,27 +47,25 @@ def start_mean_alerts(
     # A window without a single value above the threshold has never alerted, so it needs neither
     # an upsert nor a removal.
     candidates = means.where(F.col("peak") > threshold).drop("peak")
-    alerting = F.col(f"avg_{measure}") > threshold
+    alerting = F.col(f"avg_{measure}").cast("double") > threshold
 
-    def as_text(rows: DataFrame) -> DataFrame:
-        return alerts_as_text(rows.drop("samples"), "hostname")
+    def as_text(typed_rows: DataFrame) -> DataFrame:
+        return alerts_as_text(typed_rows.drop("samples"), "hostname")
 
-    def as_stored(rows: DataFrame) -> DataFrame:
-        return rows if typed else as_text(rows)
-
-    key = HOST_WINDOW if typed else ["key"]
-    sink = open_upsert_sink(table, as_stored(candidates), key) if table else None
+    rows, key = (candidates, HOST_WINDOW) if typed else (as_text(candidates), ["key"])
+    if topic is None:
+        return run.to_keyed_table(rows, table, key, keep=alerting)
+    sink = open_upsert_sink(table, rows, key) if table else None
+    message = [F.col("key").alias("message_key"), json_record("*").alias("payload")]
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        alerts = changed.where(alerting)
         if sink:
-            sink.upsert(as_stored(alerts), batch, remove=as_stored(changed.where(~alerting)))
-        if topic:
-            message = [F.col("key").alias("message_key"), json_record("*").alias("payload")]
-            open_topic(topic).publish(as_text(alerts).select(message), batch)
+            sink.upsert(changed, batch, keep=alerting)
+        alerts = changed.where(alerting)
+        open_topic(topic).publish((as_text(alerts) if typed else alerts).select(message), batch)
         run.echo(alerts)
 
-    return run.for_each_batch(candidates, write)
+    return run.for_each_batch(rows, write)
 
 
 def start_alert_changes(
@@ -104,13 +102,12 @@ def start_alert_changes(
         # The table is written last, so a batch that is replayed is compared with the same alerts.
         if current.holds(batch):
             return
-        before = current.read().where(around_times_of(changed, "window_start"))
-        before = before.withColumnRenamed(mean, "previous_mean")
+        before = current.read_around(changed, "window_start").withColumnRenamed(mean, "previous_mean")
         compared = join_with_nulls(changed, before, HOST_WINDOW, "left")
         with cached(compared.withColumn("change", change).dropna(subset="change")) as changes:
             open_topic(topic).publish(changes.select(message), batch)
             run.echo(changes)
-            current.upsert(changes.where(alerts_now), batch, remove=changes.where(~alerts_now))
+            current.upsert(changes, batch, keep=alerts_now)
 
     return run.for_each_batch(candidates, write)
 

@@ -4,12 +4,13 @@ import json
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.upserts import open_upsert_sink
 from gaugeline.storage import Storage
@@ -38,15 +39,15 @@ class RunOptions:
         once: Process what has arrived and stop, instead of following the input.
         every: The least time between batches while following the input.
         console: Print a sample of each batch's output.
-        state_partitions: Partitions of the job's state, fixed at its first start. By default the
-            session's number of shuffle partitions.
+        settings: Spark SQL settings for this job alone. ``spark.sql.shuffle.partitions`` at its
+            first start fixes how many partitions its state has.
     """
 
     checkpoint: str
     once: bool = False
     every: str = "0 seconds"
     console: bool = False
-    state_partitions: int | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def for_each_batch(
         self, rows: DataFrame, write: BatchWriter, mode: str = "update"
@@ -61,15 +62,22 @@ class RunOptions:
 
         return self._start_batches(rows, write_cached, mode)
 
-    def to_keyed_table(self, rows: DataFrame, table: str, key: Sequence[str]) -> StreamingQuery:
-        """Start upserting the changed rows of a streaming aggregation into a table."""
+    def to_keyed_table(
+        self, rows: DataFrame, table: str, key: Sequence[str], keep: Column | None = None
+    ) -> StreamingQuery:
+        """Start upserting the changed rows of an aggregation; those failing ``keep`` are removed."""
         sink = open_upsert_sink(table, rows, key)
 
         def write(changed: DataFrame, batch: Batch) -> None:
-            sink.upsert(changed, batch)
-            self.echo(changed)
+            if sink.holds(batch):
+                # Spark updates the job's state only as the rows of the batch are read.
+                changed.count()
+            else:
+                sink.upsert(changed, batch, keep)
+            self.echo(changed if keep is None else changed.where(keep))
 
-        return self.for_each_batch(rows, write)
+        start = self.for_each_batch if self.console else self._start_batches
+        return start(rows, write, "update")
 
     def to_sink(self, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Start writing a stream that has no state to a single output, without caching it."""
@@ -109,23 +117,12 @@ class RunOptions:
     def _start(self, spark: SparkSession, writer: DataStreamWriter, mode: str) -> StreamingQuery:
         # Only a job that emits windows as they close needs batches without input.
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower()}
-        if self.state_partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"availableNow": True} if self.once else {"processingTime": self.every}
         writer = writer.outputMode(mode).trigger(**trigger)
-        with _session_settings(spark, _STREAM_SETTINGS | settings):
+        with _session_settings(spark, {**_STREAM_SETTINGS, **settings, **self.settings}):
             return writer.start(checkpointLocation=self.checkpoint)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several outputs are written from them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for a moment. A query copies its session when it starts, so it keeps them."""

@@ -10,9 +10,10 @@ from gaugeline.operators.groups import join_with_nulls, named
 from gaugeline.operators.pruning import earliest_time_of
 from gaugeline.operators.spans import find_spans, merge_spans
 from gaugeline.records.access import requests
+from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.keyed import KeyedTable
-from gaugeline.streaming.run import RunOptions, cached
+from gaugeline.streaming.run import RunOptions
 
 _CLIENT = ["host", "agent"]
 _TOTALS = {"requests": F.sum, "not_found": F.sum, "bytes_sent": F.try_sum}
@@ -41,7 +42,7 @@ def start_sessions(
             touched = _within_reach(sessions.read(), fresh, gap_seconds)
             both = fresh.union(touched)
             merged = merge_spans(both, _CLIENT, gap_seconds, _TOTALS).withColumnsRenamed(_BOUNDS)
-            sessions.upsert(merged, batch, remove=touched)
+            sessions.replace(touched, merged, batch)
             run.echo(merged)
 
     counted = {
