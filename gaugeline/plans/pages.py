@@ -20,17 +20,17 @@ def pages_gone_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_pages.vanished_pages(_messages(spark, data_dir))
 
 
-def broken_links(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
+def broken_links(spark: SparkSession, data_dir: str, *, site: str = SITE) -> DataFrame:
     """Trace 404 answers back to the site's own pages that link to them."""
     return links.failing_links(_messages(spark, data_dir), site)
 
 
-def page_importance(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
+def page_importance(spark: SparkSession, data_dir: str, *, site: str = SITE) -> DataFrame:
     """Score pages by the links that lead to them, beside their number of 404s."""
     return links.importance(_messages(spark, data_dir), site)
 
 
-def page_link_depth(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
+def page_link_depth(spark: SparkSession, data_dir: str, *, site: str = SITE) -> DataFrame:
     """Count the links between the home page and every page, beside its number of 404s."""
     return links.depths(_messages(spark, data_dir), site)
 

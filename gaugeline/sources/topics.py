@@ -45,14 +45,18 @@ class Topic(Protocol):
 
 
 def open_topic(location: str) -> Topic:
-    """Open ``kafka://brokers/name?option=value`` or a folder that stands for a topic."""
-    if not location.startswith("kafka://"):
-        return FolderTopic(location.rstrip("/"))
-    address, _, options = location.removeprefix("kafka://").partition("?")
-    brokers, _, name = address.partition("/")
+    """Open ``kafka://brokers/name`` or a folder that stands for a topic.
+
+    Options for Spark's source may follow either, as in ``?maxOffsetsPerTrigger=100000``.
+    """
+    address, _, query = location.partition("?")
+    options = dict(parse_qsl(query))
+    if not address.startswith("kafka://"):
+        return FolderTopic(address.rstrip("/"), options)
+    brokers, _, name = address.removeprefix("kafka://").partition("/")
     if not brokers or not name:
-        raise ValueError(f"expected kafka://brokers/name, got kafka://{address}")
-    return KafkaTopic(brokers, name, dict(parse_qsl(options)))
+        raise ValueError(f"expected kafka://brokers/name, got {address}")
+    return KafkaTopic(brokers, name, options)
 
 
 @dataclass(frozen=True)
@@ -64,10 +68,12 @@ class FolderTopic:
     """
 
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         Storage(spark, self.path).make_folder(self.path)
-        return spark.readStream.schema(_MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        reader = spark.readStream.schema(_MESSAGE_SCHEMA).options(**self.options)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         paths = [self.path] if Storage(spark, self.path).exists(self.path) else []

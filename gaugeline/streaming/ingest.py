@@ -14,6 +14,13 @@ from gaugeline.sources.topics import open_topic
 from gaugeline.streaming.routing import routed_as_messages
 from gaugeline.streaming.run import RunOptions
 
+_LINE_AS_MESSAGE = {"line_id": "message_id", "line": "payload"}
+
+
+def start_line_forwarding(lines: DataFrame, run: RunOptions, *, topic: str) -> StreamingQuery:
+    """Publish every line unchanged, for files that already hold one JSON message per line."""
+    return run.to_sink(lines.withColumnsRenamed(_LINE_AS_MESSAGE), open_topic(topic).publish)
+
 
 def start_sensor_ingest(lines: DataFrame, run: RunOptions, *, topic: str) -> StreamingQuery:
     """Publish the lines of JSON sensor logs that report a state, with all their fields."""
@@ -42,7 +49,7 @@ def start_access_log_ingest(
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        messages = rows.where("fits").withColumnsRenamed({"line_id": "message_id", "line": "payload"})
+        messages = rows.where("fits").withColumnsRenamed(_LINE_AS_MESSAGE)
         open_topic(topic).publish(messages, batch)
         if rejected:
             rejected.append(rows.where(misfit), batch)
