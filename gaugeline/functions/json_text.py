@@ -13,20 +13,21 @@ STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(text: Column | str, schema: StructType) -> Column:
-    """Parse text that is exactly one JSON object; anything else gives null.
+def json_objects(text: Column | str, schema: StructType) -> Column:
+    """Parse text as a list of JSON objects, for :func:`only_object` to pick from.
 
     ``from_json`` alone stops reading at the first closing brace, and gives the same result for
     junk as for an empty object. Parsing the text inside an envelope exposes both cases.
     """
     envelope = StructType().add("values", ArrayType(schema)).add("closed", "boolean")
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    return F.from_json(wrapped, envelope, _STRICT)
 
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["closed"] & (F.size(values) == 1), F.get(values, 0))
 
-    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), only_value), 0)
+def only_object(parsed: Column) -> Column:
+    """Return the object that :func:`json_objects` found; null unless that was the whole text."""
+    values = parsed["values"]
+    return F.when(parsed["closed"] & (F.size(values) == 1), F.get(values, 0))
 
 
 def json_record(*fields: Column | str) -> Column:

@@ -15,7 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.session import materialize
+from gaugeline.session import materialize, send_with_tasks
+
+send_with_tasks(__name__)
 
 _STRETCH = 512
 _FEWEST_GROUPS = 3

@@ -1,55 +1,87 @@
 """Graph algorithms over a DataFrame of distinct ``source`` and ``target`` links.
 
-Every step is a join and an aggregation between stored results. Spark therefore knows the size of
-both sides, broadcasts one only if it is small, and splits the partitions of very large hubs.
+Every step is a join and an aggregation whose result is stored. A lost executor therefore costs at
+most one step, and Spark knows the size of both sides and broadcasts one only if it is small.
 """
 
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.session import materialize
+from gaugeline.session import cached, materialize, materialize_and_measure
 
+LINKS_PER_BUNDLE = 100_000
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+_BUNDLE = ["source", "bundle"]
+# A search stores its levels together once it has more than these, to keep its plans short.
+_MOST_LEVELS_APART = 8
+
+
+def page_rank(
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 5e-4,
+    bundle_size: int = LINKS_PER_BUNDLE,
+) -> DataFrame:
     """Return each ``node`` with its PageRank ``score``, to within a relative ``tolerance``.
 
     Every node starts with one unit, and each step passes on along the links what arrived in the
     step before. A score is all that ever arrived. Once no node receives more than ``tolerance``,
     what is still to come is at most that share of any score. Nodes without links need no special
     care: spreading their score evenly would only scale all scores, which are normalised anyway.
+
+    The links are shuffled once, those of a hub in several bundles; a step moves only scores.
+    ``links`` is read twice.
     """
-    links = materialize(links)
     ends = F.stack(F.lit(2), "source", F.lit(1), "target", F.lit(0)).alias("node", "leaving")
     nodes = links.select(ends).groupBy("node").agg(F.sum("leaving").alias("leaving"))
     state = materialize(nodes.withColumns({"score": F.lit(1.0), "arrived": F.lit(1.0)}))
 
-    share = F.try_divide(F.col("arrived") * damping, "leaving")
-    while not state.where(F.col("arrived") > tolerance).isEmpty():
-        senders = state.select(F.col("node").alias("source"), share.alias("arrived"))
-        passed = links.join(senders, "source").select(
-            F.col("target").alias("node"), F.lit(0), F.col("arrived").alias("score"), "arrived"
-        )
-        both = state.withColumn("arrived", F.lit(0.0)).union(passed)
-        state = materialize(both.groupBy("node").sum(*state.columns[1:]).toDF(*state.columns))
+    source, bundles = F.col("node").alias("source"), F.ceil(F.col("leaving") / bundle_size)
+    hubs = state.where(bundles > 1).select(source, bundles.alias("bundles"))
+    bundle = F.zeroifnull(F.pmod(F.xxhash64("target"), "bundles")).alias("bundle")
+    bundled = links.join(hubs, "source", "left").select("source", bundle, "target")
+
+    every_bundle = F.explode(F.sequence(F.lit(0), bundles - 1)).alias("bundle")
+    sent = [source, every_bundle, (F.col("arrived") * damping / F.col("leaving")).alias("share")]
+    sums = [F.sum(name).alias(name) for name in ("leaving", "score", "arrived")]
+    with cached(bundled.repartition(*_BUNDLE).sortWithinPartitions(*_BUNDLE)) as placed:
+        most_arrived = 1.0
+        while most_arrived > tolerance:
+            passed = placed.join(state.where("leaving > 0").select(sent), _BUNDLE)
+            kept = state.selectExpr("node", "leaving", "score", "0D AS arrived")
+            both = kept.union(passed.selectExpr("target", "0", "share", "share"))
+            state, most_arrived = materialize_and_measure(
+                both.groupBy("node").agg(*sums), F.zeroifnull(F.max("arrived"))
+            )
 
     total = state.agg(F.sum("score")).scalar()
     return state.select("node", (F.col("score") / total).alias("score"))
 
 
 def link_depths(links: DataFrame, origin: str) -> DataFrame:
-    """Return each ``node`` that ``origin`` leads to, with the least number of links as ``depth``."""
+    """Return each ``node`` that ``origin`` leads to, with the fewest links needed as ``depth``.
+
+    A step follows the links of the nodes found last. That frontier is stored by itself, so while
+    it is small the links are only scanned and not shuffled.
+    """
     links = materialize(links)
-    reached = links.sparkSession.range(1).select(F.lit(origin).alias("node"), F.lit(0).alias("depth"))
-    depth = 0
-    while not (frontier := reached.where(F.col("depth") == depth)).isEmpty():
-        depth += 1
-        followed = links.join(frontier, F.col("source") == F.col("node"), "left_semi")
-        both = reached.union(followed.select("target", F.lit(depth)))
-        reached = materialize(both.groupBy("node").agg(F.min("depth").alias("depth")))
-    return reached
+    start = F.struct(F.lit(origin).alias("node"), F.lit(0).alias("depth"))
+    frontier = links.sparkSession.tvf.inline(F.array(start))
+    levels = [frontier]
+    for depth in count(1):
+        reached = reduce(DataFrame.union, levels)
+        if len(levels) > _MOST_LEVELS_APART:
+            reached = materialize(reached)
+            levels = [reached]
+        followed = links.join(frontier.selectExpr("node AS source"), "source", "left_semi")
+        found = followed.selectExpr("target AS node").distinct().join(reached, "node", "left_anti")
+        frontier, size = materialize_and_measure(found, F.count("*"))
+        if not size:
+            return reached
+        levels.append(frontier.withColumn("depth", F.lit(depth)))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -59,12 +91,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     neighbour that comes first in a fresh pseudo-random order. The graph shrinks by a constant
     factor per step, so even a long chain takes only a logarithmic number of steps.
     """
+    lower, upper = F.least("source", "target"), F.greatest("source", "target")
     merges = []
     for step in count():
-        lower, upper = F.least("source", "target"), F.greatest("source", "target")
         proper = links.where(lower != upper).select(lower.alias("source"), upper.alias("target"))
-        links = materialize(proper.distinct())
-        if links.isEmpty():
+        links, size = materialize_and_measure(proper.distinct(), F.count("*"))
+        if not size:
             break
         merges.append(materialize(_first_neighbours(links, step)))
         links = _rename(_rename(links, "source", merges[-1]), "target", merges[-1])
@@ -74,9 +106,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = ["source", "target"]
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ends]
-    choices = links.select(F.explode(F.array(*ends)).alias("_old"), F.least(*ranked).alias("first"))
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    first = F.least(ranked("source"), ranked("target")).alias("first")
+    choices = links.select(F.explode(F.array("source", "target")).alias("_old"), first)
     return choices.groupBy("_old").agg(F.min("first")["node"].alias("_new"))
 
 

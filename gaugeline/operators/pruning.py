@@ -12,24 +12,34 @@ _MOST_RANGES = 32
 
 
 def around_times_of(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> Column:
-    """Return a filter on ``time`` that passes at least the times of ``rows`` and their margins.
+    """Return a filter on ``time`` that passes at least the times of ``rows`` and their margins."""
+    return around_spans_of(rows, time, time, before, after)
+
+
+def around_spans_of(
+    rows: DataFrame, start: str, end: str, before: int = 0, after: int = 0
+) -> Column:
+    """Return a filter that passes at least the spans that touch those of ``rows`` or their margins.
 
     The filter consists of constants, so Parquet can skip everything else. It has one range per
     day, as a single clock reset to years ago would make one overall range useless. A batch that
     spans very many days gets no narrowing.
     """
-    seconds = F.unix_seconds(time)
-    days = rows.dropna(subset=[time]).groupBy(period_number(time, DAY))
-    ranges = days.agg(F.min(seconds) - before, F.max(seconds) + after).take(_MOST_RANGES + 1)
+    days = rows.dropna(subset=[start]).groupBy(period_number(start, DAY))
+    bounds = F.unix_seconds(F.min(start)) - before, F.unix_seconds(F.max(end)) + after
+    ranges = days.agg(*bounds).take(_MOST_RANGES + 1)
     if len(ranges) > _MOST_RANGES:
         return F.lit(True)
-    inside = (F.col(time).between(_instant(first), _instant(last)) for _, first, last in ranges)
-    return reduce(operator.or_, inside, F.lit(False))
+    touching = (
+        (F.col(end) >= _instant(first)) & (F.col(start) <= _instant(last))
+        for _, first, last in ranges
+    )
+    return reduce(operator.or_, touching, F.lit(False))
 
 
-def earliest_time_of(rows: DataFrame, time: str, before: int = 0) -> Column:
-    """Return the earliest time of ``rows``, less a margin, as a constant; null without rows."""
-    return _instant(rows.agg(F.min(F.unix_seconds(time)) - before).first()[0])
+def earliest_time_of(rows: DataFrame, time: str) -> Column:
+    """Return the earliest time of ``rows`` as a constant; null without rows."""
+    return _instant(rows.agg(F.unix_seconds(F.min(time))).first()[0])
 
 
 def _instant(seconds: int | None) -> Column:

@@ -33,7 +33,7 @@ def not_found_alerts_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_log_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the access logs of all servers, run the 404 alert on that topic, and return it."""
     work = Workspace(spark, data_dir)
-    lines = work.backlog("access_lines")
+    lines = work.stream("access_lines")
     start_access_log_ingest(lines, work.once("ingest"), topic=work.path("topic")).awaitTermination()
     published, table = work.follow_topic("topic"), work.path("table")
     start_status_alerts(published, work.once("alerts"), table=table, typed=True).awaitTermination()

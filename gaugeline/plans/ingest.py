@@ -19,7 +19,7 @@ from gaugeline.streaming.routing import start_tag_grep, start_tag_routing, start
 def sensor_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sensor lines that report a state, and return the messages."""
     work = Workspace(spark, data_dir)
-    lines = work.backlog("sensor_lines")
+    lines = work.stream("sensor_lines")
     start_sensor_ingest(lines, work.once(), topic=work.path(SENSOR_TOPIC)).awaitTermination()
     return (
         sensor_readings(work.read_topic(SENSOR_TOPIC), source="payload")
@@ -43,7 +43,7 @@ def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp and publish the collected metric records, and return the messages as flat rows."""
     work = Workspace(spark, data_dir)
-    records = work.backlog("collector_records")
+    records = work.stream("collector_records")
     start_metrics_ingest(records, work.once(), topic=work.path(METRICS_TOPIC)).awaitTermination()
     published = METRIC_RECORD.flatten(work.read_topic(METRICS_TOPIC))
     return published.select(F.col("message_id").alias("record_id"), "topic", *METRIC_RECORD.columns)
@@ -53,14 +53,14 @@ def tag_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the collected records along the standard routes, and return where each one went."""
     work = Workspace(spark, data_dir)
     outputs = {"topics": work.path("topics/{topic}"), **work.paths("files", "ledger")}
-    start_tag_routing(work.backlog("collector_records"), work.once(), **outputs).awaitTermination()
+    start_tag_routing(work.stream("collector_records"), work.once(), **outputs).awaitTermination()
     return work.read_partitioned("ledger")
 
 
 def sample_tag_grep_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the ``sample`` records whose message mentions a sample, and return the archive."""
     work = Workspace(spark, data_dir)
-    records = work.backlog("collector_records")
+    records = work.stream("collector_records")
     start_tag_grep(records, work.once(), folder=work.path("archive")).awaitTermination()
     return work.read_partitioned("archive")
 
@@ -68,7 +68,7 @@ def sample_tag_grep_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store records in the tables that their tags name, and return the stored and failed ones."""
     work = Workspace(spark, data_dir)
-    records = work.backlog("collector_records")
+    records = work.stream("collector_records")
     start_tag_tables(records, work.once(), **work.paths("warehouse", "failed")).awaitTermination()
     stored = work.read_partitioned("warehouse").withColumn("status", F.lit("stored"))
     failed = work.read_partitioned("failed").withColumn("status", F.lit("failed"))
@@ -80,5 +80,5 @@ def tag_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest_access_logs(spark: SparkSession, data_dir: str) -> Workspace:
     work = Workspace(spark, data_dir)
     outputs = {"topic": work.path(ACCESS_TOPIC), "rejects": work.path("rejects")}
-    start_access_log_ingest(work.backlog("access_lines"), work.once(), **outputs).awaitTermination()
+    start_access_log_ingest(work.stream("access_lines"), work.once(), **outputs).awaitTermination()
     return work

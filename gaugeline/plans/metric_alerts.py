@@ -82,7 +82,7 @@ def cpu_hysteresis_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the periods of over two minutes in which a host did not report."""
     work = Workspace(spark, data_dir)
-    messages = work.backlog("metric_messages")
+    messages = work.stream("metric_messages")
     start_silence_alerts(messages, work.once(), table=work.path("table")).awaitTermination()
     return read_silences(spark, work.path("table"))
 

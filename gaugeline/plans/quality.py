@@ -24,7 +24,7 @@ _LAYOUTS = {
 def metrics_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the metrics stream, and return the messages set aside with their reasons."""
     work = Workspace(spark, data_dir)
-    messages = work.backlog("metric_messages")
+    messages = work.stream("metric_messages")
     start_quarantine(messages, work.once(), **work.paths("clean", "quarantine")).awaitTermination()
     return work.read_partitioned("quarantine")
 

@@ -27,7 +27,7 @@ from gaugeline.streaming.storing import (
 def metrics_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric messages into a keyed table, and return its row for each host and time."""
     work = Workspace(spark, data_dir)
-    messages = work.backlog("metric_messages")
+    messages = work.stream("metric_messages")
     start_metrics_upsert(messages, work.once(), table=work.path("table")).awaitTermination()
     return work.read_keyed("table").drop("message_id")
 
@@ -35,7 +35,7 @@ def metrics_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric messages into a lake by host and month, and return its rows."""
     work = Workspace(spark, data_dir)
-    messages = work.backlog("metric_messages")
+    messages = work.stream("metric_messages")
     start_metrics_lake(messages, work.once(), lake=work.path("lake")).awaitTermination()
     return work.read_partitioned("lake")
 
@@ -43,7 +43,7 @@ def metrics_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert messages into a JSON archive by host and month, and return its rows."""
     work = Workspace(spark, data_dir)
-    messages = work.backlog("alert_messages")
+    messages = work.stream("alert_messages")
     start_alert_archive(messages, work.once(), archive=work.path("archive")).awaitTermination()
     return work.read_partitioned("archive")
 
@@ -55,7 +55,7 @@ def metrics_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     outputs = work.paths("lake", "table", "alerts", "totals")
-    start_fan_out(work.backlog("metric_messages"), work.once(), **outputs).awaitTermination()
+    start_fan_out(work.stream("metric_messages"), work.once(), **outputs).awaitTermination()
     sinks = {
         "lake_rows": work.read_partitioned("lake"),
         "keyed_rows": work.read_keyed("table"),

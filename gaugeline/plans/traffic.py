@@ -41,7 +41,7 @@ def status_counts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests into visits that end after half an hour's pause, and return them."""
     work = Workspace(spark, data_dir)
-    messages = work.backlog("access_messages")
+    messages = work.stream("access_messages")
     start_sessions(messages, work.once(), table=work.path("table")).awaitTermination()
     return work.read_keyed("table")
 
@@ -66,7 +66,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def server_errors_with_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds, and return each server error with its machine's load in the last minute."""
     work = Workspace(spark, data_dir)
-    feeds = work.backlog("access_messages"), work.backlog("metric_messages")
+    feeds = work.stream("access_messages"), work.stream("metric_messages")
     start_errors_with_load(*feeds, work.once(), **work.paths("table", "load")).awaitTermination()
     return work.read_keyed("table")
 

@@ -10,14 +10,14 @@ from gaugeline.sources.replay import PollReplay
 from gaugeline.sources.tables import read_table, stream_table, table_bytes
 from gaugeline.sources.topics import FolderTopic
 from gaugeline.streaming.run import RunOptions
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_FEWEST_PARTITIONS = 2
-_BYTES_PER_PARTITION = 1 << 20
+from gaugeline.streaming.settings import batch_bytes, sized_for
 
 
 class Workspace:
-    """Opens the recorded tables in ``data_dir``, and names and reads the outputs of one run."""
+    """Opens the recorded tables in ``data_dir``, and names and reads the outputs of one run.
+
+    Open a job's inputs before asking for its options: its state is sized to fit them.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
@@ -28,6 +28,11 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
+    def stream(self, name: str) -> DataFrame:
+        """Stream a recorded table in batches of bounded size, for a job with no lateness limit."""
+        self._streamed_bytes += table_bytes(self._spark, self._data_dir, name)
+        return stream_table(self._spark, self._data_dir, name, batch_bytes(self._spark))
+
     def backlog(self, name: str) -> DataFrame:
         """Stream a recorded table as one batch, in which nothing can be late."""
         self._streamed_bytes += table_bytes(self._spark, self._data_dir, name)
@@ -36,8 +41,7 @@ class Workspace:
     def replay(self, name: str) -> PollReplay:
         """Prepare to stream a recorded message log poll by poll."""
         self._streamed_bytes += table_bytes(self._spark, self._data_dir, name)
-        messages = read_table(self._spark, self._data_dir, name, spread=False)
-        return PollReplay(messages, self.path(f"replay/{name}"))
+        return PollReplay(self.table(name), self.path(f"replay/{name}"))
 
     def once(self, job: str = "job") -> RunOptions:
         """Return the options for a job that handles what has arrived and stops."""
@@ -68,9 +72,5 @@ class Workspace:
         return FolderTopic(self.path(name)).stream(self._spark)
 
     def _options(self, job: str, once: bool) -> RunOptions:
-        # Every partition of the state costs a task and a few files per batch. The size of a
-        # recording is known, so a small one need not pay for partitions that it cannot fill.
-        wanted = max(_FEWEST_PARTITIONS, self._streamed_bytes // _BYTES_PER_PARTITION)
-        partitions = min(wanted, int(self._spark.conf.get(_PARTITIONS)))
-        settings = {_PARTITIONS: str(partitions)}
+        settings = sized_for(self._spark, self._streamed_bytes)
         return RunOptions(self.path(f"checkpoints/{job}"), once=once, settings=settings)

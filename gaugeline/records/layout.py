@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from gaugeline.functions.json_text import json_object, json_record
+from gaugeline.functions.json_text import json_objects, json_record, only_object
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -54,10 +54,10 @@ class RecordLayout:
         chosen are skipped by the parser.
         """
         columns = self.columns if columns is None else columns
-        record = json_object(source, _schema(self._tree(columns)))
+        parsed = with_computed(rows, {"_record": json_objects(source, _schema(self._tree(columns)))})
         fields = {name: F.expr(_field_name("_record", *self.paths[name])) for name in columns}
         return (
-            with_computed(rows, {"_record": record})
+            parsed.withColumn("_record", only_object(F.col("_record")))
             .withColumns({"well_formed": F.isnotnull("_record"), **fields})
             .drop("_record")
         )

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.json_text import STRING_CONTENT
 from gaugeline.records.layout import RecordLayout
+from gaugeline.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 _JSON_TYPES = {
     dict: "object",

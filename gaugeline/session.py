@@ -1,32 +1,42 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
+import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from gaugeline.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
-def build_session(name: str = "gaugeline", local_cores: int | None = None) -> SparkSession:
+def build_session(
+    name: str = "gaugeline",
+    local_cores: int | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
     """Return a session: on this machine if ``local_cores`` is given, else as submitted."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording the Python call site of every expression makes building a plan much slower.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    builder = SparkSession.builder.appName(name).config(map=_SETTINGS)
     if local_cores is not None:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", "8g")
-            .config("spark.ui.enabled", "false")
-            .config("spark.ui.showConsoleProgress", "false")
         )
-    return builder.getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,13 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="gaugeline-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder is not None:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeline-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -53,15 +62,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, for a result that is used again.
 
-    The copy survives the loss of any executor. Its size is known, too, so Spark broadcasts it in a
-    join only if it really is small.
+    The copy survives the loss of any executor and is removed when the application ends. Its size
+    is known, too, so Spark broadcasts it in a join only if it really is small.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
+    Storage(spark, path).remove_at_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, and also return an aggregate that is taken during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while they are used repeatedly; lost parts are recomputed."""
@@ -69,3 +86,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def send_with_tasks(module: str) -> None:
+    """Have tasks carry a module's functions, so that executors need no copy of the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -44,12 +44,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return _spread(rows, table_bytes(spark, data_dir, name)) if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a recorded table as a stream that delivers all its rows in the first batch."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Read a recorded table as a stream: in one batch, or ``batch_bytes`` of files at a time."""
     path = _table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a single file only when it is given as a pattern.
-    pattern = f"{path[:-1]}[{path[-1]}]"
-    rows = spark.readStream.schema(SCHEMAS[name]).parquet(pattern).withColumnsRenamed(_LIVE_NAMES)
+    rows = reader.parquet(f"{path[:-1]}[{path[-1]}]").withColumnsRenamed(_LIVE_NAMES)
     return _spread(rows, table_bytes(spark, data_dir, name))
 
 

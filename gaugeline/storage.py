@@ -14,6 +14,10 @@ class Storage:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -42,6 +46,9 @@ class Storage:
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
 
+    def remove_at_exit(self, path: str) -> None:
+        self._system.deleteOnExit(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

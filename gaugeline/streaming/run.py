@@ -1,9 +1,7 @@
 """How a streaming job is started."""
 
 import json
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -14,18 +12,10 @@ from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.upserts import open_upsert_sink
 from gaugeline.storage import Storage
+from gaugeline.streaming.settings import session_settings, standard_settings
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
-_STREAM_SETTINGS = {
-    # By default Spark judges lateness by the watermark of the batch before, for the sake of
-    # chained aggregations. No job here has those, so the limit can apply without that delay.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    # Parquet keeps no usable statistics for times in Spark's default encoding.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-_SETTINGS_LOCK = threading.Lock()
-
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -115,26 +105,13 @@ class RunOptions:
         return self._start(rows.sparkSession, rows.writeStream.foreachBatch(write_numbered), mode)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, mode: str) -> StreamingQuery:
-        # Only a job that emits windows as they close needs batches without input.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower()}
+        settings = {
+            **standard_settings(spark, self.checkpoint),
+            # Only a job that emits windows as they close needs batches without input.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower(),
+            **self.settings,
+        }
         trigger = {"availableNow": True} if self.once else {"processingTime": self.every}
         writer = writer.outputMode(mode).trigger(**trigger)
-        with _session_settings(spark, {**_STREAM_SETTINGS, **settings, **self.settings}):
+        with session_settings(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A query copies its session when it starts, so it keeps them."""
-    with _SETTINGS_LOCK:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

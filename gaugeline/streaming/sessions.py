@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.functions.times import MINUTE, shifted
 from gaugeline.functions.web import bytes_sent, is_not_found
 from gaugeline.operators.groups import join_with_nulls, named
-from gaugeline.operators.pruning import earliest_time_of
+from gaugeline.operators.pruning import around_spans_of
 from gaugeline.operators.spans import find_spans, merge_spans
 from gaugeline.records.access import requests
 from gaugeline.session import cached
@@ -61,6 +61,6 @@ def _within_reach(stored: DataFrame, fresh: DataFrame, gap: int) -> DataFrame:
     reach = fresh.groupBy(*_CLIENT).agg(
         shifted(F.min("start"), -gap).alias("since"), shifted(F.max("end"), gap).alias("until")
     )
-    recent = stored.where(F.col("session_end") >= earliest_time_of(fresh, "start", before=gap))
+    nearby = around_spans_of(fresh.withColumnsRenamed(_BOUNDS), *_BOUNDS.values(), gap, gap)
     close = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-    return join_with_nulls(recent, reach, _CLIENT, "left_semi", close)
+    return join_with_nulls(stored.where(nearby), reach, _CLIENT, "left_semi", close)
