@@ -1,5 +1,7 @@
 """Rewriting the many small files that a stream leaves into few large ones."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,38 +24,45 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> i
     are. The new files replace the old in one step, and only if they hold as many rows.
     """
     files = materialize(table.files())
-    small = F.col("length") < target_bytes // 2
-    crowded = files.groupBy(*table.folders).agg((F.count_if(small) > 1).alias("crowded"))
-    piece = ["segment", table.folders[-1]]
-    pieces = (
-        join_with_nulls(files, crowded, table.folders)
-        .groupBy(*piece)
-        .agg(F.bool_or(small & F.col("crowded")).alias("due"))
-    )
-    # There are as many pieces as the table's latest commit has segments and months.
-    is_due = {Piece(segment, value): due for segment, value, due in pieces.collect()}
-    chosen = {each for each, due in is_due.items() if due}
+    due_bytes = _bytes_to_rewrite(files, table.folders, small_bytes=target_bytes // 2)
+    chosen = {piece for piece, size in due_bytes.items() if size}
     if not chosen:
         return 0
 
     rows = table.read(chosen)
-    sizes = files.where(table.among(chosen)).groupBy(*table.folders)
+    folders = files.where(table.among(chosen)).groupBy(*table.folders)
     parts = F.least(F.ceil(F.sum("length") / target_bytes), F.count("*")).alias("_parts")
-    staged = table.stage(_one_task_per_file(rows, sizes.agg(parts), table.folders))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(sum(due_bytes.values()) / target_bytes))
+    staged = table.stage(_one_task_per_file(rows, folders.agg(parts), table.folders, tasks))
 
     expected, written = rows.count(), table.read_staged(staged, table.columns).count()
     if written != expected:
         raise RuntimeError(f"compaction wrote {written} rows of {expected}; nothing was replaced")
-    table.exchange(chosen, staged, remaining=is_due.keys() - chosen)
+    table.exchange(chosen, staged, remaining=due_bytes.keys() - chosen)
     return written
 
 
-def _one_task_per_file(rows: DataFrame, parts: DataFrame, folders: list[str]) -> DataFrame:
-    """Deal each folder's rows over its ``_parts``, so that a large folder uses many tasks."""
+def _bytes_to_rewrite(files: DataFrame, folders: list[str], small_bytes: int) -> dict[Piece, int]:
+    """Return the size of each piece that shares a folder's small files with another, else 0."""
+    small = F.col("length") < small_bytes
+    crowded = files.groupBy(folders).agg((F.count_if(small) > 1).alias("crowded"))
+    due = F.when(F.bool_or(small & F.col("crowded")), F.sum("length")).otherwise(0)
+    pieces = join_with_nulls(files, crowded, folders).groupBy("segment", folders[-1]).agg(due)
+    # There are as many pieces as the table's latest commit has segments and months.
+    return {Piece(segment, value): size for segment, value, size in pieces.collect()}
+
+
+def _one_task_per_file(
+    rows: DataFrame, parts: DataFrame, folders: list[str], tasks: int
+) -> DataFrame:
+    """Deal each folder's rows over as many neighbouring tasks as it has ``_parts``."""
     names = {f"_folder_{column}": folder_name(column) for column in folders}
     split = parts.where(F.col("_parts") > 1).toDF(*names, "_parts")
     # A random draw, unlike a hash of the row, also spreads a mass of identical rows. Made straight
     # after the scan and with a seed, it comes out the same when a task is run again.
     drawn = rows.withColumns({**names, "_draw": F.rand(seed=0)})
     part = F.floor(F.col("_draw") * F.coalesce("_parts", F.lit(1)))
-    return join_with_nulls(drawn, split, list(names), "left").repartition(*names, part)[rows.columns]
+    task = F.pmod(F.hash(*names) + part, F.lit(tasks)).cast("int")
+    dealt = join_with_nulls(drawn, split, list(names), "left").repartitionById(tasks, task)
+    return dealt.select(rows.columns)

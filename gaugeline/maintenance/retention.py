@@ -1,5 +1,7 @@
 """Replacing the raw samples of past months in the lake with five-minute means."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from gaugeline.sinks.lake import LAKE_FOLDERS
 from gaugeline.sinks.partitioned import PartitionedTable, Piece
 
 ROLLUP_LAYER = "5min"
-_ROLLUP_SECONDS = 5 * MINUTE
+ROLLUP_SECONDS = 5 * MINUTE
 
 
 def roll_up(lake: PartitionedTable, before_month: str) -> int:
@@ -21,6 +23,8 @@ def roll_up(lake: PartitionedTable, before_month: str) -> int:
     that adds it also retires the raw folders. It keeps sums and counts, so samples that arrive
     for an expired month later on are rolled up by the next run and combine exactly.
     """
+    if not re.fullmatch(r"\d{4}(0[1-9]|1[0-2])", before_month):
+        raise ValueError(f"expected a month as yyyyMM, got {before_month}")
     pieces = {Piece(*row) for row in lake.files().select("segment", "month").distinct().collect()}
     expired = {piece for piece in pieces if piece.value and piece.value < before_month}
     if not expired:
@@ -38,6 +42,11 @@ def roll_up(lake: PartitionedTable, before_month: str) -> int:
     return counted
 
 
+def rolled_up_windows(lake: PartitionedTable) -> DataFrame:
+    """Return the ``hostname``, ``month`` and start ``ts`` of the windows that were rolled up."""
+    return lake.read_layer(ROLLUP_LAYER, dict.fromkeys(LAKE_FOLDERS, "string") | {"ts": "timestamp"})
+
+
 def read_history(lake: PartitionedTable) -> DataFrame:
     """Read raw samples and rolled-up means as one series, told apart by ``resolution``."""
     typed = with_types(lake.read(), ALERT_MEASURES)
@@ -59,6 +68,6 @@ def read_history(lake: PartitionedTable) -> DataFrame:
 
 
 def _rollup(typed: DataFrame) -> DataFrame:
-    start = period_start("event_time", _ROLLUP_SECONDS).alias("ts")
+    start = period_start("event_time", ROLLUP_SECONDS).alias("ts")
     totals = {"samples": F.count("*"), **totals_of(ALERT_MEASURES)}
     return typed.groupBy(*LAKE_FOLDERS, start).agg(*named(totals))

@@ -120,7 +120,8 @@ def lake_retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     lake = _lake_of_samples(work)
     (current_month,) = work.table("metric_messages").agg(month_text(F.max("received_at"))).first()
-    roll_up(lake, before_month=current_month)
+    if current_month is not None:
+        roll_up(lake, before_month=current_month)
     return read_history(lake)
 
 

@@ -86,6 +86,14 @@ class Commits:
     def folder(self, segment: Segment) -> str:
         return f"{self.path}/segment={segment.name}"
 
+    def add(self, segment: Segment, batch: Batch | None) -> Snapshot:
+        """Commit a newly written segment; if it got no data file, only the batch is recorded."""
+        has_data = self._storage.last_name(f"{self.folder(segment)}/[^_.]*") is not None
+        if not has_data and segment.name in self._own_segments:
+            self._own_segments.remove(segment.name)
+            self._storage.remove(self.folder(segment))
+        return self.commit(lambda live: [*live, segment] if has_data else live, batch)
+
     def commit(
         self, change: Callable[[Sequence[Segment]], Sequence[Segment]], batch: Batch | None = None
     ) -> Snapshot:

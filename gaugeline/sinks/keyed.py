@@ -95,7 +95,7 @@ class KeyedTable:
         segment = self._commits.new_segment(level=0)
         version = F.lit(snapshot.version + 1).cast("bigint")
         changes.withColumn("_version", version).write.parquet(self._commits.folder(segment))
-        segments = self._commits.commit(lambda live: [*live, segment], batch).segments
+        segments = self._commits.add(segment, batch).segments
         while _due_for_merge(recent := segments[-MERGE_WIDTH:]):
             segments = self._merge(changes.sparkSession, recent, len(recent) == len(segments))
 

@@ -65,7 +65,7 @@ class PartitionedTable:
         if self._commits.latest().holds(batch):
             return
         segment = self.stage(rows.select(*self.columns).hint("rebalance", *self.folders))
-        self._commits.commit(lambda live: [*live, segment], batch)
+        self._commits.add(segment, batch)
 
     def read(self, pieces: Collection[Piece] | None = None) -> DataFrame:
         """Return the table's rows as they are now, or those of the given pieces."""
