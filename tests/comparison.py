@@ -18,7 +18,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return _sorted(zip(*columns, strict=True))
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """Check that the result has exactly these rows; floats may differ by rounding."""
     actual, expected = rows_of(result), _sorted(expected)
     for got, wanted in zip(actual, expected, strict=False):

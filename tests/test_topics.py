@@ -1,0 +1,107 @@
+"""Topics in folders, and what is handed to the Kafka and Kudu connectors."""
+
+from unittest.mock import Mock
+
+import pytest
+from pyspark.sql import functions as F
+
+from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.upserts import CatalogTable, open_upsert_sink
+from gaugeline.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tests.comparison import assert_rows, rows_of
+from tests.made_up import at, frame
+
+
+class RecordingWriter:
+    """Stands in for ``DataFrame.write`` where a connector would be needed."""
+
+    def __init__(self, rows, saved):
+        self._rows, self._saved, self._options = rows, saved, {}
+
+    def format(self, name):
+        return self.options(format=name)
+
+    def mode(self, name):
+        return self.options(mode=name)
+
+    def option(self, name, value):
+        return self.options(**{name: value})
+
+    def options(self, **options):
+        self._options |= options
+        return self
+
+    def save(self):
+        self._saved.append((self._options, rows_of(self._rows)))
+
+
+@pytest.fixture
+def saved(spark, monkeypatch):
+    saved = []
+    writer = property(lambda rows: RecordingWriter(rows, saved))
+    monkeypatch.setattr(type(spark.range(0)), "write", writer)
+    return saved
+
+
+def test_locations_name_kafka_topics_or_folders():
+    options = {"startingOffsets": "earliest"}
+    assert open_topic("kafka://a:1,b:2/t?startingOffsets=earliest") == KafkaTopic("a:1,b:2", "t", options)
+    assert open_topic("hdfs://cluster/topics/t/") == FolderTopic("hdfs://cluster/topics/t")
+    with pytest.raises(ValueError, match="brokers/name"):
+        open_topic("kafka://a:1")
+
+
+def test_folder_topic_numbers_messages_in_the_order_of_publishing(rig):
+    assert rig.topic("input").isEmpty()
+    rig.publish(["c", "b"])
+    rig.publish([None, "a"])
+    assert rig.payloads("input") == ["c", "b", None, "a"]
+    assert_rows(rig.topic("input").select("poll_no"), zip([1, 1, 2, 2]))
+
+
+def test_folder_topic_delivers_a_replayed_batch_once(rig):
+    topic, message = FolderTopic(rig.path("topic")), frame(rig.spark, "payload string", [("a",)])
+    for batch in (Batch("one", 1), Batch("one", 1), Batch("one", 11), Batch("two", 1)):
+        topic.publish(message, batch)
+    assert rig.payloads() == ["a"] * 3
+
+
+def test_kafka_records_become_messages(spark):
+    schema = (
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp,"
+        " headers array<struct<key: string, value: binary>>"
+    )
+    headers = [("trace", b"x"), ("sender", b"web")]
+    records = [(b"k", "監視".encode(), 3, 0, at(), headers), (None, None, 0, 1, at(), None)]
+    session = Mock()
+    options = session.read.format("kafka").options
+    options.return_value.load.return_value = frame(spark, schema, records)
+
+    read = KafkaTopic("a:1", "t").read(session)
+    assert_rows(read, [(3, None, at(), "web", "k", "監視"), (1 << 14, None, at(), None, None, None)])
+    wanted = {"kafka.bootstrap.servers": "a:1", "subscribe": "t", "includeHeaders": "true"}
+    options.assert_called_once_with(**wanted)
+
+
+def test_messages_go_to_kafka_with_their_key_and_sender(spark, saved):
+    schema = "message_key string, payload string, sender string"
+    KafkaTopic("a:1", "t").publish(frame(spark, schema, [("k", "{}", "web")]))
+    options = {"format": "kafka", "kafka.bootstrap.servers": "a:1", "topic": "t", "mode": "append"}
+    assert saved == [(options, [("k", "{}", [{"key": "sender", "value": b"web"}])])]
+
+
+def test_kudu_gets_one_upsert_or_deletion_per_key(spark, saved):
+    changes = [("a", 1, "off"), ("a", 2, "on"), ("b", 3, "on"), ("b", 4, None)]
+    rows = frame(spark, "key string, position int, value string", changes)
+    sink = open_upsert_sink("kudu://m1,m2/alerts", rows, ["key"], ["position"])
+    sink.upsert(rows, keep=F.col("value") == "on")
+    table = {"format": "kudu", "kudu.master": "m1,m2", "kudu.table": "alerts", "mode": "append"}
+    assert saved == [
+        (table | {"kudu.operation": "delete_ignore"}, [("b",)]),
+        (table | {"kudu.operation": "upsert"}, [("a", "on")]),
+    ]
+
+
+def test_catalog_location_names_a_table(spark):
+    sink = open_upsert_sink("catalog://ops.alerts", spark.range(0), ["id"])
+    assert sink == CatalogTable("ops.alerts", ["id"])
