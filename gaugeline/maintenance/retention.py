@@ -32,7 +32,9 @@ def roll_up(lake: PartitionedTable, before_month: str) -> int:
 
     raw = lake.read(expired)
     rollup = _rollup(with_types(raw, ALERT_MEASURES))
-    staged = lake.stage(rollup.hint("rebalance", *LAKE_FOLDERS), ROLLUP_LAYER)
+    # A month has under 9,000 windows, so no folder of the rollup is too large for one task.
+    cores = rollup.sparkSession.sparkContext.defaultParallelism
+    staged = lake.stage(rollup.repartition(cores, *LAKE_FOLDERS), ROLLUP_LAYER)
 
     expected = raw.count()
     (counted,) = lake.read_staged(staged, dict(rollup.dtypes)).agg(F.sum("samples")).first()

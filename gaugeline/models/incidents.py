@@ -7,9 +7,7 @@ from gaugeline.functions.times import DAY, HOUR, MINUTE, period_number
 from gaugeline.models.linear import fit_linear_model, with_prediction
 from gaugeline.operators.sequences import Nearby, with_nearby
 from gaugeline.records.levels import LEVELS, minute_levels
-
-# How long a ticket that was never closed is taken to have lasted.
-OPEN_TICKET_SECONDS = 10 * MINUTE
+from gaugeline.records.tickets import ticket_end
 
 _FEATURES = (*LEVELS, *(f"rise_{level}" for level in LEVELS))
 _MICROS = 1_000_000
@@ -35,8 +33,7 @@ def with_tickets(minutes: DataFrame, incidents: DataFrame) -> DataFrame:
     Tickets are spelled out as minutes, but only on days on which their host reported, since a
     mistyped date can make a ticket last for centuries. ``minutes`` is read twice.
     """
-    started = F.unix_micros("started_at")
-    ended = F.coalesce(F.unix_micros("ended_at"), started + OPEN_TICKET_SECONDS * _MICROS)
+    started, ended = F.unix_micros("started_at"), F.unix_micros(ticket_end())
     first, last = F.floor(started / (MINUTE * _MICROS)), F.ceil(ended / (MINUTE * _MICROS)) - 1
 
     per_day = DAY // MINUTE

@@ -20,7 +20,7 @@ from gaugeline.session import materialize, send_with_tasks
 send_with_tasks(__name__)
 
 _STRETCH = 512
-_FEWEST_GROUPS = 3
+_TASKS_PER_CORE = 16
 
 # A spread this far below the squares it was derived from has lost too many digits to be trusted.
 _CANCELLATION = 1e-6
@@ -41,25 +41,29 @@ def correlated_pairs(
         .select("series", "stretch", "points.offset", "points.value")
     )
     series = stretches.select("series").distinct().count()
-    groups = max(_FEWEST_GROUPS, math.ceil(series / group_size))
+    groups = max(1, math.ceil(series / group_size))
 
     low, high = F.least("group", "partner"), F.greatest("group", "partner")
+    tile = F.shiftright(high * (high + 1), 1) + low
     tiled = (
         stretches.withColumn("group", F.pmod(F.xxhash64("series"), F.lit(groups)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        .withColumns({"tile": low * groups + high, "left": F.col("group") == low})
-        .withColumn("right", F.col("group") == high)
+        .withColumns({"tile": tile, "left": F.col("group") == low, "right": F.col("group") == high})
     )
 
     def correlate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
-        for _, tile in groupby(rows, attrgetter("tile")):
-            pairs = _tile_pairs(tile, min_shared, min_correlation)
+        for _, members in groupby(rows, attrgetter("tile")):
+            pairs = _tile_pairs(members, min_shared, min_correlation)
             if len(pairs):
                 yield pairs
 
     schema = "first string, second string, shared bigint, correlation double"
-    ordered = tiled.repartition("tile").sortWithinPartitions("tile", "stretch")
+    # A tile is much more work than its bytes suggest, so Spark is not left to count the tasks.
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = min(math.comb(groups + 1, 2), _TASKS_PER_CORE * cores)
+    dealt = tiled.repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+    ordered = dealt.sortWithinPartitions("tile", "stretch")
     return ordered.mapInPandas(correlate, schema).withColumns(
         {"first": F.least("first", "second"), "second": F.greatest("first", "second")}
     )

@@ -6,10 +6,12 @@ from gaugeline.plans.workspace import Workspace
 from gaugeline.records.alerts import with_numeric_means
 from gaugeline.records.metrics import CPU_TOTAL
 from gaugeline.reports import alert_history, rules
+from gaugeline.reports.detection import first_alerts
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.sources.tables import read_table
 from gaugeline.streaming.hosts import read_silences, start_silence_alerts
 from gaugeline.streaming.hysteresis import start_hysteresis_alerts
+from gaugeline.streaming.ingest import start_metrics_ingest
 from gaugeline.streaming.mean_alerts import (
     HOST_WINDOW,
     parse_alert_changes,
@@ -28,6 +30,16 @@ def disk_write_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_numeric_means(work.read_keyed("table"))
 
 
+def collected_metrics_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stamp and publish the collected metrics, run the disk-write alert on that topic; return it."""
+    work = Workspace(spark, data_dir)
+    records = work.stream("collector_records")
+    start_metrics_ingest(records, work.once("ingest"), topic=work.path("topic")).awaitTermination()
+    published, table = work.follow_topic("topic"), work.path("table")
+    start_mean_alerts(published, work.once("alerts"), table=table, typed=True).awaitTermination()
+    return work.read_keyed("table")
+
+
 def cpu_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on two-minute mean CPU use above 50 percent, and return the alert table."""
     work = Workspace(spark, data_dir)
@@ -98,6 +110,12 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.backtest(read_table(spark, data_dir, "metric_messages"))
 
 
+def incident_detection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each ticket whether the disk-write or the CPU rule noticed it, and how soon."""
+    messages = read_table(spark, data_dir, "metric_messages")
+    return first_alerts(messages, read_table(spark, data_dir, "host_incidents"))
+
+
 def alert_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current version of every alert of the topic in a keyed table, and return it."""
     work = Workspace(spark, data_dir)

@@ -50,6 +50,16 @@ def access_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.access_faults(read_table(spark, data_dir, "access_messages"))
 
 
+def host_reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per host and hour how many of the ten-second reports came, and how many came twice."""
+    return feed_quality.reporting_completeness(read_table(spark, data_dir, "metric_messages"))
+
+
+def undelivered_tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tags whose records the standard routes lose, to find missing or mistyped routes."""
+    return feed_quality.undelivered_records(read_table(spark, data_dir, "collector_records"))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and types that occur in the three topics, and whether they are declared."""
 

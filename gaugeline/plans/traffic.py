@@ -51,6 +51,11 @@ def server_status_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.status_rates(_messages(spark, data_dir))
 
 
+def server_traffic_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five-minute windows in which a server lost over three quarters of its traffic."""
+    return traffic.drops(_messages(spark, data_dir))
+
+
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the clients per server and hour, and estimate all coarser counts from it."""
     work = Workspace(spark, data_dir)

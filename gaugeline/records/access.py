@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.json_text import STRING_CONTENT
 from gaugeline.functions.numbers import parse_integer
 from gaugeline.functions.times import LOG_TIME, parse_time, record_time_text
-from gaugeline.functions.web import page_of
+from gaugeline.functions.web import NOT_FOUND, is_not_found, page_of
 from gaugeline.records.layout import RecordLayout, with_computed
 
 # The wire format: the flat name of each field of an access message.
@@ -67,6 +67,17 @@ def requests(messages: DataFrame, *fields: str) -> DataFrame:
     return timed.withColumn("page", page_of("access_path")) if "access_path" in fields else timed
 
 
+def not_found_requests(messages: DataFrame, *fields: str) -> DataFrame:
+    """Return the :func:`requests` that were answered with 404, with their ``access_code``.
+
+    Searching text costs far less than parsing it, so only the payloads in which the digits occur,
+    as they are or escaped, are parsed at all.
+    """
+    payload = F.col("payload")
+    likely = messages.where(payload.contains(str(NOT_FOUND)) | payload.contains(r"\u003"))
+    return requests(likely, *dict.fromkeys([*fields, "access_code"])).where(is_not_found())
+
+
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add the fields of each ``line`` as written, its UTC ``timestamp`` and the flag ``fits``."""
     # One match yields all fields. A line that does not fit is consumed by the second branch and

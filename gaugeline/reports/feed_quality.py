@@ -1,11 +1,14 @@
-"""What is wrong with the contents of the topics."""
+"""What is wrong with the contents of the topics, and what never reaches them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import HOUR, period_start
+from gaugeline.functions.times import HOUR, period_start, seconds_between
 from gaugeline.records.access import typed_access
-from gaugeline.records.metrics import METRIC_RECORD, keyed_metrics
+from gaugeline.records.metrics import METRIC_RECORD, keyed_metrics, named_samples
+from gaugeline.records.routes import STANDARD_ROUTES, Route, route_records
 
 
 def access_faults(messages: DataFrame) -> DataFrame:
@@ -43,3 +46,39 @@ def key_conflicts(messages: DataFrame) -> DataFrame:
         (F.sum("copies") - F.max_by("copies", "last_message")).alias("overwritten"),
     )
     return keys.where(F.col("versions") > 1)
+
+
+def reporting_completeness(messages: DataFrame, interval: int = 10) -> DataFrame:
+    """Measure per host and hour which share of the reports due every ``interval`` seconds came.
+
+    Reports are due from the hour's first to its last. ``surplus`` counts the samples beyond one per
+    interval: redeliveries, or several machines that go by one name.
+    """
+    due = (seconds_between(F.min("slot"), F.max("slot")) / interval).cast("bigint") + 1
+    return (
+        named_samples(messages, [])
+        .groupBy("hostname", period_start("event_time", interval).alias("slot"))
+        .count()
+        .groupBy("hostname", period_start("slot", HOUR).alias("hour_start"))
+        .agg(
+            due.alias("due"),
+            F.count("*").alias("reported"),
+            (F.sum("count") - F.count("*")).alias("surplus"),
+            (F.count("*") / due).alias("completeness"),
+        )
+    )
+
+
+def undelivered_records(records: DataFrame, routes: Sequence[Route] = STANDARD_ROUTES) -> DataFrame:
+    """Count by tag and ``reason`` the records that the routes send nowhere, with an example."""
+    return (
+        route_records(records, routes)
+        .where(F.isnull("kind"))
+        .groupBy("record_tag", F.col("destination").alias("reason"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("emitted_at").alias("first_seen"),
+            F.max("emitted_at").alias("last_seen"),
+            F.max("record_id").alias("example_record_id"),
+        )
+    )

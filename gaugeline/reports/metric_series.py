@@ -64,17 +64,22 @@ def rollup_levels(messages: DataFrame) -> DataFrame:
 def daily_percentiles(messages: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimate each day's median and tails of the alerting measures, per host and for the fleet."""
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    estimates = F.percentile_approx("value", list(quantiles.values()), int(1 / rank_error))
+    group = ["day_start", "hostname"]
+
+    def summary(measure: str) -> Column:
+        estimates = F.percentile_approx(measure, list(quantiles.values()), int(1 / rank_error))
+        values = (estimates[at].cast("double").alias(name) for at, name in enumerate(quantiles))
+        return F.struct(F.count(measure).alias("value_count"), *values).alias(measure)
+
+    day = period_start("event_time", DAY).alias("day_start")
     return (
         named_samples(messages)
-        .select(period_start("event_time", DAY).alias("day_start"), _host_and_fleet(), *ALERT_MEASURES)
-        .unpivot(["day_start", "hostname"], list(ALERT_MEASURES), "measure", "value")
-        .dropna(subset="value")
-        .groupBy("day_start", "hostname", "measure")
-        .agg(
-            F.count("*").alias("value_count"),
-            *(estimates[at].cast("double").alias(name) for at, name in enumerate(quantiles)),
-        )
+        .select(day, _host_and_fleet(), *ALERT_MEASURES)
+        .groupBy(group)
+        .agg(*map(summary, ALERT_MEASURES))
+        .unpivot(group, list(ALERT_MEASURES), "measure", "summary")
+        .select(*group, "measure", "summary.*")
+        .where(F.col("value_count") > 0)
     )
 
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import HOUR, MINUTE, period_number, period_start, plain_time_text
 from gaugeline.functions.web import is_not_found, is_success
-from gaugeline.operators.groups import top_per_group
+from gaugeline.operators.groups import top_per_group, with_group_totals
 from gaugeline.operators.sequences import Nearby, with_nearby
-from gaugeline.records.access import REQUEST_GROUP, requests
+from gaugeline.records.access import not_found_requests, requests
 from gaugeline.records.layout import record_key
-from gaugeline.reports.traffic import request_counts
 from gaugeline.session import materialize
 from gaugeline.thresholds import NOT_FOUND_LIMIT
 
@@ -21,8 +20,10 @@ def alerts_per_key(messages: DataFrame, threshold: int = NOT_FOUND_LIMIT) -> Dat
     strongest = F.min_by(F.struct(*detail, "count"), F.struct(-F.col("count"), *nulls_last))
     key = record_key("host", plain_time_text("window_start")).alias("key")
     return (
-        request_counts(messages)
-        .where(is_not_found() & (F.col("count") > threshold))
+        not_found_requests(messages, "host", *detail)
+        .groupBy("host", period_start("ts", MINUTE).alias("window_start"), *detail)
+        .count()
+        .where(F.col("count") > threshold)
         .groupBy("host", "window_start")
         .agg(F.count("*").alias("alerts"), F.sum("count").alias("requests"), strongest.alias("top"))
         .select(key, "host", "window_start", "alerts", "requests", "top.*")
@@ -32,7 +33,7 @@ def alerts_per_key(messages: DataFrame, threshold: int = NOT_FOUND_LIMIT) -> Dat
 def rolling_bursts(messages: DataFrame, threshold: int = NOT_FOUND_LIMIT) -> DataFrame:
     """Apply the 404 rule to any sixty seconds, and mark the bursts that calendar minutes miss."""
     group = ["host", "access_path", "access_agent"]
-    seconds = requests(messages, *REQUEST_GROUP).where(is_not_found()).groupBy(*group, "ts").count()
+    seconds = not_found_requests(messages, *group).groupBy(*group, "ts").count()
     same_minute = Window.partitionBy(*group, period_number("ts", MINUTE))
     return (
         with_nearby(seconds, group, "ts", {"rolling_count": Nearby(F.sum("count"), 1 - MINUTE)})
@@ -45,8 +46,8 @@ def rolling_bursts(messages: DataFrame, threshold: int = NOT_FOUND_LIMIT) -> Dat
 def top_pages(messages: DataFrame, count: int = 10) -> DataFrame:
     """Rank each hour's most requested missing pages, with their share of the hour's 404s."""
     pages = (
-        requests(messages, "host", "access_path", "access_code")
-        .where(is_not_found() & F.isnotnull("page"))
+        not_found_requests(messages, "host", "access_path")
+        .dropna(subset="page")
         .groupBy(period_start("ts", HOUR).alias("hour_start"), "page", "host")
         .count()
         .groupBy("hour_start", "page")
@@ -75,9 +76,9 @@ def vanished_pages(messages: DataFrame, threshold: int = NOT_FOUND_LIMIT) -> Dat
         )
         .agg(F.count("*").alias("count"), F.max("ts").alias("latest"))
     )
-    worked = answers.where(F.isnull("failed_at")).select("page", F.col("latest").alias("last_ok"))
+    worked = {"last_ok": F.max(F.when(F.isnull("failed_at"), F.col("latest")))}
     return (
-        answers.join(worked, "page")
+        with_group_totals(answers, ["page"], worked, spread_by=["failed_at", "host"])
         .where(F.col("failed_at") > F.col("last_ok"))
         .groupBy("page", "last_ok")
         .agg(

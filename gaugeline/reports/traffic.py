@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.sketches import distinct_sketch
-from gaugeline.functions.times import DAY, HOUR, MINUTE, calendar_periods, period_start
+from gaugeline.functions.times import DAY, HOUR, MINUTE, calendar_periods, period_start, shifted
 from gaugeline.functions.web import bytes_sent, is_not_found, is_server_error
 from gaugeline.operators.sequences import Nearby, with_nearby
 from gaugeline.operators.windows import Windows
@@ -49,6 +49,33 @@ def status_rates(messages: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
     )
 
 
+def drops(
+    messages: DataFrame, seconds: int = 5 * MINUTE, share: float = 0.25, min_expected: float = 20.0
+) -> DataFrame:
+    """Find the windows in which a server got under ``share`` of its mean traffic of the hour before.
+
+    A server that is cut off logs no errors, so no rule on status codes notices it. Each window's
+    count is passed on to the windows after it, which also gives a row to those without a request.
+    Windows that had not ended when the last message arrived are left out.
+    """
+    earlier, age, count = HOUR // seconds, F.col("age"), F.col("count")
+    ended = shifted("window_start", seconds) <= messages.agg(F.max("received_at")).scalar()
+    expected = F.col("expected")
+    return (
+        requests(messages)
+        .dropna(subset="web_server")
+        .groupBy("web_server", period_start("ts", seconds).alias("counted_start"))
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(earlier))))
+        .groupBy("web_server", shifted("counted_start", age * seconds).alias("window_start"))
+        .agg(
+            F.sum(F.when(age == 0, count).otherwise(0)).alias("requests"),
+            (F.sum(F.when(age > 0, count)) / earlier).alias("expected"),
+        )
+        .where(ended & (expected >= min_expected) & (F.col("requests") < expected * share))
+    )
+
+
 def client_sketches(messages: DataFrame) -> DataFrame:
     """Summarise each server's hour as its ``requests`` and a mergeable sketch of its ``clients``."""
     return (

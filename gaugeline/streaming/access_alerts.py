@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.functions.sketches import distinct_sketch
 from gaugeline.functions.web import NOT_FOUND, is_not_found
 from gaugeline.operators.windows import Windows, aggregate_windows
-from gaugeline.records.access import REQUEST_GROUP, requests
+from gaugeline.records.access import REQUEST_GROUP, not_found_requests, requests
 from gaugeline.records.alerts import alerts_as_text
 from gaugeline.streaming.run import RunOptions
+from gaugeline.streaming.settings import FOR_BRANCHES_OF_ONE_INPUT
 from gaugeline.thresholds import ACCESS_WINDOWS, NOT_FOUND_LIMIT
 
 STATUS_WINDOWS = Windows("1 minute")
@@ -78,14 +79,11 @@ def start_scanner_alerts(
 
     A window whose share of 404 answers falls below ``min_share`` again is removed from the table.
     """
-    known = requests(messages, "host", "access_code", "access_path").dropna(subset="host")
+    known = requests(messages, "host", "access_code").dropna(subset="host")
     every_request = windows.assign(known, "ts").select("window", "host", "access_code")
     # Each distinct page is a state row of its own, so no client's pages are gathered in one row.
-    new_missing_pages = (
-        windows.assign(known, "ts", where=is_not_found() & F.isnotnull("page"))
-        .select("window", "host", "page")
-        .dropDuplicates()
-    )
+    probes = not_found_requests(messages, "host", "access_path").dropna(subset=["host", "page"])
+    new_missing_pages = windows.assign(probes, "ts").select("window", "host", "page").distinct()
     counts = {
         "requests": F.count_if(F.isnull("page")),
         "not_found": F.count_if(is_not_found()),
@@ -95,6 +93,7 @@ def start_scanner_alerts(
     counted = aggregate_windows(both, ["host"], counts)
     candidates = counted.where(F.col("missing_pages") >= min_pages)
     scanning = F.col("not_found") >= F.col("requests") * min_share
+    run = run.with_defaults(FOR_BRANCHES_OF_ONE_INPUT)
     return run.to_keyed_table(candidates, table, ["host", "window_start"], keep=scanning)
 
 

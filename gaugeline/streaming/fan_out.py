@@ -16,6 +16,7 @@ from gaugeline.sinks.lake import lake_rows, metrics_lake
 from gaugeline.sinks.upserts import open_upsert_sink
 from gaugeline.streaming.mean_alerts import HOST_WINDOW
 from gaugeline.streaming.run import RunOptions
+from gaugeline.streaming.settings import FOR_MANY_FOLDERS
 from gaugeline.streaming.storing import open_metrics_table
 from gaugeline.thresholds import DISK_WRITE_LIMIT, METRIC_WINDOWS
 
@@ -64,7 +65,7 @@ def start_fan_out(
             totals_table.upsert(summed, batch)
         run.echo(flat)
 
-    return run.for_each_batch(rows, write, mode="append")
+    return run.with_defaults(FOR_MANY_FOLDERS).for_each_batch(rows, write, mode="append")
 
 
 def _window_totals(flat: DataFrame, windows: Windows) -> DataFrame:

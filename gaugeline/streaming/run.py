@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,10 @@ class RunOptions:
     console: bool = False
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    def with_defaults(self, settings: Mapping[str, str]) -> "RunOptions":
+        """Add the settings that a job wants, unless the caller has chosen otherwise."""
+        return replace(self, settings={**settings, **self.settings})
+
     def for_each_batch(
         self, rows: DataFrame, write: BatchWriter, mode: str = "update"
     ) -> StreamingQuery:
@@ -84,7 +88,8 @@ class RunOptions:
         """Start appending a stream to a folder through Spark's own file sink."""
         if self.console:
             raise ValueError("Spark's own file sink cannot be combined with the console")
-        writer = rows.writeStream.format(file_format).partitionBy(*folders).option("path", path)
+        gathered = rows.hint("rebalance", *folders)
+        writer = gathered.writeStream.format(file_format).partitionBy(*folders).option("path", path)
         return self._start(rows.sparkSession, writer, "append")
 
     def echo(self, rows: DataFrame) -> None:

@@ -10,6 +10,7 @@ from gaugeline.sinks.lake import LAKE_FOLDERS, lake_rows, with_month
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sinks.upserts import UpsertSink, open_upsert_sink
 from gaugeline.streaming.run import RunOptions
+from gaugeline.streaming.settings import FOR_MANY_FOLDERS
 
 
 def open_metrics_table(location: str, like: DataFrame) -> UpsertSink:
@@ -52,6 +53,7 @@ def start_alert_archive(
 def _start_lake(
     rows: DataFrame, run: RunOptions, path: str, file_format: str, plain: bool
 ) -> StreamingQuery:
+    run = run.with_defaults(FOR_MANY_FOLDERS)
     if plain:
         return run.to_plain_files(rows, path, file_format, LAKE_FOLDERS)
     table = PartitionedTable.create(rows.sparkSession, path, rows.dtypes, LAKE_FOLDERS, file_format)
