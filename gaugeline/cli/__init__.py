@@ -1,4 +1,4 @@
-"""The command line: ``gaugeline stream JOB``, ``gaugeline maintain TASK``, ``gaugeline plan NAME``."""
+"""The command line: ``gaugeline`` with ``stream JOB``, ``maintain TASK`` or ``plan NAME``."""
 
 from argparse import ArgumentParser
 from collections.abc import Sequence

@@ -70,7 +70,7 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     elif default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
-        command.add_argument(flag, type=kind, default=default, help=shown)
+        command.add_argument(flag, type=kind, default=default, help=shown if default else None)
 
 
 def _add_session_options(command: ArgumentParser) -> None:

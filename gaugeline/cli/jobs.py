@@ -81,7 +81,7 @@ def add_commands(group: ArgumentParser) -> None:
         running = command.add_argument_group("input and progress")
         for name, source in _inputs_of(start).items():
             running.add_argument(source.flag, dest=name, required=True, help=source.help)
-        running.add_argument("--checkpoint", required=True, help="folder that a restart resumes from")
+        running.add_argument("--checkpoint", required=True, help="folder to resume from")
         running.add_argument("--once", action="store_true", help="stop when the input is used up")
         running.add_argument("--every", default=RunOptions.every, help="least time between batches")
         running.add_argument("--console", action="store_true", help="print a sample of each batch")

@@ -19,7 +19,8 @@ def parse_number(column: str, kind: str = "float") -> Column:
 
 def parse_integer(column: str, kind: str = "int") -> Column:
     """Read a column of signed digits as an ``int`` or ``bigint``; null if they do not fit."""
-    return F.expr(f"CASE WHEN `{column}` RLIKE r'{_INTEGER}' THEN try_cast(`{column}` AS {kind}) END")
+    value = f"try_cast(`{column}` AS {kind})"
+    return F.expr(f"CASE WHEN `{column}` RLIKE r'{_INTEGER}' THEN {value} END")
 
 
 def is_finite(value: Column | str) -> Column:

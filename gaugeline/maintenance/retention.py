@@ -46,7 +46,8 @@ def roll_up(lake: PartitionedTable, before_month: str) -> int:
 
 def rolled_up_windows(lake: PartitionedTable) -> DataFrame:
     """Return the ``hostname``, ``month`` and start ``ts`` of the windows that were rolled up."""
-    return lake.read_layer(ROLLUP_LAYER, dict.fromkeys(LAKE_FOLDERS, "string") | {"ts": "timestamp"})
+    columns = {**dict.fromkeys(LAKE_FOLDERS, "string"), "ts": "timestamp"}
+    return lake.read_layer(ROLLUP_LAYER, columns)
 
 
 def read_history(lake: PartitionedTable) -> DataFrame:

@@ -32,7 +32,8 @@ def fit_host_mixes(samples: DataFrame, min_samples: int = 30, ridge: float = 0.0
         return pd.Series(list(inverses.reshape(len(inverses), -1)))
 
     deviations = [
-        F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0) for name in ALERT_MEASURES
+        F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0)
+        for name in ALERT_MEASURES
     ]
     covariances = {(i, j): F.covar_pop(ALERT_MEASURES[i], ALERT_MEASURES[j]) for i, j in _PAIRS}
     correlations = (

@@ -54,7 +54,7 @@ def with_tickets(minutes: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def train_incident_model(labelled: DataFrame, path: str) -> None:
-    """Fit the model on features that :func:`with_tickets` has labelled, and store it at ``path``."""
+    """Fit the model on features labelled by :func:`with_tickets`, and store it at ``path``."""
     examples = labelled.withColumnRenamed("in_incident", "label")
     fit_linear_model(examples, _FEATURES, path, "binomial", penalty=0.1)
 

@@ -53,7 +53,7 @@ class LoadProfiles:
         Storage(spark, path).create_text(path, json.dumps(asdict(self)))
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Replace each point's coordinates by its ``cluster`` and its ``distance`` from the mean."""
+        """Replace each point's coordinates by its ``cluster`` and ``distance`` from the mean."""
         coordinates = list(self.scaling)
         distance = F.sqrt(F.get(squared_distances(coordinates, self.means), "cluster"))
         return (

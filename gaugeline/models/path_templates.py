@@ -40,7 +40,8 @@ def with_templates(pages: DataFrame, min_share: float = 0.02, min_values: int =
         segments.join(common, [*_PLACE, "segment"], "left")
         .groupBy(pages.columns)
         .agg(_in_order(draft).alias("draft"))
-        .select("*", F.posexplode(F.arrays_zip(parts.alias("segment"), "draft")).alias("position", "at"))
+        .withColumn("pairs", F.arrays_zip(parts.alias("segment"), "draft"))
+        .select("*", F.posexplode("pairs").alias("position", "at"))
         .select(*pages.columns, F.xxhash64("draft").alias("family"), "position", "at.*")
     )
 
@@ -72,7 +73,7 @@ def _common_words(segments: DataFrame, min_share: float, min_pages: int) -> Data
         F.greatest(F.count("*") * min_share, F.lit(min_pages)).alias("many_pages"),
         F.greatest(F.sum("requests") * min_share, F.lit(min_pages)).alias("many_requests"),
     )
-    frequent = (F.col("pages") >= F.col("many_pages")) | (F.col("requests") >= F.col("many_requests"))
+    frequent = F.expr("pages >= many_pages OR requests >= many_requests")
     return (
         uses.where(~F.col("segment").rlike(r"\d"))
         .join(materialize(places), _PLACE)

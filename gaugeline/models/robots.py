@@ -43,7 +43,7 @@ def client_behaviour(messages: DataFrame) -> DataFrame:
 
 
 def train_robot_model(clients: DataFrame, labels: DataFrame, path: str) -> None:
-    """Fit ``is_robot`` of the labelled hosts to their behaviour, and store the model at ``path``."""
+    """Fit ``is_robot`` of the labelled hosts to their behaviour; store the model at ``path``."""
     features = [name for name in clients.columns if name not in _DESCRIPTION]
     examples = clients.join(labels.select("host", F.col("is_robot").alias("label")), "host")
     fit_linear_model(examples, features, path, "binomial", penalty=0.3)

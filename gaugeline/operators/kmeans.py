@@ -79,7 +79,8 @@ def _grid_cells(points: DataFrame) -> np.ndarray:
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, count: int) -> list[Point]:
     random = np.random.default_rng(0)
-    tries = [_weighted_kmeans(cells, weights, min(count, len(cells)), random) for _ in range(_STARTS)]
+    possible = min(count, len(cells))
+    tries = [_weighted_kmeans(cells, weights, possible, random) for _ in range(_STARTS)]
     # Equally good splits must not be told apart by the noise of a parallel sum.
     _, centres = min(tries, key=lambda each: np.float32(each[0]))
     return sorted(centres.round(12).tolist())

@@ -31,7 +31,7 @@ def disk_write_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collected_metrics_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stamp and publish the collected metrics, run the disk-write alert on that topic; return it."""
+    """Publish the collected metrics, run the disk-write alert on that topic, and return it."""
     work = Workspace(spark, data_dir)
     records = work.stream("collector_records")
     start_metrics_ingest(records, work.once("ingest"), topic=work.path("topic")).awaitTermination()

@@ -28,7 +28,7 @@ def access_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_counts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count requests per minute and status through stops, restarts and a crash; return the table."""
+    """Count requests per minute and status through restarts and a crash, and return the table."""
     work = Workspace(spark, data_dir)
 
     def start(messages: DataFrame, run: RunOptions) -> StreamingQuery:
@@ -57,7 +57,7 @@ def server_traffic_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the clients per server and hour, and estimate all coarser counts from it."""
+    """Store a sketch of the clients per server and hour, and estimate coarser counts from it."""
     work = Workspace(spark, data_dir)
     traffic.client_sketches(work.table("access_messages")).write.parquet(work.path("sketches"))
     return traffic.distinct_clients(spark.read.parquet(work.path("sketches")))
@@ -69,7 +69,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def server_errors_with_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both feeds, and return each server error with its machine's load in the last minute."""
+    """Stream both feeds, and return each server error with its machine's last minute of load."""
     work = Workspace(spark, data_dir)
     feeds = work.stream("access_messages"), work.stream("metric_messages")
     start_errors_with_load(*feeds, work.once(), **work.paths("table", "load")).awaitTermination()

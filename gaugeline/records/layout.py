@@ -54,7 +54,8 @@ class RecordLayout:
         chosen are skipped by the parser.
         """
         columns = self.columns if columns is None else columns
-        parsed = with_computed(rows, {"_record": json_objects(source, _schema(self._tree(columns)))})
+        schema = _schema(self._tree(columns))
+        parsed = with_computed(rows, {"_record": json_objects(source, schema)})
         fields = {name: F.expr(_field_name("_record", *self.paths[name])) for name in columns}
         return (
             parsed.withColumn("_record", only_object(F.col("_record")))

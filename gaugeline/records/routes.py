@@ -137,7 +137,9 @@ def _follow(route: Route | None, routes: Sequence[Route], columns: Mapping[str,
     return F.when(passes, sent).otherwise(_outcome(tag, None, "dropped", stamped))
 
 
-def _outcome(tag: Column, kind: str | None, destination: str, stamped: Sequence[str] = ()) -> Column:
+def _outcome(
+    tag: Column, kind: str | None, destination: str, stamped: Sequence[str] = ()
+) -> Column:
     return F.struct(
         tag.alias("final_tag"),
         F.lit(kind).cast("string").alias("kind"),

@@ -32,7 +32,8 @@ def episodes(messages: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataF
         .dropna(subset="hostname")
         .withColumns({"windows": F.lit(1), peak: F.col(f"avg_{DISK_WRITES}")})
     )
-    spans = find_spans(windows, ["hostname"], "window_start", length, {"windows": F.sum, peak: F.max})
+    totals = {"windows": F.sum, peak: F.max}
+    spans = find_spans(windows, ["hostname"], "window_start", length, totals)
     return spans.select(
         "hostname",
         F.col("start").alias("episode_start"),
@@ -48,12 +49,13 @@ def storms(
     min_share: float = 0.25,
     window_minutes: int = WINDOW_MINUTES,
 ) -> DataFrame:
-    """Find the runs of minutes in which many of the hosts that ever alerted are in alert at once."""
+    """Find the runs of minutes in which many of the hosts that ever alerted do so at once."""
     first = period_number("window_start", MINUTE)
     in_alert = materialize(
         alert_versions(messages)
         .dropna(subset="hostname")
-        .select("hostname", F.explode(F.sequence(first, first + window_minutes - 1)).alias("minute"))
+        .withColumn("minute", F.explode(F.sequence(first, first + window_minutes - 1)))
+        .select("hostname", "minute")
         .distinct()
     )
     needed = max(min_hosts, min_share * in_alert.select("hostname").distinct().count())
@@ -68,7 +70,9 @@ def storms(
         .withColumn("minute", F.explode(minutes))
         .join(in_alert, "minute")
         .groupBy(
-            F.col("start").alias("storm_start"), shifted("end", MINUTE).alias("storm_end"), "peak_hosts"
+            F.col("start").alias("storm_start"),
+            shifted("end", MINUTE).alias("storm_end"),
+            "peak_hosts",
         )
         .agg(F.count_distinct("hostname").alias("hosts_involved"))
     )

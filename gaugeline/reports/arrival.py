@@ -6,7 +6,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import DAY, HOUR, MINUTE, period_number, period_start, seconds_between
+from gaugeline.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    period_number,
+    period_start,
+    seconds_between,
+)
 from gaugeline.operators.sequences import with_preceding
 from gaugeline.records.access import requests
 from gaugeline.records.metrics import samples
@@ -44,7 +51,7 @@ def lag_report(records: DataFrame, limits: Mapping[str, int] = LAG_LIMITS) -> Da
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("rank") * 100 >= F.col("all") * percent, F.col("lag")))
 
-    limit = F.coalesce(*(F.when(F.col("feed") == feed, seconds) for feed, seconds in limits.items()))
+    limit = F.coalesce(*(F.when(F.col("feed") == feed, limits[feed]) for feed in limits))
     return ranked.groupBy(*group).agg(
         F.sum("count").alias("messages"),
         F.min("lag").alias("min_lag"),
@@ -55,7 +62,9 @@ def lag_report(records: DataFrame, limits: Mapping[str, int] = LAG_LIMITS) -> Da
     )
 
 
-def lateness_losses(records: DataFrame, limits: Sequence[int] = TRIED_LATENESS_SECONDS) -> DataFrame:
+def lateness_losses(
+    records: DataFrame, limits: Sequence[int] = TRIED_LATENESS_SECONDS
+) -> DataFrame:
     """Count the :func:`arrivals` that minute windows would lose at worst under each lateness limit.
 
     At worst, the watermark moves with every record. A minute then closes with the first message

@@ -12,7 +12,7 @@ from gaugeline.records.routes import STANDARD_ROUTES, Route, route_records
 
 
 def access_faults(messages: DataFrame) -> DataFrame:
-    """Count per server and hour of receipt the access messages that alerting cannot use, by fault."""
+    """Count by server, hour of receipt and fault the access messages that alerting cannot use."""
     well_formed = F.col("well_formed")
     faults = {
         "bad_time": F.isnull("ts"),

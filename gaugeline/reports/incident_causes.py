@@ -80,8 +80,10 @@ def _signals(metrics: DataFrame, access: DataFrame) -> DataFrame:
     traffic = (
         requests(access, "access_code")
         .dropna(subset="web_server")
-        .groupBy(F.col("web_server").alias("hostname"), period_start("ts", MINUTE).alias("minute_start"))
-        .agg(*named({name: F.sqrt(n) / 4 for name, n in zip(_TRAFFIC_SIGNALS, counts, strict=True)}))
+        .withColumnRenamed("web_server", "hostname")
+        .groupBy("hostname", period_start("ts", MINUTE).alias("minute_start"))
+        .agg(*(F.sqrt(count) / 4 for count in counts))
+        .toDF("hostname", "minute_start", *_TRAFFIC_SIGNALS)
     )
     return (
         minute_levels(metrics)

@@ -12,7 +12,8 @@ from gaugeline.session import materialize
 def failing_links(messages: DataFrame, site: str) -> DataFrame:
     """Trace 404 answers back to the pages of ``site`` that link to them."""
     failed = is_not_found()
-    links = _moves(messages, site, "host").dropna(subset="from_page").groupBy("from_page", "to_page")
+    followed = _moves(messages, site, "host").dropna(subset="from_page")
+    links = followed.groupBy("from_page", "to_page")
     return links.agg(
         F.count("*").alias("requests"),
         F.count_if(failed).alias("not_found"),
@@ -23,7 +24,7 @@ def failing_links(messages: DataFrame, site: str) -> DataFrame:
 
 
 def importance(messages: DataFrame, site: str) -> DataFrame:
-    """Give every linked page its PageRank and its number of 404s, to decide what to repair first."""
+    """Give every linked page its PageRank and number of 404s, to decide what to repair first."""
     moves = _distinct_moves(messages, site)
     ranks = page_rank(_links(moves)).toDF("page", "importance")
     return ranks.join(_requested_pages(moves), "page", "left").fillna(0, "not_found")
@@ -33,7 +34,8 @@ def depths(messages: DataFrame, site: str, home: str = "/") -> DataFrame:
     """Give every requested page its distance in links from ``home``, and its number of 404s."""
     moves = _distinct_moves(messages, site)
     reached = link_depths(_links(moves), home).toDF("page", "depth")
-    return _requested_pages(moves).join(reached, "page", "left").select("page", "depth", "not_found")
+    pages = _requested_pages(moves).join(reached, "page", "left")
+    return pages.select("page", "depth", "not_found")
 
 
 def _moves(messages: DataFrame, site: str, *fields: str) -> DataFrame:

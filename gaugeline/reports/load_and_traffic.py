@@ -13,7 +13,7 @@ from gaugeline.thresholds import DISK_WRITE_LIMIT, METRIC_WINDOWS
 
 
 def requests_with_load(access: DataFrame, metrics: DataFrame, max_age: int = 30) -> DataFrame:
-    """Add to each request its server's latest sample, if that is at most ``max_age`` seconds old."""
+    """Add to each request its server's latest sample that is at most ``max_age`` seconds old."""
     measures, moment = [CPU_TOTAL, DISK_WRITES], ["web_server", "sample_time"]
     reported = (
         named_samples(metrics, measures)
@@ -32,7 +32,7 @@ def traffic_during_alerts(
     threshold: float = DISK_WRITE_LIMIT,
     windows: Windows = METRIC_WINDOWS,
 ) -> DataFrame:
-    """Give each mean alert its host's requests, server errors and affected clients in the window."""
+    """Give each mean alert the requests, server errors and affected clients of its window."""
     mean, window = f"avg_{measure}", ["hostname", "window_start"]
     means = host_means(named_samples(metrics, [measure]), windows, [measure])
     counts = {

@@ -107,7 +107,10 @@ def backtest(
         .groupBy(length, threshold)
         .agg(*named(counts))
     )
-    settings = [F.struct(F.lit(w), F.lit(t).cast("bigint")) for w, t in product(window_minutes, thresholds)]
+    settings = [
+        F.struct(F.lit(minutes), F.lit(limit).cast("bigint"))
+        for minutes, limit in product(window_minutes, thresholds)
+    ]
     grid = messages.sparkSession.tvf.inline(F.array(*settings)).toDF("window_minutes", "threshold")
     return grid.join(found, grid.columns, "left").fillna(0, list(counts))
 

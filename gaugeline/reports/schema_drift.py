@@ -61,7 +61,8 @@ def _shape(text: str) -> Column:
     """Rewrite valid JSON with every string value empty and every number 0."""
     string = f'"{STRING_CONTENT}"'
     without_text = F.regexp_replace(text, rf'({string}\s*+:)|("){STRING_CONTENT}"', "$1$2$2")
-    return F.regexp_replace(without_text, rf'\G(?<kept>(?:{string}|[^"\d-]++)*+)[-+.\deE]++', "${kept}0")
+    up_to_a_number = rf'\G(?<kept>(?:{string}|[^"\d-]++)*+)[-+.\deE]++'
+    return F.regexp_replace(without_text, up_to_a_number, "${kept}0")
 
 
 def _fields(record: dict) -> Iterator[tuple[str, str]]:

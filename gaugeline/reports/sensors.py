@@ -25,10 +25,12 @@ def state_runs(lines: DataFrame) -> DataFrame:
         .where(~F.equal_null("main", "previous.main"))
         .select("device", block, "event_time", "main", F.zeroifnull("position").alias("position"))
     )
-    ends = readings.groupBy("device").agg(F.max(block).alias("block"), F.count("*").alias("position"))
+    past_the_end = F.max(block).alias("block"), F.count("*").alias("position")
+    ends = readings.groupBy("device").agg(*past_the_end)
     boundaries = materialize(starts.unionByName(ends, allowMissingColumns=True))
 
-    closed = {"run": (F.max, F.struct("position", "event_time", "main")), "run_no": (F.sum, F.lit(1))}
+    run = F.struct("position", "event_time", "main")
+    closed = {"run": (F.max, run), "run_no": (F.sum, F.lit(1))}
     return (
         with_preceding(boundaries, ["device"], ["position"], block, closed)
         .dropna(subset="run_no")

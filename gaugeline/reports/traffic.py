@@ -52,7 +52,7 @@ def status_rates(messages: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
 def drops(
     messages: DataFrame, seconds: int = 5 * MINUTE, share: float = 0.25, min_expected: float = 20.0
 ) -> DataFrame:
-    """Find the windows in which a server got under ``share`` of its mean traffic of the hour before.
+    """Find the windows in which a server got under ``share`` of its mean of the hour before.
 
     A server that is cut off logs no errors, so no rule on status codes notices it. Each window's
     count is passed on to the windows after it, which also gives a row to those without a request.
@@ -77,7 +77,7 @@ def drops(
 
 
 def client_sketches(messages: DataFrame) -> DataFrame:
-    """Summarise each server's hour as its ``requests`` and a mergeable sketch of its ``clients``."""
+    """Summarise each server's hour as its ``requests`` and a mergeable sketch of ``clients``."""
     return (
         requests(messages, "host")
         .dropna(subset=["host", "web_server"])
@@ -107,7 +107,8 @@ def heavy_hitters(messages: DataFrame, share: float = 0.01, error: float = 0.001
     """
     listed = share - error
     tracked = math.ceil(_SKETCH_ERROR_FACTOR / error)
-    top = F.call_function("approx_top_k", F.col("item"), F.lit(math.ceil(2 / listed)), F.lit(tracked))
+    most_listed = math.ceil(2 / listed)
+    top = F.call_function("approx_top_k", F.col("item"), F.lit(most_listed), F.lit(tracked))
     return (
         requests(messages, "host", "access_path", "access_agent")
         .withColumns({"day_start": period_start("ts", DAY), "agent": F.col("access_agent")})
@@ -117,5 +118,6 @@ def heavy_hitters(messages: DataFrame, share: float = 0.01, error: float = 0.001
         .agg(F.count("*").alias("total"), top.alias("top"))
         .select("day_start", "dimension", "total", F.inline("top"))
         .where(F.col("count") >= F.col("total") * listed)
-        .select("day_start", "dimension", "item", "total", F.col("count").alias("estimated_requests"))
+        .select("day_start", "dimension", "item", "total", "count")
+        .withColumnRenamed("count", "estimated_requests")
     )

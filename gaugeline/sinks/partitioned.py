@@ -19,7 +19,12 @@ _DIGEST_MARK = "~"
 _PLAIN_VALUE = r"\A(?!~|__HIVE_DEFAULT_PARTITION__|.*_COPYING_)[ -~]{0,75}\z"
 
 _OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
-_LISTING = {"path": "string", "modificationTime": "timestamp", "length": "long", "content": "binary"}
+_LISTING = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "long",
+    "content": "binary",
+}
 
 
 class Piece(NamedTuple):
@@ -100,7 +105,9 @@ class PartitionedTable:
     def stage(self, rows: DataFrame, layer: str = MAIN_LAYER) -> Segment:
         """Write rows, partitioned as they are, to a segment that readers do not see yet."""
         segment = self._commits.new_segment(layer=layer, retired=[])
-        originals = {_original(name): F.when(~_is_plain(name), F.col(name)) for name in self.folders}
+        originals = {
+            _original(name): F.when(~_is_plain(name), F.col(name)) for name in self.folders
+        }
         names = {name: folder_name(name) for name in self.folders}
         writer = rows.withColumns(originals | names).write.partitionBy(*self.folders)
         writer = writer.format(self._format).options(**_OPTIONS.get(self._format, {}))
@@ -124,7 +131,7 @@ class PartitionedTable:
         def change(live: Sequence[Segment]) -> list[Segment]:
             gone = touched - {segment.name for segment in live}
             if gone or not _retired_pieces(live).isdisjoint(pieces):
-                raise RuntimeError(f"another job has replaced the same rows of {self._commits.path}")
+                raise RuntimeError(f"another job replaced the same rows of {self._commits.path}")
             kept = [_retire(segment, pieces) for segment in live if segment.name not in emptied]
             return [*kept, staged]
 

@@ -61,7 +61,8 @@ class CatalogTable(UpsertSink):
         same_key = reduce(operator.and_, equal)
         with _kept_and_removed(rows, self.key, self.order, keep) as (kept, removed):
             if removed is not None:
-                removed.alias("changes").mergeInto(self.name, same_key).whenMatched().delete().merge()
+                removal = removed.alias("changes").mergeInto(self.name, same_key)
+                removal.whenMatched().delete().merge()
             merge = kept.alias("changes").mergeInto(self.name, same_key)
             merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
 

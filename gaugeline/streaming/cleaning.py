@@ -22,9 +22,9 @@ def check_metrics(messages: DataFrame) -> DataFrame:
 
     Where the fault lies in a measure, ``field`` names the first measure that has it.
     """
-    flat = METRIC_RECORD.flatten(messages).withColumn("missing_measure", _first_measure(F.isnull))
+    flat = METRIC_RECORD.flatten(messages).withColumn("missing_measure", _first_measure(_is_null))
     typed = with_types(flat).withColumns(
-        {"bad_number": _first_measure(F.isnull), "out_of_range": _first_measure(_is_out_of_range)}
+        {"bad_number": _first_measure(_is_null), "out_of_range": _first_measure(_is_out_of_range)}
     )
     in_record = (
         F.when(~F.col("well_formed"), "malformed")
@@ -46,7 +46,8 @@ def start_quarantine(
     fault_columns = ["message_id", "sender", "reason", "field", "payload"]
     checked = (
         check_metrics(messages)
-        .withColumns({"month": month_text("event_time"), "payload": F.when(faulty, F.col("payload"))})
+        .withColumn("month", month_text("event_time"))
+        .withColumn("payload", F.when(faulty, F.col("payload")))
         .select(*dict.fromkeys(clean_columns + fault_columns))
     )
     spark = messages.sparkSession
@@ -90,10 +91,16 @@ def start_deduplication(
     return run.for_each_batch(rows, write, mode="append")
 
 
-def _first_measure(has_fault: Callable[[str], Column]) -> Column:
-    return F.coalesce(*(F.when(has_fault(measure), measure) for measure in REPORTED_MEASURES))
+def _first_measure(has_fault: Callable[[Column, Column], Column]) -> Column:
+    # Spelled out per measure, the conditions would give a method too long for the JVM to compile.
+    names = F.lit(list(REPORTED_MEASURES))
+    faults = F.zip_with(names, F.array(*REPORTED_MEASURES), has_fault)
+    return F.get(names, F.array_position(faults, True).cast("int") - 1)
 
 
-def _is_out_of_range(measure: str) -> Column:
-    value = F.col(measure)
-    return ~value.between(0, 100) if measure.startswith("cpu_") else value < 0
+def _is_null(measure: Column, value: Column) -> Column:
+    return value.isNull()
+
+
+def _is_out_of_range(measure: Column, value: Column) -> Column:
+    return (value < 0) | (measure.startswith("cpu_") & (value > 100))

@@ -40,7 +40,10 @@ def start_errors_with_load(
     spark = access.sparkSession
     errors = requests(access, "access_code").where(is_server_error()).select(_ERROR)
     measured = named_samples(metrics, [CPU_TOTAL, DISK_WRITES]).select(
-        F.col("hostname").alias("web_server"), F.col("event_time").alias("ts"), CPU_TOTAL, DISK_WRITES
+        F.col("hostname").alias("web_server"),
+        F.col("event_time").alias("ts"),
+        CPU_TOTAL,
+        DISK_WRITES,
     )
     per_second = [*_load_per_second(measured).dtypes, ("batch", "string")]
     load_table = KeyedTable.create(spark, load, per_second, [*_MOMENT, "batch"])
@@ -49,7 +52,8 @@ def start_errors_with_load(
     def write(arrived: DataFrame, batch: Batch) -> None:
         is_sample = F.isnull("access_code")
         new_load = _load_per_second(arrived.where(is_sample))
-        load_table.upsert(new_load.withColumn("batch", F.lit(f"{batch.stream}/{batch.number}")), batch)
+        origin = F.lit(f"{batch.stream}/{batch.number}")
+        load_table.upsert(new_load.withColumn("batch", origin), batch)
 
         outdated = results.read_around(arrived.where(is_sample), "ts", after=look_back_seconds)
         with cached(arrived.where(~is_sample)[_ERROR].union(outdated[_ERROR])) as due:

@@ -57,7 +57,7 @@ def start_hysteresis_alerts(
     measure: str = CPU_TOTAL,
     open_above: float = CPU_LIMIT,
     close_below: float = 30.0,
-    lateness: str = METRIC_WINDOWS.lateness,
+    lateness: str | None = METRIC_WINDOWS.lateness,
 ) -> StreamingQuery:
     """Keep alerts on each host's minute means that open above one level and close below another.
 
@@ -67,9 +67,10 @@ def start_hysteresis_alerts(
     if close_below > open_above:
         raise ValueError("the closing level must not lie above the opening level")
     spark = messages.sparkSession
+    measured = readings(messages, measure)
     means = (
         Windows("1 minute", lateness=lateness)
-        .aggregate(readings(messages, measure), "event_time", ["hostname"], {"mean": F.avg(measure)})
+        .aggregate(measured, "event_time", ["hostname"], {"mean": F.avg(measure)})
         .select("hostname", "window_start", "mean")
         .toDF("hostname", "minute_start", "minute_mean")
     )

@@ -102,7 +102,8 @@ def start_alert_changes(
         # The table is written last, so a batch that is replayed is compared with the same alerts.
         if current.holds(batch):
             return
-        before = current.read_around(changed, "window_start").withColumnRenamed(mean, "previous_mean")
+        stored = current.read_around(changed, "window_start")
+        before = stored.withColumnRenamed(mean, "previous_mean")
         compared = join_with_nulls(changed, before, HOST_WINDOW, "left")
         with cached(compared.withColumn("change", change).dropna(subset="change")) as changes:
             open_topic(topic).publish(changes.select(message), batch)

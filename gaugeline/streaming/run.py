@@ -1,6 +1,7 @@
 """How a streaming job is started."""
 
 import json
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache
@@ -12,10 +13,13 @@ from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.upserts import open_upsert_sink
 from gaugeline.storage import Storage
-from gaugeline.streaming.settings import session_settings, standard_settings
+from gaugeline.streaming.settings import ADAPTIVE, session_settings, standard_settings
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
+# A query gets its settings by copying the session as it starts, so queries start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -59,7 +63,7 @@ class RunOptions:
     def to_keyed_table(
         self, rows: DataFrame, table: str, key: Sequence[str], keep: Column | None = None
     ) -> StreamingQuery:
-        """Start upserting the changed rows of an aggregation; those failing ``keep`` are removed."""
+        """Start upserting an aggregation's changed rows; those failing ``keep`` are removed."""
         sink = open_upsert_sink(table, rows, key)
 
         def write(changed: DataFrame, batch: Batch) -> None:
@@ -98,16 +102,21 @@ class RunOptions:
             rows.show(truncate=False)
 
     def _start_batches(self, rows: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
-        storage = Storage(rows.sparkSession, self.checkpoint)
+        spark = rows.sparkSession
+        storage = Storage(spark, self.checkpoint)
+        adaptive = {ADAPTIVE: spark.conf.get(ADAPTIVE)}
 
         @cache
         def stream_id() -> str:
             return json.loads(storage.read_text(f"{self.checkpoint}/metadata"))["id"]
 
         def write_numbered(batch_rows: DataFrame, number: int) -> None:
-            write(batch_rows, Batch(stream_id(), number))
+            # Spark turns adaptive execution off for a stream with state. That part is planned by
+            # now, and the joins and writes that follow need it to split hot keys.
+            with session_settings(batch_rows.sparkSession, adaptive):
+                write(batch_rows, Batch(stream_id(), number))
 
-        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(write_numbered), mode)
+        return self._start(spark, rows.writeStream.foreachBatch(write_numbered), mode)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, mode: str) -> StreamingQuery:
         settings = {
@@ -118,5 +127,5 @@ class RunOptions:
         }
         trigger = {"availableNow": True} if self.once else {"processingTime": self.every}
         writer = writer.outputMode(mode).trigger(**trigger)
-        with session_settings(spark, settings):
+        with _STARTING, session_settings(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)

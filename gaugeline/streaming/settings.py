@@ -1,6 +1,5 @@
 """The Spark SQL settings that streaming jobs run under."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from gaugeline.storage import Storage
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -44,8 +44,6 @@ _LEAST_BYTES_PER_PARTITION = 1 << 20
 _MOST_BYTES_PER_PARTITION = 1 << 30
 _MOST_BYTES_IN_MEMORY = 128 << 20
 
-_SESSION_LOCK = threading.Lock()
-
 
 def standard_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Return what every job needs, and what suits it where the session has made no choice."""
@@ -75,16 +73,15 @@ def batch_bytes(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A query copies its session when it starts, so it keeps them."""
-    with _SESSION_LOCK:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
+    """Apply settings to a session, and restore it afterwards."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

@@ -32,8 +32,8 @@ NAMES = (
     "監視🙂",
     "long" * 100,
 )
-MALFORMED = (None, "", " ", "junk", "null", "7", '"text"', "[]", '[{"a":1}]', '{"a":', "{} {}", "{},{}")
-NUMBERS = (" 5 ", "+.5", "5.", "1e3", "-7", "1e39", "NaN", "Infinity", "1f", "0x10", "1,5", "", None)
+MALFORMED = (None, "", " ", "junk", "null", "7", '"a"', "[]", "[{}]", '{"a":', "{} {}", "{},{}")
+NUMBERS = (" 5 ", "+.5", "5.", "1e3", "-7", "1e39", "NaN", "Infinity", "1f", "0x1", "1,5", "", None)
 BAD_TIMES = (None, "", "2024/02/30 00:00:00", "2024/3/1 00:00:00", "2024-03-01 00:00:00")
 
 

@@ -23,7 +23,7 @@ def at(minutes: float = 0, seconds: float = 0) -> datetime:
 
 
 def metric(hostname: object, time: datetime | str | None, **measures: object) -> str:
-    """Return a metric payload. Measures are 0 unless given; ``cpu`` and ``writes`` are shorthands."""
+    """Return a metric payload. Measures default to 0; ``cpu`` and ``writes`` are shorthands."""
     short = {"cpu": "cpu_usage_usr", "writes": "dsk_total_writ"}
     values = dict.fromkeys(REPORTED_MEASURES, 0)
     values |= {short.get(name, name): value for name, value in measures.items()}

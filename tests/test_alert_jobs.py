@@ -70,7 +70,8 @@ def test_404_alerts_that_share_a_key_all_stay(rig):
     batch = [request("c", at(0, 59), path) for path in ("/a", None, "/twice")]
     rig.feed(job, batch * 2, [*batch[:2], request("c", at(1), "/twice")])
     key = "c_2024-03-01 00:00:00"
-    assert_rows(rig.keyed().select("key", "access_path", "count"), [(key, "/a", "3"), (key, None, "3")])
+    alerts = rig.keyed().select("key", "access_path", "count")
+    assert_rows(alerts, [(key, "/a", "3"), (key, None, "3")])
 
 
 def test_any_traffic_makes_404s_late_but_takes_up_no_state(rig):
@@ -119,12 +120,13 @@ def test_late_request_joins_two_visits_into_one_row(rig):
 
 def test_server_error_is_stored_at_once_and_corrected_when_its_samples_come(rig):
     def job(access, run):
-        return start_errors_with_load(access, rig.stream("metrics"), run, **rig.paths("table", "load"))
+        outputs = rig.paths("table", "load")
+        return start_errors_with_load(access, rig.stream("metrics"), run, **outputs)
 
     rig.feed(job, [request("c", at(1), "/", 503), request("c", at(1), "/", 404)])
     assert_rows(rig.keyed().drop("message_id"), [("web", at(1), 503, 0, None, None)])
     loads = {-1: 99, 0: 10, 30: None, 60: 30, 61: 99}
-    samples = [metric("web", at(0, second), cpu=load, writes=load) for second, load in loads.items()]
+    samples = [metric("web", at(0, time), cpu=load, writes=load) for time, load in loads.items()]
     rig.publish([*samples, metric("other", at(1), cpu=99)], "metrics")
     rig.feed(job, [])
     assert_rows(rig.keyed().drop("message_id"), [("web", at(1), 503, 3, 20.0, 30.0)])

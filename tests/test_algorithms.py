@@ -46,10 +46,12 @@ def test_correlations_use_exactly_the_shared_steps(spark, group_size):
     common = {step: draw.gauss(0, 1) for step in range(-600, 700)}
 
     def noisy(noise, steps, level=0.0):
-        return {s: level + common[s] + draw.gauss(0, noise) for s in draw.sample(list(common), steps)}
+        chosen = draw.sample(list(common), steps)
+        return {step: level + common[step] + draw.gauss(0, noise) for step in chosen}
 
     series = {f"s{n}": noisy(n / 4, draw.randrange(100, 900)) for n in range(9)}
-    series |= {"": noisy(0.1, 800, level=1e6), "short": noisy(0, 14), "flat": dict.fromkeys(common, 0.1)}
+    series |= {"": noisy(0.1, 800, level=1e6), "short": noisy(0, 14)}
+    series["flat"] = dict.fromkeys(common, 0.1)
     series["spiked"] = {-700: 1e12, **noisy(0.1, 900)}
     series["flat but once"] = {-700: 7.0, **dict.fromkeys(common, 0.3)}
 

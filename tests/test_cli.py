@@ -1,6 +1,7 @@
 """Whole chains of jobs, run as an operator would. All log lines and records are made up."""
 
 import json
+import shlex
 
 import pytest
 
@@ -11,13 +12,16 @@ from gaugeline.records.routes import ACCESS_TOPIC, METRICS_TOPIC, SENSOR_TOPIC
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.made_up import at, metric
 
+EMITTED_AT = "2024-03-01T09:00:00.9+09:00"
+ROUTING = "stream tag-routing --source @records --topics @{topic} --files @files --ledger @ledger"
+
 
 @pytest.fixture
 def command(rig):
     """Run a command line in which ``@`` stands for the test's folder."""
 
     def run(line):
-        words = [word.replace("@", f"{rig.folder}/") for word in line.split()]
+        words = [word.replace("@", f"{rig.folder}/") for word in shlex.split(line)]
         if words[0] == "stream":
             words += ["--once", "--checkpoint", rig.path(f"checkpoints/{words[1]}")]
         options = build_parser().parse_args(words)
@@ -28,7 +32,7 @@ def command(rig):
 
 def write_tagged(rig, records):
     envelopes = (
-        {"record_id": n, "record_tag": tag, "emitted_at": "2024-03-01T09:00:00.9+09:00", "payload": text}
+        {"record_id": n, "record_tag": tag, "emitted_at": EMITTED_AT, "payload": text}
         for n, (tag, text) in enumerate(records)
     )
     rig.write_lines("records/a.json", list(map(json.dumps, envelopes)))
@@ -52,11 +56,8 @@ def test_access_logs_become_alerts_and_are_read_only_once(rig, command, capsys):
     command(ingest)
     assert_rows(rig.partitioned("rejects").select("sender", "line"), [("web 1+", "[notice]")])
 
-    rule = ["--code", "403", "--threshold", "1", "--window", "1 hour", "--console", "--once"]
-    places = [f"--{name}={path}" for name, path in rig.paths("table", "checkpoint").items()]
-    words = ["stream", "status-alerts", "--source", rig.path("topic"), *rule, *places]
-    options = build_parser().parse_args(words)
-    options.run(rig.spark, options)
+    rule = "--code 403 --threshold 1 --window '1 hour'"
+    command(f"stream status-alerts --source @topic --table @table --console {rule}")
     assert_rows(rig.keyed().select("window_end", "count"), [(str(at(60)), "2")])
     assert "/secret" in capsys.readouterr().out
 
@@ -71,14 +72,14 @@ def test_standard_routes_stamp_filter_and_deliver(rig, command, capsys):
     tags = ["sensor.resource", "apache.test", "sensor.data", "td.a.b", "debug.x", "other"]
     records = [(tag, '{"main":1,"topic":"x"}') for tag in tags]
     write_tagged(rig, [*records, ("sensor.data", "{}"), ("sample", "junk")])
-    command("stream tag-routing --source @records --topics @{topic} --files @f --ledger @l --console")
+    command(f"{ROUTING} --console")
 
     stamp = "2024/03/01 00:00:00"
     assert rig.payloads(METRICS_TOPIC) == [f'{{"main":1,"@timestamp":"{stamp}"}}']
     assert rig.payloads(ACCESS_TOPIC) == [f'{{"main":1,"timestamp":"{stamp}"}}']
     assert rig.payloads(SENSOR_TOPIC) == ['{"main":1}']
-    assert_rows(rig.partitioned("f").select("final_tag", "payload"), [records[3]])
-    unsent = rig.partitioned("l").where("record_id > 4").select("record_id", "destination")
+    assert_rows(rig.partitioned("files").select("final_tag", "payload"), [records[3]])
+    unsent = rig.partitioned("ledger").where("record_id > 4").select("record_id", "destination")
     assert_rows(unsent, [(5, "unmatched"), (6, "dropped"), (7, "rejected")])
     assert "debug.x" in capsys.readouterr().out
 
@@ -91,14 +92,14 @@ def test_routes_from_a_file_apply_in_order_and_may_not_loop(rig, command):
         {"tags": "**", "kind": "file", "destination": "rest"},
     ]
     write_tagged(rig, [("app.old", '{"level":"error"}'), ("app", '{"level":"info"}'), ("x", "{}")])
-    job = "stream tag-routing --source @records --topics @{topic} --files @f --ledger @l --routes @r"
+    job = f"{ROUTING} --routes @routes.json"
 
-    rig.write_lines("r", [json.dumps([{"tags": "a.*", "new_tag": "a.b"}])])
+    rig.write_lines("routes.json", [json.dumps([{"tags": "a.*", "new_tag": "a.b"}])])
     with pytest.raises(ValueError, match="circle"):
         command(job)
-    rig.write_lines("r", [json.dumps(routes)])
+    rig.write_lines("routes.json", [json.dumps(routes)])
     command(job)
-    ledger = rig.partitioned("l").select("final_tag", "destination")
+    ledger = rig.partitioned("ledger").select("final_tag", "destination")
     assert_rows(ledger, [("app.new", "errors"), ("app", "dropped"), ("x", "rest")])
 
 

@@ -99,7 +99,8 @@ def test_only_the_sites_own_referers_name_a_page(check):
 def test_editing_json_keeps_all_other_fields_and_their_types(spark):
     text, stamp = F.col("x"), 'a "quoted" [value]'
     edits = without_fields(text, ["topic"]), with_field(text, "topic", F.lit(stamp))
-    for original, removed, replaced in rows_of(frame(spark, "x string", zip(OBJECTS)).select("x", *edits)):
+    edited = frame(spark, "x string", zip(OBJECTS)).select("x", *edits)
+    for original, removed, replaced in rows_of(edited):
         others = {name: value for name, value in json.loads(original).items() if name != "topic"}
         assert json.loads(removed) == others
         assert json.loads(replaced) == others | {"topic": stamp}

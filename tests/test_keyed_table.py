@@ -56,7 +56,7 @@ def test_failed_write_changes_nothing_and_readers_keep_their_version(table, rows
     table.upsert(rows(("a", 1, "old")))
     earlier = table.read()
     with pytest.raises(PySparkException, match="disk full"):
-        table.upsert(rows(("b", 1, "lost")).withColumn("value", F.raise_error("disk full").cast("string")))
+        table.upsert(rows(("b", 1, "lost")).where(F.raise_error("disk full").isNull()))
     table.upsert(rows(("a", 1, "new")))
     assert_rows(earlier, [("a", 1, "old")])
     assert_rows(table.read(), [("a", 1, "new")])
@@ -66,7 +66,8 @@ def test_long_history_of_upserts_and_removals_stays_right_and_small(rig, table,
     monkeypatch.setattr(commits, "KEPT_COMMITS", 1)
     draw, wanted = random.Random(0), {}
     for position in range(2 * MERGE_WIDTH + 2):
-        changes = [(key, position, draw.choice(["on", "off", None])) for key in draw.sample("abcdefgh", 3)]
+        keys = draw.sample("abcdefgh", 3)
+        changes = [(key, position, draw.choice(["on", "off", None])) for key in keys]
         table.upsert(rows(*changes), keep=F.col("value") == "on")
         wanted |= {change[0]: change for change in changes}
     live = [row for row in wanted.values() if row[2] == "on"]

@@ -82,7 +82,8 @@ def test_spans_end_only_at_pauses_longer_than_the_gap(spark, gap):
                 spans.append([key, time, time, 0])
             spans[-1][2:] = time, spans[-1][3] + n
         wanted += spans
-    assert_rows(find_spans(frame(spark, SCHEMA, dense), ["key"], "time", gap, {"id": F.sum}), wanted)
+    found = find_spans(frame(spark, SCHEMA, dense), ["key"], "time", gap, {"id": F.sum})
+    assert_rows(found, wanted)
 
 
 def test_as_of_join_takes_the_latest_state_that_is_fresh_enough(spark):

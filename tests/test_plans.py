@@ -42,7 +42,8 @@ def test_sensor_messages_keep_every_field_but_the_topic(spark, tables):
     query = """-- uses: sensor_readings
         SELECT line_id, device, 'sensor-data', event_time, main, line FROM sensor_readings"""
     published = rows_of(PLANS["sensor_ingest_job"](spark, tables))
-    for (*got, payload), (*wanted, line) in zip(published, rows_of(run_sql(tables, query)), strict=True):
+    lines = rows_of(run_sql(tables, query))
+    for (*got, payload), (*wanted, line) in zip(published, lines, strict=True):
         fields = json.loads(line)
         fields.pop("topic", None)
         assert (got, json.loads(payload)) == (wanted, fields)

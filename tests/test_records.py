@@ -20,16 +20,18 @@ def assert_flattened(spark, cases):
 
 
 def test_only_exactly_one_json_object_is_well_formed(spark):
-    broken = ['{"a":"1"', '{"a":"1"}x', '{"a":"1"}}', '{"a":"1",}', "{'a':'1'}", '{"a":"1","u":NaN}']
-    broken += ['{"a":"1"}]}', '{"a":"1","x/y":{"b.c":tru}}', '{"a":"1","x/y":[1,}', '{"a":"1","u":01}']
-    broken += ['{"a":"1","z":"\t"}', r'{"a":"1","u":"\x"}', r'{"z":"\x","a":"1"}', '{"z":tru,"a":"1"}']
+    broken = ['{"a":"1"', '{"a":"1"}x', '{"a":"1"}}', '{"a":"1"}]}', '{"a":"1",}', "{'a':'1'}"]
+    broken += ['{"a":"1","x/y":{"b.c":tru}}', '{"a":"1","x/y":[1,}', '{"z":tru,"a":"1"}']
+    broken += ['{"a":"1","u":NaN}', '{"a":"1","u":01}']
+    broken += ['{"a":"1","z":"\t"}', r'{"a":"1","u":"\x"}', r'{"z":"\x","a":"1"}']
     assert_flattened(spark, dict.fromkeys([*MALFORMED, *broken], (False, None, None, None)))
 
 
 def test_one_odd_field_leaves_the_others_intact(spark):
     cases = {
         " {\n} ": (True, None, None, None),
-        '{"a":2.50,"x/y":{"b.c":{"k": [1, "2"]}},"z":false}': (True, "2.5", '{"k":[1,"2"]}', "false"),
+        '{"a":2.50,"z":false}': (True, "2.5", None, "false"),
+        '{"x/y":{"b.c":{"k": [1, "2"]}}}': (True, None, '{"k":[1,"2"]}', None),
         '{"a":"1","x/y":"text","z":"2"}': (True, "1", None, "2"),
         '{"a":"1","x/y":[{"b.c":"3"}],"z":"2"}': (True, "1", None, "2"),
         '{"a":"first","A":"other","a":"last","z":"1","z":null}': (True, "last", None, None),
@@ -64,15 +66,17 @@ def test_unknown_measures_are_refused(spark):
 
 
 def test_requests_need_a_valid_time(spark):
-    log = messages(spark, [request("a", at(), "/p?q", " 404", size=2**40), request("b", "junk", "/")])
+    timed = request("a", at(), "/p?q", " 404", size=2**40)
+    log = messages(spark, [timed, request("b", "junk", "/")])
     typed = requests(log, "access_path", "access_code", "access_size")
-    assert_rows(typed.select("ts", "page", "access_code", "access_size"), [(at(), "/p", 404, 2**40)])
+    wanted = [(at(), "/p", 404, 2**40)]
+    assert_rows(typed.select("ts", "page", "access_code", "access_size"), wanted)
 
 
 def test_log_lines_keep_their_text_and_gain_a_utc_time(spark):
     time = "01/Mar/2024:05:29:59 +0530"
     cases = {
-        r'"GET /a\"\\ HTTP/1.1" 404 7 "" "b \" \"c"': ("GET", r"/a\"\\", "404", "7", "", r"b \" \"c"),
+        r'"GET /\"\\ HTTP/1.1" 404 7 "" "b \" \"c"': ("GET", r"/\"\\", "404", "7", "", r"b \" \"c"),
         '"GET /$1" 200 - "-" "ua "': ("GET", "/$1", "200", "-", "-", "ua "),
         '"-" 408 0': ("-", None, "408", "0", None, None),
     }

@@ -45,7 +45,8 @@ def saved(spark, monkeypatch):
 
 def test_locations_name_kafka_topics_or_folders():
     options = {"startingOffsets": "earliest"}
-    assert open_topic("kafka://a:1,b:2/t?startingOffsets=earliest") == KafkaTopic("a:1,b:2", "t", options)
+    kafka = open_topic("kafka://a:1,b:2/t?startingOffsets=earliest")
+    assert kafka == KafkaTopic("a:1,b:2", "t", options)
     assert open_topic("hdfs://cluster/topics/t/") == FolderTopic("hdfs://cluster/topics/t")
     with pytest.raises(ValueError, match="brokers/name"):
         open_topic("kafka://a:1")
