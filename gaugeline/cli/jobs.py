@@ -1,5 +1,7 @@
 """Run a streaming job until it is stopped or fails."""
 
+import json
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from functools import partial
@@ -22,9 +24,11 @@ from gaugeline.streaming import (
     ingest,
     mean_alerts,
     routing,
+    scanners,
     sessions,
     storing,
 )
+from gaugeline.streaming.progress import watch
 from gaugeline.streaming.run import RunOptions
 
 JOBS = {
@@ -49,7 +53,7 @@ JOBS = {
     "silence-alerts": hosts.start_silence_alerts,
     "status-alerts": access_alerts.start_status_alerts,
     "status-counts": access_alerts.start_status_counts,
-    "scanner-alerts": access_alerts.start_scanner_alerts,
+    "scanner-alerts": scanners.start_scanner_alerts,
     "not-found-spread": access_alerts.start_not_found_spread,
     "sessions": sessions.start_sessions,
     "errors-with-load": error_load.start_errors_with_load,
@@ -98,6 +102,7 @@ def _run(start: Callable[..., StreamingQuery], spark: SparkSession, options: Nam
     run = RunOptions(options.checkpoint, options.once, options.every, options.console)
     query = start(**streams, run=run, **keyword_arguments(start, options))
     try:
-        query.awaitTermination()
+        for summary in watch(query):
+            print(json.dumps(summary), file=sys.stderr)
     finally:
         query.stop()

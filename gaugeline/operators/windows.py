@@ -21,18 +21,6 @@ class Windows:
     slide: str | None = None
     lateness: str | None = None
 
-    def assign(self, rows: DataFrame, time: str, where: Column | None = None) -> DataFrame:
-        """Give the rows that pass ``where`` each of their windows, in a column ``window``.
-
-        Rows that do not pass still show that time has moved on.
-        """
-        if self.lateness is not None and rows.isStreaming:
-            rows = rows.withWatermark(time, self.lateness)
-        if where is not None:
-            # Spark moves a filter below the watermark unless it involves the event time.
-            rows = rows.where(F.when(where, F.col(time)) == F.col(time))
-        return rows.withColumn("window", F.window(time, self.size, self.slide)).drop(time)
-
     def aggregate(
         self,
         rows: DataFrame,
@@ -41,17 +29,18 @@ class Windows:
         aggregates: Mapping[str, Column],
         where: Column | None = None,
     ) -> DataFrame:
-        """Return the keys, ``window_start``, ``window_end`` and the aggregates of each group."""
-        return aggregate_windows(self.assign(rows, time, where), keys, aggregates)
+        """Return the keys, ``window_start``, ``window_end`` and the aggregates of each group.
 
-
-def aggregate_windows(
-    assigned: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
-) -> DataFrame:
-    """Aggregate rows that :meth:`Windows.assign` has given their windows."""
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    grouped = assigned.groupBy("window", *keys).agg(*named(aggregates))
-    return grouped.select(*keys, *named(bounds), *aggregates)
+        Only the rows that pass ``where`` are counted; the others still show that time has moved on.
+        """
+        if self.lateness and rows.isStreaming:
+            rows = rows.withWatermark(time, self.lateness)
+        if where is not None:
+            # Spark moves a filter below the watermark unless it involves the event time.
+            rows = rows.where(F.when(where, F.col(time)) == F.col(time))
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        groups = rows.groupBy(F.window(time, self.size, self.slide), *keys)
+        return groups.agg(*named(aggregates)).select(*keys, *named(bounds), *aggregates)
 
 
 def host_means(

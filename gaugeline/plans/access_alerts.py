@@ -5,12 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.plans.workspace import Workspace
 from gaugeline.reports import abuse, missing_pages
 from gaugeline.sources.tables import read_table
-from gaugeline.streaming.access_alerts import (
-    start_not_found_spread,
-    start_scanner_alerts,
-    start_status_alerts,
-)
+from gaugeline.streaming.access_alerts import start_not_found_spread, start_status_alerts
 from gaugeline.streaming.ingest import start_access_log_ingest
+from gaugeline.streaming.scanners import start_scanner_alerts
 
 
 def not_found_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +51,7 @@ def path_scanners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on clients that probe five or more missing pages in five minutes; return the table."""
     work = Workspace(spark, data_dir)
     messages = work.backlog("access_messages")
-    start_scanner_alerts(messages, work.once(), table=work.path("table")).awaitTermination()
+    start_scanner_alerts(messages, work.once(), **work.paths("table", "minutes")).awaitTermination()
     return work.read_keyed("table")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MINUTE, period_start, shifted
 from gaugeline.functions.web import is_not_found, is_server_error
-from gaugeline.operators.groups import latest_per_key, named, top_per_group
+from gaugeline.operators.groups import latest_per_key, top_per_group
 from gaugeline.operators.sequences import Nearby, with_nearby
 from gaugeline.records.access import requests
 from gaugeline.records.levels import LEVELS, minute_levels

@@ -1,8 +1,7 @@
 """Where a job's keyed rows go: a folder, a catalog table or a Kudu table."""
 
 import operator
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -57,14 +56,19 @@ class CatalogTable(UpsertSink):
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, keep: Column | None = None
     ) -> None:
-        equal = (F.equal_null(f"{self.name}.{name}", f"changes.{name}") for name in self.key)
-        same_key = reduce(operator.and_, equal)
-        with _kept_and_removed(rows, self.key, self.order, keep) as (kept, removed):
-            if removed is not None:
-                removal = removed.alias("changes").mergeInto(self.name, same_key)
-                removal.whenMatched().delete().merge()
-            merge = kept.alias("changes").mergeInto(self.name, same_key)
-            merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        changes = _changes(rows, self.key, self.order, keep).alias("changes")
+        values = {name: F.col(f"changes.{name}") for name in changes.columns if name != "_kept"}
+        equal = (F.equal_null(f"{self.name}.{name}", values[name]) for name in self.key)
+        (
+            changes.mergeInto(self.name, reduce(operator.and_, equal))
+            .whenMatched(F.col("_kept"))
+            .update(values)
+            .whenMatched()
+            .delete()
+            .whenNotMatched(F.col("_kept"))
+            .insert(values)
+            .merge()
+        )
 
 
 @dataclass(frozen=True)
@@ -79,10 +83,10 @@ class KuduTable(UpsertSink):
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, keep: Column | None = None
     ) -> None:
-        with _kept_and_removed(rows, self.key, self.order, keep) as (kept, removed):
-            if removed is not None:
-                self._write(removed, "delete_ignore")
-            self._write(kept, "upsert")
+        with cached(_changes(rows, self.key, self.order, keep)) as changes:
+            if keep is not None:
+                self._write(changes.where("NOT _kept").select(*self.key), "delete_ignore")
+            self._write(changes.where("_kept").drop("_kept"), "upsert")
 
     def _write(self, rows: DataFrame, operation: str) -> None:
         options = {"kudu.master": self.masters, "kudu.table": self.name}
@@ -90,14 +94,10 @@ class KuduTable(UpsertSink):
         writer.mode("append").save()
 
 
-@contextmanager
-def _kept_and_removed(
+def _changes(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], keep: Column | None
-) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+) -> DataFrame:
+    """Return one row per key, with the flag ``_kept``."""
     if order:
         rows = latest_per_key(rows, key, F.struct(*order)).drop(*order)
-    if keep is None:
-        yield rows, None
-        return
-    with cached(rows.withColumn("_kept", keep.eqNullSafe(True))) as marked:
-        yield marked.where("_kept").drop("_kept"), marked.where("NOT _kept").select(*key)
+    return rows.withColumn("_kept", F.lit(True) if keep is None else keep.eqNullSafe(True))

@@ -17,8 +17,6 @@ STATE_IN_MEMORY = f"{_PACKAGE}.state.HDFSBackedStateStoreProvider"
 
 # Spark gives a small batch one task, which would create the files of all hosts one after another.
 FOR_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-# Where one input is read in several branches, the one that has seen the latest time is right.
-FOR_BRANCHES_OF_ONE_INPUT = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
 _REQUIRED = {
     # By default Spark judges lateness by the watermark of the batch before, for the sake of

@@ -10,6 +10,7 @@ from gaugeline.streaming import access_alerts, mean_alerts
 from gaugeline.streaming.error_load import start_errors_with_load
 from gaugeline.streaming.hosts import read_silences, start_silence_alerts
 from gaugeline.streaming.hysteresis import start_hysteresis_alerts
+from gaugeline.streaming.scanners import start_scanner_alerts
 from gaugeline.streaming.sessions import start_sessions
 from tests.comparison import assert_rows
 from tests.made_up import at, metric, request
@@ -83,7 +84,7 @@ def test_any_traffic_makes_404s_late_but_takes_up_no_state(rig):
 
 
 def test_scanner_counts_a_page_once_and_is_cleared_by_good_requests(rig):
-    job = partial(access_alerts.start_scanner_alerts, table=rig.path("table"), min_pages=2)
+    job = partial(start_scanner_alerts, **rig.paths("table", "minutes"), min_pages=2)
     probes = [request("c", at(), path) for path in ("/a?1", "/a?2", "/b")]
     rig.feed(job, probes[:1], [*probes[1:], *[request("c", at(), "/", 200)] * 3])
     assert_rows(rig.keyed().select("requests", "not_found", "missing_pages"), [(6, 3, 2)] * 5)

@@ -55,6 +55,8 @@ def test_access_logs_become_alerts_and_are_read_only_once(rig, command, capsys):
     rig.write_lines("logs/web2/a.log", [line.format("29/Feb/2024:19:59:59 -0500")])
     command(ingest)
     assert_rows(rig.partitioned("rejects").select("sender", "line"), [("web 1+", "[notice]")])
+    counts = [json.loads(line)["access_log"] for line in capsys.readouterr().err.splitlines()]
+    assert counts == [{"lines": 2, "rejected": 1}, {"lines": 1, "rejected": 0}]
 
     rule = "--code 403 --threshold 1 --window '1 hour'"
     command(f"stream status-alerts --source @topic --table @table --console {rule}")

@@ -1,12 +1,13 @@
-"""Topics in folders, and what is handed to the Kafka and Kudu connectors."""
+"""Topics in folders, and what is handed to Kafka, Kudu and catalog tables."""
 
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
 from gaugeline.sinks.commits import Batch
-from gaugeline.sinks.upserts import CatalogTable, open_upsert_sink
+from gaugeline.sinks.upserts import open_upsert_sink
 from gaugeline.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.comparison import assert_rows, rows_of
 from tests.made_up import at, frame
@@ -103,6 +104,9 @@ def test_kudu_gets_one_upsert_or_deletion_per_key(spark, saved):
     ]
 
 
-def test_catalog_location_names_a_table(spark):
-    sink = open_upsert_sink("catalog://ops.alerts", spark.range(0), ["id"])
-    assert sink == CatalogTable("ops.alerts", ["id"])
+def test_merge_resolves_against_a_catalog_table_but_needs_a_format_that_supports_it(spark):
+    rows = spark.range(1).withColumn("count", F.lit(3))
+    rows.write.saveAsTable("default.alerts")
+    sink = open_upsert_sink("catalog://default.alerts", rows, ["id"])
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        sink.upsert(rows, keep=F.col("count") > 2)

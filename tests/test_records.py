@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gaugeline.records.access import LOG_RECORD, parse_log_lines, requests
+from gaugeline.records.access import LOG_RECORD, not_found_requests, parse_log_lines, requests
 from gaugeline.records.alerts import alerts_as_text
 from gaugeline.records.layout import RecordLayout
 from gaugeline.records.metrics import CPU_TOTAL, METRIC_RECORD, keyed_metrics, typed_metrics
@@ -73,6 +73,13 @@ def test_requests_need_a_valid_time(spark):
     assert_rows(typed.select("ts", "page", "access_code", "access_size"), wanted)
 
 
+def test_search_for_404_misses_no_spelling_and_is_not_fooled(spark):
+    escaped = request("escaped", at(), "/", "CODE").replace("CODE", r"4\u00304")
+    others = [request("padded", at(), "/", " +0404"), request("found", at(), "/404", 200)]
+    found = not_found_requests(messages(spark, [escaped, *others]), "host")
+    assert_rows(found.select("host"), [("escaped",), ("padded",)])
+
+
 def test_log_lines_keep_their_text_and_gain_a_utc_time(spark):
     time = "01/Mar/2024:05:29:59 +0530"
     cases = {
