@@ -10,8 +10,6 @@ from gaugeline.functions.web import is_not_found
 from gaugeline.records.access import requests
 from gaugeline.session import materialize
 
-# A place is a position in the paths of one length.
-_PLACE = ["length", "position"]
 _EXTENSIONS = r"(?:\.[A-Za-z][A-Za-z0-9]{0,4}){1,2}\z"
 
 
@@ -25,32 +23,34 @@ def with_templates(pages: DataFrame, min_share: float = 0.02, min_values: int =
     """Add the ``template`` of each page in :func:`page_counts`. ``pages`` is read twice.
 
     A segment may be a variable if it holds a digit, or if it is rare: under ``min_share`` both of
-    the pages and of the requests that have a segment in its place. It is a variable if the pages
-    that agree in everything else show at least ``min_values`` different values there.
+    the pages and of the requests that have a segment at its position. It is a variable if its
+    family of pages shows at least ``min_values`` different values there. From a path's first
+    digit on, a family is the pages that start alike; before that, they must agree throughout.
     """
-    parts = F.split("page", "/")
-    segments = pages.select(
-        "*", F.size(parts).alias("length"), F.posexplode(parts).alias("position", "segment")
-    )
-    segment = F.col("segment")
-
+    parts, segment = F.split("page", "/"), F.col("segment")
+    segments = pages.select("*", F.posexplode(parts).alias("position", "segment"))
     common = materialize(_common_words(segments, min_share, min_values))
-    draft = F.when(F.col("common") | (segment == ""), segment).otherwise(_placeholder(segment))
+    placeholder = F.concat(_kind(segment), F.regexp_extract(segment, _EXTENSIONS, 0))
+    draft = F.when(F.col("common"), segment).otherwise(placeholder)
+
+    past_a_digit = F.array_join(F.slice(parts, 1, F.col("position") + 1), "/").rlike(r"\d")
+    start = F.array_append(F.slice("drafts", 1, F.col("position")), _kind(segment))
+    family = F.xxhash64(F.when(past_a_digit, start).otherwise(F.col("drafts")), "position")
     drafted = materialize(
-        segments.join(common, [*_PLACE, "segment"], "left")
+        segments.join(common, ["position", "segment"], "left")
         .groupBy(pages.columns)
-        .agg(_in_order(draft).alias("draft"))
-        .withColumn("pairs", F.arrays_zip(parts.alias("segment"), "draft"))
-        .select("*", F.posexplode("pairs").alias("position", "at"))
-        .select(*pages.columns, F.xxhash64("draft").alias("family"), "position", "at.*")
+        .agg(_in_order(draft).alias("drafts"))
+        .select("*", F.posexplode(parts).alias("position", "segment"))
+        .withColumns({"draft": F.get("drafts", "position"), "family": family})
+        .drop("drafts")
     )
 
-    slot = ["family", "position"]
-    values = drafted.where(segment != F.col("draft")).groupBy(slot)
-    varying = materialize(values.agg((F.count_distinct(segment) >= min_values).alias("varies")))
+    families = drafted.where(segment != F.col("draft")).groupBy("family")
+    varies = F.count_distinct(_stem(segment)) >= min_values
+    varying = materialize(families.agg(varies.alias("varies")).where("varies"))
     final = F.when(F.col("varies"), F.col("draft")).otherwise(segment)
     template = F.array_join(_in_order(final), "/").alias("template")
-    return drafted.join(varying, slot, "left").groupBy(pages.columns).agg(template)
+    return drafted.join(varying, "family", "left").groupBy(pages.columns).agg(template)
 
 
 def template_counts(templated: DataFrame) -> DataFrame:
@@ -65,33 +65,36 @@ def template_counts(templated: DataFrame) -> DataFrame:
 
 
 def _common_words(segments: DataFrame, min_share: float, min_pages: int) -> DataFrame:
-    """Return the digit-free segments that are frequent in their place: few, by definition."""
-    uses = segments.groupBy(*_PLACE, "segment").agg(
+    """Return the digit-free segments that are frequent at their position: few, by definition."""
+    uses = segments.groupBy("position", "segment").agg(
         F.count("*").alias("pages"), F.sum("requests").alias("requests")
     )
-    places = segments.groupBy(_PLACE).agg(
+    positions = segments.groupBy("position").agg(
         F.greatest(F.count("*") * min_share, F.lit(min_pages)).alias("many_pages"),
         F.greatest(F.sum("requests") * min_share, F.lit(min_pages)).alias("many_requests"),
     )
     frequent = F.expr("pages >= many_pages OR requests >= many_requests")
     return (
         uses.where(~F.col("segment").rlike(r"\d"))
-        .join(materialize(places), _PLACE)
+        .join(materialize(positions), "position")
         .where(frequent)
-        .select(*_PLACE, "segment", F.lit(True).alias("common"))
+        .select("position", "segment", F.lit(True).alias("common"))
     )
 
 
-def _placeholder(segment: Column) -> Column:
-    """Name the kind of value that a segment holds, keeping its file extension."""
-    stem = F.regexp_replace(segment, _EXTENSIONS, "")
-    kind = (
+def _stem(segment: Column) -> Column:
+    return F.regexp_replace(segment, _EXTENSIONS, "")
+
+
+def _kind(segment: Column) -> Column:
+    """Name the kind of value that a segment holds in front of its file extension."""
+    stem = _stem(segment)
+    return (
         F.when(stem == "", "")
         .when(stem.rlike(r"\A\d++\z"), "{number}")
         .when(stem.rlike(r"\d"), "{id}")
         .otherwise("{word}")
     )
-    return F.concat(kind, F.regexp_extract(segment, _EXTENSIONS, 0))
 
 
 def _in_order(value: Column) -> Column:

@@ -28,9 +28,8 @@ def page_rank(
     """Return each ``node`` with its PageRank ``score``, to within a relative ``tolerance``.
 
     Every node starts with one unit, and each step passes on along the links what arrived in the
-    step before. A score is all that ever arrived. Once no node receives more than ``tolerance``,
-    what is still to come is at most that share of any score. Nodes without links need no special
-    care: spreading their score evenly would only scale all scores, which are normalised anyway.
+    step before. A score is all that ever arrived. Nodes without links need no special care:
+    spreading their score evenly would only scale all scores, which are normalised anyway.
 
     The links are shuffled once, those of a hub in several bundles; a step moves only scores.
     ``links`` is read twice.
@@ -48,14 +47,14 @@ def page_rank(
     sent = [source, every_bundle, (F.col("arrived") * damping / F.col("leaving")).alias("share")]
     sums = [F.sum(name).alias(name) for name in ("leaving", "score", "arrived")]
     with cached(bundled.repartition(*_BUNDLE).sortWithinPartitions(*_BUNDLE)) as placed:
-        most_arrived = 1.0
-        while most_arrived > tolerance:
+        for step in count(1):
             passed = placed.join(state.where("leaving > 0").select(sent), _BUNDLE)
             kept = state.selectExpr("node", "leaving", "score", "0D AS arrived")
             both = kept.union(passed.selectExpr("target", "0", "share", "share"))
-            state, most_arrived = materialize_and_measure(
-                both.groupBy("node").agg(*sums), F.zeroifnull(F.max("arrived"))
-            )
+            summed = both.groupBy("node").agg(*sums)
+            state, outstanding = materialize_and_measure(summed, _outstanding_share(step))
+            if outstanding <= tolerance:
+                break
 
     total = state.agg(F.sum("score")).scalar()
     return state.select("node", (F.col("score") / total).alias("score"))
@@ -105,6 +104,17 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return reduce(lambda rows, merge: _rename(rows, "component", merge), merges, labelled)
 
 
+def _outstanding_share(steps: int) -> Column:
+    """Bound the share of any node's final score that has not arrived yet.
+
+    If the last arrivals are at most some share of the starting units, all that follows from them
+    is at most that share of the final scores. Measured against the scores so far, the same holds
+    once for each step that these are the sum of; that bound does not grow with the size of a hub.
+    """
+    of_scores = (steps + 1) * F.max(F.col("arrived") / F.col("score"))
+    return F.zeroifnull(F.least(F.max("arrived"), of_scores))
+
+
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))

@@ -86,6 +86,10 @@ class Commits:
     def folder(self, segment: Segment) -> str:
         return f"{self.path}/segment={segment.name}"
 
+    def all_folders(self) -> list[str]:
+        """Return the folders of all segments that exist, listed by a commit or not."""
+        return [f"{self.path}/{name}" for name in self._storage.names(f"{self.path}/segment=*")]
+
     def add(self, segment: Segment, batch: Batch | None) -> Snapshot:
         """Commit a newly written segment; if it got no data file, only the batch is recorded."""
         has_data = self._storage.last_name(f"{self.folder(segment)}/[^_.]*") is not None

@@ -94,7 +94,7 @@ class PartitionedTable:
         """List the files that were replaced or never committed, a write in progress included."""
         segments = self._commits.latest().segments
         listed = F.col("segment").isin([segment.name for segment in segments])
-        files = self._files([self._commits.path])
+        files = self._files(self._commits.all_folders())
         return files.where(~listed | self.among(_retired_pieces(segments)))
 
     def among(self, pieces: Collection[Piece]) -> Column:

@@ -166,6 +166,7 @@ def test_templates_replace_only_the_segments_that_vary(spark):
     wanted = {f"/news/item/{number}": "/news/item/{number}" for number in range(80)}
     wanted |= {f"/x{number}a/.env": "/{id}/.env" for number in range(5)}
     wanted |= {f"/news/by/{name}.html": "/news/by/{word}.html" for name in "abcd"}
+    wanted["/news/item/7.bak"] = "/news/item/{number}.bak"
     wanted |= {page: page for page in ("", "/", "/news/", "/api/v2/a/b/c")}
     counted = [(page, 1, 0) for page in wanted]
     requested = frame(spark, "page string, requests bigint, not_found bigint", counted)

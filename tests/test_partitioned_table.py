@@ -46,6 +46,11 @@ def test_lake_has_folders_by_host_then_month_and_none_for_empty_batches(rig, lak
     assert len(list(rig.folder.glob("lake/segment=*"))) == 2
 
 
+def test_new_lake_needs_no_maintenance(rig):
+    lake = metrics_lake(rig.spark, rig.path("lake"))
+    assert (compact(lake), roll_up(lake, "202403"), lake.unused_files().count()) == (0, 0, 0)
+
+
 def test_compaction_rewrites_only_fragmented_folders_and_only_once(lake):
     before = rows_of(lake.read())
     assert (compact(lake), compact(lake)) == (3, 0)
