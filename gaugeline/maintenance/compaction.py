@@ -12,18 +12,16 @@ from gaugeline.sinks.partitioned import PartitionedTable, Piece, folder_name
 TARGET_FILE_BYTES = 128 << 20
 
 
-def files_per_folder(table: PartitionedTable) -> DataFrame:
-    """Count the ``files`` that each folder has now."""
-    return table.files().groupBy(*table.folders).agg(F.count("*").alias("files"))
-
-
-def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact(
+    table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES, files: DataFrame | None = None
+) -> int:
     """Merge the small files of every folder that has several; return the rows rewritten.
 
     Only pieces that hold such a file are read, so finished months and large files stay where they
-    are. The new files replace the old in one step, and only if they hold as many rows.
+    are. The new files replace the old in one step, and only if they hold as many rows. A caller
+    that has just listed the table's ``files`` can pass them in to save a second listing.
     """
-    files = materialize(table.files())
+    files = materialize(table.files()) if files is None else files
     due_bytes = _bytes_to_rewrite(files, table.folders, small_bytes=target_bytes // 2)
     chosen = {piece for piece, size in due_bytes.items() if size}
     if not chosen:

@@ -47,6 +47,8 @@ def page_rank(
     sent = [source, every_bundle, (F.col("arrived") * damping / F.col("leaving")).alias("share")]
     sums = [F.sum(name).alias(name) for name in ("leaving", "score", "arrived")]
     with cached(bundled.repartition(*_BUNDLE).sortWithinPartitions(*_BUNDLE)) as placed:
+        # Spark knows how cached rows are partitioned only once the cache has been filled.
+        placed.count()
         for step in count(1):
             passed = placed.join(state.where("leaving > 0").select(sent), _BUNDLE)
             kept = state.selectExpr("node", "leaving", "score", "0D AS arrived")

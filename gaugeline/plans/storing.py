@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import PLAIN_TIME, month_text, parse_time
 from gaugeline.maintenance.backfill import backfill, placeable_rows
-from gaugeline.maintenance.compaction import compact, files_per_folder
+from gaugeline.maintenance.compaction import compact
 from gaugeline.maintenance.keyed_metrics import import_metrics, merge_messages, republish
 from gaugeline.maintenance.retention import read_history, roll_up
 from gaugeline.operators.groups import join_with_nulls
 from gaugeline.plans.workspace import Workspace
 from gaugeline.records.metrics import METRIC_RECORD
+from gaugeline.session import materialize
 from gaugeline.sinks.lake import LAKE_FOLDERS, metrics_lake
 from gaugeline.sinks.partitioned import PartitionedTable, folder_name
 from gaugeline.sources.topics import FolderTopic
@@ -88,10 +89,12 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     replay.feed(start_metrics_lake(replay.stream(), work.following(), lake=work.path("lake")))
 
     lake = metrics_lake(spark, work.path("lake"))
+    streamed_files = materialize(lake.files())
+    compact(lake, files=streamed_files)
+
     folder = ["folder", "month"]
-    before = files_per_folder(lake).toDF(*folder, "files_before")
-    compact(lake)
-    after = files_per_folder(lake).toDF(*folder, "files_after")
+    before = streamed_files.groupBy(*LAKE_FOLDERS).count().toDF(*folder, "files_before")
+    after = lake.files().groupBy(*LAKE_FOLDERS).count().toDF(*folder, "files_after")
     contents = _folder_contents(lake).withColumn("folder", folder_name("hostname"))
     return join_with_nulls(join_with_nulls(contents, before, folder), after, folder).drop("folder")
 

@@ -69,7 +69,9 @@ class PartitionedTable:
         """Add rows in one step: a file per folder, or several for a folder with many rows."""
         if self._commits.latest().holds(batch):
             return
-        segment = self.stage(rows.select(*self.columns).hint("rebalance", *self.folders))
+        empty_as_null = {name: F.nullif(name, F.lit("")) for name in self.folders}
+        placed = rows.select(*self.columns).withColumns(empty_as_null)
+        segment = self.stage(placed.hint("rebalance", *self.folders))
         self._commits.add(segment, batch)
 
     def read(self, pieces: Collection[Piece] | None = None) -> DataFrame:

@@ -16,8 +16,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
-        # Many short queries do not repay the work of the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -3,7 +3,7 @@
 import pytest
 
 from gaugeline.maintenance.backfill import backfill
-from gaugeline.maintenance.compaction import compact, files_per_folder
+from gaugeline.maintenance.compaction import compact
 from gaugeline.maintenance.retention import read_history, roll_up
 from gaugeline.records.metrics import METRIC_RECORD
 from gaugeline.sinks.commits import Batch
@@ -55,7 +55,7 @@ def test_compaction_rewrites_only_fragmented_folders_and_only_once(lake):
     before = rows_of(lake.read())
     assert (compact(lake), compact(lake)) == (3, 0)
     assert_rows(lake.read(), before)
-    assert_rows(files_per_folder(lake), [("a", "202402", 1), ("a", "202403", 1)])
+    assert_rows(lake.files().select(lake.folders), [("a", "202402"), ("a", "202403")])
     assert_rows(lake.unused_files().select("month"), [("202402",)] * 2)
 
 

@@ -9,6 +9,7 @@ from gaugeline.plans import sql
 from gaugeline.plans.catalog import all_plans
 from gaugeline.sources.tables import SCHEMAS
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.overlap import run_ahead
 
 pytestmark = pytest.mark.slow
 
@@ -24,14 +25,24 @@ def empty_tables(test_data, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, tables):
+    yield from run_ahead(request, lambda name: PLANS[name](spark, tables))
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_tables):
+    yield from run_ahead(request, lambda name: PLANS[name](spark, empty_tables))
+
+
 @pytest.mark.parametrize("name", sql.stated_plans())
-def test_plan_equals_its_sql(spark, tables, name):
-    assert_matches_sql(PLANS[name](spark, tables), tables, sql.statement(name))
+def test_plan_equals_its_sql(awkward_runs, tables, name):
+    assert_matches_sql(awkward_runs[name].result(), tables, sql.statement(name))
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_finds_nothing_in_empty_tables(spark, empty_tables, name):
-    result = PLANS[name](spark, empty_tables)
+def test_plan_finds_nothing_in_empty_tables(empty_runs, name):
+    result = empty_runs[name].result()
     if name == "threshold_backtest":
         assert_rows(result.select("alerts", "hosts", "episodes"), [(0, 0, 0)] * 24)
     else:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeline.operators import graphs
 from gaugeline.plans.catalog import all_plans
 from gaugeline.records.metrics import named_samples, typed_metrics
 from gaugeline.sinks.keyed import KeyedTable
@@ -92,3 +93,29 @@ def test_hot_folder_of_a_stream_with_state_is_written_by_several_tasks(rig):
 
     rig.feed(job, list(map(str, range(5000))))
     assert PartitionedTable(rig.spark, rig.path("table")).files().count() > 1
+
+
+def test_hot_folder_of_a_plain_file_sink_is_written_by_several_tasks(rig):
+    def job(messages, run):
+        rows = messages.select("sender", F.sha2("payload", 256).alias("digest"))
+        run = run.with_defaults(SMALL_PARTITIONS)
+        return run.to_plain_files(rows, rig.path("files"), "json", ["sender"])
+
+    payloads = list(map(str, range(5000)))
+    rig.publish(payloads)
+    rig.feed(job, payloads)
+    assert len(list(rig.folder.glob("files/sender=web/*.json"))) > 1
+
+
+def test_page_rank_does_not_shuffle_its_links_in_every_step(spark, monkeypatch, explain):
+    plans = []
+
+    def first_step_only(rows, aggregate):
+        plans.append(explain(rows, "simple"))
+        return rows, 0.0
+
+    monkeypatch.setattr(graphs, "materialize_and_measure", first_step_only)
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        graphs.page_rank(spark.range(9).selectExpr("string(id) AS source", "'hub' AS target"))
+    above_the_links = re.search(r"SortMergeJoin(.*?)InMemoryTableScan", plans[0], re.DOTALL)
+    assert "Exchange" not in above_the_links[1]
