@@ -13,6 +13,7 @@ from gaugeline.maintenance.keyed_metrics import merge_messages, republish
 from gaugeline.maintenance.retention import roll_up
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.sinks.partitioned import PartitionedTable
+from gaugeline.sources.tables import write_table
 from gaugeline.sources.topics import open_topic
 
 
@@ -68,6 +69,11 @@ def read_topic(spark: SparkSession, *, topic: str, output: str | None = None) ->
     deliver(open_topic(topic).read(spark), output)
 
 
+def record_topic(spark: SparkSession, *, topic: str, data: str, table: str) -> None:
+    """Record a topic for the plans, as metric_messages, access_messages or alert_messages."""
+    write_table(open_topic(topic).read(spark), data, table)
+
+
 TASKS = {
     "compact-lake": compact_lake,
     "backfill-lake": backfill_lake,
@@ -79,6 +85,7 @@ TASKS = {
     "republish-table": republish_table,
     "read-table": read_table,
     "read-topic": read_topic,
+    "record-topic": record_topic,
 }
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from gaugeline.operators.groups import named
 
@@ -33,14 +34,19 @@ class Windows:
 
         Only the rows that pass ``where`` are counted; the others still show that time has moved on.
         """
-        if self.lateness and rows.isStreaming:
+        expiring = self.lateness and rows.isStreaming
+        if expiring:
             rows = rows.withWatermark(time, self.lateness)
         if where is not None:
             # Spark moves a filter below the watermark unless it involves the event time.
             rows = rows.where(F.when(where, F.col(time)) == F.col(time))
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        groups = rows.groupBy(F.window(time, self.size, self.slide), *keys)
-        return groups.agg(*named(aggregates)).select(*keys, *named(bounds), *aggregates)
+        rows = rows.withColumn("window", F.window(time, self.size, self.slide)).withColumns(bounds)
+        group = [*keys, *bounds]
+        if expiring:
+            rows = rows.select("*", _expiry(rows.schema[time]))
+            group.append("_expiry")
+        return rows.groupBy(group).agg(*named(aggregates)).drop("_expiry")
 
 
 def host_means(
@@ -50,3 +56,13 @@ def host_means(
     means = {f"avg_{measure}": F.avg(measure) for measure in measures}
     aggregates = {"samples": F.count("*"), **means, **others}
     return windows.aggregate(samples, "event_time", ["hostname"], aggregates)
+
+
+def _expiry(event_time: StructField) -> Column:
+    """Return the time at which the watermark closes a window, marked as an event time.
+
+    That is the window's end, except that Spark's watermark starts in 1970 and would find the
+    windows of a clock set further back late even in the very first batch.
+    """
+    end = F.greatest("window_end", F.timestamp_seconds(F.lit(1)))
+    return end.alias("_expiry", metadata=event_time.metadata)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.sources.tables import SCHEMAS
 
+# By default Spark would silently skip a file that is shipped a week after it was last written.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the text files in ``<folder>/<machine>/`` from their first line.
@@ -15,7 +18,7 @@ def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     Gives ``line``, the machine as ``sender``, and a null ``line_id``: the topic that the lines are
     published to numbers them.
     """
-    lines = spark.readStream.text(folder, recursiveFileLookup=True)
+    lines = spark.readStream.options(**_EVERY_FILE).text(folder)
     parent = F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*\z", 1)
     return lines.select(
         F.lit(None).cast("bigint").alias("line_id"),
@@ -27,4 +30,4 @@ def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_tagged_records(spark: SparkSession, folder: str) -> DataFrame:
     """Follow JSON lines with ``record_id``, ``record_tag``, ``emitted_at`` and ``payload``."""
     reader = spark.readStream.schema(SCHEMAS["collector_records"])
-    return reader.json(folder, recursiveFileLookup=True)
+    return reader.options(**_EVERY_FILE).json(folder)

@@ -1,6 +1,7 @@
 """Recorded tables: a folder with one ``<name>.parquet`` file or folder per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gaugeline.records.metrics import REPORTED_MEASURES
 from gaugeline.storage import Storage
@@ -37,11 +38,17 @@ _BYTES_WORTH_A_TASK = 512 << 10
 _BYTES_SPLIT_BY_SPARK = 4 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read a recorded table; ``spread`` deals a small one over all cores, for parsing."""
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a recorded table, with its columns named as live sources name them."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
-    rows = rows.withColumnsRenamed(_LIVE_NAMES)
-    return _spread(rows, table_bytes(spark, data_dir, name)) if spread else rows
+    return _spread(rows.withColumnsRenamed(_LIVE_NAMES), table_bytes(spark, data_dir, name))
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Record the rows of a live source as a new table."""
+    recorded = StructType.fromDDL(SCHEMAS[name]).names
+    live = [_LIVE_NAMES.get(column, column) for column in recorded]
+    rows.select(live).toDF(*recorded).write.parquet(_table_path(data_dir, name))
 
 
 def stream_table(

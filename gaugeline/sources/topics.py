@@ -64,7 +64,8 @@ class FolderTopic:
     """A topic kept as Parquet files, in one subfolder per delivery.
 
     A delivery appears whole, by renaming, and a batch that was delivered is not delivered again.
-    Messages that come with a position, poll or time of receipt keep it.
+    Messages that come with a position, poll or time of receipt keep it. Only one job may
+    publish at a time.
     """
 
     path: str

@@ -35,6 +35,7 @@ NAMES = (
 MALFORMED = (None, "", " ", "junk", "null", "7", '"a"', "[]", "[{}]", '{"a":', "{} {}", "{},{}")
 NUMBERS = (" 5 ", "+.5", "5.", "1e3", "-7", "1e39", "NaN", "Infinity", "1f", "0x1", "1,5", "", None)
 BAD_TIMES = (None, "", "2024/02/30 00:00:00", "2024/3/1 00:00:00", "2024-03-01 00:00:00")
+RESET_TIMES = ("2000/01/01 00:00:05", "1969/12/31 23:59:59", "1900/01/01 00:00:00")
 
 
 def write_awkward_tables(source: Path, target: Path) -> None:
@@ -74,7 +75,7 @@ def _metric_payloads() -> Iterable[str | None]:
             yield metric(name, at(0, second), cpu=40 + second % 31, writes=3e6 + second)
     for second, number in enumerate(NUMBERS):
         yield metric("numbers", at(0, second), cpu=number, writes=number)
-    yield from (metric("clock", time) for time in (*BAD_TIMES, "2000/01/01 00:00:05"))
+    yield from (metric("clock", time, cpu=60, writes=2e6) for time in BAD_TIMES + RESET_TIMES)
     yield metric({"nested": [1, True]}, at())
     for body in ("text", "", 5, [], [{}], {"paging": [1], "system": {"int": 2.50}}):
         yield json.dumps({"dstat": body, "hostname": "shapes", "@timestamp": time_text(at())})
@@ -88,7 +89,7 @@ def _access_payloads() -> Iterable[str | None]:
     for code in (" 404 ", "+404", "0404", 404.0, "4294967700", "", None, 503):
         for size in ("-5", 2**40, "1.5", " 7 "):
             yield request("codes", at(), "/codes?", code, size=size, referer=f"{SITE}.other/")
-    yield from (request("clock", time, "/") for time in BAD_TIMES)
+    yield from (request("clock", time, "/") for time in BAD_TIMES + RESET_TIMES * 3)
     attempts = [(-601, 401), *[(-600, 401)] * 4, (0, 401), (0, 200), (0, 401), (1, 204)]
     yield from (request("guesser", at(0, second), "/in", code) for second, code in attempts)
 

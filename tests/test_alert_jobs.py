@@ -131,3 +131,10 @@ def test_server_error_is_stored_at_once_and_corrected_when_its_samples_come(rig)
     rig.publish([*samples, metric("other", at(1), cpu=99)], "metrics")
     rig.feed(job, [])
     assert_rows(rig.keyed().drop("message_id"), [("web", at(1), 503, 3, 20.0, 30.0)])
+
+
+def test_backlog_loses_nothing_to_a_clock_set_before_1970(rig):
+    job = partial(mean_alerts.start_mean_alerts, table=rig.path("table"))
+    times = ["1900/01/01 00:01:00", "1969/12/31 23:59:59", "1970/01/01 00:05:00"]
+    rig.feed(job, [metric("a", time, writes=2e6) for time in times])
+    assert rig.keyed().count() == 6

@@ -1,6 +1,7 @@
 """Whole chains of jobs, run as an operator would. All log lines and records are made up."""
 
 import json
+import os
 import shlex
 
 import pytest
@@ -10,7 +11,7 @@ from gaugeline.plans import sql
 from gaugeline.plans.catalog import all_plans
 from gaugeline.records.routes import ACCESS_TOPIC, METRICS_TOPIC, SENSOR_TOPIC
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.made_up import at, metric
+from tests.made_up import at, metric, request
 
 EMITTED_AT = "2024-03-01T09:00:00.9+09:00"
 ROUTING = "stream tag-routing --source @records --topics @{topic} --files @files --ledger @ledger"
@@ -70,6 +71,15 @@ def test_sensor_lines_without_a_state_are_dropped(rig, command):
     assert_rows(rig.topic().select("sender", "payload"), [("probe", '{"main":"dry"}')])
 
 
+def test_log_that_is_shipped_long_after_it_was_written_is_still_read(rig, command):
+    rig.write_lines("logs/web/new.log", ["new"])
+    command("stream forward-lines --source @logs --topic @topic")
+    rig.write_lines("logs/web/old.log", ["old"])
+    os.utime(rig.path("logs/web/old.log"), (1e9, 1e9))
+    command("stream forward-lines --source @logs --topic @topic")
+    assert rig.payloads() == ["new", "old"]
+
+
 def test_standard_routes_stamp_filter_and_deliver(rig, command, capsys):
     tags = ["sensor.resource", "apache.test", "sensor.data", "td.a.b", "debug.x", "other"]
     records = [(tag, '{"main":1,"topic":"x"}') for tag in tags]
@@ -138,6 +148,14 @@ def test_plain_lake_can_be_read_without_the_library(rig, command):
     assert_rows(rig.spark.read.parquet(rig.path("lake")).select("hostname"), [("a/b",), ("c",)])
 
 
+def test_recorded_topic_feeds_a_plan(rig, command):
+    rig.publish([request("c", at(), "/", 503)])
+    command("maintain record-topic --topic @input --data @data --table access_messages")
+    command("plan server_status_rates --data @data --output @result")
+    rates = rig.spark.read.parquet(rig.path("result"))
+    assert_rows(rates.select("web_server", "error_rate"), [("web", 1.0)])
+
+
 def test_plan_writes_its_result(rig, command, tables):
     command(f"plan top_missing_pages --data {tables} --output @result")
     result = rig.spark.read.parquet(rig.path("result"))
