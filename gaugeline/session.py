@@ -14,7 +14,11 @@ from gaugeline.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet keeps no usable statistics for times in Spark's default encoding.
+SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _SETTINGS = {
+    **SKIPPABLE_TIMES,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

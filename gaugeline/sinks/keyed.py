@@ -42,6 +42,7 @@ class KeyedTable:
         """Open the table at ``path``, creating it with these names and types if there is none.
 
         Of two rows with one key the greater in ``order`` wins, and then the one written later.
+        Merged files are sorted by ``key``, so start it with the column that look-ups narrow down.
         """
         definition = {"columns": dict(columns), "key": list(key), "order": list(order)}
         Commits(spark, path).define(definition)
@@ -107,7 +108,7 @@ class KeyedTable:
             # The mark of a removed key is needed only while an older segment may hold the key.
             rows = rows.where("_live")
         merged = self._commits.new_segment(level=segments[0].notes["level"] + 1)
-        rows.write.parquet(self._commits.folder(merged))
+        rows.sortWithinPartitions(*self.key).write.parquet(self._commits.folder(merged))
         return self._commits.commit(
             lambda live: [*(segment for segment in live if segment not in segments), merged]
         ).segments

@@ -46,7 +46,7 @@ def start_errors_with_load(
         DISK_WRITES,
     )
     per_second = [*_load_per_second(measured).dtypes, ("batch", "string")]
-    load_table = KeyedTable.create(spark, load, per_second, [*_MOMENT, "batch"])
+    load_table = KeyedTable.create(spark, load, per_second, ["ts", "web_server", "batch"])
     results = KeyedTable.create(spark, table, errors.dtypes + _LOAD_COLUMNS, ["ts", "message_id"])
 
     def write(arrived: DataFrame, batch: Batch) -> None:

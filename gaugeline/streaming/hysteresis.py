@@ -74,7 +74,7 @@ def start_hysteresis_alerts(
         .select("hostname", "window_start", "mean")
         .toDF("hostname", "minute_start", "minute_mean")
     )
-    history = KeyedTable.create(spark, minutes, means.dtypes, ["hostname", "minute_start"])
+    history = KeyedTable.create(spark, minutes, means.dtypes, ["minute_start", "hostname"])
     alerts = KeyedTable.create(spark, table, _ALERT_COLUMNS, ["hostname", "opened_at"])
 
     def write(changed: DataFrame, batch: Batch) -> None:

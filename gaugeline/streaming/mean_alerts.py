@@ -20,7 +20,7 @@ from gaugeline.sources.topics import open_topic
 from gaugeline.streaming.run import RunOptions
 from gaugeline.thresholds import DISK_WRITE_LIMIT, METRIC_WINDOWS
 
-HOST_WINDOW = ("hostname", "window_start")
+HOST_WINDOW = ("window_start", "hostname")
 
 
 def start_mean_alerts(

@@ -34,7 +34,7 @@ def start_sessions(
     touch. So a late request can join two visits into one, and a gateway that never pauses costs
     one row.
     """
-    key = [*_CLIENT, *_BOUNDS.values()]
+    key = ["session_end", "session_start", *_CLIENT]
     sessions = KeyedTable.create(messages.sparkSession, table, _COLUMNS, key)
 
     def write(arrived: DataFrame, batch: Batch) -> None:

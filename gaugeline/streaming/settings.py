@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from gaugeline.session import SKIPPABLE_TIMES
 from gaugeline.storage import Storage
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -22,8 +23,7 @@ _REQUIRED = {
     # By default Spark judges lateness by the watermark of the batch before, for the sake of
     # chained aggregations. No job here has those, so the limit can apply without that delay.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    # Parquet keeps no usable statistics for times in Spark's default encoding.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **SKIPPABLE_TIMES,
 }
 _PREFERRED = {
     STATE_STORE: STATE_ON_DISK,
