@@ -28,6 +28,8 @@ _REQUIRED = {
 _PREFERRED = {
     STATE_STORE: STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch is cached only for moments, and compressing it costs nearly as much as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 # On a local disk, Spark's default way of writing a checkpoint starts several processes per file.
 _PREFERRED_ON_LOCAL_DISK = {
