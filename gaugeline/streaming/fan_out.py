@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.operators.groups import join_with_nulls, named
 from gaugeline.operators.means import combined_totals, mean_of_totals, totals_of
 from gaugeline.operators.windows import Windows
-from gaugeline.records.alerts import alerts_as_text
+from gaugeline.records.alerts import ALERT_FIELDS, alerts_as_text
 from gaugeline.records.metrics import ALERT_MEASURES, DISK_WRITES, keyed_metrics, with_types
 from gaugeline.session import cached
 from gaugeline.sinks.commits import Batch
@@ -82,4 +82,4 @@ def _plus_stored(added: DataFrame, totals: KeyedTable) -> DataFrame:
 
 def _as_alerts(totals: DataFrame) -> DataFrame:
     means = {f"avg_{measure}": mean_of_totals(measure) for measure in ALERT_MEASURES}
-    return alerts_as_text(totals.select(*HOST_WINDOW, "window_end", *named(means)), "hostname")
+    return alerts_as_text(totals.withColumns(means).select(*ALERT_FIELDS), "hostname")

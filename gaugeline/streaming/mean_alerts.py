@@ -93,9 +93,10 @@ def start_alert_changes(
     change = (
         F.when(alerts_now & alerted, "updated").when(alerts_now, "raised").when(alerted, "cleared")
     )
+    fields = ["poll_no", "hostname", "window_start", "change", "samples", mean]
     message = [
         record_key("hostname", plain_time_text("window_start")).alias("message_key"),
-        json_record("poll_no", *HOST_WINDOW, "change", "samples", mean).alias("payload"),
+        json_record(*fields).alias("payload"),
     ]
 
     def write(changed: DataFrame, batch: Batch) -> None:
