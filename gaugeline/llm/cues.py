@@ -19,7 +19,9 @@ from gaugeline.session import materialize
 _PREFIX_BYTES = (4, 5, 6, 7, 8)
 _SKETCH_SIZE = 4
 _LEAST_DOCUMENTS = 3
-_LEAST_PRECISION = 0.75
+_LEAST_PRECISION = 0.6
+# A prefix gets a vote from each of a document's words that have it, but a long one cannot dominate.
+_VOTES_PER_DOCUMENT = 3
 
 
 def word_traits(column: pa.Array) -> tuple[Tokens, np.ndarray]:
@@ -56,16 +58,16 @@ def without_near_copies(sample: DataFrame) -> DataFrame:
 def find_cues(sample: DataFrame) -> np.ndarray:
     """Return the hashes of the word traits that single out the documents with ``label`` 1.
 
-    A cue's documents are mostly marked, and the likelihood ratio against the sample's overall rate
+    A cue's votes mostly come from those, and the likelihood ratio against the sample's overall rate
     exceeds the number of traits that were tried.
     """
     size, marked = sample.agg(F.count("*"), F.sum("label")).first()
     if not marked or marked == size:
         return np.zeros(0, np.int64)
 
-    counts = sample.mapInArrow(_count_documents, "trait long, marked long, found long")
-    totals = counts.groupBy("trait").agg(*(F.sum(name).alias(name) for name in ("marked", "found")))
-    tried = materialize(totals.where(F.col("marked") >= _LEAST_DOCUMENTS))
+    counts = sample.mapInArrow(_count_votes, "trait long, documents long, marked long, found long")
+    totals = counts.groupBy("trait").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    tried = materialize(totals.where(F.col("documents") >= _LEAST_DOCUMENTS))
 
     rate, precision = marked / size, F.col("marked") / F.col("found")
     against = (F.col("found") - F.col("marked")) * F.log((1 - precision) / (1 - rate))
@@ -75,14 +77,16 @@ def find_cues(sample: DataFrame) -> np.ndarray:
     return np.array(sorted(row.trait for row in cues.select("trait").collect()), np.int64)
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count for each trait its marked ``documents``, their votes, and the votes of all."""
     for batch in slices(batches):
         words, traits = word_traits(batch["text"])
-        rows = np.tile(words.rows, len(traits))
-        uses = {"trait": traits.ravel(), "row": rows, "label": batch["label"].to_numpy()[rows]}
-        distinct = pa.table(uses).group_by(list(uses), use_threads=False).aggregate([])
-        counts = distinct.group_by("trait", use_threads=False).aggregate(
-            [("label", "sum"), ("label", "count")]
-        )
-        names = {"label_sum": "marked", "label_count": "found"}
-        yield from counts.rename_columns(names).select(["trait", "marked", "found"]).to_batches()
+        _, distinct = np.unique(traits[0] + words.rows, return_index=True)
+        traits, rows = traits[:, distinct].ravel(), np.tile(words.rows[distinct], len(traits))
+        _, uses, times = np.unique(traits + rows, return_index=True, return_counts=True)
+
+        votes, labels = np.minimum(times, _VOTES_PER_DOCUMENT), batch["label"].to_numpy()[rows[uses]]
+        found, index = np.unique(traits[uses], return_inverse=True)
+        counted = {"documents": labels, "marked": votes * labels, "found": votes}
+        sums = {name: np.bincount(index, values).astype(np.int64) for name, values in counted.items()}
+        yield pa.record_batch({"trait": found, **sums})

@@ -27,6 +27,8 @@ _BIAS, _TRANSITION = _BUCKETS, _BUCKETS + 1
 # Toxic words are rare. Starting from there keeps the bias out of the weights of common words.
 _PRIOR_LOG_ODDS = -9.0
 _FTRL = FtrlSettings(alpha=1.0, beta=0.3, l1=0.01, l2=0.05)
+# Smaller marginals are background, which would add up to a verdict in a long enough text.
+_LEAST_MARGINAL = 0.01
 _CALIBRATION_RIDGE = 0.1
 _NEWTON_STEPS = 30
 
@@ -82,8 +84,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return ``doc_id``, ``score``, ``n_words``, ``toxic_words`` and ``spans``, without a shuffle.
 
-    ``toxic_words`` is the sum of the words' marginals. A span is a run of words that are likelier
-    toxic than not: code-point offsets, end exclusive, and the highest marginal in it.
+    ``toxic_words`` is the sum of the words' marginals of 1% or more. A span is a run of words that
+    are likelier toxic than not: code-point offsets, end exclusive, and the highest marginal in it.
 
     Every input row gives one row, also a repeated one or one with a null id. Texts of any length
     are tagged in full; a null or empty text has no spans and scores 0.
@@ -120,8 +122,9 @@ def _tagging(spark: SparkSession, weights: np.ndarray) -> Column:
 def _tag_texts(column: pa.Array, weights: np.ndarray) -> pa.StructArray:
     words, traits = word_traits(column)
     tagged, _ = _infer(words, traits & (_BUCKETS - 1), weights)
+    notable = tagged * (tagged >= _LEAST_MARGINAL)
     # The last digits depend on which texts share the batch.
-    expected = np.bincount(words.rows, tagged, len(column)).astype(np.float64).round(9)
+    expected = np.bincount(words.rows, notable, len(column)).astype(np.float64).round(9)
     fields = [words.counts, expected, _spans(words, tagged)]
     return pa.StructArray.from_arrays(fields, ["n_words", "toxic_words", "spans"])
 
