@@ -137,9 +137,8 @@ def _verified(retrieved: DataFrame, templates: DataFrame, min_containment: float
     ).distinct()
 
     shingles = F.array_distinct(_shingles(F.col("words"))).alias("wanted")
-    flags = F.transform("seen", lambda shingle: F.array_contains("wanted", shingle))
+    places = F.array_remove(F.transform("wanted", lambda each: F.array_position("seen", each)), 0)
     found, size = F.size(F.array_intersect("wanted", "seen")), F.size("wanted")
-    last = F.size("seen") - F.array_position(F.reverse(flags), True)
     return (
         candidates.join(F.broadcast(templates.select("template", "license", shingles)), "template")
         .withColumn("around", F.split("around", " "))
@@ -150,8 +149,8 @@ def _verified(retrieved: DataFrame, templates: DataFrame, min_containment: float
             "license",
             (2 * found - size).alias("merit"),
             (found / size).alias("containment"),
-            (F.col("first") + F.array_position(flags, True) - 1).alias("start_word"),
-            (F.col("first") + last + _SHINGLE_WORDS).alias("end_word"),
+            (F.col("first") + F.array_min(places) - 1).alias("start_word"),
+            (F.col("first") + F.array_max(places) - 1 + _SHINGLE_WORDS).alias("end_word"),
         )
         .where(F.col("containment") >= min_containment)
     )
