@@ -1,6 +1,7 @@
 """Reading and editing JSON text."""
 
 import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,23 +12,25 @@ STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 """Regular expression for what stands between quotes where a backslash escapes a character."""
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A field name that no sender can know, so that no payload can imitate the end of its envelope.
+_SEAL = f"_{secrets.token_hex(8)}"
+# Valid JSON holds no raw control character but white space.
+_BETWEEN_MEMBERS = "\x01"
 
 
-def json_objects(text: Column | str, schema: StructType) -> Column:
-    """Parse text as a list of JSON objects, for :func:`only_object` to pick from.
+def json_object(text: Column | str, schema: StructType) -> Column:
+    """Parse text that is exactly one JSON object; any other text gives null.
 
     ``from_json`` alone stops reading at the first closing brace, and gives the same result for
-    junk as for an empty object. Parsing the text inside an envelope exposes both cases.
+    junk as for an empty object. So the text is put into a list, followed by a sealing object; the
+    parser reaches that as the second element only if the text was exactly one value.
     """
-    envelope = StructType().add("values", ArrayType(schema)).add("closed", "boolean")
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(wrapped, envelope, _STRICT)
-
-
-def only_object(parsed: Column) -> Column:
-    """Return the object that :func:`json_objects` found; null unless that was the whole text."""
-    values = parsed["values"]
-    return F.when(parsed["closed"] & (F.size(values) == 1), F.get(values, 0))
+    element = StructType([*schema.fields]).add(_SEAL, "boolean")
+    envelope = StructType().add(_SEAL, ArrayType(element)).add("doubtful", "string")
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(wrapped, envelope, _STRICT | {"columnNameOfCorruptRecord": "doubtful"})
+    # Passing the result through an array of one has the text parsed once.
+    return F.transform(F.array(parsed), _sealed_object)[0]
 
 
 def json_record(*fields: Column | str) -> Column:
@@ -36,13 +39,18 @@ def json_record(*fields: Column | str) -> Column:
 
 
 def without_fields(text: Column, names: Sequence[str]) -> Column:
-    """Remove top-level fields from a JSON object whose other fields are not known."""
+    """Cut top-level fields out of a JSON object; the others stay character for character."""
     may_hold_one = text.contains("\\")
     for name in names:
         may_hold_one |= text.contains(f'"{name}"')
-    kept = F.filter(_members(text), lambda member: ~member["name"].isin(*names))
-    rewritten = F.concat(F.lit("{"), F.array_join(kept["text"], ","), F.lit("}"))
-    return F.when(may_hold_one, rewritten).otherwise(text)
+
+    def is_kept(member: Column) -> Column:
+        quoted = F.regexp_extract(member, f'"{STRING_CONTENT}"', 0)
+        listed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")
+        return ~F.get(listed, 0).isin(*names)
+
+    kept = F.array_join(F.filter(_members(text), is_kept), ",")
+    return F.when(may_hold_one, F.concat(F.lit("{"), kept, F.lit("}"))).otherwise(text)
 
 
 def with_field(text: Column, name: str, value: Column) -> Column:
@@ -52,23 +60,32 @@ def with_field(text: Column, name: str, value: Column) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", F.nullif(others, F.lit("")), field), F.lit("}"))
 
 
+def _sealed_object(parsed: Column) -> Column:
+    values, doubtful = parsed[_SEAL], parsed["doubtful"]
+    sealed = (F.size(values) == 2) & F.get(values, 1)[_SEAL]
+    # Spark reads on after a field of the wrong type, but also after some faults of syntax. Where it
+    # stumbled, a second reading that accepts every type tells the two apart.
+    valid = doubtful.isNull() | F.from_json(doubtful, "map<string,string>", _STRICT).isNotNull()
+    return F.when(sealed & valid, F.get(values, 0))
+
+
 def _members(text: Column) -> Column:
-    """Return an object's members as an array of ``name`` and their ``"name":value`` text."""
-    # Read as text, the string "1" and the number 1 look alike. A second reading, with a mark put
-    # at the start of every string, tells them apart.
-    marked = F.regexp_replace(text, f'"({STRING_CONTENT})"', '"#$1"')
-
-    def member(entry: Column, marked_value: Column) -> Column:
-        value = F.when(marked_value.startswith("#"), _quoted(entry["value"]))
-        value = F.coalesce(value, entry["value"], F.lit("null"))
-        written = F.concat(_quoted(entry["key"]), F.lit(":"), value)
-        return F.struct(entry["key"].alias("name"), written.alias("text"))
-
-    return F.zip_with(
-        F.map_entries(F.from_json(text, "map<string,string>")),
-        F.map_values(F.from_json(marked, "map<string,string>")),
-        member,
-    )
+    """Split what stands within an object's braces at the commas of its own level."""
+    pattern = rf'[{{}}\[\],]|(?:"{STRING_CONTENT}"|[^"{{}}\[\],]++)++'
+
+    def take(state: Column, token: Column) -> Column:
+        before = state["depth"]
+        after = before + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        added = (
+            F.when(F.least(before, after) == 0, "")
+            .when((before == 1) & (token == ","), _BETWEEN_MEMBERS)
+            .otherwise(token)
+        )
+        return F.struct(after.alias("depth"), F.concat(state["inside"], added).alias("inside"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("inside"))
+    scanned = F.aggregate(F.regexp_extract_all(text, F.lit(pattern), 0), start, take)
+    return F.split(scanned["inside"], _BETWEEN_MEMBERS)
 
 
 def _quoted(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from gaugeline.functions.json_text import json_objects, json_record, only_object
+from gaugeline.functions.json_text import json_object, json_record
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -55,13 +55,9 @@ class RecordLayout:
         """
         columns = self.columns if columns is None else columns
         schema = _schema(self._tree(columns))
-        parsed = with_computed(rows, {"_record": json_objects(source, schema)})
+        parsed = with_computed(rows, {"_record": json_object(source, schema)})
         fields = {name: F.expr(_field_name("_record", *self.paths[name])) for name in columns}
-        return (
-            parsed.withColumn("_record", only_object(F.col("_record")))
-            .withColumns({"well_formed": F.isnotnull("_record"), **fields})
-            .drop("_record")
-        )
+        return parsed.withColumns({"well_formed": F.isnotnull("_record"), **fields}).drop("_record")
 
     def nest(self) -> Column:
         """Write the flat columns as the JSON record that flattens to them."""

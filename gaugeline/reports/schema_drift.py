@@ -32,7 +32,7 @@ def field_census(messages: DataFrame, layout: RecordLayout) -> DataFrame:
 
     @F.pandas_udf("array<struct<field_path: string, json_type: string>>")
     def fields_of(shapes: pd.Series) -> pd.Series:
-        return shapes.map(lambda shape: sorted(set(_fields(json.loads(shape)))))
+        return shapes.map(lambda shape: sorted(set(_fields(shape))))
 
     shapes = (
         RecordLayout.flat()
@@ -65,8 +65,12 @@ def _shape(text: str) -> Column:
     return F.regexp_replace(without_text, up_to_a_number, "${kept}0")
 
 
-def _fields(record: dict) -> Iterator[tuple[str, str]]:
-    pending = list(record.items())
+def _fields(shape: str) -> Iterator[tuple[str, str]]:
+    try:
+        pending = list(json.loads(shape).items())
+    except (ValueError, RecursionError):
+        # What Spark's parser takes and Python's does not counts as malformed.
+        return
     while pending:
         path, value = pending.pop()
         # An escaped half of a surrogate pair is valid JSON, but cannot be sent back as UTF-8.

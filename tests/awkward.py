@@ -26,6 +26,7 @@ NAMES = (
     "_hidden",
     "{a,b}*",
     "~tilde",
+    "~sha256-0",
     'quo"te\\',
     "line\nbreak",
     "__HIVE_DEFAULT_PARTITION__",
@@ -33,6 +34,7 @@ NAMES = (
     "long" * 100,
 )
 MALFORMED = (None, "", " ", "junk", "null", "7", '"a"', "[]", "[{}]", '{"a":', "{} {}", "{},{}")
+MALFORMED += ('{"main":1}],"x":[1', '{"main":1}],"closed":true} junk', '{"main":1}]}')
 NUMBERS = (" 5 ", "+.5", "5.", "1e3", "-7", "1e39", "NaN", "Infinity", "1f", "0x1", "1,5", "", None)
 BAD_TIMES = (None, "", "2024/02/30 00:00:00", "2024/3/1 00:00:00", "2024-03-01 00:00:00")
 RESET_TIMES = ("2000/01/01 00:00:05", "1969/12/31 23:59:59", "1900/01/01 00:00:00")

@@ -11,6 +11,7 @@ from gaugeline.functions.json_text import with_field, without_fields
 from gaugeline.functions.numbers import parse_integer, parse_number
 from gaugeline.functions.sketches import distinct_sketch
 from gaugeline.functions.tags import literal_tag_matches, tag_matches
+from gaugeline.records.layout import RecordLayout
 from tests.comparison import assert_rows, rows_of
 from tests.made_up import SITE, at, frame
 
@@ -106,6 +107,28 @@ def test_editing_json_keeps_all_other_fields_and_their_types(spark):
         assert json.loads(replaced) == others | {"topic": stamp}
 
 
+def test_editing_json_leaves_the_text_of_other_values_alone(check):
+    kept = r'"a":1709251200.123456789, "b":[1e400,{"topic":"\\"}],"c":"\u00e9"'
+    check(without_fields(F.col("x"), ["topic"]), {rf'{{"\u0074opic":{{}},{kept}}}': f"{{{kept}}}"})
+
+
+def test_a_text_is_well_formed_exactly_if_it_is_one_json_object(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # A made-up record, corrupted on purpose in every place.
+    whole = '{"a":"x","o":{"n":1,"u":[true,{"v":null}]},"p":[2],"z":{"y":"w"}}'
+    noise = ["", *"{}[],:\"'x1 \\", '],"x":[1', '}],"closed":true} ']
+    places = range(len(whole) + 1)
+    texts = {whole[:at] + new + whole[at + cut :] for at in places for new in noise for cut in (0, 1)}
+    layout = RecordLayout({"a": ("a",), "n": ("o", "n"), "q": ("p", "q")})
+    parsed = layout.flatten(frame(spark, "payload string", zip(texts)))
+    assert_rows(parsed.select("payload", "well_formed"), [(text, is_object(text)) for text in texts])
+
+
 def test_distinct_sketch_counts_empty_text_but_not_null(spark):
     values = frame(spark, "x string", zip(["", "a", "a", None]))
     assert_rows(values.agg(F.hll_sketch_estimate(distinct_sketch("x"))), [(2,)])
