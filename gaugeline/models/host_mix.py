@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.operators.groups import join_spread
 from gaugeline.records.metrics import ALERT_MEASURES
 
 # The 99.9th percentile of the chi-squared distribution with four degrees of freedom.
@@ -65,5 +66,6 @@ def with_anomaly_scores(
     score = sum(
         (1 if i == j else 2) * F.get("precision", i * _SIZE + j) * z[i] * z[j] for i, j in _PAIRS
     )
-    scored = samples.join(mixes, "hostname").select(*samples.columns, score.alias("score"))
+    fitted = join_spread(samples, mixes, ["hostname"], spread_by=samples.columns)
+    scored = fitted.select(*samples.columns, score.alias("score"))
     return scored.withColumn("is_anomaly", F.col("score") > limit)

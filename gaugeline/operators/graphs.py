@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.session import cached, materialize, materialize_and_measure
+from gaugeline.session import cached, materialize, materialize_and_measure, release
 
 LINKS_PER_BUNDLE = 100_000
 
@@ -54,7 +54,9 @@ def page_rank(
             kept = state.selectExpr("node", "leaving", "score", "0D AS arrived")
             both = kept.union(passed.selectExpr("target", "0", "share", "share"))
             summed = both.groupBy("node").agg(*sums)
+            previous = state
             state, outstanding = materialize_and_measure(summed, _outstanding_share(step))
+            release(previous)
             if outstanding <= tolerance:
                 break
 
@@ -93,12 +95,15 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     factor per step, so even a long chain takes only a logarithmic number of steps.
     """
     lower, upper = F.least("source", "target"), F.greatest("source", "target")
-    merges = []
+    merges, previous = [], None
     for step in count():
         proper = links.where(lower != upper).select(lower.alias("source"), upper.alias("target"))
         links, size = materialize_and_measure(proper.distinct(), F.count("*"))
+        if previous is not None:
+            release(previous)
         if not size:
             break
+        previous = links
         merges.append(materialize(_first_neighbours(links, step)))
         links = _rename(_rename(links, "source", merges[-1]), "target", merges[-1])
 

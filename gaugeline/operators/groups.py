@@ -53,6 +53,24 @@ def join_with_nulls(
     return joined.drop(*other.values())
 
 
+def join_spread(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    salts: int = 256,
+) -> DataFrame:
+    """Join a table with few rows per key, dealing the ``rows`` of a frequent key to many tasks.
+
+    Rows are salted by ``spread_by``, and the table is copied to just those salts that occur with
+    each key, so rare keys pay little. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

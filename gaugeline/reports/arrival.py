@@ -14,6 +14,7 @@ from gaugeline.functions.times import (
     period_start,
     seconds_between,
 )
+from gaugeline.operators.groups import join_spread
 from gaugeline.operators.sequences import with_preceding
 from gaugeline.records.access import requests
 from gaugeline.records.metrics import samples
@@ -82,7 +83,7 @@ def lateness_losses(
         for limit in limits
     ]
     return (
-        by_minute.join(closings, ["feed", "minute"])
+        join_spread(by_minute, closings, ["feed", "minute"], spread_by=["message_id"])
         .groupBy("feed")
         .agg(F.count("*").alias("records"), F.array(*late).alias("late"))
         .select("feed", "records", F.inline("late"))

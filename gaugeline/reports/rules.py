@@ -1,19 +1,20 @@
 """Trying threshold rules on the history of the metrics.
 
-Samples are summed per host and minute first; only those sums are copied into sliding windows.
+Samples are summed per host and minute first, and sliding windows are made of those sums.
 """
 
 import logging
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import is_finite
 from gaugeline.functions.times import MINUTE, period_number
-from gaugeline.operators.groups import named
+from gaugeline.operators.groups import join_spread, named
 from gaugeline.records.metrics import ALL_MEASURES, DISK_WRITES, named_samples
+from gaugeline.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -47,15 +48,14 @@ def rule_alerts(messages: DataFrame, rules: DataFrame) -> DataFrame:
     usable = checked.where(F.isnull("problem"))
     measures = [name for (name,) in usable.select("measure_name").distinct().collect()]
 
-    minute, length, slide = F.col("minute"), F.col("window_minutes"), F.col("slide_minutes")
-    slides = F.sequence(F.floor((minute - length) / slide) + 1, F.floor(minute / slide))
-    start = F.col("slides") * slide
+    totals = materialize(_minute_totals(messages, measures or [DISK_WRITES]))
+    applied = join_spread(totals, usable, ["measure_name"], ["hostname", "minute"]).where(
+        F.startswith("hostname", F.coalesce("host_prefix", F.lit("")))
+    )
+    length, start = F.col("window_minutes"), F.col("slides") * F.col("slide_minutes")
     mean, threshold = F.col("mean_value"), F.col("threshold")
     return (
-        _minute_totals(messages, measures or [DISK_WRITES])
-        .join(usable, "measure_name")
-        .where(F.startswith("hostname", F.coalesce("host_prefix", F.lit(""))))
-        .withColumn("slides", F.explode(slides))
+        _window_halves(applied)
         .groupBy(
             "rule_id",
             "hostname",
@@ -115,6 +115,37 @@ def backtest(
     return grid.join(found, grid.columns, "left").fillna(0, list(counts))
 
 
+def _window_halves(minutes: DataFrame) -> DataFrame:
+    """Return at most two partial totals for each window, which is numbered in ``slides``.
+
+    Time is cut into blocks as long as the window, so a window is the end of one block and the start
+    of the next. Running sums give both, without copying minutes and without subtracting.
+    """
+    minute, length, slide = F.col("minute"), F.col("window_minutes"), F.col("slide_minutes")
+    first = F.col("block_start")
+    block = Window.partitionBy("rule_id", "hostname", first)
+    onwards, backwards = block.orderBy(minute), block.orderBy(minute.desc())
+
+    def half(order: Window, earliest: Column, latest: Column) -> Column:
+        sums = (F.sum(name).over(order).alias(name) for name in ("total", "values"))
+        starts = {"from_slide": F.ceil(earliest / slide), "to_slide": F.floor(latest / slide)}
+        return F.struct(*sums, *named(starts))
+
+    previous = F.coalesce(F.lag(minute).over(onwards), first - 1)
+    following = F.coalesce(F.lead(minute).over(onwards), first + length - 1)
+    halves = F.array(
+        half(backwards, previous + 1, minute), half(onwards, minute - length + 1, following - length)
+    )
+    return (
+        minutes.withColumn("block_start", minute - F.pmod(minute, length))
+        .withColumn("halves", halves)
+        .drop("total", "values")
+        .select("*", F.inline("halves"))
+        .where("from_slide <= to_slide")
+        .withColumn("slides", F.explode(F.sequence("from_slide", "to_slide")))
+    )
+
+
 def _minute_totals(messages: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Return the ``total`` and number of ``values`` per host, ``minute`` number and measure."""
     totals = {

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,12 +21,16 @@ SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _SETTINGS = {
     **SKIPPABLE_TIMES,
     "spark.sql.session.timeZone": "UTC",
+    # JSON compresses so well that a few megabytes of a file take seconds to parse.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     name: str = "gaugeline",
@@ -73,7 +78,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
     Storage(spark, path).remove_at_exit(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the copy behind a result of :func:`materialize` that nothing will read again."""
+    path = _materialized.pop(stored)
+    Storage(stored.sparkSession, path).remove(path)
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
