@@ -76,5 +76,11 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_seconds(later) - F.unix_seconds(earlier)
 
 
+def credible_time(own: str, received: str = "received_at") -> Column:
+    """Return a record's own time, or its time of receipt if its clock is off by over a day."""
+    is_near = F.abs(seconds_between(own, received)) <= DAY
+    return F.when(is_near, F.col(own)).otherwise(F.col(received))
+
+
 def _utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))

@@ -1,18 +1,23 @@
 -- uses: web_requests
 WITH counts AS (
-    SELECT web_server, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, count(*) AS counted
+    SELECT web_server,
+           time_bucket(INTERVAL 5 MINUTE, if(abs(date_diff('second', ts, received_at)) <= 86400,
+                                             ts, received_at)) AS window_start,
+           count(*) AS counted
     FROM web_requests
     WHERE web_server IS NOT NULL
     GROUP BY ALL
 ), windows AS (
-    SELECT DISTINCT web_server, window_start + to_minutes(5 * later) AS window_start
-    FROM counts, range(13) AS offsets(later)
+    SELECT web_server,
+           unnest(generate_series(min(window_start), max(window_start) + INTERVAL 1 HOUR,
+                                  INTERVAL 5 MINUTE)) AS window_start
+    FROM counts
+    GROUP BY web_server
 )
 SELECT web_server, window_start, coalesce(counted, 0) AS requests,
-       sum(counted) OVER (
-           PARTITION BY web_server ORDER BY window_start
-           RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 5 MINUTE PRECEDING
-       ) / 12 AS expected
+       avg(requests) OVER (
+           PARTITION BY web_server ORDER BY window_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING
+       ) AS expected
 FROM windows LEFT JOIN counts USING (web_server, window_start)
-QUALIFY expected >= 20 AND requests < expected / 4
+QUALIFY requests < expected / 4
     AND window_start + INTERVAL 5 MINUTE <= (SELECT max(received_at) FROM access_rows)

@@ -5,10 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import HOUR, period_start, seconds_between
+from gaugeline.functions.times import (
+    HOUR,
+    credible_time,
+    period_number,
+    period_start,
+    seconds_between,
+    shifted,
+)
+from gaugeline.operators.groups import named
 from gaugeline.records.access import typed_access
 from gaugeline.records.metrics import METRIC_RECORD, keyed_metrics, named_samples
 from gaugeline.records.routes import STANDARD_ROUTES, Route, route_records
+from gaugeline.session import materialize
 
 
 def access_faults(messages: DataFrame) -> DataFrame:
@@ -51,21 +60,31 @@ def key_conflicts(messages: DataFrame) -> DataFrame:
 def reporting_completeness(messages: DataFrame, interval: int = 10) -> DataFrame:
     """Measure per host and hour which share of the reports due every ``interval`` seconds came.
 
-    Reports are due from the hour's first to its last. ``surplus`` counts the samples beyond one per
-    interval: redeliveries, or several machines that go by one name.
+    Reports are due from a host's first to its last, so an hour without any has a row too. One whose
+    clock is off by over a day counts when it was received. ``repeated`` counts the reports that
+    came more than once: redeliveries, or several machines that go by one name.
     """
-    due = (seconds_between(F.min("slot"), F.max("slot")) / interval).cast("bigint") + 1
+    slots = named_samples(messages, []).groupBy(
+        "hostname", period_start(credible_time("event_time"), interval).alias("slot")
+    )
+    counts = {"reported": F.count("*"), "repeated": F.count_if(F.col("count") > 1)}
+    hours = materialize(
+        slots.count()
+        .groupBy("hostname", period_number("slot", HOUR).alias("hour"))
+        .agg(F.min("slot").alias("first"), F.max("slot").alias("last"), *named(counts))
+    )
+    lives = hours.groupBy("hostname").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    every_hour = F.sequence(period_number("first", HOUR), period_number("last", HOUR))
+
+    start = F.timestamp_seconds(F.col("hour") * HOUR)
+    covered = seconds_between(F.greatest("first", start), F.least("last", shifted(start, HOUR - 1)))
+    due = F.floor(covered / interval) + 1
     return (
-        named_samples(messages, [])
-        .groupBy("hostname", period_start("event_time", interval).alias("slot"))
-        .count()
-        .groupBy("hostname", period_start("slot", HOUR).alias("hour_start"))
-        .agg(
-            due.alias("due"),
-            F.count("*").alias("reported"),
-            (F.sum("count") - F.count("*")).alias("surplus"),
-            (F.count("*") / due).alias("completeness"),
-        )
+        lives.withColumn("hour", F.explode(every_hour))
+        .join(hours.drop("first", "last"), ["hostname", "hour"], "left")
+        .fillna(0, list(counts))
+        .select("hostname", start.alias("hour_start"), due.alias("due"), *counts)
+        .withColumn("completeness", F.col("reported") / F.col("due"))
     )
 
 

@@ -12,7 +12,7 @@ from gaugeline.records.levels import LEVELS, minute_levels
 from gaugeline.session import materialize
 
 _TRAFFIC_SIGNALS = ("requests", "not_found", "server_errors")
-_SHIFT = ["signal", "changed_at", "level_before", "level_after", "score"]
+_SHIFT = ["signal", "changed_at", "direction", "level_before", "level_after", "score"]
 
 _BEFORE, _AFTER = 30 * MINUTE, 3 * MINUTE
 _FEWEST_MINUTES_BEFORE = 2
@@ -30,14 +30,15 @@ def likely_causes(
     count: int = 10,
     leeway_minutes: int = 2,
 ) -> DataFrame:
-    """Rank for each incident the ``count`` sharpest rises within ``leeway_minutes`` of its start.
+    """Rank for each incident the ``count`` sharpest shifts within ``leeway_minutes`` of its start.
 
-    A rise compares a signal's next three minutes with its previous half hour, in units of its
-    noise in that half hour. ``kind`` is ``measure`` or ``traffic`` for the incident's own host,
-    and ``neighbour`` for the sharpest rise of another host in the same domain. The ticket's
-    ``fault`` is not used. An incident around which nothing rose has no rows.
+    A shift compares a signal's next three minutes with its previous half hour, in units of its
+    noise in that half hour; its ``direction`` is ``rise`` or ``fall``. ``kind`` is ``measure`` or
+    ``traffic`` for the incident's own host, and ``neighbour`` for the sharpest shift of another
+    host in the same domain. The ticket's ``fault`` is not used. An incident around which nothing
+    changed has no rows.
     """
-    rises = materialize(_rises(_signals(metrics, access)))
+    shifts = materialize(_shifts(_signals(metrics, access)))
     offsets = F.sequence(F.lit(-leeway_minutes), F.lit(leeway_minutes))
     onset = shifted(period_start("started_at", MINUTE), F.col("offset") * MINUTE)
     onsets = incidents.withColumn("offset", F.explode(offsets)).select(
@@ -48,13 +49,13 @@ def likely_causes(
     own_kind = F.when(F.col("signal").isin(*_TRAFFIC_SIGNALS), "traffic").otherwise("measure")
     own = (
         onsets.withColumn("source_host", F.col("hostname"))
-        .join(rises, ["source_host", "changed_at"])
+        .join(shifts, ["source_host", "changed_at"])
         .withColumns({"kind": own_kind, "cause": F.col("signal")})
     )
 
     # An incident's top neighbours are each among the top of their domain in some minute, so
     # nothing is lost by cutting every minute down before the join.
-    per_host = latest_per_key(rises, ["source_host", "changed_at"], sharpest)
+    per_host = latest_per_key(shifts, ["source_host", "changed_at"], sharpest)
     leading = top_per_group(
         per_host.select("*", _domain("source_host")),
         ["domain", "changed_at"],
@@ -76,13 +77,20 @@ def likely_causes(
 def _signals(metrics: DataFrame, access: DataFrame) -> DataFrame:
     """Return the ``level`` of every ``signal`` per host and minute; no traffic counts as zero."""
     counts = (F.count("*"), F.count_if(is_not_found()), F.count_if(is_server_error()))
-    # The square root gives counts of any size about the same noise.
+    # Each minute also vouches for the next few, so that traffic which stops leaves zeros.
+    age, minute = F.col("age"), shifted("counted", F.col("age") * MINUTE)
+    feed_end = access.agg(F.max("received_at")).scalar()
     traffic = (
         requests(access, "access_code")
         .dropna(subset="web_server")
-        .withColumnRenamed("web_server", "hostname")
-        .groupBy("hostname", period_start("ts", MINUTE).alias("minute_start"))
-        .agg(*(F.sqrt(count) / 4 for count in counts))
+        .groupBy("web_server", period_start("ts", MINUTE))
+        .agg(*counts)
+        .toDF("hostname", "counted", *_TRAFFIC_SIGNALS)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_AFTER // MINUTE))))
+        .where((age == 0) | (minute <= feed_end))
+        .groupBy("hostname", minute)
+        # The square root gives counts of any size about the same noise.
+        .agg(*(F.sqrt(F.sum(F.when(age == 0, F.col(name)))) / 4 for name in _TRAFFIC_SIGNALS))
         .toDF("hostname", "minute_start", *_TRAFFIC_SIGNALS)
     )
     return (
@@ -95,7 +103,7 @@ def _signals(metrics: DataFrame, access: DataFrame) -> DataFrame:
     )
 
 
-def _rises(signals: DataFrame) -> DataFrame:
+def _shifts(signals: DataFrame) -> DataFrame:
     frames = {
         "minutes_before": Nearby(F.count("level"), -_BEFORE, -1),
         "level_before": Nearby(F.avg("level"), -_BEFORE, -1),
@@ -105,8 +113,9 @@ def _rises(signals: DataFrame) -> DataFrame:
     rise = (F.col("level_after") - F.col("level_before")) / (F.col("noise") + _NOISE_FLOOR)
     return (
         with_nearby(signals, ["source_host", "signal"], "changed_at", frames)
-        .withColumn("score", F.round(rise, 6))
-        .where((F.col("minutes_before") >= _FEWEST_MINUTES_BEFORE) & (F.col("score") > 0))
+        .withColumn("score", F.round(F.abs(rise), 6))
+        .withColumn("direction", F.when(rise > 0, "rise").otherwise("fall"))
+        .where((F.col("minutes_before") >= _FEWEST_MINUTES_BEFORE) & (F.col("score") != 0))
         .select("source_host", *_SHIFT)
     )
 

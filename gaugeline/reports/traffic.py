@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.sketches import distinct_sketch
-from gaugeline.functions.times import DAY, HOUR, MINUTE, calendar_periods, period_start, shifted
+from gaugeline.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    calendar_periods,
+    credible_time,
+    period_start,
+    seconds_between,
+    shifted,
+)
 from gaugeline.functions.web import bytes_sent, is_not_found, is_server_error
+from gaugeline.operators.groups import with_group_totals
 from gaugeline.operators.sequences import Nearby, with_nearby
 from gaugeline.operators.windows import Windows
 from gaugeline.records.access import REQUEST_GROUP, requests
+from gaugeline.session import materialize
 from gaugeline.thresholds import ACCESS_WINDOWS
 
 # A frequent-items sketch that tracks k items is off by less than this many k-ths of the total.
@@ -49,30 +60,35 @@ def status_rates(messages: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
     )
 
 
-def drops(
-    messages: DataFrame, seconds: int = 5 * MINUTE, share: float = 0.25, min_expected: float = 20.0
-) -> DataFrame:
+def drops(messages: DataFrame, seconds: int = 5 * MINUTE, share: float = 0.25) -> DataFrame:
     """Find the windows in which a server got under ``share`` of its mean of the hour before.
 
     A server that is cut off logs no errors, so no rule on status codes notices it. Each window's
     count is passed on to the windows after it, which also gives a row to those without a request.
-    Windows that had not ended when the last message arrived are left out.
+    The mean covers only the time since the server's first request, and a request whose clock is off
+    by over a day counts when it was received. Windows that had not ended when the last message
+    arrived are left out.
     """
     earlier, age, count = HOUR // seconds, F.col("age"), F.col("count")
-    ended = shifted("window_start", seconds) <= messages.agg(F.max("received_at")).scalar()
-    expected = F.col("expected")
-    return (
+    counts = materialize(
         requests(messages)
         .dropna(subset="web_server")
-        .groupBy("web_server", period_start("ts", seconds).alias("counted_start"))
+        .groupBy("web_server", period_start(credible_time("ts"), seconds).alias("counted_start"))
         .count()
+    )
+    first = {"first_start": F.min("counted_start")}
+    known = F.least(seconds_between("first_start", "window_start") / seconds, F.lit(earlier))
+    ended = shifted("window_start", seconds) <= messages.agg(F.max("received_at")).scalar()
+    return (
+        with_group_totals(counts, ["web_server"], first, ["counted_start"])
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(earlier))))
-        .groupBy("web_server", shifted("counted_start", age * seconds).alias("window_start"))
+        .withColumn("window_start", shifted("counted_start", age * seconds))
+        .groupBy("web_server", "window_start")
         .agg(
             F.sum(F.when(age == 0, count).otherwise(0)).alias("requests"),
-            (F.sum(F.when(age > 0, count)) / earlier).alias("expected"),
+            F.try_divide(F.sum(F.when(age > 0, count)), F.max(known)).alias("expected"),
         )
-        .where(ended & (expected >= min_expected) & (F.col("requests") < expected * share))
+        .where(ended & (F.col("requests") < F.col("expected") * share))
     )
 
 

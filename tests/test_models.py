@@ -150,6 +150,14 @@ def test_causes_put_the_signal_that_rose_first(spark):
     )
 
 
+def test_traffic_that_stops_is_a_cause(spark):
+    busy = [request("c", at(minute), "/", 200) for minute in range(-40, -10)] * 50
+    schema = "incident_id bigint, hostname string, started_at timestamp"
+    tickets = frame(spark, schema, [(1, "web", at(-10))])
+    causes = likely_causes(messages(spark, []), messages(spark, busy), tickets)
+    assert_rows(causes.select("cause", "direction", "changed_at"), [("requests", "fall", at(-10))])
+
+
 def test_first_cause_mostly_agrees_with_the_fault_on_the_ticket(spark, large):
     prefixes = {"disk": ("dsk_", "cpu_usage_wai"), "cpu": "cpu_", "network": "net_"}
     prefixes["memory"] = ("mem_", "paging_")

@@ -39,7 +39,7 @@ def test_episode_that_lasts_for_days_is_one_row(spark):
 def test_server_without_any_request_is_a_drop_until_the_feed_ends(spark):
     log = messages(spark, [request("c", at(minute), "/", 200) for minute in range(-70, -10)])
     wanted = [("web", at(-10), 0, 5.0), ("web", at(-5), 0, 55 / 12)]
-    assert_rows(traffic.drops(log, min_expected=4), wanted)
+    assert_rows(traffic.drops(log), wanted)
 
 
 def test_ticket_is_detected_only_by_a_window_that_overlaps_it(spark):
