@@ -1,24 +1,29 @@
 """K-means for a few dimensions that gives the same, good clusters on every run.
 
-One random start can end far from the best split, and many starts on the full data are expensive.
-So the points are first summed into a grid with a bounded number of cells, many starts are tried
-on the cells, and the best is refined on all points.
+One random start can end far from the best split, so MLlib is run from several fixed seeds, on the
+points in a fixed partitioning and order, and the lowest cost is kept.
 """
 
+import logging
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.session import cached
+
+logger = logging.getLogger(__name__)
+
 Point = Sequence[float]
 
-_MOST_CELLS = 4096
-_FINEST_CELL = 0.25
-_STARTS = 40
-_MOST_STEPS = 30
-_SETTLED = 0.01
+_POINTS_PER_TASK = 1_000_000
+_STARTS_AT_ONCE = 4
 
 
 class Clusters(NamedTuple):
@@ -43,72 +48,28 @@ def nearest(coordinates: Sequence[str], centres: Sequence[Point]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def fit_kmeans(points: DataFrame, count: int) -> Clusters:
+def fit_kmeans(points: DataFrame, count: int, starts: int = 12, max_steps: int = 300) -> Clusters:
     """Split standardised points, a column per coordinate, into ``count`` clusters.
 
     There are fewer only if there are fewer distinct points. ``points`` is read several times.
     """
-    coordinates = points.columns
-    cells = _grid_cells(points)
-    if not len(cells):
+    coordinates, size = points.columns, points.count()
+    if not size:
         return Clusters([], [])
-    centres = _best_start(cells[:, 1:], cells[:, 0], count)
-    for _ in range(_MOST_STEPS):
-        members = points.groupBy(nearest(coordinates, centres)).avg(*coordinates)
-        found = sorted(members.collect())
-        clusters = Clusters([centres[row[0]] for row in found], [row[1:] for row in found])
-        if len(found) < count and (stray := _farthest(points, clusters.means)):
-            centres = [*clusters.means, stray]
-        elif np.allclose(clusters.centres, clusters.means, atol=_SETTLED):
-            break
-        else:
-            centres = clusters.means
-    return clusters
-
-
-def _grid_cells(points: DataFrame) -> np.ndarray:
-    """Return the weight and mean of each cell in the finest grid that has few enough of them."""
-    width, size = _FINEST_CELL, len(points.columns)
-    while True:
-        cells = points.groupBy(*(F.floor(F.col(name) / width) for name in points.columns))
-        found = cells.agg(F.count("*"), *map(F.avg, points.columns)).take(_MOST_CELLS + 1)
-        if len(found) <= _MOST_CELLS:
-            return np.array([row[size:] for row in sorted(found)])
-        width *= 1.5
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, count: int) -> list[Point]:
-    random = np.random.default_rng(0)
-    possible = min(count, len(cells))
-    tries = [_weighted_kmeans(cells, weights, possible, random) for _ in range(_STARTS)]
-    # Equally good splits must not be told apart by the noise of a parallel sum.
-    _, centres = min(tries, key=lambda each: np.float32(each[0]))
-    return sorted(centres.round(12).tolist())
-
-
-def _weighted_kmeans(
-    cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Return the cost and centres of one run from a k-means++ start."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
-
-    chances, centres = weights, cells[:0]
-    for _ in range(count):
-        centres = np.vstack([centres, random.choice(cells, p=chances / chances.sum())])
-        chances = weights * distances(centres).min(axis=1)
-    for _ in range(_MOST_STEPS):
-        shares = np.eye(count)[distances(centres).argmin(axis=1)].T * weights
-        sizes = shares.sum(axis=1, keepdims=True)
-        moved = np.divide(shares @ cells, sizes, centres.copy(), where=sizes > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return weights @ distances(centres).min(axis=1), centres
-
-
-def _farthest(points: DataFrame, centres: Sequence[Point]) -> Point | None:
-    """Return the point farthest from its nearest centre, unless all points lie on centres."""
-    distance = F.array_min(squared_distances(points.columns, centres))
-    return points.where(distance > 1e-24).orderBy(distance.desc(), *points.columns).first()
+    dealt = points.repartition(math.ceil(size / _POINTS_PER_TASK), *coordinates)
+    features = array_to_vector(F.array(*coordinates)).alias("features")
+    runs = [KMeans(k=count, seed=seed, maxIter=max_steps, tol=0.01) for seed in range(starts)]
+    with (
+        cached(dealt.sortWithinPartitions(*coordinates).select(features)) as vectors,
+        ThreadPoolExecutor(_STARTS_AT_ONCE) as pool,
+    ):
+        vectors.count()
+        # Equally good splits must not be told apart by the noise of a parallel sum.
+        fits = pool.map(lambda run: run.fit(vectors), runs)
+        best = min(fits, key=lambda fit: np.float32(fit.summary.trainingCost))
+    if best.summary.numIter == max_steps:
+        logger.warning("k-means had not settled after %d steps", max_steps)
+
+    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    found = sorted(points.groupBy(nearest(coordinates, centres)).avg(*coordinates).collect())
+    return Clusters([centres[row[0]] for row in found], [row[1:] for row in found])
