@@ -21,5 +21,5 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Any failure, that of a job's sink included, ends it with an exception."""
     options = build_parser().parse_args(arguments)
-    spark = build_session(f"gaugeline {options.name}", options.local_cores, dict(options.conf))
+    spark = build_session(f"gaugeline {options.command}", options.local_cores, dict(options.conf))
     options.run(spark, options)

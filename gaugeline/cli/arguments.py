@@ -16,7 +16,7 @@ def commands_for(
     group: ArgumentParser, functions: Mapping[str, Callable]
 ) -> Iterator[tuple[ArgumentParser, Callable]]:
     """Add a command for each function, described by its docstring, and yield the two together."""
-    commands = group.add_subparsers(dest="name", required=True, metavar="NAME")
+    commands = group.add_subparsers(dest="command", required=True, metavar="NAME")
     for name, function in functions.items():
         description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(
@@ -65,6 +65,8 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         command.add_argument("--lateness", default=default.lateness, help=f"'' for none; {shown}")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
+    elif parameter.annotation is dict:
+        command.add_argument(flag, type=json.loads, default=json.dumps(default), help=shown)
     elif parameter.name == "routes":
         command.add_argument(flag, type=_read_routes, default=default, help="JSON file of routes")
     elif default is parameter.empty:

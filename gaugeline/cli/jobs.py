@@ -13,9 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.cli.arguments import commands_for, keyword_arguments
 from gaugeline.sources.logs import stream_log_lines, stream_tagged_records
-from gaugeline.sources.topics import open_topic
+from gaugeline.sources.topics import open_topic, stream_broker_records
 from gaugeline.streaming import (
     access_alerts,
+    bridge,
+    catch_up,
     cleaning,
     error_load,
     fan_out,
@@ -39,6 +41,8 @@ JOBS = {
     "tag-routing": routing.start_tag_routing,
     "tag-grep": routing.start_tag_grep,
     "tag-tables": routing.start_tag_tables,
+    "topic-bridge": bridge.start_topic_bridge,
+    "catch-up": catch_up.start_catch_up,
     "metrics-upsert": storing.start_metrics_upsert,
     "metrics-lake": storing.start_metrics_lake,
     "alert-archive": storing.start_alert_archive,
@@ -75,6 +79,7 @@ _INPUTS = {
     "messages": _Input("--source", "kafka://brokers/name, or a topic's folder", _follow_topic),
     "access": _Input("--access", "the topic of access messages", _follow_topic),
     "metrics": _Input("--metrics", "the topic of metric messages", _follow_topic),
+    "broker": _Input("--source", "kafka://brokers/one,other, or a folder", stream_broker_records),
     "lines": _Input("--source", "folder with a subfolder of logs per machine", stream_log_lines),
     "records": _Input("--source", "folder of tagged records as JSON lines", stream_tagged_records),
 }

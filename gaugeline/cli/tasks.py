@@ -7,14 +7,18 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from gaugeline.cli.arguments import commands_for, deliver, keyword_arguments
+from gaugeline.maintenance.alert_repair import repair_alerts
 from gaugeline.maintenance.backfill import backfill
 from gaugeline.maintenance.compaction import TARGET_FILE_BYTES, compact
 from gaugeline.maintenance.keyed_metrics import merge_messages, republish
 from gaugeline.maintenance.retention import roll_up
+from gaugeline.reports.usage import monthly_usage
 from gaugeline.sinks.keyed import KeyedTable
+from gaugeline.sinks.lake import read_lake_files
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sources.tables import write_table
 from gaugeline.sources.topics import open_topic
+from gaugeline.thresholds import DISK_WRITE_LIMIT
 
 
 def compact_lake(spark: SparkSession, *, lake: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -33,9 +37,17 @@ def roll_up_lake(spark: SparkSession, *, lake: str, before_month: str) -> None:
     print(f"rolled up {roll_up(PartitionedTable(spark, lake), before_month)} samples")
 
 
-def list_unused_files(spark: SparkSession, *, lake: str, output: str | None = None) -> None:
-    """List the files that a partitioned table does not read, so that old ones can be deleted."""
-    deliver(PartitionedTable(spark, lake).unused_files(), output)
+def repair_alert_table(
+    spark: SparkSession, *, table: str, lake: str, threshold: float = DISK_WRITE_LIMIT
+) -> None:
+    """Correct a typed table of disk-write alerts from the lake. Stop its job first."""
+    stores = KeyedTable(spark, table), PartitionedTable(spark, lake)
+    repair_alerts(*stores, threshold=threshold).groupBy("action").count().show()
+
+
+def lake_usage(spark: SparkSession, *, lake: str, output: str | None = None) -> None:
+    """Show each host's monthly disk and network volume, or write it to a Parquet folder."""
+    deliver(monthly_usage(read_lake_files(spark, lake)), output)
 
 
 def read_lake(spark: SparkSession, *, lake: str, output: str | None = None) -> None:
@@ -43,11 +55,6 @@ def read_lake(spark: SparkSession, *, lake: str, output: str | None = None) -> N
     deliver(PartitionedTable(spark, lake).read(), output)
 
 
-def compact_table(spark: SparkSession, *, table: str) -> None:
-    """Merge the upserts of a keyed table, so that it reads fastest. Stop its job first."""
-    KeyedTable(spark, table).compact()
-
-
 def merge_topic(spark: SparkSession, *, table: str, source: str) -> None:
     """Upsert the metric messages of a topic into a keyed table in one step. Stop its job first."""
     merged = merge_messages(KeyedTable(spark, table), open_topic(source).read(spark))
@@ -78,9 +85,9 @@ TASKS = {
     "compact-lake": compact_lake,
     "backfill-lake": backfill_lake,
     "roll-up-lake": roll_up_lake,
-    "list-unused-files": list_unused_files,
+    "repair-alerts": repair_alert_table,
+    "lake-usage": lake_usage,
     "read-lake": read_lake,
-    "compact-table": compact_table,
     "merge-topic": merge_topic,
     "republish-table": republish_table,
     "read-table": read_table,

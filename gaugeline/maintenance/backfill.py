@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import PLAIN_TIME, parse_time, period_start
-from gaugeline.maintenance.retention import ROLLUP_SECONDS, rolled_up_windows
+from gaugeline.maintenance.retention import ROLLUP_SECONDS, rollup_of
 from gaugeline.session import materialize
 from gaugeline.sinks.lake import LAKE_FOLDERS, lake_rows
 from gaugeline.sinks.partitioned import PartitionedTable
@@ -18,8 +18,8 @@ def placeable_rows(flat_metrics: DataFrame) -> DataFrame:
 def backfill(lake: PartitionedTable, stored: DataFrame) -> DataFrame:
     """Append the stored rows whose host and time the lake lacks, and return them.
 
-    The lake is read only in the months of the stored rows, and only for its times. The rows are
-    added in one step, so running this again, after a stop or not, doubles nothing. A window that
+    The lake is read only in the months of the stored rows, and only for its times. Only what it
+    lacks is added, so running this again, after a stop or not, doubles nothing. A window that
     has been rolled up no longer tells which times it held, and is taken to be complete.
     """
     candidates = placeable_rows(stored)
@@ -27,7 +27,7 @@ def backfill(lake: PartitionedTable, stored: DataFrame) -> DataFrame:
     concerned = F.col("month").isin(months)
 
     present = lake.read().where(concerned).select(*LAKE_FOLDERS, "ts").distinct()
-    rolled_up = rolled_up_windows(lake).where(concerned).withColumnRenamed("ts", "window")
+    rolled_up = rollup_of(lake).read().where(concerned).selectExpr(*LAKE_FOLDERS, "ts AS window")
     missing = materialize(
         candidates.join(present, present.columns, "left_anti")
         .withColumn("window", period_start(parse_time("ts", PLAIN_TIME), ROLLUP_SECONDS))

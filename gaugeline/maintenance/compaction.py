@@ -1,66 +1,70 @@
 """Rewriting the many small files that a stream leaves into few large ones."""
 
-import math
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeline.operators.groups import join_with_nulls
-from gaugeline.session import materialize
-from gaugeline.sinks.partitioned import PartitionedTable, Piece, folder_name
+from gaugeline.sinks.partitioned import PartitionedTable, file_uri
 
 TARGET_FILE_BYTES = 128 << 20
+FILES_PER_EXCHANGE = 50_000
 
 
 def compact(
-    table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES, files: DataFrame | None = None
+    table: PartitionedTable,
+    target_bytes: int = TARGET_FILE_BYTES,
+    files_per_exchange: int = FILES_PER_EXCHANGE,
 ) -> int:
     """Merge the small files of every folder that has several; return the rows rewritten.
 
-    Only pieces that hold such a file are read, so finished months and large files stay where they
-    are. The new files replace the old in one step, and only if they hold as many rows. A caller
-    that has just listed the table's ``files`` can pass them in to save a second listing.
+    No other file is read or written. The new files replace the old only if they hold as many rows.
+    The work goes on in steps of at most ``files_per_exchange`` files until none is due.
     """
-    files = materialize(table.files()) if files is None else files
-    due_bytes = _bytes_to_rewrite(files, table.folders, small_bytes=target_bytes // 2)
-    chosen = {piece for piece, size in due_bytes.items() if size}
-    if not chosen:
-        return 0
+    rewritten = 0
+    while True:
+        after = table.settle()
+        due = _small_files_in_company(table, target_bytes // 2).take(files_per_exchange)
+        if due:
+            rewritten += _merge(table, list(_bundles(due, target_bytes)), after)
+        if len(due) < files_per_exchange:
+            return rewritten
 
-    rows = table.read(chosen)
-    folders = files.where(table.among(chosen)).groupBy(*table.folders)
-    parts = F.least(F.ceil(F.sum("length") / target_bytes), F.count("*")).alias("_parts")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(sum(due_bytes.values()) / target_bytes))
-    staged = table.stage(_one_task_per_file(rows, folders.agg(parts), table.folders, tasks))
 
-    expected, written = rows.count(), table.read_staged(staged, table.columns).count()
-    if written != expected:
-        raise RuntimeError(f"compaction wrote {written} rows of {expected}; nothing was replaced")
-    table.exchange(chosen, staged, remaining=due_bytes.keys() - chosen)
-    return written
+def _small_files_in_company(table: PartitionedTable, small_bytes: int) -> DataFrame:
+    small = table.files().where(F.col("length") < small_bytes)
+    crowded = small.groupBy(*table.folders).count().where("count > 1")
+    return join_with_nulls(small, crowded, table.folders, "left_semi").orderBy("path")
+
 
+def _bundles(files: Sequence[Row], target_bytes: int) -> Iterator[list[Row]]:
+    """Group each folder's files into bundles of at most the target size."""
+    for _, in_folder in groupby(files, lambda file: file.path.rpartition("/")[0]):
+        bundle, size = [], 0
+        for file in in_folder:
+            if size + file.length > target_bytes:
+                yield bundle
+                bundle, size = [], 0
+            bundle.append(file)
+            size += file.length
+        yield bundle
 
-def _bytes_to_rewrite(files: DataFrame, folders: list[str], small_bytes: int) -> dict[Piece, int]:
-    """Return the size of each piece that shares a folder's small files with another, else 0."""
-    small = F.col("length") < small_bytes
-    crowded = files.groupBy(folders).agg((F.count_if(small) > 1).alias("crowded"))
-    due = F.when(F.bool_or(small & F.col("crowded")), F.sum("length")).otherwise(0)
-    pieces = join_with_nulls(files, crowded, folders).groupBy("segment", folders[-1]).agg(due)
-    # There are as many pieces as the table's latest commit has segments and months.
-    return {Piece(segment, value): size for segment, value, size in pieces.collect()}
 
+def _merge(table: PartitionedTable, bundles: list[list[Row]], after: int) -> int:
+    """Have one task write one file for each bundle, and exchange the files."""
+    paths = [file.path for bundle in bundles for file in bundle]
+    tasks = [{"uri": file.uri, "_task": n} for n, bundle in enumerate(bundles) for file in bundle]
+    rows = table.read(paths)
+    # An exchange has a bounded number of files, so their list may be broadcast.
+    assigned = F.broadcast(table.spark.createDataFrame(pa.Table.from_pylist(tasks)))
+    dealt = rows.select("*", file_uri()).join(assigned, "uri")
+    draft = table.stage(dealt.repartitionById(len(bundles), F.col("_task").cast("int"))[rows.columns])
 
-def _one_task_per_file(
-    rows: DataFrame, parts: DataFrame, folders: list[str], tasks: int
-) -> DataFrame:
-    """Deal each folder's rows over as many neighbouring tasks as it has ``_parts``."""
-    names = {f"_folder_{column}": folder_name(column) for column in folders}
-    split = parts.where(F.col("_parts") > 1).toDF(*names, "_parts")
-    # A random draw, unlike a hash of the row, also spreads a mass of identical rows. Made straight
-    # after the scan and with a seed, it comes out the same when a task is run again.
-    drawn = rows.withColumns({**names, "_draw": F.rand(seed=0)})
-    part = F.floor(F.col("_draw") * F.coalesce("_parts", F.lit(1)))
-    task = F.pmod(F.hash(*names) + part, F.lit(tasks)).cast("int")
-    dealt = join_with_nulls(drawn, split, list(names), "left").repartitionById(tasks, task)
-    return dealt.select(rows.columns)
+    expected, written = rows.count(), table.read_staged(draft).count()
+    if written != expected:
+        raise RuntimeError(f"compaction wrote {written} rows of {expected}; nothing was replaced")
+    table.exchange(paths, draft, after)
+    return written

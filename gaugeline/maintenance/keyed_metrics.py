@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.records.metrics import METRIC_RECORD, keyed_metrics
 from gaugeline.sinks.keyed import KeyedTable
+from gaugeline.sinks.lake import metrics_table
 from gaugeline.sources.topics import Topic
 
 
@@ -15,7 +16,7 @@ def import_metrics(stored: DataFrame, path: str) -> KeyedTable:
     """
     position = F.lit(None).cast("bigint").alias("message_id")
     rows = stored.select(*METRIC_RECORD.columns, "key", position)
-    table = KeyedTable.create(stored.sparkSession, path, rows.dtypes, ["key"], ["message_id"])
+    table = metrics_table(stored.sparkSession, path)
     table.upsert(rows)
     return table
 

@@ -1,4 +1,7 @@
-"""Replacing the raw samples of past months in the lake with five-minute means."""
+"""Replacing the raw samples of past months in the lake with five-minute means.
+
+The means are kept beside the lake, in a tree of the same layout whose name ends in ``_5min``.
+"""
 
 import re
 
@@ -6,54 +9,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MINUTE, period_start
+from gaugeline.maintenance.compaction import FILES_PER_EXCHANGE
 from gaugeline.operators.groups import named
 from gaugeline.operators.means import combined_totals, mean_of_totals, totals_of
 from gaugeline.records.metrics import ALERT_MEASURES, with_types
 from gaugeline.sinks.lake import LAKE_FOLDERS
-from gaugeline.sinks.partitioned import PartitionedTable, Piece
+from gaugeline.sinks.partitioned import PartitionedTable
 
-ROLLUP_LAYER = "5min"
+ROLLUP_RESOLUTION = "5min"
 ROLLUP_SECONDS = 5 * MINUTE
 
 
-def roll_up(lake: PartitionedTable, before_month: str) -> int:
+def rollup_of(lake: PartitionedTable) -> PartitionedTable:
+    """Open a lake's sums and counts per host, month and window ``ts``, creating them if need be."""
+    path, columns = f"{lake.path}_{ROLLUP_RESOLUTION}", _summed(lake.read([])).dtypes
+    return PartitionedTable.create(lake.spark, path, columns, LAKE_FOLDERS)
+
+
+def roll_up(
+    lake: PartitionedTable, before_month: str, files_per_exchange: int = FILES_PER_EXCHANGE
+) -> int:
     """Replace the samples of the months before a ``yyyyMM`` by their rollup; return how many.
 
-    Only those months' folders are read. The rollup is stored and checked first, and the commit
-    that adds it also retires the raw folders. It keeps sums and counts, so samples that arrive
-    for an expired month later on are rolled up by the next run and combine exactly.
+    Only those months' files are read, in steps of at most ``files_per_exchange``. The rollup is
+    checked and stored before they are retired. It keeps sums and counts, so samples that arrive for
+    an expired month later on are rolled up by the next run and combine exactly.
     """
     if not re.fullmatch(r"\d{4}(0[1-9]|1[0-2])", before_month):
         raise ValueError(f"expected a month as yyyyMM, got {before_month}")
-    pieces = {Piece(*row) for row in lake.files().select("segment", "month").distinct().collect()}
-    expired = {piece for piece in pieces if piece.value and piece.value < before_month}
-    if not expired:
-        return 0
-
-    raw = lake.read(expired)
-    rollup = _rollup(with_types(raw, ALERT_MEASURES))
-    # A month has under 9,000 windows, so no folder of the rollup is too large for one task.
-    cores = rollup.sparkSession.sparkContext.defaultParallelism
-    staged = lake.stage(rollup.repartition(cores, *LAKE_FOLDERS), ROLLUP_LAYER)
-
-    expected = raw.count()
-    (counted,) = lake.read_staged(staged, dict(rollup.dtypes)).agg(F.sum("samples")).first()
-    if counted != expected:
-        raise RuntimeError(f"the rollup holds {counted} samples of {expected}; nothing was retired")
-    lake.exchange(expired, staged, remaining=pieces - expired)
-    return counted
-
-
-def rolled_up_windows(lake: PartitionedTable) -> DataFrame:
-    """Return the ``hostname``, ``month`` and start ``ts`` of the windows that were rolled up."""
-    columns = {**dict.fromkeys(LAKE_FOLDERS, "string"), "ts": "timestamp"}
-    return lake.read_layer(ROLLUP_LAYER, columns)
+    rolled_up = 0
+    while True:
+        after = lake.settle()
+        expired = lake.files().where(F.col("month") < before_month).orderBy("path")
+        paths = [file.path for file in expired.take(files_per_exchange)]
+        if paths:
+            rolled_up += _replace_by_sums(lake, paths, after)
+        if len(paths) < files_per_exchange:
+            return rolled_up
 
 
 def read_history(lake: PartitionedTable) -> DataFrame:
     """Read raw samples and rolled-up means as one series, told apart by ``resolution``."""
-    typed = with_types(lake.read(), ALERT_MEASURES)
-    raw = typed.select(
+    raw = with_types(lake.read(), ALERT_MEASURES).select(
         "hostname",
         F.lit("raw").alias("resolution"),
         F.col("event_time").alias("ts"),
@@ -61,16 +58,31 @@ def read_history(lake: PartitionedTable) -> DataFrame:
         *(F.col(measure).cast("double") for measure in ALERT_MEASURES),
     )
     rolled = (
-        lake.read_layer(ROLLUP_LAYER, dict(_rollup(typed).dtypes))
+        rollup_of(lake)
+        .read()
         .groupBy("hostname", "ts")
         .agg(F.sum("samples").alias("samples"), *named(combined_totals(ALERT_MEASURES)))
         .withColumns({measure: mean_of_totals(measure) for measure in ALERT_MEASURES})
-        .withColumn("resolution", F.lit(ROLLUP_LAYER))
+        .withColumn("resolution", F.lit(ROLLUP_RESOLUTION))
     )
     return raw.unionByName(rolled.select(raw.columns))
 
 
-def _rollup(typed: DataFrame) -> DataFrame:
+def _replace_by_sums(lake: PartitionedTable, paths: list[str], after: int) -> int:
+    raw, rollup = lake.read(paths), rollup_of(lake)
+    # A month has under 9,000 windows, so no folder of the rollup is too large for one task.
+    cores = lake.spark.sparkContext.defaultParallelism
+    draft = rollup.stage(_summed(raw).repartition(cores, *LAKE_FOLDERS))
+
+    expected = raw.count()
+    (counted,) = rollup.read_staged(draft).agg(F.sum("samples")).first()
+    if counted != expected:
+        raise RuntimeError(f"the rollup holds {counted} samples of {expected}; nothing was retired")
+    lake.exchange(paths, draft, after, into=rollup)
+    return counted
+
+
+def _summed(raw: DataFrame) -> DataFrame:
     start = period_start("event_time", ROLLUP_SECONDS).alias("ts")
     totals = {"samples": F.count("*"), **totals_of(ALERT_MEASURES)}
-    return typed.groupBy(*LAKE_FOLDERS, start).agg(*named(totals))
+    return with_types(raw, ALERT_MEASURES).groupBy(*LAKE_FOLDERS, start).agg(*named(totals))

@@ -1,46 +1,40 @@
 """Narrowing a look-up in a stored table to the times that a batch touches."""
 
-import operator
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import DAY, period_number
+from gaugeline.functions.times import period_number
 
-_MOST_RANGES = 32
+Span = tuple[int, int]
+"""A first and a last second, in Unix time."""
 
 
-def around_times_of(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> Column:
-    """Return a filter on ``time`` that passes at least the times of ``rows`` and their margins."""
-    return around_spans_of(rows, time, time, before, after)
+def spans_by_period(
+    rows: DataFrame, start: str, end: str, period: int, before: int = 0, after: int = 0
+) -> list[Span]:
+    """Cover the times from ``start`` to ``end`` of all rows, and margins around them, in order.
 
-
-def around_spans_of(
-    rows: DataFrame, start: str, end: str, before: int = 0, after: int = 0
-) -> Column:
-    """Return a filter that passes at least the spans that touch those of ``rows`` or their margins.
-
-    The filter consists of constants, so Parquet can skip everything else. It has one range per
-    day, as a single clock reset to years ago would make one overall range useless. A batch that
-    spans very many days gets no narrowing.
+    There is one span for each period in which rows start, as a single clock reset to years ago
+    would make one overall span useless.
     """
-    days = rows.dropna(subset=[start]).groupBy(period_number(start, DAY))
+    periods = rows.dropna(subset=[start]).groupBy(period_number(start, period))
     bounds = F.unix_seconds(F.min(start)) - before, F.unix_seconds(F.max(end)) + after
-    ranges = days.agg(*bounds).take(_MOST_RANGES + 1)
-    if len(ranges) > _MOST_RANGES:
-        return F.lit(True)
-    touching = (
-        (F.col(end) >= _instant(first)) & (F.col(start) <= _instant(last))
-        for _, first, last in ranges
-    )
-    return reduce(operator.or_, touching, F.lit(False))
+    return sorted((first, last) for _, first, last in periods.agg(*bounds).collect())
 
 
-def earliest_time_of(rows: DataFrame, time: str) -> Column:
-    """Return the earliest time of ``rows`` as a constant; null without rows."""
-    return _instant(rows.agg(F.unix_seconds(F.min(time))).first()[0])
+def touching(spans: Sequence[Span], start: str, end: str) -> Column:
+    """Pass the rows that touch one of the spans. It has only constants, so Parquet can skip."""
+    if len(spans) > 1:
+        middle = len(spans) // 2
+        return touching(spans[:middle], start, end) | touching(spans[middle:], start, end)
+    if not spans:
+        return F.lit(False)
+    first, last = (F.timestamp_seconds(F.lit(second)) for second in spans[0])
+    return (F.col(end) >= first) & (F.col(start) <= last)
 
 
-def _instant(seconds: int | None) -> Column:
-    return F.timestamp_seconds(F.lit(seconds).cast("bigint"))
+def earliest_second(rows: DataFrame, time: str) -> int:
+    """Return the earliest time of some rows as Unix time."""
+    return rows.agg(F.unix_seconds(F.min(time))).first()[0]

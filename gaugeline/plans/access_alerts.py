@@ -51,7 +51,7 @@ def path_scanners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on clients that probe five or more missing pages in five minutes; return the table."""
     work = Workspace(spark, data_dir)
     messages = work.backlog("access_messages")
-    start_scanner_alerts(messages, work.once(), **work.paths("table", "minutes")).awaitTermination()
+    start_scanner_alerts(messages, work.once(), **work.paths("table", "counts")).awaitTermination()
     return work.read_keyed("table")
 
 

@@ -1,5 +1,7 @@
 """From log files and collected records to topics, files and tables."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from gaugeline.records.access import LOG_RECORD
 from gaugeline.records.metrics import METRIC_RECORD
 from gaugeline.records.routes import ACCESS_TOPIC, METRICS_TOPIC, SENSOR_TOPIC
 from gaugeline.records.sensors import sensor_readings
+from gaugeline.sources.replay import PollReplay
+from gaugeline.sources.topics import FolderTopic, stream_broker_records
+from gaugeline.streaming.bridge import OLD_NAMES, start_topic_bridge, with_origin
 from gaugeline.streaming.ingest import (
     start_access_log_ingest,
     start_metrics_ingest,
@@ -77,6 +82,38 @@ def tag_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay the metrics and access topics to their old names, with a restart; return the result."""
+    work = Workspace(spark, data_dir)
+    logs = {METRICS_TOPIC: "metric_messages", ACCESS_TOPIC: "access_messages"}
+    records = (_as_broker_records(work.table(log), topic) for topic, log in logs.items())
+    replay = PollReplay(reduce(DataFrame.union, records), work.path("replay"))
+
+    broker = stream_broker_records(spark, replay.inbox)
+    start = partial(start_topic_bridge, broker, work.following(), topics=work.path("{topic}"))
+    replay.feed(start(), polls=replay.polls_left // 2)
+    replay.feed(start())
+
+    targets = (
+        FolderTopic(work.path(name)).read(spark, notes=True).withColumn("target_topic", F.lit(name))
+        for name in OLD_NAMES.values()
+    )
+    return with_origin(reduce(DataFrame.union, targets)).select(
+        "source_topic", "source_offset", "target_topic", "batch_no", "message_time", "payload"
+    )
+
+
+def _as_broker_records(messages: DataFrame, topic: str) -> DataFrame:
+    return messages.select(
+        "poll_no",
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("message_id").alias("offset"),
+        F.col("received_at").alias("timestamp"),
+        F.col("payload").cast("binary").alias("value"),
+    )
+
+
 def _ingest_access_logs(spark: SparkSession, data_dir: str) -> Workspace:
     work = Workspace(spark, data_dir)
     outputs = {"topic": work.path(ACCESS_TOPIC), "rejects": work.path("rejects")}

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.maintenance.alert_repair import repair_alerts
 from gaugeline.plans.workspace import Workspace
 from gaugeline.records.alerts import with_numeric_means
 from gaugeline.records.metrics import CPU_TOTAL
 from gaugeline.reports import alert_history, rules
 from gaugeline.reports.detection import first_alerts
 from gaugeline.sinks.keyed import KeyedTable
+from gaugeline.sinks.lake import metrics_lake
 from gaugeline.sources.tables import read_table
 from gaugeline.streaming.hosts import read_silences, start_silence_alerts
 from gaugeline.streaming.hysteresis import start_hysteresis_alerts
@@ -18,7 +20,7 @@ from gaugeline.streaming.mean_alerts import (
     start_alert_changes,
     start_mean_alerts,
 )
-from gaugeline.streaming.storing import start_alert_archive
+from gaugeline.streaming.storing import start_alert_archive, start_metrics_lake
 from gaugeline.thresholds import CPU_LIMIT
 
 
@@ -63,6 +65,18 @@ def disk_alerts_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.read_keyed("table")
 
 
+def late_alert_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed disk-write alerts and a lake poll by poll, and return the repairs that the lake gives."""
+    work = Workspace(spark, data_dir)
+    replay = work.replay("metric_messages")
+    table, lake = work.path("table"), work.path("lake")
+    replay.feed(
+        start_mean_alerts(replay.stream(), work.following("alerts"), table=table, typed=True),
+        start_metrics_lake(replay.stream(), work.following("lake"), lake=lake),
+    )
+    return repair_alerts(KeyedTable(spark, table), metrics_lake(spark, lake))
+
+
 def alert_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish disk-write alerts poll by poll, archive that topic, and return every update."""
     work = Workspace(spark, data_dir)
@@ -86,7 +100,7 @@ def disk_alert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpu_hysteresis_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the CPU alerts that open above 50 percent and close only below 30."""
     work = Workspace(spark, data_dir)
-    messages, outputs = work.backlog("metric_messages"), work.paths("table", "minutes")
+    messages, outputs = work.stream("metric_messages"), work.paths("table", "minutes")
     start_hysteresis_alerts(messages, work.once(), **outputs).awaitTermination()
     return work.read_keyed("table").withColumnRenamed("peak", "peak_cpu")
 

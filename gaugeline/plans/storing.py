@@ -1,5 +1,6 @@
 """Filling and looking after the keyed metrics table, the lake and the alert archive."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,12 @@ from gaugeline.maintenance.retention import read_history, roll_up
 from gaugeline.operators.groups import join_with_nulls
 from gaugeline.plans.workspace import Workspace
 from gaugeline.records.metrics import METRIC_RECORD
+from gaugeline.reports.usage import monthly_usage
 from gaugeline.session import materialize
-from gaugeline.sinks.lake import LAKE_FOLDERS, metrics_lake
-from gaugeline.sinks.partitioned import PartitionedTable, folder_name
+from gaugeline.sinks.lake import LAKE_FOLDERS, metrics_lake, read_lake_files
+from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sources.topics import FolderTopic
+from gaugeline.streaming.catch_up import start_catch_up
 from gaugeline.streaming.fan_out import start_fan_out
 from gaugeline.streaming.storing import (
     start_alert_archive,
@@ -75,6 +78,16 @@ def stored_metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_messages(table, work.table("metric_messages"))
 
 
+def shared_table_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work the polls into a copy of the stored table, newest first; return each upsert's outcome."""
+    work = Workspace(spark, data_dir)
+    import_metrics(work.table("stored_metrics"), work.path("table"))
+    replay = work.replay("metric_messages", newest_first=True)
+    outputs = {"name": f"metrics_{uuid.uuid4().hex}", **work.paths("table", "log")}
+    replay.feed(start_catch_up(replay.stream(), work.following(), **outputs))
+    return work.read_partitioned("log")
+
+
 def stored_metrics_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored table again as nested JSON messages, and return them with their keys."""
     work = Workspace(spark, data_dir)
@@ -90,15 +103,23 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lake = metrics_lake(spark, work.path("lake"))
     streamed_files = materialize(lake.files())
-    compact(lake, files=streamed_files)
+    compact(lake)
 
     folder = ["folder", "month"]
     before = streamed_files.groupBy(*LAKE_FOLDERS).count().toDF(*folder, "files_before")
     after = lake.files().groupBy(*LAKE_FOLDERS).count().toDF(*folder, "files_after")
-    contents = _folder_contents(lake).withColumn("folder", folder_name("hostname"))
+    contents = _folder_contents(lake).withColumn("folder", lake.folder_name("hostname"))
     return join_with_nulls(join_with_nulls(contents, before, folder), after, folder).drop("folder")
 
 
+def lake_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a lake poll by poll, and draw each host's monthly statement from its bare files."""
+    work = Workspace(spark, data_dir)
+    replay = work.replay("metric_messages")
+    replay.feed(start_metrics_lake(replay.stream(), work.following(), lake=work.path("lake")))
+    return monthly_usage(read_lake_files(spark, work.path("lake")))
+
+
 def lake_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a lake of the samples from the stored table, and count what each folder gained."""
     work = Workspace(spark, data_dir)

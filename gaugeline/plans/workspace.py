@@ -7,49 +7,42 @@ from gaugeline.session import scratch_folder
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sources.replay import PollReplay
-from gaugeline.sources.tables import read_table, stream_table, table_bytes
+from gaugeline.sources.tables import read_table, stream_table
 from gaugeline.sources.topics import FolderTopic
 from gaugeline.streaming.run import RunOptions
-from gaugeline.streaming.settings import batch_bytes, sized_for
+from gaugeline.streaming.settings import batch_bytes
 
 
 class Workspace:
-    """Opens the recorded tables in ``data_dir``, and names and reads the outputs of one run.
-
-    Open a job's inputs before asking for its options: its state is sized to fit them.
-    """
+    """Opens the recorded tables in ``data_dir``, and names and reads the outputs of one run."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
         self._data_dir = data_dir
         self._folder = scratch_folder(spark, "run")
-        self._streamed_bytes = 0
 
     def table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
         """Stream a recorded table in batches of bounded size, for a job with no lateness limit."""
-        self._streamed_bytes += table_bytes(self._spark, self._data_dir, name)
         return stream_table(self._spark, self._data_dir, name, batch_bytes(self._spark))
 
     def backlog(self, name: str) -> DataFrame:
         """Stream a recorded table as one batch, in which nothing can be late."""
-        self._streamed_bytes += table_bytes(self._spark, self._data_dir, name)
         return stream_table(self._spark, self._data_dir, name)
 
-    def replay(self, name: str) -> PollReplay:
+    def replay(self, name: str, newest_first: bool = False) -> PollReplay:
         """Prepare to stream a recorded message log poll by poll."""
-        self._streamed_bytes += table_bytes(self._spark, self._data_dir, name)
-        return PollReplay(self.table(name), self.path(f"replay/{name}"))
+        return PollReplay(self.table(name), self.path(f"replay/{name}"), newest_first)
 
     def once(self, job: str = "job") -> RunOptions:
         """Return the options for a job that handles what has arrived and stops."""
-        return self._options(job, once=True)
+        return RunOptions(self.path(f"checkpoints/{job}"), once=True)
 
     def following(self, job: str = "job") -> RunOptions:
-        """Return the options for a job that waits for more input."""
-        return self._options(job, once=False)
+        """Return the options for a job that takes each delivery as soon as it comes."""
+        return RunOptions(self.path(f"checkpoints/{job}"), every="0 seconds")
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
@@ -70,7 +63,3 @@ class Workspace:
 
     def follow_topic(self, name: str) -> DataFrame:
         return FolderTopic(self.path(name)).stream(self._spark)
-
-    def _options(self, job: str, once: bool) -> RunOptions:
-        settings = sized_for(self._spark, self._streamed_bytes)
-        return RunOptions(self.path(f"checkpoints/{job}"), once=once, settings=settings)

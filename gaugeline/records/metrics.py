@@ -36,10 +36,10 @@ ALERT_MEASURES = (CPU_TOTAL, DISK_WRITES, "dsk_total_read", MEMORY_USED)
 _BUSY_STATES = ("cpu_usage_usr", "cpu_usage_sys", "cpu_usage_wai", "cpu_usage_hiq", "cpu_usage_siq")
 
 
-def keyed_metrics(messages: DataFrame) -> DataFrame:
-    """Return each message's fields as unchanged text, its ``key`` and its ``message_id``."""
+def keyed_metrics(messages: DataFrame, *kept: str) -> DataFrame:
+    """Return each message's fields as unchanged text, ``key``, ``message_id`` and ``kept``."""
     key = record_key("hostname", "time").alias("key")
-    return METRIC_RECORD.flatten(messages).select(*METRIC_RECORD.columns, key, "message_id")
+    return METRIC_RECORD.flatten(messages).select(*METRIC_RECORD.columns, key, "message_id", *kept)
 
 
 def with_types(flat: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:

@@ -1,34 +1,61 @@
-"""A table with one row per key, kept in plain Parquet folders."""
+"""A table with one row per key, kept in a Parquet folder for each period of time."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators.groups import latest_per_key
-from gaugeline.operators.pruning import around_times_of
-from gaugeline.sinks.commits import Batch, Commits, Segment, load_folders
+from gaugeline.functions.times import DAY, RECORD_TIME, parse_time, period_number
+from gaugeline.operators.groups import join_with_nulls, latest_per_key
+from gaugeline.operators.pruning import spans_by_period, touching
+from gaugeline.session import cached
+from gaugeline.sinks.staging import Batch
+from gaugeline.storage import Storage, literal_path, load_paths, no_rows
 
-# This many segments of one level are merged into one segment of the next.
-MERGE_WIDTH = 8
+# How many upserts a replaced folder outlives, for the sake of readers that still use it.
+KEPT_VERSIONS = 10
+
+_UNDATED = "none"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The table's definition, the current folder of each period, and each stream's last batch."""
+
+    definition: dict
+    version: int = 0
+    folders: dict[str, str] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
 
 
 class KeyedTable:
-    """A table that takes upserts at a cost that depends on the batch and not on the table.
+    """A table whose upserts read and write only the periods of time that they touch.
 
-    An upsert appends the changed rows, and reading keeps the newest row of each key. Recent
-    segments are merged level by level, so a row is rewritten only a logarithmic number of times.
-    One job writes to a table at a time; any number may read it.
+    The first column of the key dates a row: it is a time, or text that ends in one. All other rows
+    share one undated period. An upsert writes its periods anew and then publishes a manifest, so
+    readers see it whole or not at all. Of two writers that overlap, the second is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         """Open the existing table at ``path``."""
         self._spark = spark
-        self._commits = Commits(spark, path)
-        definition = self._commits.latest().definition
-        self.columns: dict[str, str] = definition["columns"]
-        self.key: list[str] = definition["key"]
-        self._order: list[str] = definition["order"]
+        self._path = path.rstrip("/")
+        self._storage = Storage(spark, path)
+        self._own_writes: set[str] = set()
+        self._own_replaced: deque[tuple[int, str]] = deque()
+
+        self._definition = self._latest().definition
+        self.columns: dict[str, str] = self._definition["columns"]
+        self.key: list[str] = self._definition["key"]
+        self._order: list[str] = self._definition["order"]
+        self._period: int = self._definition["period"]
 
     @classmethod
     def create(
@@ -38,30 +65,45 @@ class KeyedTable:
         columns: Sequence[tuple[str, str]],
         key: Sequence[str],
         order: Sequence[str] = (),
+        period: int = DAY,
     ) -> "KeyedTable":
         """Open the table at ``path``, creating it with these names and types if there is none.
 
         Of two rows with one key the greater in ``order`` wins, and then the one written later.
-        Merged files are sorted by ``key``, so start it with the column that look-ups narrow down.
+        ``period`` is in seconds; a shorter one makes upserts cheaper and folders more.
         """
-        definition = {"columns": dict(columns), "key": list(key), "order": list(order)}
-        Commits(spark, path).define(definition)
-        return cls(spark, path)
+        wanted = {"columns": dict(columns), "key": list(key), "order": list(order), "period": period}
+        storage, root = Storage(spark, path), path.rstrip("/")
+        if not storage.last_name(f"{root}/_versions", "*.json"):
+            _publish(storage, root, _Manifest(wanted))
+        table = cls(spark, path)
+        if table._definition != wanted:
+            raise ValueError(f"{path} holds a table defined as {table._definition}, not {wanted}")
+        return table
 
     def holds(self, batch: Batch) -> bool:
         """Tell whether the batch has been applied already."""
-        return self._commits.latest().holds(batch)
+        return self._latest().holds(batch)
 
     def read(self) -> DataFrame:
-        """Return the table as it is now. Filters on key columns reach the Parquet scan."""
-        rows = self._newest(self._spark, self._commits.latest().segments)
-        return rows.where("_live").drop("_live", "_version")
+        """Return the table as it is now, by a plain scan."""
+        return self._load(self._latest(), lambda period: True)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """Return at least the rows with the keys of ``rows``, from their periods alone."""
+        return self._load(self._latest(), self._periods_of(rows).__contains__)
+
+    def read_around(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+        """Return at least the rows whose time is within some seconds of a time of ``rows``."""
+        manifest, time, length = self._latest(), self.key[0], self._period
+        spans = spans_by_period(rows, time, time, length, before, after) if manifest.folders else []
+        periods = {str(n) for first, last in spans for n in range(first // length, last // length + 1)}
+        return self._load(manifest, periods.__contains__).where(touching(spans, time, time))
 
-    def read_around(self, rows: DataFrame, time: str, before: int = 0, after: int = 0) -> DataFrame:
-        """Return at least the rows whose key column ``time`` is close to a time of ``rows``."""
-        if not self._commits.latest().segments:
-            return self.read()
-        return self.read().where(around_times_of(rows, time, before, after))
+    def read_since(self, second: int) -> DataFrame:
+        """Return the undated rows, and at least those dated from a Unix time on."""
+        first = second // self._period
+        return self._load(self._latest(), lambda period: period == _UNDATED or int(period) >= first)
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, keep: Column | None = None
@@ -74,52 +116,103 @@ class KeyedTable:
         changes = rows.select(*self.columns, live.alias("_live"))
         if self._order:
             changes = latest_per_key(changes, self.key, F.struct(*self._order))
-        self._append(changes, batch)
+        self._apply(changes, self._order, batch)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: Batch | None = None) -> None:
         """In one step, remove the keys of the ``old`` rows and then upsert the ``new`` ones."""
-        removals = old.select(*self.key, *self._order, F.lit(False).alias("_live"))
+        removals = old.select(*self.key, F.lit(False).alias("_live"))
         additions = new.select(*self.columns, F.lit(True).alias("_live"))
-        changes = additions.unionByName(removals, allowMissingColumns=True)
-        self._append(latest_per_key(changes, self.key, "_live"), batch)
-
-    def compact(self) -> None:
-        """Merge all segments into one, after which reading needs no shuffle."""
-        segments = self._commits.latest().segments
-        if len(segments) > 1:
-            self._merge(self._spark, segments, whole=True)
-
-    def _append(self, changes: DataFrame, batch: Batch | None) -> None:
-        snapshot = self._commits.latest()
-        if snapshot.holds(batch):
+        self._apply(additions.unionByName(removals, allowMissingColumns=True), (), batch)
+
+    def expose(self, name: str) -> None:
+        """Make the table, as it is now, readable under a name in the session's catalog."""
+        root = literal_path(self._storage.full_name(self._path)).replace("`", "``")
+        folders = ",".join(self._latest().folders.values())
+        query = f"SELECT * FROM parquet.`{root}/{{{folders}}}`" if folders else no_rows(self.columns)
+        quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+        self._spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS {query}")
+
+    def _apply(self, changes: DataFrame, order: Sequence[str], batch: Batch | None) -> None:
+        before = self._latest()
+        if before.holds(batch):
             return
-        segment = self._commits.new_segment(level=0)
-        version = F.lit(snapshot.version + 1).cast("bigint")
-        changes.withColumn("_version", version).write.parquet(self._commits.folder(segment))
-        segments = self._commits.add(segment, batch).segments
-        while _due_for_merge(recent := segments[-MERGE_WIDTH:]):
-            segments = self._merge(changes.sparkSession, recent, len(recent) == len(segments))
-
-    def _merge(
-        self, spark: SparkSession, segments: Sequence[Segment], whole: bool
-    ) -> Sequence[Segment]:
-        rows = self._newest(spark, segments)
-        if whole:
-            # The mark of a removed key is needed only while an older segment may hold the key.
-            rows = rows.where("_live")
-        merged = self._commits.new_segment(level=segments[0].notes["level"] + 1)
-        rows.sortWithinPartitions(*self.key).write.parquet(self._commits.folder(merged))
-        return self._commits.commit(
-            lambda live: [*(segment for segment in live if segment not in segments), merged]
-        ).segments
-
-    def _newest(self, spark: SparkSession, segments: Sequence[Segment]) -> DataFrame:
-        stored = {**self.columns, "_live": "boolean", "_version": "bigint"}
-        rows = load_folders(spark, [self._commits.folder(each) for each in segments], stored)
-        if len(segments) <= 1:
-            return rows
-        return latest_per_key(rows, self.key, F.struct(*self._order, "_version"))
-
-
-def _due_for_merge(recent: Sequence[Segment]) -> bool:
-    return len(recent) == MERGE_WIDTH and recent[0].notes["level"] <= recent[-1].notes["level"]
+        if not before.folders:
+            self._rewrite(before, (), changes.where("_live"), batch)
+            return
+        with cached(changes):
+            touched = self._periods_of(changes)
+            stored = self._load(before, touched.__contains__)
+            winners = without_stale(changes, stored, self.key, order)
+            kept = join_with_nulls(stored, winners.select(*self.key), self.key, "left_anti")
+            self._rewrite(before, touched, winners.where("_live")[kept.columns].union(kept), batch)
+
+    def _rewrite(
+        self, before: _Manifest, touched: Collection[str], rows: DataFrame, batch: Batch | None
+    ) -> None:
+        """Make ``rows`` the whole content of the ``touched`` periods and of their own."""
+        write = uuid.uuid4().hex
+        self._own_writes.add(write)
+        placed = rows.select(*self.columns, self._period_name()).hint("rebalance", "_period")
+        writer = placed.sortWithinPartitions("_period", self.key[0]).write.partitionBy("_period")
+        writer.parquet(f"{self._path}/{write}")
+
+        written = self._storage.names(f"{self._path}/{write}", "_period=*")
+        folders = {period: name for period, name in before.folders.items() if period not in touched}
+        folders |= {name.removeprefix("_period="): f"{write}/{name}" for name in written}
+        batches = before.batches | (dict([batch]) if batch else {})
+        after = replace(before, version=before.version + 1, folders=folders, batches=batches)
+        self._tidy(before, after, _publish(self._storage, self._path, after))
+
+    def _tidy(self, before: _Manifest, after: _Manifest, manifest_file: str) -> None:
+        """Remove long replaced manifests and folders, but only those that this object wrote."""
+        in_use = {folder.partition("/")[0] for folder in after.folders.values()}
+        replaced = set(before.folders.values()) - set(after.folders.values())
+        own = [folder for folder in replaced if folder.partition("/")[0] in self._own_writes]
+        paths = [f"{self._path}/{folder}" for folder in (*own, *(self._own_writes - in_use))]
+        self._own_writes &= in_use
+        self._own_replaced.extend((after.version, path) for path in (*paths, manifest_file))
+        while self._own_replaced[0][0] < after.version - KEPT_VERSIONS:
+            self._storage.remove(self._own_replaced.popleft()[1])
+
+    def _period_name(self) -> Column:
+        time = F.col(self.key[0])
+        if self.columns[self.key[0]] != "timestamp":
+            ending = F.right(time.cast("string"), F.lit(len(RECORD_TIME)))
+            time = parse_time(F.replace(ending, F.lit("-"), F.lit("/")))
+        number = period_number(time, self._period).cast("string")
+        return F.coalesce(number, F.lit(_UNDATED)).alias("_period")
+
+    def _periods_of(self, rows: DataFrame) -> set[str]:
+        return {period for (period,) in rows.select(self._period_name()).distinct().collect()}
+
+    def _load(self, manifest: _Manifest, wanted: Callable[[str], bool]) -> DataFrame:
+        folders = (folder for period, folder in manifest.folders.items() if wanted(period))
+        return load_paths(self._spark, [f"{self._path}/{name}" for name in folders], self.columns)
+
+    def _latest(self) -> _Manifest:
+        name = self._storage.last_name(f"{self._path}/_versions", "*.json")
+        if name is None:
+            raise FileNotFoundError(f"there is no table at {self._path}")
+        return _Manifest(**json.loads(self._storage.read_text(f"{self._path}/_versions/{name}")))
+
+
+def without_stale(
+    changes: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Drop the changes whose key has a stored row that is greater in ``order``."""
+    if not order:
+        return changes
+    positions = stored.select(*key, F.struct(*order).alias("_stored"))
+    return join_with_nulls(changes, positions, key, "left_anti", F.col("_stored") > F.struct(*order))
+
+
+def _publish(storage: Storage, path: str, manifest: _Manifest) -> str:
+    versions, name = f"{path}/_versions", f"{manifest.version:012d}.json"
+    # The number may be free again, if the other writer is so far ahead that it has tidied up.
+    if (storage.last_name(versions, "*.json") or "") < name:
+        try:
+            storage.create_text(f"{versions}/{name}", json.dumps(asdict(manifest)))
+            return f"{versions}/{name}"
+        except FileExistsError:
+            pass
+    raise RuntimeError(f"another job wrote to {path} meanwhile; this write was not applied")

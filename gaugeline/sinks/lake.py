@@ -1,12 +1,18 @@
-"""The layout shared by the metrics lake and the alert archive: folders by host, then month."""
+"""The stores of flat metric rows, and the layout that the lake shares with the alert archive."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeline.functions.times import month_text, parse_time, plain_time_text
+from gaugeline.functions.times import HOUR, month_text, parse_time, plain_time_text
 from gaugeline.records.metrics import METRIC_RECORD
-from gaugeline.sinks.partitioned import PartitionedTable
+from gaugeline.sinks.keyed import KeyedTable
+from gaugeline.sinks.partitioned import PartitionedTable, original
 
 LAKE_FOLDERS = ("hostname", "month")
+METRICS_KEYING = {"key": ["key"], "order": ["message_id"], "period": HOUR}
+"""The message logged last wins its key. There is a row per sample, so the periods are short."""
+
+_LAKE_COLUMNS = ("month", *METRIC_RECORD.columns, "ts")
 
 
 def with_month(rows: DataFrame, time: Column) -> DataFrame:
@@ -21,5 +27,18 @@ def lake_rows(flat_metrics: DataFrame) -> DataFrame:
 
 def metrics_lake(spark: SparkSession, path: str) -> PartitionedTable:
     """Open the Parquet lake of metric rows at ``path``, creating it if there is none."""
-    columns = [(name, "string") for name in ("month", *METRIC_RECORD.columns, "ts")]
+    columns = [(name, "string") for name in _LAKE_COLUMNS]
     return PartitionedTable.create(spark, path, columns, LAKE_FOLDERS)
+
+
+def read_lake_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a lake as any other program would, from its root folder and its schema alone."""
+    schema = ", ".join(f"{name} string" for name in (*_LAKE_COLUMNS, original("hostname")))
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.withColumn("hostname", F.coalesce(original("hostname"), "hostname"))[_LAKE_COLUMNS]
+
+
+def metrics_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Open the keyed table of metric rows at ``path``, creating it if there is none."""
+    texts = [(name, "string") for name in (*METRIC_RECORD.columns, "key")]
+    return KeyedTable.create(spark, path, [*texts, ("message_id", "bigint")], **METRICS_KEYING)

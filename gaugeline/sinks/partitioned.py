@@ -1,22 +1,24 @@
-"""An append-only table of Parquet or JSON files in folders named after column values."""
+"""Parquet or JSON files in a plain tree of ``<column>=<value>`` folders, which any reader opens."""
 
+import json
 import operator
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import replace
+import re
+from collections.abc import Sequence
+from contextlib import suppress
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.sinks.commits import Batch, Commits, Segment, load_folders
+from gaugeline.sinks.staging import Batch, deliver, move_contents, new_draft
+from gaugeline.storage import Storage, load_paths
 
-MAIN_LAYER = "main"
-
-# Values that every file system takes as a folder name, even after Spark has escaped them. Any
-# other value gets a folder named after its digest and is itself kept inside the files.
-_DIGEST_MARK = "~"
-_PLAIN_VALUE = r"\A(?!~|__HIVE_DEFAULT_PARTITION__|.*_COPYING_)[ -~]{0,75}\z"
+# A value that cannot be a folder's name gets one named after its digest, and is itself kept in the
+# files as ``original_<column>``.
+_DIGEST_MARK = "~sha256-"
+_UNUSABLE = rf"\A(?:{_DIGEST_MARK}|__HIVE_DEFAULT_PARTITION__\z)|\._COPYING_\z|\x00"
+_LONGEST_NAME_BYTES = 255
+_ESCAPED_BY_SPARK = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 _OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
 _LISTING = {
@@ -26,27 +28,26 @@ _LISTING = {
     "content": "binary",
 }
 
-
-class Piece(NamedTuple):
-    """What maintenance replaces: one segment's rows with one value of the innermost folder."""
-
-    segment: str
-    value: str | None
+# Spark puts the id of a write into the names of its files. These are the writes of this run.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+_own_writes: set[str] = set()
 
 
 class PartitionedTable:
-    """Files in ``<path>/segment=<id>/<column>=<value>/...``, one segment per append.
+    """An append-only table in ``<path>/<column>=<value>/...``; an empty value reads back as null.
 
-    Filters on the folder columns prune folders. An empty value in one reads back as null.
-    Besides its main rows a table can hold *layers* of derived rows, such as a rollup, so that one
-    commit can exchange rows for their summary. Maintenance may run while a stream appends.
+    Several jobs may append at once, and maintenance may run meanwhile. The cost of an append does
+    not depend on what the table holds.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         """Open the existing table at ``path``."""
-        self._spark = spark
-        self._commits = Commits(spark, path)
-        definition = self._commits.latest().definition
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._storage = Storage(spark, path)
+        if not self._storage.exists(f"{self.path}/_table"):
+            raise FileNotFoundError(f"there is no table at {path}")
+        definition = json.loads(self._storage.read_text(f"{self.path}/_table"))
         self.columns: dict[str, str] = definition["columns"]
         self.folders: list[str] = definition["folders"]
         self._format: str = definition["format"]
@@ -61,131 +62,128 @@ class PartitionedTable:
         file_format: str = "parquet",
     ) -> "PartitionedTable":
         """Open the table at ``path``, creating it with these names and types if there is none."""
-        definition = {"columns": dict(columns), "folders": list(folders), "format": file_format}
-        Commits(spark, path).define(definition)
+        wanted = {"columns": dict(columns), "folders": list(folders), "format": file_format}
+        storage, file = Storage(spark, path), f"{path.rstrip('/')}/_table"
+        if not storage.exists(file):
+            with suppress(FileExistsError):
+                storage.create_text(file, json.dumps(wanted))
+        if (found := json.loads(storage.read_text(file))) != wanted:
+            raise ValueError(f"{path} holds a table defined as {found}, not {wanted}")
         return cls(spark, path)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows in one step: a file per folder, or several for a folder with many rows."""
-        if self._commits.latest().holds(batch):
-            return
+        """Add rows: a file per folder, or several for a folder with many rows."""
         empty_as_null = {name: F.nullif(name, F.lit("")) for name in self.folders}
-        placed = rows.select(*self.columns).withColumns(empty_as_null)
-        segment = self.stage(placed.hint("rebalance", *self.folders))
-        self._commits.add(segment, batch)
-
-    def read(self, pieces: Collection[Piece] | None = None) -> DataFrame:
-        """Return the table's rows as they are now, or those of the given pieces."""
-        if pieces is None:
-            return self.read_layer(MAIN_LAYER, self.columns)
-        segments = [Segment(name) for name in {piece.segment for piece in pieces}]
-        return self._rows(segments, self.columns, self.among(pieces))
-
-    def read_layer(self, layer: str, columns: Mapping[str, str]) -> DataFrame:
-        """Return the rows of a layer, which has these names and types."""
-        segments = self._segments(layer)
-        return self._rows(segments, columns, ~self.among(_retired_pieces(segments)))
+        placed = rows.withColumns(empty_as_null).select(*self.columns)
+        gathered = placed.hint("rebalance", *self.folders)
+        deliver(self._storage, self.path, lambda: self.stage(gathered), batch)
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """Return the rows of the table, or of some of its files. Filters prune folders."""
+        self.settle()
+        return self._rows(self.path, [self.path] if paths is None else paths)
 
     def files(self) -> DataFrame:
-        """List the files of the main rows: ``segment``, folder names, ``path`` and ``length``."""
-        segments = self._segments(MAIN_LAYER)
-        files = self._files([self._commits.folder(segment) for segment in segments])
-        return files.where(~self.among(_retired_pieces(segments)))
-
-    def unused_files(self) -> DataFrame:
-        """List the files that were replaced or never committed, a write in progress included."""
-        segments = self._commits.latest().segments
-        listed = F.col("segment").isin([segment.name for segment in segments])
-        files = self._files(self._commits.all_folders())
-        return files.where(~listed | self.among(_retired_pieces(segments)))
-
-    def among(self, pieces: Collection[Piece]) -> Column:
-        """Return a filter that passes the files of these pieces."""
-        labels = ["/".join(filter(None, piece)) for piece in pieces]
-        return F.concat_ws("/", "segment", self.folders[-1]).isin(labels)
-
-    def stage(self, rows: DataFrame, layer: str = MAIN_LAYER) -> Segment:
-        """Write rows, partitioned as they are, to a segment that readers do not see yet."""
-        segment = self._commits.new_segment(layer=layer, retired=[])
-        originals = {
-            _original(name): F.when(~_is_plain(name), F.col(name)) for name in self.folders
-        }
-        names = {name: folder_name(name) for name in self.folders}
-        writer = rows.withColumns(originals | names).write.partitionBy(*self.folders)
-        writer = writer.format(self._format).options(**_OPTIONS.get(self._format, {}))
-        writer.save(self._commits.folder(segment))
-        return segment
-
-    def read_staged(self, segment: Segment, columns: Mapping[str, str]) -> DataFrame:
-        """Return the rows of a staged segment, to check them before they are committed."""
-        return self._rows([segment], columns, F.lit(True))
+        """List the data files: the names of their folders, ``path``, ``uri`` and ``length``."""
+        self.settle()
+        folders = dict.fromkeys(self.folders, "string")
+        listing = load_paths(self.spark, [self.path], folders | _LISTING, "binaryFile")
+        if listing.columns[0] in folders:
+            # Spark puts the folder columns last, unless it has found no file to take them from.
+            return load_paths(self.spark, [], folders | {"path": "string", "uri": "string", "length": "long"})
+        return listing.select(*self.folders, "path", file_uri(), "length")
+
+    def folder_name(self, column: str) -> Column:
+        """The value under which a value of ``column`` is filed: itself wherever that is possible."""
+        unusable = _UNUSABLE if self._storage.takes_unicode_names else rf"{_UNUSABLE}|\P{{ASCII}}"
+        size, room = F.octet_length(column), _LONGEST_NAME_BYTES - len(f"{column}=")
+        escapes = F.regexp_count(column, F.lit(_ESCAPED_BY_SPARK))
+        usable = ((3 * size <= room) | (size + 2 * escapes <= room)) & ~F.col(column).rlike(unusable)
+        digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(column, 256))
+        return F.when(usable, F.col(column)).otherwise(digest)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows, partitioned as they are, to a draft that readers do not see."""
+        names = {column: self.folder_name(column) for column in self.folders}
+        draft = self._write(rows.withColumns(names))
+        digests = (f"{'*/' * depth}*={_DIGEST_MARK}*" for depth in range(len(names)))
+        if not any(self._storage.last_name(draft, pattern) for pattern in digests):
+            return draft
+
+        self._storage.remove(draft)
+        self._storage.make_folder(f"{self.path}/_has_digests")
+        originals = {original(column): F.nullif(column, name) for column, name in names.items()}
+        return self._write(rows.withColumns(originals | names))
+
+    def read_staged(self, draft: str) -> DataFrame:
+        """Return the rows of a draft, to check them before they count."""
+        return self._rows(draft, [draft])
 
     def exchange(
-        self, pieces: Collection[Piece], staged: Segment, remaining: Collection[Piece]
+        self, paths: Sequence[str], draft: str, after: int, into: "PartitionedTable | None" = None
     ) -> None:
-        """In one step, retire ``pieces`` and add the segment that was made from them.
+        """Replace files by a draft that was made from them, for this table or the table ``into``.
 
-        ``remaining`` holds the other pieces of their segments; a segment with none is dropped.
+        ``after`` is what :meth:`settle` returned before the files were listed. One rename decides
+        the exchange, and fails if there has been another since.
+        """
+        plan = {"retire": list(paths), "into": self._storage.full_name((into or self).path)}
+        self._storage.create_text(f"{draft}/_plan", json.dumps(plan))
+        try:
+            self._storage.rename(draft, f"{self.path}/_exchanges/{after + 1:09d}")
+        except FileExistsError:
+            raise RuntimeError(f"another job replaced files of {self.path} meanwhile") from None
+        self.settle()
+
+    def settle(self) -> int:
+        """Carry out what is left of the last exchange, and return how many there have been.
+
+        Replaced files are deleted if this run wrote them, and else kept in ``_replaced``.
         """
-        touched = {piece.segment for piece in pieces}
-        emptied = touched - {piece.segment for piece in remaining}
-
-        def change(live: Sequence[Segment]) -> list[Segment]:
-            gone = touched - {segment.name for segment in live}
-            if gone or not _retired_pieces(live).isdisjoint(pieces):
-                raise RuntimeError(f"another job replaced the same rows of {self._commits.path}")
-            kept = [_retire(segment, pieces) for segment in live if segment.name not in emptied]
-            return [*kept, staged]
-
-        self._commits.commit(change)
-
-    def _segments(self, layer: str) -> list[Segment]:
-        segments = self._commits.latest().segments
-        return [segment for segment in segments if segment.notes["layer"] == layer]
-
-    def _files(self, paths: Sequence[str]) -> DataFrame:
-        listing = self._load("binaryFile", paths, _LISTING)
-        return listing.select("segment", *self.folders, "path", "length", "modificationTime")
-
-    def _rows(
-        self, segments: Sequence[Segment], columns: Mapping[str, str], where: Column
-    ) -> DataFrame:
-        inside = {name: kind for name, kind in columns.items() if name not in self.folders}
-        inside |= {_original(name): "string" for name in self.folders}
-        paths = [self._commits.folder(segment) for segment in segments]
-        rows = self._load(self._format, paths, inside).where(where)
-
-        # Two branches, so that a filter on a folder column still prunes the plain folders.
+        last = self._storage.last_name(f"{self.path}/_exchanges")
+        record = f"{self.path}/_exchanges/{last}"
+        if last and not self._storage.exists(f"{record}/_done"):
+            plan = json.loads(self._storage.read_text(f"{record}/_plan"))
+            move_contents(self._storage, record, plan["into"])
+            for number, path in enumerate(plan["retire"]):
+                if _own_writes.intersection(_WRITE_ID.findall(path.rpartition("/")[2])):
+                    self._storage.remove(path)
+                elif self._storage.exists(path):
+                    with suppress(FileExistsError):
+                        self._storage.rename(path, f"{self.path}/_replaced/{last}/{number}")
+            self._storage.make_folder(f"{record}/_done")
+        return int(last or 0)
+
+    def _write(self, rows: DataFrame) -> str:
+        draft, options = new_draft(self.path), _OPTIONS.get(self._format, {})
+        rows.write.save(draft, self._format, partitionBy=self.folders, **options)
+        any_file = self._storage.last_name(draft, f"{'*/' * len(self.folders)}part-*")
+        _own_writes.update(_WRITE_ID.findall(any_file or ""))
+        return draft
+
+    def _rows(self, root: str, paths: Sequence[str]) -> DataFrame:
+        options = {"basePath": root, **_OPTIONS.get(self._format, {})}
+        if not self._storage.exists(f"{self.path}/_has_digests"):
+            rows = load_paths(self.spark, paths, self.columns, self._format, **options)
+            return rows.select(*self.columns)
+
+        columns = self.columns | {original(name): "string" for name in self.folders}
+        rows = load_paths(self.spark, paths, columns, self._format, **options)
+        restored = {name: F.coalesce(original(name), name) for name in self.folders}
+        if paths != [root]:
+            return rows.withColumns(restored).select(*self.columns)
+        # Two branches, so that a filter on a folder column still prunes the other folders.
         marked = (F.col(name).startswith(_DIGEST_MARK) for name in self.folders)
         digested = reduce(operator.or_, marked).eqNullSafe(True)
-        restored = {name: F.coalesce(_original(name), name) for name in self.folders}
         both = rows.where(~digested).unionByName(rows.where(digested).withColumns(restored))
-        return both.select(*columns)
-
-    def _load(self, file_format: str, paths: Sequence[str], inside: Mapping[str, str]) -> DataFrame:
-        columns = {**inside, **dict.fromkeys(["segment", *self.folders], "string")}
-        options = {"basePath": self._commits.path, **_OPTIONS.get(file_format, {})}
-        return load_folders(self._spark, paths, columns, file_format, **options)
+        return both.select(*self.columns)
 
 
-def folder_name(column: str) -> Column:
-    """Return the name of the folder that a value of ``column`` is stored in."""
-    digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(column, 256))
-    return F.when(_is_plain(column), F.col(column)).otherwise(digest)
-
-
-def _is_plain(column: str) -> Column:
-    return F.col(column).rlike(_PLAIN_VALUE)
-
-
-def _original(column: str) -> str:
+def original(column: str) -> str:
+    """Name the column that holds a folder value which could not be a folder's name."""
     return f"original_{column}"
 
 
-def _retired_pieces(segments: Sequence[Segment]) -> set[Piece]:
-    return {Piece(each.name, value) for each in segments for value in each.notes["retired"]}
-
-
-def _retire(segment: Segment, pieces: Collection[Piece]) -> Segment:
-    values = [piece.value for piece in pieces if piece.segment == segment.name]
-    return replace(segment, notes=segment.notes | {"retired": segment.notes["retired"] + values})
+def file_uri() -> Column:
+    """The ``uri`` of the file that a row was read from."""
+    return F.col("_metadata.file_path").alias("uri")

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.times import DAY
 from gaugeline.operators.groups import latest_per_key
 from gaugeline.session import cached
-from gaugeline.sinks.commits import Batch
-from gaugeline.sinks.keyed import KeyedTable
+from gaugeline.sinks.staging import Batch
+from gaugeline.sinks.keyed import KeyedTable, without_stale
 
 
 class UpsertSink(Protocol):
@@ -29,12 +30,12 @@ class UpsertSink(Protocol):
 
 
 def open_upsert_sink(
-    location: str, like: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+    location: str, like: DataFrame, key: Sequence[str], order: Sequence[str] = (), period: int = DAY
 ) -> UpsertSink:
     """Open ``catalog://name``, ``kudu://masters/name`` or a folder for rows shaped ``like`` these.
 
-    A folder is created if need be; the other two kinds of table must exist. They do not store the
-    ``order`` columns, so there ``order`` decides within a batch and a later batch always wins.
+    A folder is created if need be, with a subfolder per ``period`` seconds; the other two kinds of
+    table must exist. All store the ``order`` columns, and never replace a row by a lesser one.
     """
     scheme, _, address = location.partition("://")
     if scheme == "catalog":
@@ -42,7 +43,7 @@ def open_upsert_sink(
     if scheme == "kudu":
         masters, _, name = address.partition("/")
         return KuduTable(masters, name, key, order)
-    return KeyedTable.create(like.sparkSession, location, like.dtypes, key, order)
+    return KeyedTable.create(like.sparkSession, location, like.dtypes, key, order, period)
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,15 @@ class CatalogTable(UpsertSink):
         changes = _changes(rows, self.key, self.order, keep).alias("changes")
         values = {name: F.col(f"changes.{name}") for name in changes.columns if name != "_kept"}
         equal = (F.equal_null(f"{self.name}.{name}", values[name]) for name in self.key)
+        offered, stored = (
+            F.struct(*(f"{side}.{name}" for name in self.order)) for side in ("changes", self.name)
+        )
+        current = offered >= stored if self.order else F.lit(True)
         (
             changes.mergeInto(self.name, reduce(operator.and_, equal))
-            .whenMatched(F.col("_kept"))
+            .whenMatched(current & F.col("_kept"))
             .update(values)
-            .whenMatched()
+            .whenMatched(current)
             .delete()
             .whenNotMatched(F.col("_kept"))
             .insert(values)
@@ -73,7 +78,11 @@ class CatalogTable(UpsertSink):
 
 @dataclass(frozen=True)
 class KuduTable(UpsertSink):
-    """A table in Apache Kudu, whose Spark connector must be on the class path."""
+    """A table in Apache Kudu, whose Spark connector must be on the class path.
+
+    Kudu has no conditional upsert, so with an order the stored positions are read first, and only
+    one job may write at a time.
+    """
 
     masters: str
     name: str
@@ -83,15 +92,23 @@ class KuduTable(UpsertSink):
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, keep: Column | None = None
     ) -> None:
-        with cached(_changes(rows, self.key, self.order, keep)) as changes:
+        changes = _changes(rows, self.key, self.order, keep)
+        if self.order:
+            changes = without_stale(changes, self.read(rows.sparkSession), self.key, self.order)
+        with cached(changes):
             if keep is not None:
                 self._write(changes.where("NOT _kept").select(*self.key), "delete_ignore")
             self._write(changes.where("_kept").drop("_kept"), "upsert")
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format("kudu").options(**self._address()).load()
+
     def _write(self, rows: DataFrame, operation: str) -> None:
-        options = {"kudu.master": self.masters, "kudu.table": self.name}
-        writer = rows.write.format("kudu").options(**options).option("kudu.operation", operation)
-        writer.mode("append").save()
+        writer = rows.write.format("kudu").options(**self._address())
+        writer.option("kudu.operation", operation).mode("append").save()
+
+    def _address(self) -> dict[str, str]:
+        return {"kudu.master": self.masters, "kudu.table": self.name}
 
 
 def _changes(
@@ -99,5 +116,5 @@ def _changes(
 ) -> DataFrame:
     """Return one row per key, with the flag ``_kept``."""
     if order:
-        rows = latest_per_key(rows, key, F.struct(*order)).drop(*order)
+        rows = latest_per_key(rows, key, F.struct(*order))
     return rows.withColumn("_kept", F.lit(True) if keep is None else keep.eqNullSafe(True))

@@ -11,25 +11,26 @@ from gaugeline.storage import Storage
 
 
 class PollReplay:
-    """Hands recorded messages to a streaming job one ``poll_no`` at a time, lowest first.
+    """Hands recorded messages to a streaming job one ``poll_no`` at a time.
 
     Which rows are late depends on what came in earlier batches, so this is how to see what a
     lateness limit would have done. The log is split in one parallel pass; delivering a poll then
     renames its folder into the inbox that the job follows.
     """
 
-    def __init__(self, messages: DataFrame, folder: str) -> None:
+    def __init__(self, messages: DataFrame, folder: str, newest_first: bool = False) -> None:
         self._messages = messages
         self._storage = Storage(messages.sparkSession, folder)
         self._waiting_folder = f"{folder}/waiting"
-        self._inbox = f"{folder}/inbox"
+        self.inbox = f"{folder}/inbox"
         self._deliveries = 0
 
         by_poll = messages.withColumn("poll", F.col("poll_no")).write.partitionBy("poll")
         by_poll.parquet(self._waiting_folder)
-        names = self._storage.names(f"{self._waiting_folder}/poll=*")
-        self._waiting = deque(sorted(int(name.removeprefix("poll=")) for name in names))
-        self._storage.make_folder(self._inbox)
+        names = self._storage.names(self._waiting_folder, "poll=*")
+        polls = (int(name.removeprefix("poll=")) for name in names)
+        self._waiting = deque(sorted(polls, reverse=newest_first))
+        self._storage.make_folder(self.inbox)
 
     @property
     def polls_left(self) -> int:
@@ -38,24 +39,26 @@ class PollReplay:
     def stream(self) -> DataFrame:
         """Return the stream of delivered messages."""
         reader = self._messages.sparkSession.readStream.schema(self._messages.schema)
-        return reader.parquet(self._inbox, recursiveFileLookup=True)
+        return reader.parquet(self.inbox, recursiveFileLookup=True)
 
     def deliver(self, polls: int = 1) -> None:
         """Put the next polls into the inbox, for a job to take as its next batch."""
         taken = [self._waiting.popleft() for _ in range(min(polls, self.polls_left))]
         for poll in taken:
-            self._storage.rename(f"{self._waiting_folder}/poll={poll}", f"{self._inbox}/{poll}")
+            self._storage.rename(f"{self._waiting_folder}/poll={poll}", f"{self.inbox}/{poll}")
         self._deliveries += bool(taken)
 
-    def feed(self, query: StreamingQuery, polls: int | None = None) -> None:
-        """Give a running job the next polls, or all, as one batch each; then stop it."""
+    def feed(self, *queries: StreamingQuery, polls: int | None = None) -> None:
+        """Give running jobs the next polls, or all, as one batch each; then stop them."""
         try:
-            self._await_deliveries(query)
-            for _ in range(self.polls_left if polls is None else polls):
-                self.deliver()
-                self._await_deliveries(query)
+            for remaining in range(self.polls_left if polls is None else polls, -1, -1):
+                for query in queries:
+                    self._await_deliveries(query)
+                if remaining:
+                    self.deliver()
         finally:
-            query.stop()
+            for query in queries:
+                query.stop()
 
     def _await_deliveries(self, query: StreamingQuery) -> None:
         # The job can report that it is idle on the strength of a look it took at the inbox just

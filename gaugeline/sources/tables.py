@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugeline.records.metrics import REPORTED_MEASURES
-from gaugeline.storage import Storage
 
 _POSITION = "message_id bigint, poll_no int, received_at timestamp"
 _STORED_METRICS = ("row_key", "hostname", "sample_time", *REPORTED_MEASURES)
@@ -33,15 +32,11 @@ SCHEMAS = {
 # Recorded columns that the jobs know under the names which live sources and sinks give them.
 _LIVE_NAMES = {"web_server": "sender", "device": "sender", "row_key": "key", "sample_time": "time"}
 
-# Compressed bytes that are worth a task of their own, and that make Spark split a scan by itself.
-_BYTES_WORTH_A_TASK = 512 << 10
-_BYTES_SPLIT_BY_SPARK = 4 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a recorded table, with its columns named as live sources name them."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
-    return _spread(rows.withColumnsRenamed(_LIVE_NAMES), table_bytes(spark, data_dir, name))
+    return rows.withColumnsRenamed(_LIVE_NAMES)
 
 
 def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
@@ -60,28 +55,8 @@ def stream_table(
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a single file only when it is given as a pattern.
-    rows = reader.parquet(f"{path[:-1]}[{path[-1]}]").withColumnsRenamed(_LIVE_NAMES)
-    return _spread(rows, table_bytes(spark, data_dir, name))
-
-
-def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """Return the size of a recorded table's files."""
-    path = _table_path(data_dir, name)
-    return Storage(spark, path).size(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]").withColumnsRenamed(_LIVE_NAMES)
 
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
-def _spread(rows: DataFrame, size: int) -> DataFrame:
-    """Deal out a table that is too small for its scan to use every core.
-
-    JSON compresses so well that one split of a file can take seconds to parse. Large tables are
-    never shuffled here.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks > 1 and size < cores * _BYTES_SPLIT_BY_SPARK:
-        return rows.repartition(tasks, rows.columns[0])
-    return rows

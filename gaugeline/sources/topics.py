@@ -1,7 +1,7 @@
 """Topics: logs of messages that one job publishes and others follow.
 
 Whether a topic lives in Kafka or in a folder, its messages have the columns ``MESSAGE_COLUMNS``.
-To publish, only ``payload`` is needed.
+To publish, only ``payload`` is needed; a map of texts named ``notes`` travels along as headers.
 """
 
 import uuid
@@ -13,7 +13,7 @@ from urllib.parse import parse_qsl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch, deliver, new_draft
 from gaugeline.storage import Storage
 
 MESSAGE_COLUMNS = {
@@ -25,10 +25,17 @@ MESSAGE_COLUMNS = {
     "payload": "string",
 }
 _MESSAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MESSAGE_COLUMNS.items())
+_NOTES = "notes map<string, string>"
+# What Spark's Kafka connector gives.
+BROKER_RECORD = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp,"
+    " headers array<struct<key: string, value: binary>>"
+)
 
 # A message's position packs its Kafka offset and partition, or its delivery, task and row.
 _PARTITION_BITS = 14
 _ROW_BITS = 26
+_DELIVERY_BITS = 63 - _PARTITION_BITS - _ROW_BITS
 
 
 class Topic(Protocol):
@@ -59,13 +66,22 @@ def open_topic(location: str) -> Topic:
     return KafkaTopic(brokers, name, options)
 
 
+def stream_broker_records(spark: SparkSession, location: str) -> DataFrame:
+    """Follow the raw records of ``kafka://brokers/one,other``, or of a Parquet folder of them."""
+    topic = open_topic(location)
+    if isinstance(topic, KafkaTopic):
+        return topic.records(spark)
+    reader = spark.readStream.schema(BROKER_RECORD).options(**topic.options)
+    return reader.parquet(topic.path, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files, in one subfolder per delivery.
 
     A delivery appears whole, by renaming, and a batch that was delivered is not delivered again.
-    Messages that come with a position, poll or time of receipt keep it. Only one job may
-    publish at a time.
+    Messages that come with a position, poll or time of receipt keep it. Of two jobs that publish
+    at the same moment, one fails and loses nothing.
     """
 
     path: str
@@ -76,26 +92,35 @@ class FolderTopic:
         reader = spark.readStream.schema(_MESSAGE_SCHEMA).options(**self.options)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, notes: bool = False) -> DataFrame:
         paths = [self.path] if Storage(spark, self.path).exists(self.path) else []
-        return spark.read.schema(_MESSAGE_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+        schema = f"{_MESSAGE_SCHEMA}, {_NOTES}" if notes else _MESSAGE_SCHEMA
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         storage = Storage(messages.sparkSession, self.path)
-        origin = f"{batch.stream}_{batch.number}" if batch else uuid.uuid4().hex
-        if storage.last_name(f"{self.path}/delivery_*_{origin}"):
-            return
-        last = storage.last_name(f"{self.path}/delivery_*")
-        delivery = int(last.split("_")[1]) + 1 if last else 1
-
-        defaults = {
-            "message_id": _position(delivery),
-            "poll_no": F.lit(delivery),
-            "received_at": F.current_timestamp(),
-        }
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        _as_messages(messages.coalesce(1 << _PARTITION_BITS), defaults).write.parquet(draft)
-        storage.rename(draft, f"{self.path}/delivery_{delivery:09d}_{origin}")
+
+        def write() -> str:
+            draft, delivery = new_draft(self.path), self._next_delivery(storage)
+            defaults = {
+                "message_id": _position(delivery),
+                "poll_no": F.lit(delivery),
+                "received_at": F.current_timestamp(),
+            }
+            numbered = _as_messages(messages.coalesce(1 << _PARTITION_BITS), defaults)
+            numbered.write.parquet(f"{draft}/delivery_{delivery:09d}_{uuid.uuid4().hex}")
+            return draft
+
+        deliver(storage, self.path, write, batch)
+
+    def _next_delivery(self, storage: Storage) -> int:
+        """Count the deliveries in the name of one marker, so that they are never listed."""
+        folder = f"{self.path}/_deliveries"
+        if (last := storage.last_name(folder)) is None:
+            storage.make_folder(f"{folder}/1")
+            return 1
+        storage.rename(f"{folder}/{last}", f"{folder}/{int(last) + 1}")
+        return int(last) + 1
 
 
 @dataclass(frozen=True)
@@ -111,18 +136,23 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return _from_kafka(spark.readStream.format("kafka").options(**self._reading()).load())
+        return messages_of_records(self.records(spark))
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """Follow the raw records; ``name`` may list several topics."""
+        return spark.readStream.format("kafka").options(**self._reading()).load()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _from_kafka(spark.read.format("kafka").options(**self._reading()).load())
+        return messages_of_records(spark.read.format("kafka").options(**self._reading()).load())
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        sender = F.col("sender")
-        header = F.struct(F.lit("sender").alias("key"), sender.cast("binary").alias("value"))
+        notes = F.create_map(F.lit("sender"), "sender")
+        notes = F.map_concat(notes, "notes") if "notes" in messages.columns else notes
+        headers = F.map_entries(F.map_filter(notes, lambda _, value: value.isNotNull()))
         records = _as_messages(messages, {}).select(
             F.col("message_key").alias("key"),
             F.col("payload").alias("value"),
-            F.when(sender.isNotNull(), F.array(header)).alias("headers"),
+            headers.cast("array<struct<key: string, value: binary>>").alias("headers"),
         )
         writer = records.write.format("kafka").options(**self._connection(), topic=self.name)
         writer.mode("append").save()
@@ -134,7 +164,8 @@ class KafkaTopic:
         return {**self._connection(), "subscribe": self.name, "includeHeaders": "true"}
 
 
-def _from_kafka(records: DataFrame) -> DataFrame:
+def messages_of_records(records: DataFrame) -> DataFrame:
+    """Turn broker records into messages. A broker has no polls, so ``poll_no`` is null."""
     senders = F.filter("headers", lambda header: header["key"] == "sender")
     columns = {
         "message_id": F.shiftleft("offset", _PARTITION_BITS) + F.col("partition"),
@@ -147,8 +178,12 @@ def _from_kafka(records: DataFrame) -> DataFrame:
 
 
 def _position(delivery: int) -> Column:
+    # Spark numbers a task's rows in the lower 33 bits.
+    row = F.monotonically_increasing_id() % (1 << 33)
     task = F.lit(delivery << _PARTITION_BITS).cast("bigint") + F.spark_partition_id()
-    return F.shiftleft(task, _ROW_BITS) + F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    fits = (row < 1 << _ROW_BITS) & F.lit(delivery < 1 << _DELIVERY_BITS)
+    refusal = F.raise_error("message ids would repeat: publish smaller batches, or to a new topic")
+    return F.when(fits, F.shiftleft(task, _ROW_BITS) + row).otherwise(refusal)
 
 
 def _as_messages(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -156,4 +191,5 @@ def _as_messages(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
         given = F.col(name) if name in rows.columns else F.lit(None)
         return F.coalesce(given, defaults.get(name, F.lit(None))).cast(kind).alias(name)
 
-    return rows.select(*(column(name, kind) for name, kind in MESSAGE_COLUMNS.items()))
+    notes = {"notes"}.intersection(rows.columns)
+    return rows.select(*(column(name, kind) for name, kind in MESSAGE_COLUMNS.items()), *notes)

@@ -1,47 +1,62 @@
 """Small file operations on whatever file system Spark is configured to reach."""
 
+import os
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Storage:
-    """The file system that holds ``location``. For folders and small metadata files only."""
+    """The file system that holds ``location``. No data passes through here, only names."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self._context = spark.sparkContext
+        self._hadoop = self._context._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
+        self._system = self._path(location).getFileSystem(self._context._jsc.hadoopConfiguration())
+        self.is_local: bool = self._system.getUri().getScheme() == "file"
 
     @property
-    def is_local(self) -> bool:
-        return self._system.getUri().getScheme() == "file"
+    def takes_unicode_names(self) -> bool:
+        encoding = self._context._jvm.System.getProperty("sun.jnu.encoding")
+        return not self.is_local or encoding == "UTF-8"
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Return the bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def full_name(self, path: str) -> str:
+        """Return a path with its scheme, so that it means the same from anywhere."""
+        return self._system.makeQualified(self._path(path)).toString()
 
-    def names(self, pattern: str) -> list[str]:
-        """Return the names of the entries that match a glob pattern, in text order."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """Return the names of the entries below a folder that match a glob, in text order."""
+        return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
+    def last_name(self, folder: str, pattern: str = "*") -> str | None:
         """Return the last of :meth:`names` without fetching the others."""
-        entries = self._matches(pattern)
+        entries = self._matches(folder, pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file or folder its final name in one step; the name must be free."""
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
-            failure = FileExistsError if self.exists(target) else OSError
-            raise failure(f"cannot rename {source} to {target}")
+        """Give a file or folder a free name in one step.
+
+        If several callers rename folders that are not empty to one name, exactly one succeeds.
+        """
+        if not self.exists(target):
+            self.make_folder(target.rpartition("/")[0])
+            if self._try_rename(self._path(source), self._path(target)):
+                return
+        failure = FileExistsError if self.exists(target) else OSError
+        raise failure(f"cannot rename {source} to {target}")
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
@@ -57,7 +72,7 @@ class Storage:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all; fail if it exists."""
+        """Create a file that appears whole or not at all. Of racing callers exactly one succeeds."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
@@ -65,10 +80,56 @@ class Storage:
         finally:
             stream.close()
         try:
-            self.rename(draft, path)
-        except FileExistsError:
+            if self.is_local:
+                # Renaming a local file would overwrite the winner's; a link refuses to.
+                os.link(*(self._system.pathToFile(self._path(p)).getPath() for p in (draft, path)))
+            else:
+                self.rename(draft, path)
+        finally:
             self.remove(draft)
+
+    def _try_rename(self, source: object, target: object) -> bool:
+        # Hadoop's plain rename would put a folder inside one that has just taken the name.
+        system = self._system
+        try:
+            if not system.isDirectory(source):
+                return system.rename(source, target)
+            if self.is_local:
+                return system.pathToFile(source).renameTo(system.pathToFile(target))
+            strict = self._hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            no_options = self._context._gateway.new_array(self._hadoop.Options.Rename, 0)
+            strict.rename(system.makeQualified(source), system.makeQualified(target), no_options)
+            return True
+        except Py4JJavaError:
+            if system.exists(target):
+                return False
             raise
 
-    def _matches(self, pattern: str) -> Sequence:
-        return self._system.globStatus(self._path(pattern)) or []
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        return self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+
+
+def literal_path(path: str) -> str:
+    """Escape what Hadoop and Spark would take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def load_paths(
+    spark: SparkSession,
+    paths: Sequence[str],
+    columns: Mapping[str, str],
+    file_format: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """Read files or folders with known names and types of columns."""
+    if not paths:
+        # Spark can tell that this is empty, and plans no work for joins with it.
+        return spark.sql(no_rows(columns))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return spark.read.load(list(map(literal_path, paths)), file_format, schema, **options)
+
+
+def no_rows(columns: Mapping[str, str]) -> str:
+    """Return a statement that has these names and types, and no rows."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return f"SELECT {nulls} LIMIT 0"

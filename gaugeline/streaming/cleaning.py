@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.times import month_text
+from gaugeline.functions.times import HOUR, month_text
 from gaugeline.operators.groups import earliest_per_key
 from gaugeline.records.metrics import ALL_MEASURES, METRIC_RECORD, REPORTED_MEASURES, with_types
 from gaugeline.session import cached
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sources.topics import open_topic
@@ -75,14 +75,14 @@ def start_deduplication(
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
     rows = timed.select(*messages.columns, "event_time", digest)
     columns = rows.select(*key, "message_id").dtypes
-    digests = KeyedTable.create(messages.sparkSession, seen, columns, key)
+    digests = KeyedTable.create(messages.sparkSession, seen, columns, key, period=HOUR)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         # The digests are written last, so a batch that is replayed finds the same messages new.
         if digests.holds(batch):
             return
         firsts = earliest_per_key(arrived, key, F.struct("poll_no", "message_id"))
-        known = digests.read_around(arrived, "event_time")
+        known = digests.read_around(arrived)
         with cached(firsts.join(known, key, "left_anti")) as fresh:
             open_topic(topic).publish(fresh, batch)
             run.echo(fresh)

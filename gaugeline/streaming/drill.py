@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch
 from gaugeline.sources.replay import PollReplay
 from gaugeline.streaming.run import BatchWriter, RunOptions
 

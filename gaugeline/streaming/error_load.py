@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.times import MINUTE
+from gaugeline.functions.times import HOUR, MINUTE, period_number, shifted
 from gaugeline.functions.web import is_server_error
 from gaugeline.operators.groups import named
 from gaugeline.operators.means import combined_totals, mean_of_totals, totals_of
@@ -12,7 +12,7 @@ from gaugeline.operators.sequences import Nearby, with_nearby
 from gaugeline.records.access import requests
 from gaugeline.records.metrics import CPU_TOTAL, DISK_WRITES, named_samples
 from gaugeline.session import cached
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.streaming.run import RunOptions
 
@@ -46,7 +46,7 @@ def start_errors_with_load(
         DISK_WRITES,
     )
     per_second = [*_load_per_second(measured).dtypes, ("batch", "string")]
-    load_table = KeyedTable.create(spark, load, per_second, ["ts", "web_server", "batch"])
+    load_table = KeyedTable.create(spark, load, per_second, ["ts", "web_server", "batch"], (), HOUR)
     results = KeyedTable.create(spark, table, errors.dtypes + _LOAD_COLUMNS, ["ts", "message_id"])
 
     def write(arrived: DataFrame, batch: Batch) -> None:
@@ -55,9 +55,9 @@ def start_errors_with_load(
         origin = F.lit(f"{batch.stream}/{batch.number}")
         load_table.upsert(new_load.withColumn("batch", origin), batch)
 
-        outdated = results.read_around(arrived.where(is_sample), "ts", after=look_back_seconds)
+        outdated = _outdated_by(arrived.where(is_sample), results, look_back_seconds)
         with cached(arrived.where(~is_sample)[_ERROR].union(outdated[_ERROR])) as due:
-            known = load_table.read_around(due, "ts", before=look_back_seconds)
+            known = load_table.read_around(due, before=look_back_seconds)
             enriched = _with_load(due, known, look_back_seconds)
             results.upsert(enriched, batch)
             run.echo(enriched)
@@ -66,6 +66,15 @@ def start_errors_with_load(
     return run.for_each_batch(both, write, mode="append")
 
 
+def _outdated_by(samples: DataFrame, results: KeyedTable, look_back: int) -> DataFrame:
+    """Return the stored errors of just those servers and minutes that new samples can reach."""
+    minute = period_number("ts", MINUTE)
+    minutes = F.sequence(minute, period_number(shifted("ts", look_back), MINUTE))
+    reached = samples.select("web_server", F.explode(minutes).alias("minute")).distinct()
+    nearby = results.read_around(samples, after=look_back).withColumn("minute", minute)
+    return nearby.join(reached, reached.columns, "left_semi")
+
+
 def _load_per_second(measured: DataFrame) -> DataFrame:
     totals = {"samples": F.count("*"), **totals_of([CPU_TOTAL]), _PEAK_WRITES: F.max(DISK_WRITES)}
     return measured.groupBy(*_MOMENT).agg(*named(totals))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeline.functions.times import HOUR
 from gaugeline.operators.groups import join_with_nulls, named
 from gaugeline.operators.means import combined_totals, mean_of_totals, totals_of
 from gaugeline.operators.windows import Windows
 from gaugeline.records.alerts import ALERT_FIELDS, alerts_as_text
 from gaugeline.records.metrics import ALERT_MEASURES, DISK_WRITES, keyed_metrics, with_types
 from gaugeline.session import cached
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.sinks.lake import lake_rows, metrics_lake
 from gaugeline.sinks.upserts import open_upsert_sink
@@ -46,7 +47,7 @@ def start_fan_out(
     lake_table = metrics_lake(spark, lake)
     metrics_table = open_metrics_table(table, rows)
     alert_table = open_upsert_sink(alerts, _as_alerts(shape), ["key"])
-    totals_table = KeyedTable.create(spark, totals, shape.dtypes, HOST_WINDOW)
+    totals_table = KeyedTable.create(spark, totals, shape.dtypes, HOST_WINDOW, period=HOUR)
 
     alerting = F.col(f"avg_{DISK_WRITES}").cast("double") > threshold
     may_have_alerted = F.col("peak") > threshold
@@ -74,7 +75,7 @@ def _window_totals(flat: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _plus_stored(added: DataFrame, totals: KeyedTable) -> DataFrame:
-    nearby = totals.read_around(added, "window_start")
+    nearby = totals.read_around(added)
     both = added.unionByName(join_with_nulls(nearby, added, HOST_WINDOW, "left_semi"))
     combined = {**combined_totals(ALERT_MEASURES), "peak": F.max("peak")}
     return both.groupBy(*HOST_WINDOW, "window_end").agg(*named(combined))

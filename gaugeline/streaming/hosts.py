@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.times import seconds_between
+from gaugeline.operators.pruning import earliest_second
 from gaugeline.operators.spans import find_spans, merge_spans
 from gaugeline.records.metrics import ALERT_MEASURES, named_samples
 from gaugeline.session import cached
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.streaming.run import RunOptions
 
@@ -42,17 +43,21 @@ def start_silence_alerts(
     """Record when hosts stop reporting for longer than ``silence_seconds``, and when they resume.
 
     The folder ``table`` has a row for each spell of reporting and the silence after it, so a late
-    sample can shorten, split or cancel a silence. Read it with :func:`read_silences`.
+    sample can shorten, split or cancel a silence. A batch reads each host's last spell, and the
+    others only back to its own earliest sample. Read the table with :func:`read_silences`.
     """
-    spells = KeyedTable.create(messages.sparkSession, table, _SPELL_COLUMNS, ["hostname", "end"])
+    key = ["resumed_at", "hostname"]
+    spells = KeyedTable.create(messages.sparkSession, table, _SPELL_COLUMNS, key)
     next_start = F.lead("start").over(Window.partitionBy("hostname").orderBy("start"))
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         with cached(find_spans(arrived, ["hostname"], "event_time", silence_seconds, {})) as fresh:
             since = fresh.groupBy("hostname").agg(F.min("start").alias("since"))
             reached = F.isnull("resumed_at") | (F.col("resumed_at") >= F.col("since"))
-            touched = spells.read().join(since, "hostname").where(reached).select(fresh.columns)
-            merged = merge_spans(fresh.unionByName(touched), ["hostname"], silence_seconds, {})
+            recent = spells.read_since(earliest_second(fresh, "start"))
+            touched = recent.join(since, "hostname").where(reached)
+            both = fresh.union(touched[fresh.columns])
+            merged = merge_spans(both, ["hostname"], silence_seconds, {})
             changed = merged.withColumn("resumed_at", next_start)
             spells.replace(touched, changed, batch)
             run.echo(changed)

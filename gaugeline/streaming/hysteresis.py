@@ -1,19 +1,19 @@
 """Alerts that open above one level and close only below a lower one, so that they do not flap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.times import DAY, period_number
-from gaugeline.operators.pruning import earliest_time_of
+from gaugeline.functions.times import DAY, HOUR, MINUTE, period_number, period_start
+from gaugeline.operators.groups import earliest_per_key, latest_per_key
+from gaugeline.operators.pruning import earliest_second
 from gaugeline.operators.sequences import with_preceding
-from gaugeline.operators.windows import Windows
 from gaugeline.records.metrics import CPU_TOTAL, readings
 from gaugeline.session import cached
-from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.keyed import KeyedTable
+from gaugeline.sinks.staging import Batch
 from gaugeline.streaming.run import RunOptions
-from gaugeline.thresholds import CPU_LIMIT, METRIC_WINDOWS
+from gaugeline.thresholds import CPU_LIMIT
 
 _ALERT_COLUMNS = [
     ("hostname", "string"),
@@ -22,30 +22,14 @@ _ALERT_COLUMNS = [
     ("minutes", "bigint"),
     ("peak", "double"),
 ]
-
-
-def hysteresis_alerts(minutes: DataFrame, open_above: float, close_below: float) -> DataFrame:
-    """Find the alerts in rows of ``hostname``, ``minute_start`` and ``minute_mean``.
-
-    Low minutes cut a host's series into stretches. A stretch holds at most one alert: from its
-    first high minute to the low minute that ends it.
-    """
-    minute, mean = F.col("minute_start"), F.col("minute_mean")
-    high, low = mean > open_above, mean < close_below
-    marks = {"last_high": (F.max, F.when(high, minute)), "last_low": (F.max, F.when(low, minute))}
-    marked = with_preceding(minutes, ["hostname"], [minute], period_number(minute, DAY), marks)
-    already_open = F.greatest("last_high", "last_low") == F.col("last_high")
-    return (
-        marked.where(high | already_open)
-        .groupBy("hostname", "last_low")
-        .agg(
-            F.min(minute).alias("opened_at"),
-            F.max(F.when(low, minute)).alias("closed_at"),
-            F.count_if(~low).alias("minutes"),
-            F.max(mean).alias("peak"),
-        )
-        .drop("last_low")
-    )
+# A minute's totals, and the alert that was open when the minute began.
+_MINUTE_COLUMNS = [
+    ("minute_start", "timestamp"),
+    ("total", "double"),
+    ("values", "bigint"),
+    *(column for column in _ALERT_COLUMNS if column[0] != "closed_at"),
+]
+_HOST_MINUTE = ["minute_start", "hostname"]
 
 
 def start_hysteresis_alerts(
@@ -57,38 +41,103 @@ def start_hysteresis_alerts(
     measure: str = CPU_TOTAL,
     open_above: float = CPU_LIMIT,
     close_below: float = 30.0,
-    lateness: str | None = METRIC_WINDOWS.lateness,
 ) -> StreamingQuery:
     """Keep alerts on each host's minute means that open above one level and close below another.
 
-    The means are stored in the folder ``minutes``. When a batch changes some, the host's alerts in
-    the folder ``table`` are worked out again from the first alert that the change can affect.
+    Nothing is late. The folder ``minutes`` holds each minute's totals and the alert that was open
+    then, so a batch goes back only to the first minute that it changes, however old that alert is.
+    In the folder ``table``, open alerts are kept apart from closed ones.
     """
     if close_below > open_above:
         raise ValueError("the closing level must not lie above the opening level")
     spark = messages.sparkSession
-    measured = readings(messages, measure)
-    means = (
-        Windows("1 minute", lateness=lateness)
-        .aggregate(measured, "event_time", ["hostname"], {"mean": F.avg(measure)})
-        .select("hostname", "window_start", "mean")
-        .toDF("hostname", "minute_start", "minute_mean")
+    history = KeyedTable.create(spark, minutes, _MINUTE_COLUMNS, _HOST_MINUTE, period=HOUR)
+    alerts = KeyedTable.create(spark, table, _ALERT_COLUMNS, ["closed_at", "hostname"])
+    high, low = _mean() > open_above, _mean() < close_below
+
+    def write(arrived: DataFrame, batch: Batch) -> None:
+        first_change = arrived.groupBy("hostname").agg(F.min("minute_start").alias("since"))
+        earliest = earliest_second(arrived, "minute_start")
+
+        def affected(stored: KeyedTable) -> DataFrame:
+            time, rows = F.col(stored.key[0]), stored.read_since(earliest)
+            later = time.isNull() | (time >= F.col("since"))
+            return first_change.join(rows, "hostname").where(later).drop("since")
+
+        if not history.holds(batch):
+            stored = affected(history)
+            series = _totals(arrived, stored).unionByName(_open_before(stored, affected(alerts)))
+            with cached(_in_stretches(series, high, low)) as marked:
+                history.upsert(_with_open_alert(marked).where("is_minute"), batch)
+        found = _alerts(affected(history), high, low)
+        alerts.replace(affected(alerts), found, batch)
+        run.echo(found)
+
+    values = readings(messages, measure).select(
+        period_start("event_time", MINUTE).alias("minute_start"),
+        "hostname",
+        F.col(measure).cast("double").alias("total"),
+        F.lit(1).cast("bigint").alias("values"),
     )
-    history = KeyedTable.create(spark, minutes, means.dtypes, ["minute_start", "hostname"])
-    alerts = KeyedTable.create(spark, table, _ALERT_COLUMNS, ["hostname", "opened_at"])
-
-    def write(changed: DataFrame, batch: Batch) -> None:
-        history.upsert(changed, batch)
-        first_change = changed.groupBy("hostname").agg(F.min("minute_start").alias("since"))
-        affected = F.isnull("closed_at") | (F.col("closed_at") >= F.col("since"))
-        stale = first_change.join(alerts.read(), "hostname").where(affected)
-        starts = first_change.union(stale.select("hostname", "opened_at"))
-        with cached(starts.groupBy("hostname").agg(F.min("since").alias("since"))) as rewound:
-            minute = F.col("minute_start")
-            recent = history.read().where(minute >= earliest_time_of(rewound, "since"))
-            again = rewound.join(recent, "hostname").where(minute >= F.col("since"))
-            found = hysteresis_alerts(again, open_above, close_below)
-            alerts.replace(stale, found, batch)
-            run.echo(found)
-
-    return run.for_each_batch(means, write)
+    return run.for_each_batch(values, write, mode="append")
+
+
+def _mean() -> Column:
+    return F.col("total") / F.col("values")
+
+
+def _totals(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    both = arrived.unionByName(stored.select(arrived.columns)).groupBy(*_HOST_MINUTE)
+    summed = both.agg(F.sum("total").alias("total"), F.sum("values").alias("values"))
+    return summed.withColumns({"length": F.lit(1), "is_minute": F.lit(True)})
+
+
+def _open_before(stored: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Stand in for the alert that was open before the change by one long, high minute.
+
+    The first stored minute from the change on knows that alert; without one, it is still open.
+    """
+    known = stored.unionByName(alerts.where(F.isnull("closed_at")), allowMissingColumns=True)
+    first = earliest_per_key(known, ["hostname"], F.struct(F.isnull("minute_start"), "minute_start"))
+    return first.dropna(subset="opened_at").selectExpr(
+        "opened_at AS minute_start",
+        "hostname",
+        "peak AS total",
+        "1 AS values",
+        "minutes AS length",
+        "false AS is_minute",
+    )
+
+
+def _in_stretches(series: DataFrame, high: Column, low: Column) -> DataFrame:
+    """Cut each host's series after every low minute. A stretch alerts from its first high one."""
+    minute = F.col("minute_start")
+    marks = {"last_high": (F.max, F.when(high, minute)), "last_low": (F.max, F.when(low, minute))}
+    marked = with_preceding(series, ["hostname"], [minute], period_number(minute, DAY), marks)
+    already_open = F.greatest("last_high", "last_low") == F.col("last_high")
+    return marked.withColumn("alerting", high | already_open)
+
+
+def _with_open_alert(marked: DataFrame) -> DataFrame:
+    minute, alerting = F.col("minute_start"), F.col("alerting")
+    so_far = {
+        "opened_at": (F.min, F.when(alerting, minute)),
+        "minutes": (F.sum, F.when(alerting, F.col("length"))),
+        "peak": (F.max, F.when(alerting, _mean())),
+    }
+    stretch = ["hostname", "last_low"]
+    return with_preceding(marked, stretch, [minute], period_number(minute, DAY), so_far)
+
+
+def _alerts(minutes: DataFrame, high: Column, low: Column) -> DataFrame:
+    """Return the alerts that these minutes closed, and those open after each host's last."""
+    was_open = F.isnotnull("opened_at")
+    closed = minutes.where(low & was_open).withColumn("closed_at", F.col("minute_start"))
+    extended = {
+        "opened_at": F.coalesce("opened_at", "minute_start"),
+        "minutes": F.zeroifnull("minutes") + 1,
+        "peak": F.greatest("peak", _mean()),
+    }
+    last = latest_per_key(minutes, ["hostname"], "minute_start")
+    still_open = last.where(high | (was_open & ~low)).withColumns(extended)
+    return closed.unionByName(still_open, allowMissingColumns=True)

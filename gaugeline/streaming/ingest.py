@@ -8,7 +8,7 @@ from gaugeline.functions.json_text import without_fields
 from gaugeline.records.access import LOG_RECORD, parse_log_lines
 from gaugeline.records.routes import METRIC_ROUTES, TOPIC, TOPIC_FIELD, route_records
 from gaugeline.records.sensors import sensor_readings
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sources.topics import open_topic
 from gaugeline.streaming.routing import routed_as_messages

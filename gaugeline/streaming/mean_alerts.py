@@ -12,7 +12,7 @@ from gaugeline.records.alerts import alerts_as_text
 from gaugeline.records.layout import record_key
 from gaugeline.records.metrics import ALERT_MEASURES, DISK_WRITES, samples
 from gaugeline.session import cached
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sinks.upserts import open_upsert_sink
@@ -81,6 +81,7 @@ def start_alert_changes(
     """Publish which mean alerts each batch raised, updated or cleared.
 
     The folder ``table`` remembers which windows alert. Messages are keyed by host and window.
+    Where the source has no polls, ``poll_no`` counts the job's batches.
     """
     mean = f"avg_{measure}"
     extras = {"peak": F.max(measure), "poll_no": F.max("poll_no")}
@@ -103,9 +104,10 @@ def start_alert_changes(
         # The table is written last, so a batch that is replayed is compared with the same alerts.
         if current.holds(batch):
             return
-        stored = current.read_around(changed, "window_start")
+        stored = current.read_around(changed)
         before = stored.withColumnRenamed(mean, "previous_mean")
-        compared = join_with_nulls(changed, before, HOST_WINDOW, "left")
+        numbered = changed.fillna(batch.number + 1, "poll_no")
+        compared = join_with_nulls(numbered, before, HOST_WINDOW, "left")
         with cached(compared.withColumn("change", change).dropna(subset="change")) as changes:
             open_topic(topic).publish(changes.select(message), batch)
             run.echo(changes)

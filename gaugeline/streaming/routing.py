@@ -18,7 +18,7 @@ from gaugeline.records.routes import (
     Send,
     route_records,
 )
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sources.topics import open_topic
 from gaugeline.streaming.run import RunOptions

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.session import cached
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch
 from gaugeline.sinks.upserts import open_upsert_sink
 from gaugeline.storage import Storage
 from gaugeline.streaming.settings import ADAPTIVE, session_settings, standard_settings
@@ -31,7 +31,7 @@ class RunOptions:
     Attributes:
         checkpoint: Shared folder with the job's position and state; a restart resumes from it.
         once: Process what has arrived and stop, instead of following the input.
-        every: The least time between batches while following the input.
+        every: The least time between batches while following the input. Each batch adds files.
         console: Print a sample of each batch's output.
         settings: Spark SQL settings for this job alone. ``spark.sql.shuffle.partitions`` at its
             first start fixes how many partitions its state has.
@@ -39,7 +39,7 @@ class RunOptions:
 
     checkpoint: str
     once: bool = False
-    every: str = "0 seconds"
+    every: str = "1 minute"
     console: bool = False
     settings: Mapping[str, str] = field(default_factory=dict)
 
@@ -86,16 +86,6 @@ class RunOptions:
 
         return self._start_batches(rows, write_and_echo, "append")
 
-    def to_plain_files(
-        self, rows: DataFrame, path: str, file_format: str, folders: Sequence[str]
-    ) -> StreamingQuery:
-        """Start appending a stream to a folder through Spark's own file sink."""
-        if self.console:
-            raise ValueError("Spark's own file sink cannot be combined with the console")
-        gathered = rows.hint("rebalance", *folders)
-        writer = gathered.writeStream.format(file_format).partitionBy(*folders).option("path", path)
-        return self._start(rows.sparkSession, writer, "append")
-
     def echo(self, rows: DataFrame) -> None:
         """Print the first rows if the console copy is on."""
         if self.console:

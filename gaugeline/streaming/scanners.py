@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.times import MINUTE
+from gaugeline.functions.times import HOUR
 from gaugeline.functions.web import is_not_found
 from gaugeline.operators.windows import Windows
 from gaugeline.records.access import requests
-from gaugeline.sinks.commits import Batch
 from gaugeline.sinks.keyed import KeyedTable
+from gaugeline.sinks.staging import Batch
 from gaugeline.sinks.upserts import open_upsert_sink
 from gaugeline.streaming.run import RunOptions
 from gaugeline.thresholds import ACCESS_WINDOWS
 
-_CLIENT_WINDOW = ["host", "window_start"]
+SCANNER_WINDOWS = Windows("5 minutes", "1 minute", ACCESS_WINDOWS.lateness)
+
+_CLIENT_WINDOW = ["window_start", "host"]
 
 
 def start_scanner_alerts(
@@ -22,54 +24,44 @@ def start_scanner_alerts(
     run: RunOptions,
     *,
     table: str,
-    minutes: str,
+    counts: str,
     min_pages: int = 5,
     min_share: float = 0.5,
-    window_minutes: int = 5,
-    lateness: str | None = ACCESS_WINDOWS.lateness,
+    windows: Windows = SCANNER_WINDOWS,
 ) -> StreamingQuery:
     """Alert on clients that ask for many different missing pages, and little else, in a window.
 
-    Requests are counted per minute, client and missing page into the folder ``minutes``, and the
-    sliding windows that a batch touches are added up from there. So no client's pages are gathered
-    in one row. A window whose share of 404s falls below ``min_share`` again leaves ``table``.
+    Requests are counted per window, client and missing page into the folder ``counts``, and the
+    windows that a batch touches are added up from there. So no client's pages are gathered in one
+    row. A window whose share of 404s falls below ``min_share`` again leaves ``table``.
     """
     known = requests(messages, "host", "access_code", "access_path").dropna(subset="host")
     probes = known.withColumn("page", F.when(is_not_found(), F.col("page")))
-    counts = {"requests": F.count("*"), "not_found": F.count_if(is_not_found())}
-    per_minute = (
-        Windows("1 minute", lateness=lateness)
-        .aggregate(probes, "ts", ["host", "page"], counts)
-        .select(F.col("window_start").alias("minute_start"), "host", "page", *counts)
-    )
-    key = ["minute_start", "host", "page"]
-    history = KeyedTable.create(messages.sparkSession, minutes, per_minute.dtypes, key)
+    counted = {"requests": F.count("*"), "not_found": F.count_if(is_not_found())}
+    per_page = windows.aggregate(probes, "ts", ["host", "page"], counted)
 
-    windows = Windows(f"{window_minutes} minutes", "1 minute")
-    reach = (window_minutes - 1) * MINUTE
-    alerts = open_upsert_sink(table, _window_counts(per_minute, windows), _CLIENT_WINDOW)
+    key = [*_CLIENT_WINDOW, "page"]
+    history = KeyedTable.create(messages.sparkSession, counts, per_page.dtypes, key, period=HOUR)
+    alerts = open_upsert_sink(table, _per_client(per_page), _CLIENT_WINDOW)
     scanning = F.col("not_found") >= F.col("requests") * min_share
 
     def write(changed: DataFrame, batch: Batch) -> None:
         history.upsert(changed, batch)
-        nearby = history.read_around(changed, "minute_start", reach, reach)
-        touched = windows.aggregate(changed, "minute_start", ["host"], {"changes": F.count("*")})
         # The number of pages only grows, so a window with too few has never alerted.
         candidates = (
-            _window_counts(nearby, windows)
+            _per_client(history.read_around(changed))
             .where(F.col("missing_pages") >= min_pages)
-            .join(touched, _CLIENT_WINDOW, "left_semi")
+            .join(changed.select(_CLIENT_WINDOW).distinct(), _CLIENT_WINDOW, "left_semi")
         )
         alerts.upsert(candidates, batch, keep=scanning)
         run.echo(candidates.where(scanning))
 
-    return run.for_each_batch(per_minute, write)
+    return run.for_each_batch(per_page, write)
 
 
-def _window_counts(per_minute: DataFrame, windows: Windows) -> DataFrame:
-    counts = {
-        "requests": F.sum("requests"),
-        "not_found": F.sum("not_found"),
-        "missing_pages": F.count_distinct("page"),
-    }
-    return windows.aggregate(per_minute, "minute_start", ["host"], counts)
+def _per_client(per_page: DataFrame) -> DataFrame:
+    return per_page.groupBy("host", "window_start", "window_end").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("not_found").alias("not_found"),
+        F.count("page").alias("missing_pages"),
+    )

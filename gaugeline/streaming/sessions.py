@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.times import MINUTE, shifted
+from gaugeline.functions.times import DAY, MINUTE, shifted
 from gaugeline.functions.web import bytes_sent, is_not_found
 from gaugeline.operators.groups import join_with_nulls, named
-from gaugeline.operators.pruning import around_spans_of
+from gaugeline.operators.pruning import spans_by_period, touching
 from gaugeline.operators.spans import find_spans, merge_spans
 from gaugeline.records.access import requests
 from gaugeline.session import cached
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks.staging import Batch
 from gaugeline.sinks.keyed import KeyedTable
 from gaugeline.streaming.run import RunOptions
 
@@ -39,7 +39,7 @@ def start_sessions(
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         with cached(find_spans(arrived, _CLIENT, "ts", gap_seconds, _TOTALS)) as fresh:
-            touched = _within_reach(sessions.read(), fresh, gap_seconds)
+            touched = _within_reach(sessions, fresh, gap_seconds)
             both = fresh.union(touched)
             merged = merge_spans(both, _CLIENT, gap_seconds, _TOTALS).withColumnsRenamed(_BOUNDS)
             sessions.replace(touched, merged, batch)
@@ -56,11 +56,12 @@ def start_sessions(
     return run.for_each_batch(rows, write, mode="append")
 
 
-def _within_reach(stored: DataFrame, fresh: DataFrame, gap: int) -> DataFrame:
+def _within_reach(sessions: KeyedTable, fresh: DataFrame, gap: int) -> DataFrame:
     """Return the stored visits that are close enough to a client's new ones to merge with them."""
     reach = fresh.groupBy(*_CLIENT).agg(
         shifted(F.min("start"), -gap).alias("since"), shifted(F.max("end"), gap).alias("until")
     )
-    nearby = around_spans_of(fresh.withColumnsRenamed(_BOUNDS), *_BOUNDS.values(), gap, gap)
+    spans = spans_by_period(fresh, "start", "end", DAY, gap, gap)
+    nearby = sessions.read_since(spans[0][0]).where(touching(spans, *_BOUNDS.values()))
     close = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-    return join_with_nulls(stored.where(nearby), reach, _CLIENT, "left_semi", close)
+    return join_with_nulls(nearby, reach, _CLIENT, "left_semi", close)

@@ -14,7 +14,6 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 STATE_ON_DISK = f"{_PACKAGE}.state.RocksDBStateStoreProvider"
-STATE_IN_MEMORY = f"{_PACKAGE}.state.HDFSBackedStateStoreProvider"
 
 # Spark gives a small batch one task, which would create the files of all hosts one after another.
 FOR_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
@@ -38,11 +37,8 @@ _PREFERRED_ON_LOCAL_DISK = {
     ),
 }
 
-# All sizes are those of compressed input.
+# Of compressed input.
 _BATCH_BYTES_PER_CORE = 128 << 20
-_LEAST_BYTES_PER_PARTITION = 1 << 20
-_MOST_BYTES_PER_PARTITION = 1 << 30
-_MOST_BYTES_IN_MEMORY = 128 << 20
 
 
 def standard_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
@@ -52,20 +48,6 @@ def standard_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     return {name: spark.conf.get(name, value) for name, value in preferred} | _REQUIRED
 
 
-def sized_for(spark: SparkSession, input_bytes: int) -> dict[str, str]:
-    """Return the settings that fit a job's state to an input of known size.
-
-    Every partition of the state costs a task and a few files per batch, so a small input gets
-    fewer than the session would give it, and keeps them in memory. A very large one gets more.
-    """
-    most = max(2, input_bytes // _LEAST_BYTES_PER_PARTITION)
-    least = input_bytes // _MOST_BYTES_PER_PARTITION
-    settings = {PARTITIONS: str(max(least, min(most, int(spark.conf.get(PARTITIONS)))))}
-    if input_bytes <= _MOST_BYTES_IN_MEMORY:
-        settings[STATE_STORE] = spark.conf.get(STATE_STORE, STATE_IN_MEMORY)
-    return settings
-
-
 def batch_bytes(spark: SparkSession) -> int:
     """Return how much input keeps all cores busy and can still be cached as one batch."""
     return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE

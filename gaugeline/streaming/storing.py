@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.functions.times import PLAIN_TIME, parse_time
 from gaugeline.records.alerts import ALERT_FIELDS, ALERT_RECORD
 from gaugeline.records.metrics import METRIC_RECORD, keyed_metrics
-from gaugeline.sinks.lake import LAKE_FOLDERS, lake_rows, with_month
+from gaugeline.sinks.lake import LAKE_FOLDERS, METRICS_KEYING, lake_rows, with_month
 from gaugeline.sinks.partitioned import PartitionedTable
 from gaugeline.sinks.upserts import UpsertSink, open_upsert_sink
 from gaugeline.streaming.run import RunOptions
@@ -15,7 +15,7 @@ from gaugeline.streaming.settings import FOR_MANY_FOLDERS
 
 def open_metrics_table(location: str, like: DataFrame) -> UpsertSink:
     """Open a table of keyed metrics, in which the message logged last wins its key."""
-    return open_upsert_sink(location, like, key=["key"], order=["message_id"])
+    return open_upsert_sink(location, like, **METRICS_KEYING)
 
 
 def start_metrics_upsert(messages: DataFrame, run: RunOptions, *, table: str) -> StreamingQuery:
@@ -27,34 +27,18 @@ def start_metrics_upsert(messages: DataFrame, run: RunOptions, *, table: str) ->
     return run.to_sink(rows, open_metrics_table(table, rows).upsert)
 
 
-def start_metrics_lake(
-    messages: DataFrame, run: RunOptions, *, lake: str, plain: bool = False
-) -> StreamingQuery:
-    """Append every metric message to a Parquet lake with folders by host and month.
-
-    A ``plain`` lake is written by Spark's own file sink. It can be read without this library, but
-    it cannot be compacted, backfilled or rolled up.
-    """
-    return _start_lake(lake_rows(METRIC_RECORD.flatten(messages)), run, lake, "parquet", plain)
+def start_metrics_lake(messages: DataFrame, run: RunOptions, *, lake: str) -> StreamingQuery:
+    """Append every metric message to a Parquet lake with folders by host and month."""
+    return _start_lake(lake_rows(METRIC_RECORD.flatten(messages)), run, lake, "parquet")
 
 
-def start_alert_archive(
-    messages: DataFrame, run: RunOptions, *, archive: str, plain: bool = False
-) -> StreamingQuery:
-    """Append every alert message to JSON files with folders by host and month.
-
-    All versions of a window are kept. A ``plain`` archive is written by Spark's own file sink.
-    """
+def start_alert_archive(messages: DataFrame, run: RunOptions, *, archive: str) -> StreamingQuery:
+    """Append every version of every alert to JSON files with folders by host and month."""
     alerts = ALERT_RECORD.flatten(messages, ALERT_FIELDS).select(*ALERT_FIELDS)
     rows = with_month(alerts, parse_time("window_start", PLAIN_TIME))
-    return _start_lake(rows, run, archive, "json", plain)
+    return _start_lake(rows, run, archive, "json")
 
 
-def _start_lake(
-    rows: DataFrame, run: RunOptions, path: str, file_format: str, plain: bool
-) -> StreamingQuery:
-    run = run.with_defaults(FOR_MANY_FOLDERS)
-    if plain:
-        return run.to_plain_files(rows, path, file_format, LAKE_FOLDERS)
+def _start_lake(rows: DataFrame, run: RunOptions, path: str, file_format: str) -> StreamingQuery:
     table = PartitionedTable.create(rows.sparkSession, path, rows.dtypes, LAKE_FOLDERS, file_format)
-    return run.to_sink(rows, table.append)
+    return run.with_defaults(FOR_MANY_FOLDERS).to_sink(rows, table.append)

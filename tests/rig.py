@@ -28,7 +28,7 @@ class Rig:
         return {name: self.path(name) for name in names}
 
     def options(self, once: bool = True, checkpoint: str = "checkpoint") -> RunOptions:
-        return RunOptions(self.path(checkpoint), once, settings={PARTITIONS: "2"})
+        return RunOptions(self.path(checkpoint), once, "0 seconds", settings={PARTITIONS: "2"})
 
     def publish(self, payloads: Sequence[str | None], topic: str = "input") -> None:
         rows = frame(self.spark, "sender string, payload string", [("web", p) for p in payloads])

@@ -84,7 +84,7 @@ def test_any_traffic_makes_404s_late_but_takes_up_no_state(rig):
 
 
 def test_scanner_counts_a_page_once_and_is_cleared_by_good_requests(rig):
-    job = partial(start_scanner_alerts, **rig.paths("table", "minutes"), min_pages=2)
+    job = partial(start_scanner_alerts, **rig.paths("table", "counts"), min_pages=2)
     probes = [request("c", at(), path) for path in ("/a?1", "/a?2", "/b")]
     rig.feed(job, probes[:1], [*probes[1:], *[request("c", at(), "/", 200)] * 3])
     assert_rows(rig.keyed().select("requests", "not_found", "missing_pages"), [(6, 3, 2)] * 5)
@@ -92,6 +92,23 @@ def test_scanner_counts_a_page_once_and_is_cleared_by_good_requests(rig):
     assert_rows(rig.keyed().select("window_start"), [(at(-4),)])
 
 
+def test_late_probes_count_in_the_scanner_windows_that_are_still_open(rig):
+    job = partial(start_scanner_alerts, **rig.paths("table", "counts"))
+    probes = [request("c", at(7, 30), f"/{number}") for number in range(6)]
+    rig.feed(job, [request("other", at(10), "/", 200)], probes)
+    assert_rows(rig.keyed().select("window_end"), zip(map(at, [9, 10, 11, 12])))
+
+
+def test_old_hysteresis_alert_is_extended_without_reading_its_minutes(rig):
+    job = partial(start_hysteresis_alerts, **rig.paths("table", "minutes"))
+    rig.feed(job, [metric("a", at(minute), cpu=90 - minute) for minute in range(3)])
+    for file in rig.folder.glob("minutes/*/*/*.parquet"):
+        # Corrupted on purpose, so that going back to the opening would fail.
+        file.write_bytes(b"unreadable")
+    rig.feed(job, [metric("a", at(5000), cpu=40)])
+    assert_rows(rig.keyed(), [("a", at(0), None, 4, 90.0)])
+
+
 def test_late_sample_can_undo_the_closing_of_a_hysteresis_alert(rig):
     job = partial(start_hysteresis_alerts, **rig.paths("table", "minutes"))
     loads = [50, 60, 30, 20, 40, 70]

@@ -10,8 +10,10 @@ from gaugeline.cli import build_parser, jobs, tasks
 from gaugeline.plans import sql
 from gaugeline.plans.catalog import all_plans
 from gaugeline.records.routes import ACCESS_TOPIC, METRICS_TOPIC, SENSOR_TOPIC
+from gaugeline.sources.topics import FolderTopic
+from gaugeline.streaming.bridge import with_origin
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.made_up import at, metric, request
+from tests.made_up import at, frame, metric, request
 
 EMITTED_AT = "2024-03-01T09:00:00.9+09:00"
 ROUTING = "stream tag-routing --source @records --topics @{topic} --files @files --ledger @ledger"
@@ -121,7 +123,6 @@ def test_metric_files_travel_to_the_table_and_back_into_a_topic(rig, command):
     command("stream forward-lines --source @logs --topic @input")
     command("stream metrics-upsert --source @input --table @table")
     command("maintain merge-topic --source @input --table @table")
-    command("maintain compact-table --table @table")
     command("maintain republish-table --table @table --topic @topic")
     assert list(map(json.loads, rig.payloads())) == [json.loads(new)]
 
@@ -140,12 +141,42 @@ def test_lake_is_compacted_backfilled_and_rolled_up(rig, command, capsys):
     assert_rows(rig.spark.read.parquet(rig.path("copy")).select("ts"), [(str(at(0)),)])
 
 
-def test_plain_lake_can_be_read_without_the_library(rig, command):
+def test_lake_with_a_console_copy_can_be_read_without_the_library(rig, command, capsys):
     for hostname in ("a/b", "c"):
-        rig.publish([metric(hostname, at())])
-        command("stream metrics-lake --source @input --lake @lake --plain")
-    assert (rig.folder / "lake/hostname=c/month=202403").is_dir()
+        rig.publish([metric(hostname, at(), writes=7)])
+        command("stream metrics-lake --source @input --lake @lake --console")
+    assert (rig.folder / "lake/hostname=c/month=202403").is_dir() and "a/b" in capsys.readouterr().out
     assert_rows(rig.spark.read.parquet(rig.path("lake")).select("hostname"), [("a/b",), ("c",)])
+    command("maintain lake-usage --lake @lake --output @usage")
+    assert_rows(rig.spark.read.parquet(rig.path("usage")).select("bytes_written"), [(70.0,)] * 2)
+
+
+def test_alerts_are_repaired_from_the_lake_once(rig, command, capsys):
+    for samples in ([(0, 2e6), (10, 0)], [(1, 0), (5, 3e6)]):
+        rig.publish([metric("a", at(minute), writes=writes) for minute, writes in samples])
+        command("stream mean-alerts --source @input --table @table --typed")
+    command("stream metrics-lake --source @input --lake @lake")
+    for _ in range(2):
+        command("maintain repair-alerts --table @table --lake @lake")
+    assert_rows(rig.keyed().select("window_start"), zip(map(at, [-1, 4, 5])))
+    assert capsys.readouterr().out.count("withdrawn") == 1
+
+
+def test_caught_up_table_is_queried_by_its_name(rig, command):
+    for load in (1, 2):
+        rig.publish([metric("a", at(), cpu=load)])
+        command("stream catch-up --source @input --table @table --name caught_up --log @log")
+        assert_rows(rig.spark.table("caught_up").select("cpu_usage_usr"), [(str(load),)])
+    assert_rows(rig.partitioned("log").select("action"), zip(["inserted", "replaced"]))
+
+
+def test_bridge_numbers_only_the_batches_that_it_relays(rig, command):
+    for offset, topic in enumerate(["new", "other", "new"]):
+        record = frame(rig.spark, "topic string, offset bigint", [(topic, offset)])
+        record.write.parquet(rig.path(f"broker/{offset}"))
+        command("""stream topic-bridge --source @broker --topics @{topic} --pairs '{"new":"old"}'""")
+    relayed = with_origin(FolderTopic(rig.path("old")).read(rig.spark, notes=True))
+    assert_rows(relayed.select("source_offset", "batch_no"), [(0, 1), (2, 2)])
 
 
 def test_recorded_topic_feeds_a_plan(rig, command):

@@ -3,14 +3,16 @@
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import UnsupportedOperationException
+from pyspark.errors import PySparkException, UnsupportedOperationException
 from pyspark.sql import functions as F
 
-from gaugeline.sinks.commits import Batch
-from gaugeline.sinks.upserts import open_upsert_sink
-from gaugeline.sources.topics import FolderTopic, KafkaTopic, open_topic
+from gaugeline.sinks.staging import Batch
+from gaugeline.sinks.upserts import KuduTable, open_upsert_sink
+from gaugeline.sources import topics
+from gaugeline.sources.topics import BROKER_RECORD, FolderTopic, KafkaTopic, open_topic
+from gaugeline.streaming.mean_alerts import parse_alert_changes, start_alert_changes
 from tests.comparison import assert_rows, rows_of
-from tests.made_up import at, frame
+from tests.made_up import at, frame, metric
 
 
 class RecordingWriter:
@@ -36,6 +38,30 @@ class RecordingWriter:
         self._saved.append((self._options, rows_of(self._rows)))
 
 
+class JoiningMerge:
+    """Stands in for ``DataFrame.mergeInto``: tells which clause each change would take."""
+
+    def __init__(self, changes, table, condition, taken):
+        stored = changes.sparkSession.table(table).withColumn("matched", F.lit(True))
+        self._pairs = changes.join(stored, condition, "left")
+        self._clauses, self._taken = [], taken
+
+    def whenMatched(self, condition):
+        return self._clause(F.isnotnull("matched") & condition)
+
+    def whenNotMatched(self, condition):
+        return self._clause(F.isnull("matched") & condition)
+
+    def merge(self):
+        self._taken.update(self._pairs.select("changes.key", F.coalesce(*self._clauses)).collect())
+
+    def _clause(self, condition):
+        def action(name):
+            return lambda *values: self._clauses.append(F.when(condition, name)) or self
+
+        return Mock(**{name: action(name) for name in ("update", "delete", "insert")})
+
+
 @pytest.fixture
 def saved(spark, monkeypatch):
     saved = []
@@ -68,6 +94,30 @@ def test_folder_topic_delivers_a_replayed_batch_once(rig):
     assert rig.payloads() == ["a"] * 3
 
 
+def test_folder_topic_refuses_a_delivery_whose_ids_would_repeat(rig, monkeypatch):
+    monkeypatch.setattr(topics, "_ROW_BITS", 1)
+    with pytest.raises(PySparkException, match="would repeat"):
+        one_task = rig.spark.range(3, numPartitions=1).toDF("payload")
+        FolderTopic(rig.path("input")).publish(one_task)
+    assert rig.topic("input").isEmpty()
+
+
+def test_kafka_stream_feeds_a_job_that_numbers_its_own_batches(rig):
+    def job(_, run):
+        session = Mock()
+        folder = topics.stream_broker_records(rig.spark, rig.path("broker"))
+        session.readStream.format("kafka").options.return_value.load.return_value = folder
+        messages = KafkaTopic("a:1", "t").stream(session)
+        return start_alert_changes(messages, run, **rig.paths("table", "topic"), threshold=10)
+
+    for offset, writes in enumerate([15, 0]):
+        record = (None, metric("a", at(), writes=writes).encode(), "t", 0, offset, at(), None)
+        frame(rig.spark, BROKER_RECORD, [record]).write.parquet(rig.path(f"broker/{offset}"))
+        rig.feed(job, [])
+    changes = parse_alert_changes(rig.topic()).select("poll_no", "change")
+    assert_rows(changes, [(1, "raised"), (2, "cleared")] * 2)
+
+
 def test_kafka_records_become_messages(spark):
     schema = (
         "key binary, value binary, partition int, offset bigint, timestamp timestamp,"
@@ -92,18 +142,36 @@ def test_messages_go_to_kafka_with_their_key_and_sender(spark, saved):
     assert saved == [(options, [("k", "{}", [{"key": "sender", "value": b"web"}])])]
 
 
-def test_kudu_gets_one_upsert_or_deletion_per_key(spark, saved):
-    changes = [("a", 1, "off"), ("a", 2, "on"), ("b", 3, "on"), ("b", 4, None)]
-    rows = frame(spark, "key string, position int, value string", changes)
+@pytest.fixture
+def stored_and_offered(spark):
+    schema = "key string, position int, value string"
+    stored = [("a", None, "on"), ("b", 1, "on"), ("newer", 9, "on"), ("newer too", 9, "on")]
+    offered = [("a", 1, "off"), ("a", 2, "on"), ("b", 3, "on"), ("b", 4, None), ("c", 5, "on")]
+    offered += [("newer", 6, "on"), ("newer too", 7, "off")]
+    return frame(spark, schema, stored), frame(spark, schema, offered)
+
+
+def test_kudu_gets_each_keys_newest_change_unless_it_is_stale(stored_and_offered, saved, monkeypatch):
+    stored, rows = stored_and_offered
+    monkeypatch.setattr(KuduTable, "read", lambda table, spark: stored)
     sink = open_upsert_sink("kudu://m1,m2/alerts", rows, ["key"], ["position"])
     sink.upsert(rows, keep=F.col("value") == "on")
     table = {"format": "kudu", "kudu.master": "m1,m2", "kudu.table": "alerts", "mode": "append"}
     assert saved == [
         (table | {"kudu.operation": "delete_ignore"}, [("b",)]),
-        (table | {"kudu.operation": "upsert"}, [("a", "on")]),
+        (table | {"kudu.operation": "upsert"}, [("a", 2, "on"), ("c", 5, "on")]),
     ]
 
 
+def test_merge_never_replaces_a_newer_row(stored_and_offered, monkeypatch):
+    (stored, rows), taken = stored_and_offered, {}
+    stored.createOrReplaceTempView("stand_in")
+    monkeypatch.setattr(type(rows), "mergeInto", lambda *arguments: JoiningMerge(*arguments, taken))
+    sink = open_upsert_sink("catalog://stand_in", rows, ["key"], ["position"])
+    sink.upsert(rows, keep=F.col("value") == "on")
+    assert taken == {"a": "update", "b": "delete", "c": "insert", "newer": None, "newer too": None}
+
+
 def test_merge_resolves_against_a_catalog_table_but_needs_a_format_that_supports_it(spark):
     rows = spark.range(1).withColumn("count", F.lit(3))
     rows.write.saveAsTable("default.alerts")

@@ -1,17 +1,21 @@
 """Upserts into a table of Parquet folders."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gaugeline.sinks import commits
-from gaugeline.sinks.commits import Batch, Commits
-from gaugeline.sinks.keyed import MERGE_WIDTH, KeyedTable
+from gaugeline.sinks import keyed
+from gaugeline.sinks.keyed import KeyedTable
+from gaugeline.sinks.staging import Batch
+from gaugeline.storage import Storage
 from tests.comparison import assert_rows
-from tests.made_up import frame
+from tests.made_up import at, frame
 
+DAY = 24 * 60
 COLUMNS = [("key", "string"), ("position", "int"), ("value", "string")]
 
 
@@ -63,18 +67,16 @@ def test_failed_write_changes_nothing_and_readers_keep_their_version(table, rows
 
 
 def test_long_history_of_upserts_and_removals_stays_right_and_small(rig, table, rows, monkeypatch):
-    monkeypatch.setattr(commits, "KEPT_COMMITS", 1)
+    monkeypatch.setattr(keyed, "KEPT_VERSIONS", 1)
     draw, wanted = random.Random(0), {}
-    for position in range(2 * MERGE_WIDTH + 2):
+    for position in range(8):
         keys = draw.sample("abcdefgh", 3)
         changes = [(key, position, draw.choice(["on", "off", None])) for key in keys]
         table.upsert(rows(*changes), keep=F.col("value") == "on")
         wanted |= {change[0]: change for change in changes}
     live = [row for row in wanted.values() if row[2] == "on"]
     assert_rows(table.read(), live)
-    assert len(list(rig.folder.glob("table/segment=*"))) == 4
-    table.compact()
-    assert_rows(table.read(), live)
+    assert len(list(rig.folder.glob("table/[!_]*"))) == 3
 
 
 def test_table_refuses_another_definition(rig, table):
@@ -84,14 +86,77 @@ def test_table_refuses_another_definition(rig, table):
         KeyedTable(rig.spark, rig.path("nothing"))
 
 
-def test_commit_that_loses_a_race_is_applied_after_the_winner(rig):
-    ours, theirs = Commits(rig.spark, rig.path("table")), Commits(rig.spark, rig.path("table"))
-    ours.define({})
-    our_segment, their_segment = ours.new_segment(), theirs.new_segment()
-
-    def change(live):
-        if not live:
-            theirs.commit(lambda _: [their_segment])
-        return [*live, our_segment]
-
-    assert ours.commit(change).segments == [their_segment, our_segment]
+@pytest.mark.parametrize(
+    ("kind", "key_of"),
+    [("timestamp", lambda time: time), ("string", lambda time: f"host_{time:%Y/%m/%d %H:%M:%S}")],
+)
+def test_batch_reads_and_writes_only_its_own_days(rig, kind, key_of):
+    def days(*numbered):
+        listed = [(key_of(at(day * DAY)), value) for day, value in numbered]
+        return frame(rig.spark, f"key {kind}, value int", listed)
+
+    table = KeyedTable.create(rig.spark, rig.path("table"), days().dtypes, ["key"])
+    table.upsert(days(*((day, 0) for day in range(20))))
+    files = sorted(rig.folder.glob("table/*/*/*.parquet"))
+    others = {file: file.read_bytes() for file in files if file != files[7]}
+    for file in others:
+        # Corrupted on purpose, so that reading another day would fail.
+        file.write_bytes(b"unreadable")
+    table.upsert(days((7, 1), (7.5, 2)))
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert len(list(rig.folder.glob("table/*/*/*.parquet"))) == 21
+    assert_rows(table.read().select("value"), zip([0] * 19 + [1, 2]))
+
+
+def test_look_up_of_a_hundred_days_reads_just_those(rig):
+    def days(numbers):
+        return frame(rig.spark, "time timestamp", [(at(day * DAY),) for day in numbers])
+
+    table = KeyedTable.create(rig.spark, rig.path("table"), [("time", "timestamp")], ["time"])
+    table.upsert(days(range(150)))
+    nearby = table.read_around(days(day for day in range(150) if day % 3))
+    assert len(nearby.inputFiles()) == nearby.count() == 100
+
+
+def test_of_two_overlapping_writers_each_write_is_applied_or_refused(rig, table, rows):
+    def write(name):
+        own, accepted = KeyedTable(rig.spark, rig.path("table")), []
+        for row in ((f"{name}{number}", number, "x") for number in range(4)):
+            try:
+                own.upsert(rows(row))
+                accepted.append(row)
+            except RuntimeError as refusal:
+                assert "another job" in str(refusal)
+        return accepted
+
+    with ThreadPoolExecutor(2) as pool:
+        ours, theirs = pool.map(write, "ab")
+    assert len(ours + theirs) >= 4
+    assert_rows(table.read(), ours + theirs)
+
+
+def test_exactly_one_of_many_threads_creates_a_file(rig):
+    storage, together = Storage(rig.spark, rig.path("")), Barrier(4)
+
+    def claim(attempt):
+        together.wait()
+        try:
+            storage.create_text(rig.path(str(attempt // 4)), str(attempt))
+            return str(attempt)
+        except FileExistsError:
+            return None
+
+    with ThreadPoolExecutor(4) as pool:
+        winners = list(filter(None, pool.map(claim, range(120))))
+    assert winners == [storage.read_text(rig.path(str(number))) for number in range(30)]
+
+
+def test_exposed_table_is_read_by_its_name(rig, table, rows):
+    table.expose("default.exposed")
+    assert rig.spark.table("exposed").dtypes == COLUMNS
+    listed = [("a_2024/03/01 00:00:00", 1, "dated"), ("b", 2, "undated")]
+    table.upsert(rows(*listed))
+    table.expose("default.exposed")
+    assert_rows(rig.spark.newSession().table("exposed"), listed)

@@ -7,13 +7,14 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import HOUR, period_number
+from gaugeline.functions.times import DAY, HOUR, period_number
 from gaugeline.operators import groups, pruning
 from gaugeline.operators.asof import join_as_of
 from gaugeline.operators.sequences import Nearby, in_even_blocks, with_nearby, with_preceding
 from gaugeline.operators.spans import find_spans
 from gaugeline.operators.windows import Windows
-from tests.comparison import assert_rows
+from gaugeline.streaming.settings import ADAPTIVE, session_settings
+from tests.comparison import assert_rows, rows_of
 from tests.made_up import at, frame
 
 SCHEMA = "id int, key string, time timestamp"
@@ -109,10 +110,16 @@ def test_one_reset_clock_does_not_widen_a_look_up(spark):
     year = 365 * 24 * 60
     batch = frame(spark, "time timestamp", zip([at(-year), at(0), at(2), None]))
     stored = frame(spark, "time timestamp", zip(map(at, [-year, -year / 2, -2, -1, 1, 2, 3])))
-    nearby = stored.where(pruning.around_times_of(batch, "time", before=60))
+    spans = pruning.spans_by_period(batch, "time", "time", DAY, before=60)
+    nearby = stored.where(pruning.touching(spans, "time", "time"))
     assert_rows(nearby, zip(map(at, [-year, -1, 1, 2])))
 
 
-def test_batch_of_very_many_days_looks_up_all_of_them(spark):
-    days = frame(spark, "time timestamp", [(at(day * 24 * 60),) for day in range(100)])
-    assert days.where(pruning.around_times_of(days, "time")).count() == 100
+def test_spread_join_deals_a_hot_key_to_many_tasks(spark, events):
+    table = frame(spark, "key string, size int", [("hot", 1), ("a", 2), ("a", 3), ("unused", 4)])
+    unmerged = {"spark.sql.autoBroadcastJoinThreshold": "-1", ADAPTIVE: "false"}
+    with session_settings(spark, unmerged):
+        joined = groups.join_spread(events, table, ["key"], ["id"], "left")
+        assert_rows(joined, rows_of(events.join(table, "key", "left")))
+        tasks = joined.select("key", F.spark_partition_id()).distinct().where("key = 'hot'")
+        assert tasks.count() == 8

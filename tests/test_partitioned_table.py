@@ -1,18 +1,50 @@
 """Appending to folders, and the maintenance of the lake."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
+
+import pyarrow.dataset
 import pytest
 
 from gaugeline.maintenance.backfill import backfill
 from gaugeline.maintenance.compaction import compact
 from gaugeline.maintenance.retention import read_history, roll_up
 from gaugeline.records.metrics import METRIC_RECORD
-from gaugeline.sinks.commits import Batch
+from gaugeline.sinks import partitioned
 from gaugeline.sinks.lake import lake_rows, metrics_lake
 from gaugeline.sinks.partitioned import PartitionedTable
+from gaugeline.sinks.staging import Batch
+from gaugeline.storage import Storage
 from tests.awkward import NAMES
 from tests.comparison import assert_rows, rows_of
 from tests.made_up import at, frame, messages, metric
 
+TASKS = {"compaction": compact, "rollup": lambda lake: roll_up(lake, "202403")}
+
+
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+def stop_at(monkeypatch, step):
+    """Make the given call to rename or remove fail."""
+    calls = count(1)
+
+    def failing(operation):
+        def attempt(storage, path, *rest):
+            if "_draft-" not in path and next(calls) == step:
+                raise Stop
+            operation(storage, path, *rest)
+
+        return attempt
+
+    for name in ("rename", "remove"):
+        monkeypatch.setattr(Storage, name, failing(getattr(Storage, name)))
+
+
+def data_files(rig):
+    return {file: file.stat().st_size for file in rig.folder.glob("lake*/**/*.parquet")}
+
 
 @pytest.fixture
 def flat(spark):
@@ -39,34 +71,89 @@ def test_any_folder_value_reads_back_except_that_empty_is_null(rig, file_format)
     assert_rows(table.read().where("name LIKE 'long%'"), [(NAMES[-1], moment)])
 
 
-def test_lake_has_folders_by_host_then_month_and_none_for_empty_batches(rig, lake, flat):
-    lake.append(lake_rows(flat()))
-    files = rig.folder.glob("lake/segment=*/hostname=a/month=*/*.parquet")
-    assert sorted(file.parent.name for file in files) == ["month=202402"] * 2 + ["month=202403"]
-    assert len(list(rig.folder.glob("lake/segment=*"))) == 2
+def test_awkward_names_keep_their_own_folder_and_survive_compaction(rig):
+    rows = frame(rig.spark, "name string, size int", [(name, 1) for name in NAMES])
+    table = PartitionedTable.create(rig.spark, rig.path("t"), rows.dtypes, ["name"])
+    for _ in range(2):
+        table.append(rows)
+    assert compact(table) == 2 * len(NAMES)
+    assert_rows(table.read(), [(name or None, 1) for name in NAMES] * 2)
+    assert (rig.folder / "t/name=監視🙂").is_dir() and (rig.folder / "t/name=a%2Fb%3Ac%3Dd").is_dir()
+
+
+def test_lake_is_a_plain_tree_by_host_and_month(rig, lake, flat):
+    lake.append(lake_rows(flat()), Batch("stream", 0))
+    folders = sorted(str(file.parent.relative_to(rig.folder)) for file in data_files(rig))
+    assert folders == [f"lake/hostname=a/month={month}" for month in (202402, 202402, 202403)]
+    foreign = pyarrow.dataset.dataset(rig.path("lake"), partitioning="hive")
+    assert foreign.count_rows() == 4 and set(foreign.schema.names) == set(lake.columns)
+
+
+def test_two_jobs_that_append_at_once_lose_nothing(rig):
+    def append(stream):
+        rows = rig.spark.range(3).selectExpr("id", "string(id) AS name")
+        table = PartitionedTable.create(rig.spark, rig.path("t"), rows.dtypes, ["name"])
+        for number in range(8):
+            table.append(rows, Batch(stream, number))
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(append, "ab"))
+    assert rig.spark.read.parquet(rig.path("t")).count() == 48
+    assert len(list(rig.folder.glob("t/_batches/*/*"))) == 2
+
+
+@pytest.mark.parametrize("step", [1, 2, 4, 6])
+def test_append_that_was_stopped_is_completed_by_its_replay(rig, lake, flat, monkeypatch, step):
+    rows = lake_rows(flat(*(metric(host, at()) for host in "abc")))
+    stop_at(monkeypatch, step)
+    with pytest.raises(Stop):
+        lake.append(rows, Batch("stream", 0))
+    lake.append(rows, Batch("stream", 0))
+    assert rig.spark.read.parquet(rig.path("lake")).count() == 7
 
 
 def test_new_lake_needs_no_maintenance(rig):
     lake = metrics_lake(rig.spark, rig.path("lake"))
-    assert (compact(lake), roll_up(lake, "202403"), lake.unused_files().count()) == (0, 0, 0)
+    assert (compact(lake), roll_up(lake, "202403")) == (0, 0)
 
 
-def test_compaction_rewrites_only_fragmented_folders_and_only_once(lake):
-    before = rows_of(lake.read())
+def test_compaction_replaces_the_files_of_fragmented_folders_only(rig, lake):
+    rows, files = rows_of(lake.read()), data_files(rig)
     assert (compact(lake), compact(lake)) == (3, 0)
-    assert_rows(lake.read(), before)
-    assert_rows(lake.files().select(lake.folders), [("a", "202402"), ("a", "202403")])
-    assert_rows(lake.unused_files().select("month"), [("202402",)] * 2)
+    assert_rows(lake.read(), rows)
+    assert rig.spark.read.parquet(rig.path("lake")).count() == 4
+    assert [file.parent.name for file in files if file.exists()] == ["month=202403"]
+    assert len(data_files(rig)) == 2 and sum(data_files(rig).values()) < sum(files.values())
+
+
+def test_files_of_an_earlier_run_are_set_aside_and_not_deleted(rig, lake, monkeypatch):
+    monkeypatch.setattr(partitioned, "_own_writes", set())
+    compact(lake)
+    assert len(list(rig.folder.glob("lake/_replaced/*/[0-9]"))) == len(data_files(rig)) == 2
+    assert rig.spark.read.parquet(rig.path("lake")).count() == 4
+
+
+@pytest.mark.parametrize(
+    ("task", "step"), [*(("compaction", n) for n in (1, 2, 4, 5, 6)), *(("rollup", n) for n in (1, 2, 3, 4))]
+)
+def test_exchange_that_was_stopped_loses_and_doubles_nothing(rig, lake, monkeypatch, task, step):
+    stop_at(monkeypatch, step)
+    with pytest.raises(Stop):
+        TASKS[task](lake)
+    assert_rows(read_history(lake).groupBy().sum("samples"), [(4,)])
+    TASKS[task](lake)
+    assert rig.spark.read.parquet(rig.path("lake")).count() == {"compaction": 4, "rollup": 1}[task]
 
 
-def test_compaction_splits_a_large_folder_over_several_files(rig):
+def test_compaction_fills_files_up_to_the_target_in_steps_of_bounded_size(rig):
     rows = rig.spark.range(1000).selectExpr("'hot' AS name", "'same' AS text")
     table = PartitionedTable.create(rig.spark, rig.path("t"), rows.dtypes, ["name"])
     for _ in range(9):
         table.append(rows)
     compact(table, target_bytes=3 * table.files().first().length)
-    assert table.read().count() == 9000
-    assert table.files().count() == 3
+    assert (table.read().count(), table.files().count()) == (9000, 3)
+    compact(table, files_per_exchange=2)
+    assert (table.read().count(), table.files().count()) == (9000, 1)
 
 
 def test_compaction_keeps_rows_that_arrive_meanwhile(rig, lake, flat, monkeypatch):
@@ -94,10 +181,10 @@ def test_two_jobs_cannot_replace_the_same_rows(rig, lake, monkeypatch):
     assert_rows(read_history(lake).groupBy().sum("samples"), [(4,)])
 
 
-@pytest.mark.parametrize("task", [compact, lambda lake: roll_up(lake, "202403")])
+@pytest.mark.parametrize("task", TASKS.values())
 def test_rewrite_that_lost_rows_replaces_nothing(lake, monkeypatch, task):
-    before, stage = rows_of(read_history(lake)), lake.stage
-    monkeypatch.setattr(lake, "stage", lambda rows, *rest: stage(rows.limit(0), *rest))
+    before, stage = rows_of(read_history(lake)), PartitionedTable.stage
+    monkeypatch.setattr(PartitionedTable, "stage", lambda table, rows: stage(table, rows.limit(0)))
     with pytest.raises(RuntimeError, match="nothing was"):
         task(lake)
     assert_rows(read_history(lake), before)

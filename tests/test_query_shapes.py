@@ -61,7 +61,8 @@ def test_report_has_no_single_task_forced_broadcast_or_python(spark, tables, exp
 def test_filters_on_parsed_fields_do_not_parse_again(metric_messages, explain):
     busy = named_samples(metric_messages).where("cpu_usage_total > 50").select("hostname")
     plan = explain(busy)
-    assert plan.count("from_json(") == 1
+    # The second is the closer look that only a doubtful payload gets.
+    assert re.findall(r"from_json\((\w+)", plan) == ["StructField", "MapType"]
     assert "ReadSchema: struct<payload:string>" in plan
 
 
@@ -95,16 +96,10 @@ def test_hot_folder_of_a_stream_with_state_is_written_by_several_tasks(rig):
     assert PartitionedTable(rig.spark, rig.path("table")).files().count() > 1
 
 
-def test_hot_folder_of_a_plain_file_sink_is_written_by_several_tasks(rig):
-    def job(messages, run):
-        rows = messages.select("sender", F.sha2("payload", 256).alias("digest"))
-        run = run.with_defaults(SMALL_PARTITIONS)
-        return run.to_plain_files(rows, rig.path("files"), "json", ["sender"])
-
-    payloads = list(map(str, range(5000)))
-    rig.publish(payloads)
-    rig.feed(job, payloads)
-    assert len(list(rig.folder.glob("files/sender=web/*.json"))) > 1
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_payloads_are_not_shuffled_at_any_size(spark, test_data, explain, size):
+    means = all_plans()["metrics_sliding_means"](spark, str(test_data / size))
+    assert explain(means, "simple").count("Exchange") == 1
 
 
 def test_page_rank_does_not_shuffle_its_links_in_every_step(spark, monkeypatch, explain):

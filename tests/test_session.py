@@ -1,11 +1,11 @@
 """The shared folder, and the settings that jobs run under."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from gaugeline.session import CHECKPOINT_SETTING, materialize, shared_folder
-from gaugeline.streaming import settings
+from gaugeline.session import CHECKPOINT_SETTING, materialize, release, shared_folder
 
 
 def test_reused_rows_are_stored_in_the_shared_folder(spark):
@@ -21,10 +21,21 @@ def test_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_state_is_sized_to_the_input(spark):
-    small = {settings.PARTITIONS: "2", settings.STATE_STORE: settings.STATE_IN_MEMORY}
-    assert settings.sized_for(spark, 1000) == small
-    assert settings.sized_for(spark, 10 << 40) == {settings.PARTITIONS: "10240"}
+def test_only_a_stored_copy_can_be_released(spark):
+    stored = materialize(spark.range(3))
+    file = Path(stored.inputFiles()[0].removeprefix("file://"))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(file.parent)))
+    release(stored)
+    assert not file.exists()
+
+
+def test_state_is_kept_on_disk_however_small_it_is(rig):
+    def job(messages, run):
+        return run.to_keyed_table(messages.groupBy("payload").count(), rig.path("t"), ["payload"])
+
+    [state] = rig.feed(job, ["a"]).lastProgress.stateOperators
+    assert "rocksdbPutCount" in state.customMetrics
 
 
 def test_starting_a_job_leaves_the_session_as_it_was(rig):
