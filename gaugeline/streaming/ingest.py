@@ -45,7 +45,7 @@ def start_access_log_ingest(
     parsed = parse_log_lines(lines).observe("access_log", *counts)
     text = F.when(misfit, F.col("line")).otherwise(LOG_RECORD.nest()).alias("line")
     rejected = rejects and PartitionedTable.create(
-        lines.sparkSession, rejects, lines.dtypes, ["sender"], "json"
+        lines.sparkSession, rejects, lines["line_id", "sender", "line"].dtypes, ["sender"], "json"
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
