@@ -22,7 +22,7 @@ _FTRL = FtrlSettings(alpha=2.0, beta=0.3, l1=0.01, l2=0.01)
 
 
 class QualityModel(NamedTuple):
-    """A weight for each of ``2 ** hash_bits`` buckets of n-grams, followed by the bias."""
+    """Weights of ``2 ** hash_bits`` buckets of n-grams, of each length's repeats, and the bias."""
 
     weights: np.ndarray
     hash_bits: int
@@ -60,7 +60,7 @@ def fit_quality(
         learner.update(features, np.bincount(index, errors[entries.rows] * entries.values))
 
     sample = labelled_sample(documents, labels, label, max_rows)
-    weights = fit_weights(sample, 2**hash_bits + 1, _FTRL, learn)
+    weights = fit_weights(sample, 2**hash_bits + longest_gram + 1, _FTRL, learn)
     return QualityModel(weights, hash_bits, longest_gram)
 
 
@@ -83,23 +83,22 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _gram_features(column: pa.Array, hash_bits: int, longest_gram: int) -> _SparseRows:
-    """Give each text the square roots of its n-grams' shares, a unit vector, and a bias entry.
+    """Give each text the square roots of its n-grams' shares, a unit vector for each length.
 
-    Case is kept and a run of punctuation is a word, since both tell junk from prose.
+    Case is kept and a run of punctuation is a word, since both tell junk from prose. All n-grams of
+    a length that repeat an earlier one also count as one common n-gram, so that repetition is
+    recognised whichever words it is made of.
     """
-    tokens = Tokens(column, WORDS_AND_MARKS)
-    hashes = tokens.hashes()
-    keys = []
+    tokens, every_row = Tokens(column, WORDS_AND_MARKS), np.arange(len(column))
+    hashes, buckets = tokens.hashes(), 2**hash_bits
+    parts = [(every_row, np.full(len(column), buckets + longest_gram), np.ones(len(column)))]
     for length in range(1, longest_gram + 1):
         inside = np.flatnonzero(tokens.starts_gram(length))
-        buckets = gram_hashes(hashes, length)[inside] >> np.uint64(64 - hash_bits)
-        keys.append(tokens.rows[inside] << hash_bits | buckets.view(np.int64))
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-
-    rows, features = keys >> hash_bits, keys & (2**hash_bits - 1)
-    shares = counts / np.bincount(rows, counts)[rows]
-    return _SparseRows(
-        np.concatenate([rows, np.arange(len(column))]),
-        np.concatenate([features, np.full(len(column), 2**hash_bits)]),
-        np.concatenate([np.sqrt(shares), np.ones(len(column))]),
-    )
+        hashed = (gram_hashes(hashes, length)[inside] >> np.uint64(64 - hash_bits)).view(np.int64)
+        keys, counts = np.unique(tokens.rows[inside] << hash_bits | hashed, return_counts=True)
+
+        rows, totals = keys >> hash_bits, np.maximum(tokens.counts - length + 1, 1)
+        repeats = np.bincount(rows, counts - 1, len(column)) / totals
+        parts.append((rows, keys & (buckets - 1), np.sqrt(counts / totals[rows])))
+        parts.append((every_row, np.full(len(column), buckets + length - 1), repeats))
+    return _SparseRows(*map(np.concatenate, zip(*parts, strict=True)))

@@ -19,7 +19,7 @@ def test_held_out_documents_are_classified(spark, test_data):
     tested = scores.where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id")
     recalls = tested.selectExpr("quality", "int(predicted = quality) AS hit").groupBy("quality")
     found = dict(recalls.avg("hit").collect())
-    assert found[1] > 0.97 and found[0] > 0.8
+    assert found[1] > 0.97 and found[0] > 0.9
 
 
 def test_ftrl_without_penalties_is_adaptive_gradient_descent():
@@ -50,7 +50,7 @@ def test_sample_skips_nulls_and_counts_an_id_once(spark, odd):
 
 
 def test_score_reads_the_whole_text_and_nothing_of_its_neighbours(spark):
-    model = QualityModel(np.random.default_rng(0).normal(size=2**10 + 1), 10, 2)
+    model = QualityModel(np.random.default_rng(0).normal(size=2**10 + 3), 10, 2)
     texts = ["one two", "two one", "word " * 300_000, "word " * 300_000 + "end", "", "one two"]
     scores = [score for _, score in rows_of(score_quality(documents(spark, texts), model))]
     assert len(set(scores)) == 5 and scores[0] == scores[5]
