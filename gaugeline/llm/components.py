@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import mix
-from gaugeline.llm.corpus import look_up, parts_for
+from gaugeline.llm.corpus import parts_for
+from gaugeline.operators.groups import join_spread
 from gaugeline.session import materialize, materialize_and_measure
 
 LINKS_PER_TASK = 1_000_000
@@ -67,5 +68,5 @@ def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _rename(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:
     names = merges.select(F.col("node").alias(column), F.col("component").alias("merged"))
-    joined = look_up(rows, names, column, [spread_by])
+    joined = join_spread(rows, names, [column], [spread_by], "left")
     return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")

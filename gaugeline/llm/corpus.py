@@ -39,18 +39,6 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: list[str], salts: int = 256
-) -> DataFrame:
-    """Left-join a table with one row per ``key``, spreading a frequent key over many tasks.
-
-    A row of the table is copied to just the salts that occur with its key. ``rows`` is read twice.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
-
-
 def parts_for(size: int, per_part: int) -> int:
     """Return into how many parts of at most ``per_part`` something is cut; at least one."""
     return max(1, -(-size // per_part))

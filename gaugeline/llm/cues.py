@@ -85,8 +85,9 @@ def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         traits, rows = traits[:, distinct].ravel(), np.tile(words.rows[distinct], len(traits))
         _, uses, times = np.unique(traits + rows, return_index=True, return_counts=True)
 
-        votes, labels = np.minimum(times, _VOTES_PER_DOCUMENT), batch["label"].to_numpy()[rows[uses]]
+        votes = np.minimum(times, _VOTES_PER_DOCUMENT)
+        labels = batch["label"].to_numpy()[rows[uses]]
         found, index = np.unique(traits[uses], return_inverse=True)
         counted = {"documents": labels, "marked": votes * labels, "found": votes}
-        sums = {name: np.bincount(index, values).astype(np.int64) for name, values in counted.items()}
+        sums = {name: np.bincount(index, each).astype(np.int64) for name, each in counted.items()}
         yield pa.record_batch({"trait": found, **sums})

@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from gaugeline.llm.corpus import whole_row
 from gaugeline.operators.groups import join_with_nulls, named
 from gaugeline.operators.sequences import with_preceding
-from gaugeline.session import materialize, materialize_and_measure
+from gaugeline.session import materialize
 
 MAX_PERIOD = 20_000
 BLOCK_SIZE = 4
 SHORTFALL = 0.05
 
 _SCHEDULE = ("weight", "block", "release", "deadline", "slot", "position", "in_mix")
-# A source's documents are numbered in this many leading bits' worth of separate hash ranges.
-_RANGE_BITS = 12
 
 
 def flattened_weights(
@@ -86,7 +84,9 @@ def _scheduled(
     rows = documents.select(whole_row(), "source", "doc_id").select(
         "row", "source", draw.alias("draw"), _row_hash().alias("tie")
     )
-    hash_range = F.shiftright("draw", 64 - _RANGE_BITS)
+    # A source is numbered in a few ranges of the hash for each task, however large it is.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hash_range = F.shiftright("draw", 64 - (4 * tasks).bit_length())
     counting = {"earlier": (F.sum, F.lit(1))}
     numbered = with_preceding(rows, ["source"], ["draw", "tie"], hash_range, counting)
 
@@ -117,8 +117,8 @@ def _weighted_sources(documents: DataFrame, weights: DataFrame) -> tuple[DataFra
         raise TypeError("weights must be whole numbers, such as parts per thousand")
     wanted = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     sizes = documents.groupBy("source").agg(F.count("*").alias("size"))
-    present = join_with_nulls(wanted, sizes, ["source"])
-    sources, period = materialize_and_measure(present, F.sum("weight"))
+    sources = materialize(join_with_nulls(wanted, sizes, ["source"]))
+    (period,) = sources.agg(F.sum("weight")).first()
     if period and period > MAX_PERIOD:
         raise ValueError(f"the weights add up to {period}; scale them to at most {MAX_PERIOD}")
     return sources, period or 1

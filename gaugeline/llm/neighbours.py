@@ -91,8 +91,9 @@ def search_index(
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    non_zero = F.exists(vector, lambda value: value != 0)
     return (
-        embeddings.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0))
+        embeddings.where(F.isnotnull("vec_id") & finite & non_zero)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min(vector).alias("embedding"))
         .withColumn("dimensions", F.size(vector))
@@ -104,7 +105,7 @@ def _dealt_by_id(parts: int) -> Column:
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    values = pa.chunked_array(pa.table(rows)["embedding"]).combine_chunks().flatten()
+    values = pa.table(rows)["embedding"].combine_chunks().flatten()
     return values.to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
 
 
@@ -119,14 +120,14 @@ def _nearest(
     tree = VantageTree(vectors.reshape(-1, width), pivots.reshape(-1, width + 1), radii)
     # One more is sought throughout, as the query may find itself.
     asking, points = search_tree(tree, queries, count + 1, relaxation)
-    parts = (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(asking), _PAIRS_AT_ONCE))
+    parts = (slice(at, at + _PAIRS_AT_ONCE) for at in range(0, len(asking), _PAIRS_AT_ONCE))
     scores = np.concatenate(
         [(queries[asking[part]] * tree.vectors[points[part]]).sum(axis=1) for part in parts]
     )
 
     taken = np.minimum(copies[points], count + 1)
     found = ids[ranges(offsets_of(copies)[points], taken)]
-    query_ids, scores = np.repeat(block["vec_id"].to_numpy()[asking], taken), np.repeat(scores, taken)
+    query_ids, scores = block["vec_id"].to_numpy()[asking].repeat(taken), scores.repeat(taken)
     order = np.lexsort((found, -scores, query_ids))
     order = order[found[order] != query_ids[order]]
     ranks = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])

@@ -69,9 +69,11 @@ def piecewise_hash(data: bytes) -> str:
     while block * _TARGET_CHUNKS < len(data):
         block *= 2
     rolling = _rolling_hashes(data)
-    while len(fine := _signature(data, rolling, block)) < _FEWEST_CHUNKS and block > _SMALLEST_BLOCK:
+    signature = _signature(data, rolling, block)
+    while len(signature) < _FEWEST_CHUNKS and block > _SMALLEST_BLOCK:
         block //= 2
-    return f"{block}:{fine}:{_signature(data, rolling, 2 * block)}"
+        signature = _signature(data, rolling, block)
+    return f"{block}:{signature}:{_signature(data, rolling, 2 * block)}"
 
 
 def _rolling_hashes(data: bytes) -> np.ndarray:

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.llm.corpus import IDENTITY, identity, look_up, whole_row, whole_text
+from gaugeline.llm.corpus import IDENTITY, identity, whole_row, whole_text
+from gaugeline.operators.groups import join_spread
 from gaugeline.session import materialize
 
 
@@ -31,7 +32,17 @@ class Kind(NamedTuple):
 
 
 # Published prefixes of the access tokens of code hosts, chat, payment and cloud services.
-_TOKEN_PREFIXES = ("ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "AIza")
+_TOKEN_PREFIXES = (
+    "ghp_",
+    "gho_",
+    "ghs_",
+    "github_pat_",
+    "glpat-",
+    "xoxb-",
+    "xoxp-",
+    "sk_live_",
+    "AIza",
+)
 
 BASE_KINDS = (
     Kind(
@@ -143,7 +154,8 @@ def _judged_candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
     )
     verdict = F.when(copied, "example").when(F.col("random"), "live").otherwise("placeholder")
     places = candidates.drop("owner", "repository").distinct()
-    return look_up(places, spread, "digest", [*IDENTITY, "start"]).withColumn("verdict", verdict)
+    counted = join_spread(places, spread, ["digest"], [*IDENTITY, "start"])
+    return counted.withColumn("verdict", verdict)
 
 
 def _candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:

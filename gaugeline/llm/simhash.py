@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gaugeline.llm.components import components
-from gaugeline.llm.corpus import IDENTITY, identity, look_up, parts_for, texts, whole_row
-from gaugeline.operators.groups import top_per_group, with_group_totals
+from gaugeline.llm.corpus import IDENTITY, identity, parts_for, texts, whole_row
+from gaugeline.operators.groups import join_spread, top_per_group, with_group_totals
 from gaugeline.session import materialize
 
 _BITS = 64
@@ -57,7 +57,7 @@ def near_duplicates(
     classes = _classes(prints, max_distance)
     least = {"component_id": F.min("least_id")}
     named = with_group_totals(classes, ["component"], least, ["fingerprint"])
-    found = look_up(prints, named.select("fingerprint", "component_id"), "fingerprint", IDENTITY)
+    found = join_spread(prints, named["fingerprint", "component_id"], ["fingerprint"], IDENTITY)
     return found.select("doc_id", "fingerprint", "component_id")
 
 

@@ -41,7 +41,8 @@ class Encoder:
         self._token_bytes = np.zeros(self.id_limit, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_word = _is_plain_byte_level(self._tokenizer, vocabulary)
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content for token in added]
         self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,5 @@
 """Toxicity: a linear-chain conditional random field tags words, and its marginals score texts."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -143,7 +142,8 @@ def _has_predecessor(words: Tokens) -> np.ndarray:
 def _spans(words: Tokens, tagged: np.ndarray) -> pa.ListArray:
     toxic = tagged >= 0.5
     continues = toxic & np.roll(toxic, 1) & _has_predecessor(words)
-    first, last = np.flatnonzero(toxic & ~continues), np.flatnonzero(toxic & ~np.roll(continues, -1))
+    first = np.flatnonzero(toxic & ~continues)
+    last = np.flatnonzero(toxic & ~np.roll(continues, -1))
     rows = words.rows[first]
     fields = {
         "start": words.code_points(words.starts[first], rows),

@@ -17,7 +17,7 @@ def shingles(words):
 
 
 def test_every_notice_is_found_at_any_offset_and_beats_its_relatives(spark):
-    planted = [(name, text, n) for name, texts in NOTICES.items() for text in texts for n in range(5)]
+    planted = [(name, text, n) for name in NOTICES for text in NOTICES[name] for n in range(5)]
     texts = [f"{prose(text, n)}\n{text.upper()}. {prose(n, n)}" for _, text, n in planted]
     found = find_licenses(documents(spark, texts)).drop("end_word")
     assert_rows(found, [(doc_id, name, 1.0, n) for doc_id, (name, _, n) in enumerate(planted)])
@@ -48,7 +48,7 @@ def test_plan_finds_the_license_lines_of_the_recorded_corpus(spark, test_data):
     }
     folder = str(test_data / "sf0.01")
     rows = read_corpus_table(spark, folder, "documents").collect()
-    wanted = {(row.doc_id, name) for row in rows for name, line in lines.items() if line in row.text}
+    wanted = {(row.doc_id, name) for row in rows for name in lines if lines[name] in row.text}
     found = {(row.doc_id, row.license) for row in plans.license_scan(spark, folder).collect()}
     assert wanted and wanted <= found
 

@@ -52,7 +52,7 @@ def test_plan_reaches_its_recall(spark, test_data):
     vectors = {row.vec_id: np.array(row.embedding) for row in rows}
     exact = brute_force(vectors, [id_ for id_ in vectors if id_ % 20 == 0], 20)
     wanted = {(query, id_) for query, _, id_, _ in exact}
-    found = {(row.query_id, row.vec_id) for row in plans.nearest_neighbours(spark, folder).collect()}
+    found = set(plans.nearest_neighbours(spark, folder).select("query_id", "vec_id").collect())
     assert len(found) == len(wanted) and len(found & wanted) >= 0.99 * len(wanted)
 
 

@@ -41,7 +41,7 @@ def test_curve_visits_every_cell_in_steps_of_one(dimensions, bits):
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_by_words_gives_the_ids_of_the_whole_text(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 4000)
-    parts = [*" \n\t\r\x0b\x1c\x00\x85  　'.!-_7éЖ監🙂", "  ", " ", "'s", "'ll", "the", "A"]
+    parts = [*" \n\t\r\x0b\x1c\x00\x85\xa0 　'.!-_7éЖ監🙂", "  ", " ", "'s", "'ll", "The"]
     encoder, tokenizer = tokenizing.Encoder(definition(name)), Tokenizer.from_str(definition(name))
     draw = random.Random(0)
     for _ in range(5):
@@ -53,7 +53,8 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(name, monkeypatch):
 
 
 def test_plan_puts_every_id_in_exactly_one_piece_of_a_full_sequence(spark, corpus, ids_of):
-    wanted = {r.doc_id: ids_of(r.text) for r in read_corpus_table(spark, corpus, "documents").collect()}
+    rows = read_corpus_table(spark, corpus, "documents").collect()
+    wanted = {row.doc_id: ids_of(row.text) for row in rows}
     pieces = plans.curve_packing(spark, corpus).sort("sequence_id", "offset").collect()
     packed, filled = defaultdict(int), 0
     for piece in pieces:
@@ -71,8 +72,8 @@ def test_documents_on_one_subject_end_up_together(spark):
     draw = random.Random(0)
     subjects = ["red green blue pink", "cat dog bird fish", "one two six ten", "sun moon star sky"]
     texts = [" ".join(draw.choices(subjects[n % 4].split(), k=200)) for n in range(200)]
-    pieces = pack_documents(documents(spark, texts)).where("start = 0").sort("sequence_id", "offset")
-    order = [piece.doc_id % 4 for piece in pieces.collect()]
+    pieces = pack_documents(documents(spark, texts)).where("start = 0")
+    order = [piece.doc_id % 4 for piece in pieces.sort("sequence_id", "offset").collect()]
     assert sum(one != other for one, other in pairwise(order)) < 15
 
 

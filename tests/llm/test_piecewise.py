@@ -33,7 +33,8 @@ def test_likeness_follows_the_share_of_text_that_is_kept(spark):
         return [score for (score,) in compared.collect()]
 
     assert min(scores(lambda text, half: f"new {text[:half]} words {text[half:]}")) > 0.8
-    assert all(0.3 < score < 0.7 for score in scores(lambda text, half: text[:half] + text[:half:-1]))
+    half_kept = scores(lambda text, half: text[:half] + text[:half:-1])
+    assert all(0.3 < score < 0.7 for score in half_kept)
     assert max(scores(lambda text, half: text[::-1])) < 0.2
 
 

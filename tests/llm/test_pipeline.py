@@ -45,7 +45,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, labelled):
 def test_odd_rows_pass_through_with_their_columns(spark, odd, labelled):
     results = after_each_stage(spark, odd, labelled)
     assert results["source_mixing"].dtypes == odd.dtypes
-    assert {row.doc_id for row in results["packing"].select("doc_id").collect()} == {1, 4, None, -5, 6}
+    assert {row.doc_id for row in results["packing"].collect()} == {1, 4, None, -5, 6}
 
 
 def test_empty_tables_give_no_sequences(spark, labelled, tmp_path):
@@ -60,4 +60,5 @@ def test_plan_needs_no_python_worker_and_no_cross_join(spark, corpus, plan, monk
     write = frame_type.write.fget
     monkeypatch.setattr(frame_type, "write", property(lambda rows: rows.explain() or write(rows)))
     plan(spark, corpus).explain()
-    assert not re.findall("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", capsys.readouterr().out)
+    explained = capsys.readouterr().out
+    assert not re.findall("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", explained)

@@ -13,8 +13,9 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, documents_of
 
 OWN, COPIED, TEAM = (hashlib.sha1(name).hexdigest() for name in (b"own", b"copied", b"team"))
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 BASE = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -31,8 +32,8 @@ def base_spans(text):
 
 
 def test_base_spans_equal_a_plain_search(spark):
-    parts = ["token", "API_KEY", "paſſwd", "secret", ": ", "=", '"', " ", "🙂", "\n", "AKIA", "Q7" * 4]
-    parts += ["0a1b2c3d", "abcdefghijk", "token = '"]
+    parts = ["token", "API_KEY", "paſſwd", "secret", ": ", "=", '"', " ", "🙂", "\n"]
+    parts += ["AKIA", "Q7" * 4, "0a1b2c3d", "abcdefghijk", "token = '"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(300)]
     texts += [OWN, f"{LONG_TEXT} token={OWN}", " ".join([OWN] * 3000), f"token: secret: {OWN}"]

@@ -61,7 +61,8 @@ def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark):
 def test_plan_equals_brute_force(spark, corpus):
     rows = read_corpus_table(spark, corpus, "documents").collect()
     prints = {row.doc_id: plain_simhash(row.text) for row in rows}
-    groups = groups_of((a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3)
+    pairs = combinations(prints, 2)
+    groups = groups_of((a, b) for a, b in pairs if distance(prints[a], prints[b]) <= 3)
     wanted = [(id_, f"{value:016x}", min(groups.get(id_, [id_]))) for id_, value in prints.items()]
     assert groups
     assert_rows(plans.simhash_dedup(spark, corpus), wanted)

@@ -38,7 +38,8 @@ def test_matching_statistics_count_only_what_ends_earlier():
 
 
 @pytest.mark.parametrize(
-    ("length", "sharding"), [(20, Sharding()), (20, Sharding(12, 40)), (6, Sharding(30, 99)), (1, Sharding())]
+    ("length", "sharding"),
+    [(20, Sharding()), (20, Sharding(12, 40)), (6, Sharding(30, 99)), (1, Sharding())],
 )
 def test_result_is_exact_however_it_is_sharded(spark, length, sharding):
     draw = random.Random(length)

@@ -46,7 +46,8 @@ def test_held_out_documents_are_told_apart(spark, labelled, model):
 
 
 def test_spans_are_code_point_offsets_even_at_the_end_of_a_long_text(spark, model):
-    texts = [f"🙂 İ {start}, FLÜRBLE grobnitz! ka (snarkwit)" for start in (prose(1, 20), LONG_TEXT)]
+    starts = prose(1, 20), LONG_TEXT
+    texts = [f"🙂 İ {start}, FLÜRBLE grobnitz! ka (snarkwit)" for start in starts]
     for row in score_toxicity(documents(spark, texts), model).collect():
         quoted = [texts[row.doc_id][span.start : span.end] for span in row.spans]
         assert quoted == ["FLÜRBLE grobnitz", "snarkwit"] and row.score > 0.5
