@@ -34,7 +34,7 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the root of their size, leaving out what exceeds a source's share."""
+    """Interleave the sources by the root of their size, leaving out what exceeds a share."""
     return mix_sources(docs, flattened_weights(docs))
 
 
