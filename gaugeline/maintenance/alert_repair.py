@@ -23,13 +23,13 @@ def repair_alerts(
 ) -> DataFrame:
     """Bring a typed alert table in line with the lake in one step, and return the repairs.
 
-    The ``action`` of a window is ``added``, ``withdrawn`` or ``corrected``, and the ``old_`` columns
+    The ``action`` of a window is ``added``, ``withdrawn`` or ``corrected``; the ``old_`` columns
     tell what the table held. Windows without a hostname, which the lake cannot tell apart, are left
     alone; so are those of which it has fewer samples than the stream saw, as after a rollup.
     """
     mean = f"avg_{measure}"
     typed = with_types(lake.read().dropna(subset="hostname"), ALERT_MEASURES)
-    old = alerts.read().select(*_WINDOW, "samples", mean).toDF(*_WINDOW, "old_samples", f"old_{mean}")
+    old = alerts.read().selectExpr(*_WINDOW, "samples AS old_samples", f"{mean} AS old_{mean}")
 
     alerting, gained = F.col(mean) > threshold, F.col("samples") > F.col("old_samples")
     action = (

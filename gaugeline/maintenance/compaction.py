@@ -24,6 +24,8 @@ def compact(
     No other file is read or written. The new files replace the old only if they hold as many rows.
     The work goes on in steps of at most ``files_per_exchange`` files until none is due.
     """
+    if files_per_exchange < 2:
+        raise ValueError("an exchange must be able to merge two files")
     rewritten = 0
     while True:
         after = table.settle()
@@ -60,8 +62,9 @@ def _merge(table: PartitionedTable, bundles: list[list[Row]], after: int) -> int
     rows = table.read(paths)
     # An exchange has a bounded number of files, so their list may be broadcast.
     assigned = F.broadcast(table.spark.createDataFrame(pa.Table.from_pylist(tasks)))
-    dealt = rows.select("*", file_uri()).join(assigned, "uri")
-    draft = table.stage(dealt.repartitionById(len(bundles), F.col("_task").cast("int"))[rows.columns])
+    numbered = rows.select("*", file_uri()).join(assigned, "uri")
+    dealt = numbered.repartitionById(len(bundles), F.col("_task").cast("int"))
+    draft = table.stage(dealt.select(rows.columns))
 
     expected, written = rows.count(), table.read_staged(draft).count()
     if written != expected:

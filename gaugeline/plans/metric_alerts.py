@@ -66,7 +66,7 @@ def disk_alerts_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_alert_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed disk-write alerts and a lake poll by poll, and return the repairs that the lake gives."""
+    """Feed disk-write alerts and a lake poll by poll; return the repairs that the lake gives."""
     work = Workspace(spark, data_dir)
     replay = work.replay("metric_messages")
     table, lake = work.path("table"), work.path("lake")

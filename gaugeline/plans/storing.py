@@ -79,7 +79,7 @@ def stored_metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_table_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work the polls into a copy of the stored table, newest first; return each upsert's outcome."""
+    """Work the polls into a copy of the stored table, newest first; return every outcome."""
     work = Workspace(spark, data_dir)
     import_metrics(work.table("stored_metrics"), work.path("table"))
     replay = work.replay("metric_messages", newest_first=True)

@@ -73,7 +73,8 @@ def reporting_completeness(messages: DataFrame, interval: int = 10) -> DataFrame
         .groupBy("hostname", period_number("slot", HOUR).alias("hour"))
         .agg(F.min("slot").alias("first"), F.max("slot").alias("last"), *named(counts))
     )
-    lives = hours.groupBy("hostname").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    bounds = {"first": F.min("first"), "last": F.max("last")}
+    lives = hours.groupBy("hostname").agg(*named(bounds))
     every_hour = F.sequence(period_number("first", HOUR), period_number("last", HOUR))
 
     start = F.timestamp_seconds(F.col("hour") * HOUR)

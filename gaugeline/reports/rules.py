@@ -134,7 +134,8 @@ def _window_halves(minutes: DataFrame) -> DataFrame:
     previous = F.coalesce(F.lag(minute).over(onwards), first - 1)
     following = F.coalesce(F.lead(minute).over(onwards), first + length - 1)
     halves = F.array(
-        half(backwards, previous + 1, minute), half(onwards, minute - length + 1, following - length)
+        half(backwards, previous + 1, minute),
+        half(onwards, minute - length + 1, following - length),
     )
     return (
         minutes.withColumn("block_start", minute - F.pmod(minute, length))

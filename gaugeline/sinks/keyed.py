@@ -72,7 +72,7 @@ class KeyedTable:
         Of two rows with one key the greater in ``order`` wins, and then the one written later.
         ``period`` is in seconds; a shorter one makes upserts cheaper and folders more.
         """
-        wanted = {"columns": dict(columns), "key": list(key), "order": list(order), "period": period}
+        wanted = {"columns": dict(columns), "key": [*key], "order": [*order], "period": period}
         storage, root = Storage(spark, path), path.rstrip("/")
         if not storage.last_name(f"{root}/_versions", "*.json"):
             _publish(storage, root, _Manifest(wanted))
@@ -97,7 +97,9 @@ class KeyedTable:
         """Return at least the rows whose time is within some seconds of a time of ``rows``."""
         manifest, time, length = self._latest(), self.key[0], self._period
         spans = spans_by_period(rows, time, time, length, before, after) if manifest.folders else []
-        periods = {str(n) for first, last in spans for n in range(first // length, last // length + 1)}
+        periods = {
+            str(n) for first, last in spans for n in range(first // length, last // length + 1)
+        }
         return self._load(manifest, periods.__contains__).where(touching(spans, time, time))
 
     def read_since(self, second: int) -> DataFrame:
@@ -128,7 +130,8 @@ class KeyedTable:
         """Make the table, as it is now, readable under a name in the session's catalog."""
         root = literal_path(self._storage.full_name(self._path)).replace("`", "``")
         folders = ",".join(self._latest().folders.values())
-        query = f"SELECT * FROM parquet.`{root}/{{{folders}}}`" if folders else no_rows(self.columns)
+        scan = f"SELECT * FROM parquet.`{root}/{{{folders}}}`"
+        query = scan if folders else no_rows(self.columns)
         quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
         self._spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS {query}")
 
@@ -203,7 +206,8 @@ def without_stale(
     if not order:
         return changes
     positions = stored.select(*key, F.struct(*order).alias("_stored"))
-    return join_with_nulls(changes, positions, key, "left_anti", F.col("_stored") > F.struct(*order))
+    is_stale = F.col("_stored") > F.struct(*order)
+    return join_with_nulls(changes, positions, key, "left_anti", is_stale)
 
 
 def _publish(storage: Storage, path: str, manifest: _Manifest) -> str:

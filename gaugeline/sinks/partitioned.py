@@ -90,17 +90,18 @@ class PartitionedTable:
         listing = load_paths(self.spark, [self.path], folders | _LISTING, "binaryFile")
         if listing.columns[0] in folders:
             # Spark puts the folder columns last, unless it has found no file to take them from.
-            return load_paths(self.spark, [], folders | {"path": "string", "uri": "string", "length": "long"})
+            details = {"path": "string", "uri": "string", "length": "long"}
+            return load_paths(self.spark, [], folders | details)
         return listing.select(*self.folders, "path", file_uri(), "length")
 
     def folder_name(self, column: str) -> Column:
-        """The value under which a value of ``column`` is filed: itself wherever that is possible."""
+        """The name under which a value of ``column`` is filed: itself wherever possible."""
         unusable = _UNUSABLE if self._storage.takes_unicode_names else rf"{_UNUSABLE}|\P{{ASCII}}"
         size, room = F.octet_length(column), _LONGEST_NAME_BYTES - len(f"{column}=")
         escapes = F.regexp_count(column, F.lit(_ESCAPED_BY_SPARK))
-        usable = ((3 * size <= room) | (size + 2 * escapes <= room)) & ~F.col(column).rlike(unusable)
+        fits = (3 * size <= room) | (size + 2 * escapes <= room)
         digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(column, 256))
-        return F.when(usable, F.col(column)).otherwise(digest)
+        return F.when(fits & ~F.col(column).rlike(unusable), F.col(column)).otherwise(digest)
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows, partitioned as they are, to a draft that readers do not see."""

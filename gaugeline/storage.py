@@ -72,7 +72,7 @@ class Storage:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Of racing callers exactly one succeeds."""
+        """Create a file that appears whole or not at all. Of racing callers, one succeeds."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:

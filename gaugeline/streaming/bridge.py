@@ -36,7 +36,8 @@ def start_topic_bridge(
         texts = F.array(*(note.cast("string") for note in notes.values()))
         noted = records.withColumn("notes", F.map_from_arrays(F.lit(list(notes)), texts))
         for target in sorted(set(pairs.values())):
-            sent = noted.where(F.col("topic").isin([name for name in pairs if pairs[name] == target]))
+            sources = [name for name in pairs if pairs[name] == target]
+            sent = noted.where(F.col("topic").isin(sources))
             open_topic(topics.replace("{topic}", target)).publish(messages_of_records(sent), batch)
         run.echo(messages_of_records(noted))
 

@@ -26,7 +26,8 @@ def start_catch_up(
     """
     spark = messages.sparkSession
     rows, stored = keyed_metrics(messages, "poll_no"), metrics_table(spark, table)
-    outcomes = PartitionedTable.create(spark, log, _outcomes(rows, stored.read()).dtypes, ["action"])
+    columns = _outcomes(rows, stored.read()).dtypes
+    outcomes = PartitionedTable.create(spark, log, columns, ["action"])
     stored.expose(name)
 
     def write(arrived: DataFrame, batch: Batch) -> None:

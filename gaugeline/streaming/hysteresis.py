@@ -98,7 +98,8 @@ def _open_before(stored: DataFrame, alerts: DataFrame) -> DataFrame:
     The first stored minute from the change on knows that alert; without one, it is still open.
     """
     known = stored.unionByName(alerts.where(F.isnull("closed_at")), allowMissingColumns=True)
-    first = earliest_per_key(known, ["hostname"], F.struct(F.isnull("minute_start"), "minute_start"))
+    minutes_first = F.struct(F.isnull("minute_start"), "minute_start")
+    first = earliest_per_key(known, ["hostname"], minutes_first)
     return first.dropna(subset="opened_at").selectExpr(
         "opened_at AS minute_start",
         "hostname",

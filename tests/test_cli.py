@@ -145,7 +145,8 @@ def test_lake_with_a_console_copy_can_be_read_without_the_library(rig, command,
     for hostname in ("a/b", "c"):
         rig.publish([metric(hostname, at(), writes=7)])
         command("stream metrics-lake --source @input --lake @lake --console")
-    assert (rig.folder / "lake/hostname=c/month=202403").is_dir() and "a/b" in capsys.readouterr().out
+    assert (rig.folder / "lake/hostname=c/month=202403").is_dir()
+    assert "a/b" in capsys.readouterr().out
     assert_rows(rig.spark.read.parquet(rig.path("lake")).select("hostname"), [("a/b",), ("c",)])
     command("maintain lake-usage --lake @lake --output @usage")
     assert_rows(rig.spark.read.parquet(rig.path("usage")).select("bytes_written"), [(70.0,)] * 2)
@@ -171,10 +172,11 @@ def test_caught_up_table_is_queried_by_its_name(rig, command):
 
 
 def test_bridge_numbers_only_the_batches_that_it_relays(rig, command):
+    job = """stream topic-bridge --source @broker --topics @{topic} --pairs '{"new":"old"}'"""
     for offset, topic in enumerate(["new", "other", "new"]):
         record = frame(rig.spark, "topic string, offset bigint", [(topic, offset)])
         record.write.parquet(rig.path(f"broker/{offset}"))
-        command("""stream topic-bridge --source @broker --topics @{topic} --pairs '{"new":"old"}'""")
+        command(job)
     relayed = with_origin(FolderTopic(rig.path("old")).read(rig.spark, notes=True))
     assert_rows(relayed.select("source_offset", "batch_no"), [(0, 1), (2, 2)])
 

@@ -151,7 +151,7 @@ def stored_and_offered(spark):
     return frame(spark, schema, stored), frame(spark, schema, offered)
 
 
-def test_kudu_gets_each_keys_newest_change_unless_it_is_stale(stored_and_offered, saved, monkeypatch):
+def test_kudu_gets_each_keys_newest_change_unless_stale(stored_and_offered, saved, monkeypatch):
     stored, rows = stored_and_offered
     monkeypatch.setattr(KuduTable, "read", lambda table, spark: stored)
     sink = open_upsert_sink("kudu://m1,m2/alerts", rows, ["key"], ["position"])

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,11 +123,11 @@ def test_a_text_is_well_formed_exactly_if_it_is_one_json_object(spark):
     # A made-up record, corrupted on purpose in every place.
     whole = '{"a":"x","o":{"n":1,"u":[true,{"v":null}]},"p":[2],"z":{"y":"w"}}'
     noise = ["", *"{}[],:\"'x1 \\", '],"x":[1', '}],"closed":true} ']
-    places = range(len(whole) + 1)
-    texts = {whole[:at] + new + whole[at + cut :] for at in places for new in noise for cut in (0, 1)}
+    edits = product(range(len(whole) + 1), noise, (0, 1))
+    texts = {whole[:place] + new + whole[place + cut :] for place, new, cut in edits}
     layout = RecordLayout({"a": ("a",), "n": ("o", "n"), "q": ("p", "q")})
     parsed = layout.flatten(frame(spark, "payload string", zip(texts)))
-    assert_rows(parsed.select("payload", "well_formed"), [(text, is_object(text)) for text in texts])
+    assert_rows(parsed["payload", "well_formed"], [(text, is_object(text)) for text in texts])
 
 
 def test_distinct_sketch_counts_empty_text_but_not_null(spark):

@@ -78,7 +78,8 @@ def test_awkward_names_keep_their_own_folder_and_survive_compaction(rig):
         table.append(rows)
     assert compact(table) == 2 * len(NAMES)
     assert_rows(table.read(), [(name or None, 1) for name in NAMES] * 2)
-    assert (rig.folder / "t/name=監視🙂").is_dir() and (rig.folder / "t/name=a%2Fb%3Ac%3Dd").is_dir()
+    assert (rig.folder / "t/name=監視🙂").is_dir()
+    assert (rig.folder / "t/name=a%2Fb%3Ac%3Dd").is_dir()
 
 
 def test_lake_is_a_plain_tree_by_host_and_month(rig, lake, flat):
@@ -134,7 +135,8 @@ def test_files_of_an_earlier_run_are_set_aside_and_not_deleted(rig, lake, monkey
 
 
 @pytest.mark.parametrize(
-    ("task", "step"), [*(("compaction", n) for n in (1, 2, 4, 5, 6)), *(("rollup", n) for n in (1, 2, 3, 4))]
+    ("task", "step"),
+    [*(("compaction", n) for n in (1, 2, 4, 5, 6)), *(("rollup", n) for n in (1, 2, 3, 4))],
 )
 def test_exchange_that_was_stopped_loses_and_doubles_nothing(rig, lake, monkeypatch, task, step):
     stop_at(monkeypatch, step)

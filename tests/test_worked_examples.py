@@ -35,8 +35,8 @@ def test_storm_needs_three_hosts_and_a_quarter_of_all(run):
 
 
 def test_outlier_is_measured_from_the_mean_of_the_middle_hosts(run):
-    log = [metric(host, at(), cpu=load) for host, load in zip("abcd", (10, 12, 14, 90), strict=True)]
-    too_few = [metric(host, at(5), cpu=load) for host, load in zip("abc", (1, 1, 99), strict=True)]
+    log = [metric(host, at(), cpu=load) for host, load in dict(a=10, b=12, c=14, d=90).items()]
+    too_few = [metric(host, at(5), cpu=load) for host, load in dict(a=1, b=1, c=99).items()]
     wanted = [(at(), "d", 90.0, 13.0, 2.0, 77 / (2 * 1.4826))]
     assert_rows(run("fleet_outlier_hosts", metric_messages=log + too_few), wanted)
 
@@ -81,7 +81,8 @@ def test_guessing_needs_five_refusals_within_ten_minutes_and_since_the_last_succ
         return refused + [request(host, time, "/login", 204) for time in successes]
 
     log = attempts("quick", at(10), at(10)) + attempts("slow", at(10, 1))
-    assert_rows(run("login_guessing", access_messages=log), [(6, "quick", "/login", at(10), 5, at())])
+    wanted = [(6, "quick", "/login", at(10), 5, at())]
+    assert_rows(run("login_guessing", access_messages=log), wanted)
 
 
 def test_backtest_counts_an_episode_for_each_run_of_alerts(run):
@@ -130,7 +131,7 @@ def test_burst_is_found_across_a_minute_boundary_but_not_over_sixty_seconds(run)
 
 
 def test_undelivered_records_are_counted_by_reason(run):
-    tagged = [("typo", "{}"), ("typo", "{}"), ("sensor.data", "{}"), ("sample", "{"), ("sample", "{}")]
+    tagged = [("typo", "{}")] * 2 + [("sensor.data", "{}"), ("sample", "{"), ("sample", "{}")]
     records = [(n, tag, at(n), payload) for n, (tag, payload) in enumerate(tagged)]
     wanted = [
         ("typo", "unmatched", 2, at(0), at(1), 1),
@@ -149,7 +150,8 @@ def test_collected_metrics_alert_at_the_time_they_were_emitted(run):
 
 def test_reports_are_due_through_hours_of_silence(run):
     times = [at(-125), *[at(-120)] * 3, at(-120, 10), "2000/01/01 00:00:00"]
-    found = run("host_reporting_completeness", metric_messages=[metric("a", time) for time in times])
+    log = [metric("a", time) for time in times]
+    found = run("host_reporting_completeness", metric_messages=log)
     counts = {-180: (30, 1, 0), -120: (360, 2, 1), -60: (360, 0, 0), 0: (1, 1, 0)}
     assert_rows(found, [("a", at(start), *n, n[1] / n[0]) for start, n in counts.items()])
 
