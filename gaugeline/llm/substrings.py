@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 from gaugeline.llm.arrays import SPACED_WORDS, Tokens, gram_hashes, slices
 from gaugeline.llm.corpus import IDENTITY, identity, parts_for, texts
 from gaugeline.llm.suffix_automaton import SuffixAutomaton
-from gaugeline.session import materialize
+from gaugeline.session import materialize, release
+from gaugeline.streaming.settings import session_settings
+
+# Every step is stored in the shared folder, after which nothing needs its shuffle files.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _POSITION = [*IDENTITY, "start"]
 _PASSAGES = "place long, version long, start long, anchor long, text binary"
@@ -59,10 +63,11 @@ def remove_repeats(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     corpus = texts(documents, *identity())
-    passages = _sharded(_shared_passages(corpus, min_words), min_words, sharding)
-    spans = _repeated_spans(passages, min_words, sharding)
-    listed = spans.groupBy(*IDENTITY).agg(F.collect_list(F.array("start", "end")).alias("spans"))
-    return corpus.join(materialize(listed), IDENTITY, "left").mapInArrow(_cut_spans, _RESULT)
+    with session_settings(documents.sparkSession, _RELEASE_SHUFFLES):
+        passages = _shared_passages(corpus, min_words)
+        spans = _repeated_spans(_sharded(passages, min_words, sharding), min_words, sharding)
+    release(passages)
+    return corpus.join(spans, IDENTITY, "left").mapInArrow(_cut_spans, _RESULT)
 
 
 def _passages(words: Tokens, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,8 +119,9 @@ def _shared_passages(corpus: DataFrame, min_words: int) -> DataFrame:
             )
 
     corpus = corpus.select(*IDENTITY, "text", F.coalesce("doc_id", "version").alias("holder"))
-    uses = corpus.select("holder", "text").mapInArrow(list_anchors, "holder long, anchor long")
-    wanted = _shared_anchors(materialize(uses))
+    uses = materialize(corpus["holder", "text"].mapInArrow(list_anchors, "holder long, anchor long"))
+    wanted = _shared_anchors(uses)
+    release(uses)
     return materialize(corpus.join(wanted, "holder").mapInArrow(cut_passages, _PASSAGES))
 
 
@@ -157,7 +163,7 @@ def _sharded(passages: DataFrame, min_words: int, sharding: Sharding) -> DataFra
 
 
 def _repeated_spans(passages: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
-    """Stream every passage through its shard's automaton.
+    """Stream every passage through its shard's automaton, and store each document's ``spans``.
 
     A reference shard holds each distinct passage once, at its first position. Many copies make
     only the stream long; it is then dealt to several lanes, which all get the shard.
@@ -187,16 +193,18 @@ def _repeated_spans(passages: DataFrame, min_words: int, sharding: Sharding) ->
     busy = materialize(passages.groupBy("shard").agg(needed).where("lanes > 1"))
     lanes = F.coalesce("lanes", F.lit(1))
 
-    firsts = passages.groupBy("shard", "text").agg(F.min(F.struct(*_POSITION)).alias("first"))
+    first = F.min(F.struct(*_POSITION)).alias("first")
+    firsts = materialize(passages.groupBy("shard", "text").agg(first))
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
     reference = firsts.join(busy, "shard", "left").select("shard", every_lane, "first.*", "text")
     own_lane = F.pmod(F.xxhash64(*_POSITION), lanes)
     stream = passages.join(busy, "shard", "left").withColumn("lane", own_lane).drop("lanes")
 
-    # The two sides of a cogroup must not share columns; renaming gives one side its own.
-    stream = stream.toDF(*stream.columns)
     paired = reference.groupBy("shard", "lane").cogroup(stream.groupBy("shard", "lane"))
-    return paired.applyInArrow(match, _SPANS)
+    listed = F.collect_list(F.array("start", "end")).alias("spans")
+    spans = materialize(paired.applyInArrow(match, _SPANS).groupBy(*IDENTITY).agg(listed))
+    release(firsts)
+    return spans
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
