@@ -125,16 +125,22 @@ def _shared_passages(corpus: DataFrame, min_words: int) -> DataFrame:
     return materialize(corpus.join(wanted, "holder").mapInArrow(cut_passages, _PASSAGES))
 
 
-def _shared_anchors(uses: DataFrame, uses_per_lane: int = 10_000) -> DataFrame:
-    """Store for each ``holder`` those of its ``anchors`` that are used more than once."""
-    counts = uses.groupBy("anchor").count().where("count > 1")
-    shared = materialize(counts.select("anchor", F.ceil(F.col("count") / uses_per_lane).alias("lanes")))
-    frequent = materialize(shared.where("lanes > 1"))
-    # A frequent anchor is known to be shared, and need not be looked up in the one task of its key.
-    marked = uses.join(frequent, "anchor", "left")
-    others = marked.where("lanes IS NULL").join(shared.select("anchor"), "anchor", "left_semi")
-    found = marked.where("lanes IS NOT NULL").unionByName(others)
-    return materialize(found.groupBy("holder").agg(F.collect_set("anchor").alias("anchors")))
+def _shared_anchors(uses: DataFrame) -> DataFrame:
+    """Store for each ``holder`` at least those of its ``anchors`` that are used more than once.
+
+    Sorting puts equal anchors side by side, and with the holder in the key it spreads a frequent
+    one over many tasks. A use at the edge of a batch is kept, as its equal may lie in the next.
+    """
+
+    def beside_an_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            anchors = batch["anchor"].to_numpy()
+            equal = np.concatenate([[True], anchors[1:] == anchors[:-1], [True]])
+            yield batch.filter(equal[:-1] | equal[1:])
+
+    in_order = uses.repartitionByRange("anchor", "holder").sortWithinPartitions("anchor")
+    shared = in_order.mapInArrow(beside_an_equal, uses.schema)
+    return materialize(shared.groupBy("holder").agg(F.collect_set("anchor").alias("anchors")))
 
 
 def _sharded(passages: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
