@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import SPACED_WORDS, Tokens, gram_hashes, slices
 from gaugeline.llm.corpus import IDENTITY, identity, parts_for, texts
 from gaugeline.llm.suffix_automaton import SuffixAutomaton
+from gaugeline.operators.groups import named
 from gaugeline.session import materialize, release
 from gaugeline.streaming.settings import session_settings
 
@@ -28,6 +29,7 @@ from gaugeline.streaming.settings import session_settings
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _POSITION = [*IDENTITY, "start"]
+_USES = "holder long, anchor long"
 _PASSAGES = "place long, version long, start long, anchor long, text binary"
 _SPANS = "place long, version long, start long, end long"
 _RESULT = (
@@ -87,7 +89,8 @@ def _passages(words: Tokens, min_words: int) -> tuple[np.ndarray, np.ndarray, np
     goes_on = np.zeros(len(anchors) + 1, bool)
     goes_on[1:-1] = is_window[:-1] & is_window[1:] & (anchors[:-1] == anchors[1:])
     goes_on[1:] &= anchors != grams[: len(anchors)]
-    first, last = np.flatnonzero(is_window & ~goes_on[:-1]), np.flatnonzero(is_window & ~goes_on[1:])
+    first = np.flatnonzero(is_window & ~goes_on[:-1])
+    last = np.flatnonzero(is_window & ~goes_on[1:])
     return anchors[first], first, last + min_words - 1
 
 
@@ -118,8 +121,9 @@ def _shared_passages(corpus: DataFrame, min_words: int) -> DataFrame:
                 }
             )
 
+    # One number says whose an anchor is. Rows that share it merely look for each other's anchors.
     corpus = corpus.select(*IDENTITY, "text", F.coalesce("doc_id", "version").alias("holder"))
-    uses = materialize(corpus["holder", "text"].mapInArrow(list_anchors, "holder long, anchor long"))
+    uses = materialize(corpus.select("holder", "text").mapInArrow(list_anchors, _USES))
     wanted = _shared_anchors(uses)
     release(uses)
     return materialize(corpus.join(wanted, "holder").mapInArrow(cut_passages, _PASSAGES))
@@ -154,9 +158,10 @@ def _sharded(passages: DataFrame, min_words: int, sharding: Sharding) -> DataFra
 
     words, start = F.col("words"), F.col("start")
 
-    def window(skipped):
+    def window(skipped: Column) -> Column:
         text = F.array_join(F.slice(words, skipped + 1, min_words), " ").cast("binary")
-        return F.struct((start + skipped).alias("start"), F.xxhash64(text).alias("anchor"), text.alias("text"))
+        fields = {"start": start + skipped, "anchor": F.xxhash64(text), "text": text}
+        return F.struct(*named(fields))
 
     split = F.when(F.isnotnull("variety"), F.split(F.col("text").cast("string"), r"[ \t-\r]+"))
     windows = F.transform(F.sequence(F.lit(0), F.array_size(words) - min_words), window)
@@ -176,24 +181,7 @@ def _repeated_spans(passages: DataFrame, min_words: int, sharding: Sharding) ->
     """
 
     def match(reference: pa.Table, stream: pa.Table) -> pa.Table:
-        known, streamed = (
-            list(zip(*(side[name].to_numpy().tolist() for name in (*_POSITION, "text")), strict=True))
-            for side in (reference, stream)
-        )
-        in_order = sorted({passage[:2] for passage in known + streamed})
-        origin = {document: number << 32 for number, document in enumerate(in_order)}
-        automaton = SuffixAutomaton(
-            (origin[place, version] + start, text.split())
-            for place, version, start, text in sorted(known)
-        )
-        spans = [
-            (place, version, start + low, start + high)
-            for place, version, start, text in streamed
-            for low, high in automaton.repeated_spans(
-                origin[place, version] + start, text.split(), min_words
-            )
-        ]
-        return pa.table(list(np.array(spans, np.int64).reshape(-1, 4).T), [*_POSITION, "end"])
+        return _match_shard(_as_tuples(reference), _as_tuples(stream), min_words)
 
     needed = F.ceil(F.count("*") / sharding.streamed_passages).alias("lanes")
     busy = materialize(passages.groupBy("shard").agg(needed).where("lanes > 1"))
@@ -213,6 +201,24 @@ def _repeated_spans(passages: DataFrame, min_words: int, sharding: Sharding) ->
     return spans
 
 
+def _as_tuples(passages: pa.Table) -> list[tuple]:
+    columns = (passages[name].to_numpy().tolist() for name in (*_POSITION, "text"))
+    return list(zip(*columns, strict=True))
+
+
+def _match_shard(reference: list[tuple], stream: list[tuple], min_words: int) -> pa.Table:
+    in_order = sorted({passage[:2] for passage in reference + stream})
+    origin = {document: number << 32 for number, document in enumerate(in_order)}
+    firsts = {text: origin[place, version] + start for place, version, start, text in reference}
+    automaton = SuffixAutomaton(sorted((first, text.split()) for text, first in firsts.items()))
+
+    spans = []
+    for place, version, start, text in stream:
+        found = automaton.repeated_spans(origin[place, version] + start, text.split(), min_words)
+        spans += [(place, version, start + low, start + high) for low, high in found]
+    return pa.table(list(np.array(spans, np.int64).reshape(-1, 4).T), [*_POSITION, "end"])
+
+
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_type = pa.struct({"start": pa.int64(), "end": pa.int64()})
     for batch in slices(batches):
