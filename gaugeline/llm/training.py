@@ -17,6 +17,7 @@ MAX_TRAINING_ROWS = 20_000
 _SHARDS = 6
 _ROUNDS = 3
 _MINI_BATCH = 8
+_STATE_PARTS = 64
 # A smaller sample is shown several times in a round, so that it gets as many updates.
 _LEAST_EXAMPLES_PER_ROUND = 6_000
 
@@ -121,9 +122,16 @@ def _mixed_state(
         learner = Ftrl(settings, start.value.copy())
         for mini_batch in slices(batches, max_rows=_MINI_BATCH):
             learn(learner, mini_batch)
-        yield pa.record_batch({"state": [learner.state.tobytes()]})
+        for part, values in enumerate(np.array_split(learner.state.ravel(), _STATE_PARTS)):
+            yield pa.record_batch({"part": [part], "state": [values.tobytes()]})
 
-    learnt = shards.mapInArrow(train, "state binary").collect()
+    def average(copies: pa.Table) -> pa.Table:
+        # Adding in a fixed order gives the same rounding on every run.
+        values = [np.frombuffer(each, np.float32) for each in sorted(copies["state"].to_pylist())]
+        return pa.table({"part": copies["part"][:1], "state": [np.mean(values, axis=0).tobytes()]})
+
+    learnt = shards.mapInArrow(train, "part long, state binary")
+    mixed = learnt.groupBy("part").applyInArrow(average, learnt.schema).collect()
     start.destroy()
-    total = sum(np.frombuffer(row.state, np.float32) for row in learnt)
-    return total.reshape(state.shape) / len(learnt)
+    parts = [np.frombuffer(row.state, np.float32) for row in sorted(mixed)]
+    return np.concatenate(parts).reshape(state.shape)
