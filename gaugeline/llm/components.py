@@ -21,22 +21,22 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     The ``source`` and ``target`` links are dealt evenly to tasks, whatever the degrees. Each task
     unites what its own links connect, and a node merges into the first node, in a fresh
     pseudo-random order, that any task connected it to. That shrinks the graph by a constant factor
-    at least, and repeats until one task has seen all links that are left. Every round is stored.
+    at least, and repeats until one task has seen all links that are left. Every step is stored.
     """
     lower, upper = F.least("source", "target"), F.greatest("source", "target")
-    rounds = []
+    steps = []
     for seed in count():
         proper = links.where(lower != upper).select(lower.alias("source"), upper.alias("target"))
         links, size = materialize_and_measure(proper.distinct(), F.count("*"))
         tasks = parts_for(size, links_per_task)
-        rounds.append(materialize(_merges(links, tasks, seed)))
+        steps.append(materialize(_merges(links, tasks, seed)))
         if tasks == 1:
             break
-        half_renamed = materialize(_rename(links, "source", rounds[-1], "target"))
-        links = _rename(half_renamed, "target", rounds[-1], "source")
+        half_renamed = materialize(_rename(links, "source", steps[-1], "target"))
+        links = _rename(half_renamed, "target", steps[-1], "source")
 
-    labels = rounds.pop()
-    for earlier in reversed(rounds):
+    labels = steps.pop()
+    for earlier in reversed(steps):
         labels = materialize(_rename(earlier, "component", labels, "node"))
     return labels
 

@@ -1,6 +1,6 @@
 """Turning labels of documents into labels of tokens.
 
-Reviewers mark whole documents, but a tagger learns from tokens. A *cue* is a word, or the start of
+People mark whole documents, but a tagger learns from tokens. A *cue* is a word, or the start of
 one, that occurs in marked documents far more often than chance explains. In a marked document the
 words with a cue are taken to be the reason for the mark.
 """

@@ -15,11 +15,11 @@ from gaugeline.session import materialize
 MAX_TRAINING_ROWS = 20_000
 
 _SHARDS = 6
-_ROUNDS = 3
+_EPOCHS = 3
 _MINI_BATCH = 8
 _STATE_PARTS = 64
-# A smaller sample is shown several times in a round, so that it gets as many updates.
-_LEAST_EXAMPLES_PER_ROUND = 6_000
+# A smaller sample is shown several times in an epoch, so that it gets as many updates.
+_LEAST_EXAMPLES_PER_EPOCH = 6_000
 
 
 def is_held_out() -> Column:
@@ -95,15 +95,15 @@ def fit_weights(
 ) -> np.ndarray:
     """Fit weights by iterative parameter mixing (McDonald et al., 2010); zeros without examples.
 
-    In each round a fixed number of tasks call ``learn`` on the mini-batches of their share of the
+    In each epoch a fixed number of tasks call ``learn`` on the mini-batches of their share of the
     sample, and their states are averaged. Shares and order come from hashes, so a task that runs
     again learns the same.
     """
     state = np.zeros((2, dimensions), np.float32)
     if size := sample.count():
-        showings = F.sequence(F.lit(1), F.lit(parts_for(_LEAST_EXAMPLES_PER_ROUND, size)))
+        showings = F.sequence(F.lit(1), F.lit(parts_for(_LEAST_EXAMPLES_PER_EPOCH, size)))
         examples = sample.select("doc_id", "text", "label", F.explode(showings).alias("showing"))
-        for number in range(_ROUNDS):
+        for number in range(_EPOCHS):
             turn = F.xxhash64("doc_id", "showing", F.lit(number))
             dealt = examples.repartitionById(_SHARDS, F.pmod(turn, F.lit(_SHARDS)).cast("int"))
             state = _mixed_state(dealt.sortWithinPartitions(turn), settings, state, learn)
