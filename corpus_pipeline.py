@@ -14,7 +14,7 @@ from gaugeline.llm.plans import training_labels
 from gaugeline.llm.secrets import redact_secrets
 from gaugeline.llm.simhash import drop_near_duplicates
 from gaugeline.llm.toxicity import drop_toxic, fit_toxicity
-from gaugeline.session import materialize
+from gaugeline.session import materialize, release
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = source = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if previous is not source:
+            release(previous)
     return docs
