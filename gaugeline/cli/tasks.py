@@ -50,9 +50,15 @@ def lake_usage(spark: SparkSession, *, lake: str, output: str | None = None) ->
     deliver(monthly_usage(read_lake_files(spark, lake)), output)
 
 
-def read_lake(spark: SparkSession, *, lake: str, output: str | None = None) -> None:
-    """Show the rows of a partitioned table, or copy them to a Parquet folder."""
-    deliver(PartitionedTable(spark, lake).read(), output)
+def read_lake(
+    spark: SparkSession, *, lake: str, folder: str | None = None, output: str | None = None
+) -> None:
+    """Show the rows of a partitioned table, or copy them to a Parquet folder.
+
+    With a ``folder`` such as hostname=db-1, nothing else is listed or read.
+    """
+    table = PartitionedTable(spark, lake)
+    deliver(table.read([f"{table.path}/{folder}"] if folder else None), output)
 
 
 def merge_topic(spark: SparkSession, *, table: str, source: str) -> None:

@@ -137,7 +137,7 @@ def test_lake_is_compacted_backfilled_and_rolled_up(rig, command, capsys):
     command("maintain backfill-lake --lake @lake --table @table")
     command("maintain roll-up-lake --lake @lake --before-month 202403")
     assert capsys.readouterr().out == "rewrote 2 rows\nadded 1 rows\nrolled up 2 samples\n"
-    command("maintain read-lake --lake @lake --output @copy")
+    command("maintain read-lake --lake @lake --folder hostname=a --output @copy")
     assert_rows(rig.spark.read.parquet(rig.path("copy")).select("ts"), [(str(at(0)),)])
 
 
