@@ -40,11 +40,14 @@ _TAGGING = (
 class ToxicityModel(NamedTuple):
     """The field's weights, and the logistic curve that turns its marginals into a score.
 
-    ``calibration`` multiplies 1, ``log(1 + expected toxic words)`` and ``log(1 + words)``.
+    The log-odds are ``base + slope * log(1 + excess)``, where the excess is the expected number of
+    toxic words beyond the ``clean_rate`` per word that clean texts have by chance.
     """
 
     weights: np.ndarray
-    calibration: tuple[float, float, float]
+    base: float = _PRIOR_LOG_ODDS
+    slope: float = 0.0
+    clean_rate: float = 0.0
 
 
 def fit_toxicity(
@@ -62,7 +65,7 @@ def fit_toxicity(
     sample = without_near_copies(labelled_sample(documents, labels, label, max_rows))
     cues = find_cues(sample)
     if not len(cues):
-        return ToxicityModel(np.zeros(_TRANSITION + 1, np.float32), (_PRIOR_LOG_ODDS, 0.0, 0.0))
+        return ToxicityModel(np.zeros(_TRANSITION + 1, np.float32))
 
     def learn(learner: Ftrl, batch: pa.RecordBatch) -> None:
         words, traits = word_traits(batch["text"])
@@ -76,8 +79,7 @@ def fit_toxicity(
         gradient = np.bincount(index.ravel(), np.tile(errors, len(traits)))
         learner.update(features, np.append(gradient, [errors.sum(), pair_errors.sum()]))
 
-    weights = fit_weights(sample, _TRANSITION + 1, _FTRL, learn)
-    return ToxicityModel(weights, _calibrate(sample, weights))
+    return _calibrated(sample, fit_weights(sample, _TRANSITION + 1, _FTRL, learn))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,9 +103,9 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _score(tagging: Column, model: ToxicityModel) -> Column:
-    base, per_toxic, per_word = model.calibration
-    toxic, words = F.log1p(tagging["toxic_words"]), F.log1p(tagging["n_words"])
-    log_odds = base + per_toxic * toxic + per_word * words
+    words = tagging["n_words"]
+    excess = F.greatest(tagging["toxic_words"] - model.clean_rate * words, F.lit(0.0))
+    log_odds = model.base + model.slope * F.log1p(excess)
     return F.when(words > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
 
@@ -154,16 +156,18 @@ def _spans(words: Tokens, tagged: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
 
-def _calibrate(sample: DataFrame, weights: np.ndarray) -> tuple[float, float, float]:
+def _calibrated(sample: DataFrame, weights: np.ndarray) -> ToxicityModel:
     """Fit the document score by Newton's method, on three numbers per sampled document."""
     tagging = _tagging(sample.sparkSession, weights)
     summary = sample.select("label", tagging["toxic_words"], tagging["n_words"])
     labels, toxic, words = np.array(sorted(summary.collect()), np.float64).T
-    inputs = np.stack([np.ones(len(labels)), np.log1p(toxic), np.log1p(words)], axis=1)
+    clean_rate = float(toxic[labels == 0].sum() / max(words[labels == 0].sum(), 1))
+    excess = np.maximum(toxic - clean_rate * words, 0)
+    inputs = np.stack([np.ones(len(labels)), np.log1p(excess)], axis=1)
 
-    ridge, fitted = _CALIBRATION_RIDGE * np.eye(3), np.zeros(3)
+    ridge, fitted = _CALIBRATION_RIDGE * np.eye(2), np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(inputs @ fitted)
         curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + ridge
         fitted -= np.linalg.solve(curvature, inputs.T @ (predicted - labels) + ridge @ fitted)
-    return tuple(fitted.tolist())
+    return ToxicityModel(weights, *fitted.tolist(), clean_rate)
