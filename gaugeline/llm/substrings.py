@@ -212,10 +212,13 @@ def _match_shard(reference: list[tuple], stream: list[tuple], min_words: int) ->
     firsts = {text: origin[place, version] + start for place, version, start, text in reference}
     automaton = SuffixAutomaton(sorted((first, text.split()) for text, first in firsts.items()))
 
-    spans = []
+    # All later copies of a passage have the same matching statistics, so one is streamed for all.
+    spans, found = [], {}
     for place, version, start, text in stream:
-        found = automaton.repeated_spans(origin[place, version] + start, text.split(), min_words)
-        spans += [(place, version, start + low, start + high) for low, high in found]
+        position = origin[place, version] + start
+        if (case := (text, position == firsts[text])) not in found:
+            found[case] = list(automaton.repeated_spans(position, text.split(), min_words))
+        spans += [(place, version, start + low, start + high) for low, high in found[case]]
     return pa.table(list(np.array(spans, np.int64).reshape(-1, 4).T), [*_POSITION, "end"])
 
 
