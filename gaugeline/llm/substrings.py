@@ -46,7 +46,7 @@ class Sharding:
     """
 
     reference_passages: int = 4_000
-    streamed_passages: int = 40_000
+    streamed_passages: int = 6_000
 
 
 def remove_repeats(
