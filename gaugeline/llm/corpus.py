@@ -1,8 +1,12 @@
 """The corpus tables, and how the operators tell one document from another."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.streaming.settings import session_settings
+
 IDENTITY = ["place", "version"]
 """Orders documents by id, a null id last, and rows that share an id by a hash of their text.
 
@@ -39,6 +43,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark drop a step's shuffle files as soon as its result has been stored."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {setting: "true"})
+
+
 def parts_for(size: int, per_part: int) -> int:
     """Return into how many parts of at most ``per_part`` something is cut; at least one."""
     return max(1, -(-size // per_part))

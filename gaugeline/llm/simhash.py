@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gaugeline.llm.components import components
-from gaugeline.llm.corpus import IDENTITY, identity, parts_for, texts, whole_row
+from gaugeline.llm.corpus import IDENTITY, freeing_shuffles, identity, parts_for, texts, whole_row
 from gaugeline.operators.groups import join_spread, top_per_group, with_group_totals
 from gaugeline.session import materialize
 
 _BITS = 64
 _SEED = 42
 _LARGEST_RADIUS = 5
-_VARIANTS_PER_TASK = 2_500_000
+_VARIANTS_PER_TASK = 1_250_000
 _HASHES_AT_ONCE = 1 << 15
 
 
@@ -87,7 +87,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     half, odd = divmod(max_distance, 2)
     ball = sum(comb(_BITS, bits) for bits in range(half + 1)) + odd * comb(_BITS // 2, half + 1)
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, parts_for(fingerprints.count() * ball, _VARIANTS_PER_TASK))
+    tasks = max(cores, parts_for(fingerprints.count() * ball // 2, _VARIANTS_PER_TASK))
 
     fingerprint, flips, variant = F.col("fingerprint"), F.col("flips"), F.col("variant")
     # Of an odd number of differing bits, most are set in one of the two fingerprints. That one
@@ -102,11 +102,16 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
     meeting = Window.partitionBy(variant).orderBy(F.bit_count(flips), flips)
     nearest = F.first(flips).over(meeting.rowsBetween(Window.unboundedPreceding, 0))
-    collisions = variants.repartition(tasks, variant).select(
-        variant.bitwiseXOR(nearest).alias("source"), variant.bitwiseXOR(flips).alias("target")
-    )
+    ends = variant.bitwiseXOR(nearest).alias("source"), variant.bitwiseXOR(flips).alias("target")
     distance = F.bit_count(F.col("source").bitwiseXOR(F.col("target")))
-    return collisions.where(distance.between(1, max_distance))
+
+    def links_at(parity: int) -> DataFrame:
+        gathered = variants.where(F.bit_count(variant) % 2 == parity).repartition(tasks, variant)
+        return materialize(gathered.select(*ends).where(distance.between(1, max_distance)))
+
+    # The variants are the bulk of the job. Taking them in two halves halves the disk they need.
+    with freeing_shuffles(fingerprints.sparkSession):
+        return links_at(0).union(links_at(1))
 
 
 def _flip_masks(most_bits: int) -> Column:
