@@ -19,14 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import SPACED_WORDS, Tokens, gram_hashes, slices
-from gaugeline.llm.corpus import IDENTITY, identity, parts_for, texts
+from gaugeline.llm.corpus import IDENTITY, freeing_shuffles, identity, parts_for, texts
 from gaugeline.llm.suffix_automaton import SuffixAutomaton
 from gaugeline.operators.groups import named
 from gaugeline.session import materialize, release
-from gaugeline.streaming.settings import session_settings
-
-# Every step is stored in the shared folder, after which nothing needs its shuffle files.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _POSITION = [*IDENTITY, "start"]
 _USES = "holder long, anchor long"
@@ -65,7 +61,7 @@ def remove_repeats(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     corpus = texts(documents, *identity())
-    with session_settings(documents.sparkSession, _RELEASE_SHUFFLES):
+    with freeing_shuffles(documents.sparkSession):
         passages = _shared_passages(corpus, min_words)
         spans = _repeated_spans(_sharded(passages, min_words, sharding), min_words, sharding)
     release(passages)
