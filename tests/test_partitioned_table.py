@@ -113,6 +113,15 @@ def test_append_that_was_stopped_is_completed_by_its_replay(rig, lake, flat, mon
     assert rig.spark.read.parquet(rig.path("lake")).count() == 7
 
 
+def test_table_works_on_a_file_system_that_only_hadoop_reaches(rig, flat):
+    hadoop = rig.spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.remote.link./data", rig.folder.as_uri())
+    lake = metrics_lake(rig.spark, "viewfs://remote/data/lake")
+    for number in (0, 1, 1):
+        lake.append(lake_rows(flat(metric("a", at()))), Batch("stream", number))
+    assert (compact(lake), lake.read().count(), len(data_files(rig))) == (2, 2, 1)
+
+
 def test_new_lake_needs_no_maintenance(rig):
     lake = metrics_lake(rig.spark, rig.path("lake"))
     assert (compact(lake), roll_up(lake, "202403")) == (0, 0)
