@@ -6,6 +6,7 @@ values are shuffled or stored.
 """
 
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -70,6 +71,9 @@ _KINDS = (*BASE_KINDS, *FURTHER_KINDS)
 _PLACEHOLDER = "(?i)example|sample|dummy|change_?me|placeholder|your[_-]|xxxx|12345678"
 _LEAST_DISTINCT_CHARACTERS = 6
 
+# Gives a text's length in the unit of the offsets: code points or bytes.
+_Measure = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Ownership:
@@ -97,7 +101,7 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     span = F.struct(name, "start", "end", "verdict", "n_repositories", "n_owners", "digest")
     in_order = F.array_sort(F.collect_list(F.struct("start", kind, span.alias("span"))))
     found = (
-        _judged_candidates(documents, ownership)
+        _judged_candidates(documents, ownership, F.length)
         .where(is_base | (F.col("verdict") == "live"))
         .withColumn("reached", _furthest_earlier_end())
         .where(is_base | (end > F.col("reached")))
@@ -114,10 +118,11 @@ def redact_secrets(
     """Replace the live secrets of :func:`find_secrets` by ``marker``, once where spans overlap.
 
     All rows and columns stay. Only ``text`` changes, and with it ``n_chars`` if there is such a
-    column; a null text stays null.
+    column; a null text stays null. A text is copied once, however many secrets it holds.
     """
+    # Cuts are in bytes, since Spark finds a code point only by walking from the start of the text.
     cuts = (
-        _judged_candidates(documents, ownership)
+        _judged_candidates(documents, ownership, F.octet_length)
         .where(F.col("verdict") == "live")
         .withColumn("reached", _furthest_earlier_end())
         .where(F.col("end") > F.col("reached"))
@@ -125,14 +130,9 @@ def redact_secrets(
         .agg(F.array_sort(F.collect_list(F.struct("reached", "start", "end"))).alias("cuts"))
     )
     rows = documents.select(whole_row(), *identity()).join(materialize(cuts), IDENTITY, "left")
-    text = F.make_valid_utf8("row.text")
-
-    def up_to(cut: Column) -> Column:
-        gap = cut["start"] - cut["reached"]
-        return F.when(gap >= 0, F.concat(F.substr(text, cut["reached"] + 1, gap), F.lit(marker)))
-
-    rest = F.substr(text, F.element_at("cuts", -1)["end"] + 1)
-    redacted = F.concat(F.array_join(F.transform("cuts", up_to), ""), rest)
+    # Passing the bytes through an array of one has them computed once, and not for every cut.
+    encoded = F.when(F.isnotnull("cuts"), F.array(F.make_valid_utf8("row.text").cast("binary")))
+    redacted = F.transform(encoded, lambda data: _with_cuts(data, F.col("cuts"), marker))[0]
     changed = F.col("row").withField("text", F.col("redacted"))
     if length_type := dict(documents.dtypes).get("n_chars"):
         changed = changed.withField("n_chars", F.length("redacted").cast(length_type))
@@ -140,8 +140,18 @@ def redact_secrets(
     return rows.withColumn("redacted", redacted).select(row.alias("row")).select("row.*")
 
 
-def _judged_candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
-    candidates = materialize(_candidates(documents, ownership))
+def _with_cuts(data: Column, cuts: Column, marker: str) -> Column:
+    def up_to(cut: Column) -> Column:
+        gap = cut["start"] - cut["reached"]
+        kept = F.substr(data, cut["reached"] + 1, gap).cast("string")
+        return F.when(gap >= 0, F.concat(kept, F.lit(marker)))
+
+    rest = F.substr(data, F.element_at(cuts, -1)["end"] + 1).cast("string")
+    return F.concat(F.array_join(F.transform(cuts, up_to), ""), rest)
+
+
+def _judged_candidates(documents: DataFrame, ownership: Ownership, measure: _Measure) -> DataFrame:
+    candidates = materialize(_candidates(documents, ownership, measure))
     holdings = candidates.select("digest", "owner", "repository").distinct()
     spread = (
         holdings.groupBy("digest", "owner")
@@ -158,7 +168,7 @@ def _judged_candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
     return counted.withColumn("verdict", verdict)
 
 
-def _candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
+def _candidates(documents: DataFrame, ownership: Ownership, measure: _Measure) -> DataFrame:
     """Return a row per match. Its offsets are the running length of the gaps and matches so far."""
     holder = [*IDENTITY, "repository", "owner"]
     rows = documents.select(
@@ -168,7 +178,7 @@ def _candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
         whole_text().alias("text"),
     )
     searched = rows.select("*", *(_whole_matches(kind).alias(kind.name) for kind in _KINDS))
-    steps = F.flatten(F.array_compact(F.array(*map(_steps, _KINDS))))
+    steps = F.flatten(F.array_compact(F.array(*(_steps(kind, measure) for kind in _KINDS))))
     matches = searched.select(*holder, F.posexplode(steps).alias("number", "step"))
 
     end = F.sum("advance").over(Window.partitionBy(*holder, "kind").orderBy("number"))
@@ -186,19 +196,18 @@ def _whole_matches(kind: Kind) -> Column:
     return F.when(hinted, F.regexp_extract_all("text", F.lit(kind.pattern), 0))
 
 
-def _steps(kind: Kind) -> Column:
+def _steps(kind: Kind, measure: _Measure) -> Column:
     """Describe each match of a kind, with how far its end lies beyond that of the one before."""
 
     def step(found: Column) -> Column:
         value = found["value"]
-        variety = F.size(F.array_distinct(F.split(value, "")))
         return F.struct(
             F.lit(_KINDS.index(kind)).alias("kind"),
-            (F.length(found["gap"]) + F.length(found["match"])).alias("advance"),
-            F.length(value).alias("length"),
+            (measure(found["gap"]) + measure(found["match"])).alias("advance"),
+            measure(value).alias("length"),
             value.rlike(kind.shape).alias("fits"),
             F.sha2(value, 256).alias("digest"),
-            ((variety >= _LEAST_DISTINCT_CHARACTERS) & ~value.rlike(_PLACEHOLDER)).alias("random"),
+            (_is_varied(value) & ~value.rlike(_PLACEHOLDER)).alias("random"),
         )
 
     count = F.size(kind.name)
@@ -210,6 +219,16 @@ def _steps(kind: Kind) -> Column:
     return F.when(count > 0, F.transform(found, step))
 
 
+def _is_varied(value: Column) -> Column:
+    """Whether a value has enough different characters; a huge one is not split to find out."""
+
+    def without_first(rest: Column, _: Column) -> Column:
+        return F.replace(rest, F.left(rest, F.lit(1)))
+
+    too_few = F.sequence(F.lit(1), F.lit(_LEAST_DISTINCT_CHARACTERS - 1))
+    return F.aggregate(too_few, value, without_first) != ""
+
+
 def _furthest_earlier_end() -> Column:
     in_order = Window.partitionBy(*IDENTITY).orderBy("start", "kind")
     return F.zeroifnull(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))

@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeline.llm import plans
 from gaugeline.llm.corpus import read_corpus_table
@@ -80,6 +81,20 @@ def test_only_live_secrets_are_redacted(owned):
     assert_rows(changed, [("see [REDACTED]", 14)] * 6 + [(text, len(text))] * 2)
 
 
+def test_a_dump_of_credentials_is_redacted_whole(spark):
+    values = [hashlib.sha1(n.to_bytes(4, "big")).hexdigest() for n in range(40_000)]
+    dump = "".join(f"🙂 clé {n} token={value}\n" for n, value in enumerate(values))
+    wanted = "".join(f"🙂 clé {n} token=[REDACTED]\n" for n in range(len(values)))
+    redacted = redact_secrets(documents(spark, [dump])).select(F.sha1("text"), "n_chars")
+    assert_rows(redacted, [(hashlib.sha1(wanted.encode()).hexdigest(), len(wanted))])
+
+
+def test_a_live_value_has_six_different_characters_anywhere_in_it(spark):
+    texts = ["abcde" * 4, "abcdef" * 4, "abcde" * 400_000, "abcde" * 400_000 + "0"]
+    found = find_secrets(documents(spark, texts)).selectExpr("doc_id", "explode(spans.verdict)")
+    assert_rows(found, enumerate(["placeholder", "live"] * 2))
+
+
 def test_further_kinds_are_added_only_where_they_are_live(spark):
     # Put together here, so that no scanner takes this file for a leak.
     own, copied = ("ghp" + "_" + digest[:24].upper() for digest in (OWN, COPIED))
