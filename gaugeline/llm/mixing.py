@@ -6,22 +6,29 @@ Serving the released block with the earliest deadline meets all deadlines, so af
 slots every source is less than one block away from its share.
 
 With whole-number weights the schedule repeats after their sum. Only that period is worked out
-slot by slot; every document then finds its slot by arithmetic.
+slot by slot; every document then finds its slot by arithmetic. Sources of equal weight form a
+*tier*: they have the same deadlines and take turns, so one counter serves however many they are.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from math import isqrt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.corpus import whole_row
 from gaugeline.operators.groups import join_with_nulls, named
-from gaugeline.operators.sequences import with_preceding
+from gaugeline.operators.sequences import in_even_blocks, with_preceding
 from gaugeline.session import materialize
 
-MAX_PERIOD = 20_000
+MAX_RESOLUTION = 20_000
 BLOCK_SIZE = 4
 SHORTFALL = 0.05
 
 _SCHEDULE = ("weight", "block", "release", "deadline", "slot", "position", "in_mix")
+_BROADCAST_SLOTS = 20_000
+_SALTS = 1024
+# All whole numbers up to this one add up to less than MAX_RESOLUTION.
+_SAFE_WEIGHT = isqrt(2 * MAX_RESOLUTION) - 1
 
 
 def flattened_weights(
@@ -29,12 +36,14 @@ def flattened_weights(
 ) -> DataFrame:
     """Weight each ``source`` by its size to the power ``1 / temperature``, to curb large ones.
 
-    The weights are whole numbers, at least one each, that add up to about ``resolution``.
+    The weights are whole numbers, at least one each, that add up to about ``resolution``, or to
+    about the number of sources if that is greater.
     """
     mass = F.round(F.pow(F.count("*"), 1 / temperature) * resolution).cast("long")
     sources = materialize(documents.groupBy("source").agg(mass.alias("mass")))
-    share = F.col("mass") / sources.agg(F.sum("mass")).scalar()
-    weight = F.greatest(F.round(share * resolution).cast("long"), F.lit(1))
+    of_many = F.greatest(F.sum("mass") / F.count("*"), F.max("mass") / _SAFE_WEIGHT)
+    unit = sources.agg(F.least(F.sum("mass") / resolution, of_many)).scalar()
+    weight = F.greatest(F.round(F.col("mass") / unit).cast("long"), F.lit(1))
     return sources.select("source", weight.alias("weight"))
 
 
@@ -51,11 +60,12 @@ def schedule_sources(
     replaced. A source that runs out leaves its slots empty, and ``in_mix`` turns false once that
     has happened to more than ``shortfall`` of the weight.
 
-    Weights are whole numbers whose sum is at most ``MAX_PERIOD``. A source's repeated weights add
-    up, and those of sources without documents are ignored. Null is a source like any other. Rows of
-    a source without a positive weight have no slot and are not in the mix. Within a source, rows
-    are ordered by a hash of the id; repeated rows and null ids each get their own position. Equal
-    deadlines go to the source that sorts first.
+    There may be any number of sources. Weights are whole numbers, and the different ones add up to
+    at most ``MAX_RESOLUTION``. A source's repeated weights add up, and those of sources without
+    documents are ignored. Null is a source like any other. Rows of a source without a positive
+    weight have no slot and are not in the mix. Within a source, rows are ordered by a hash of the
+    id; repeated rows and null ids each get their own position. Equal deadlines go to the heavier
+    source, and then to the one that sorts first. No documents give no rows.
     """
     scheduled = _scheduled(documents.drop(*_SCHEDULE), weights, block_size, shortfall)
     return scheduled.select("row.*", *_SCHEDULE)
@@ -78,15 +88,15 @@ def _scheduled(
     if block_size < 1 or not 0 <= shortfall < 1:
         raise ValueError("block_size must be positive, and shortfall at least 0 and below 1")
     sources, period = _weighted_sources(documents, weights)
-    plan = materialize(_one_period(sources, period))
+    blocks = _divide(F.col("size") + block_size - 1, F.lit(block_size))
+    plan = materialize(_one_period(sources, period).withColumn("blocks", blocks))
 
     draw = F.coalesce(F.when(F.isnotnull("doc_id"), F.xxhash64("doc_id")), _row_hash())
     rows = documents.select(whole_row(), "source", "doc_id").select(
         "row", "source", draw.alias("draw"), _row_hash().alias("tie")
     )
     # A source is numbered in a few ranges of the hash for each task, however large it is.
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hash_range = F.shiftright("draw", 64 - (4 * tasks).bit_length())
+    hash_range = F.shiftright("draw", 64 - (4 * _tasks(documents)).bit_length())
     counting = {"earlier": (F.sum, F.lit(1))}
     numbered = with_preceding(rows, ["source"], ["draw", "tie"], hash_range, counting)
 
@@ -100,11 +110,19 @@ def _scheduled(
         "deadline": _deadline(block, weight, period),
         "slot": slot,
         "position": slot * block_size + number % block_size,
-        "in_mix": F.coalesce(slot < _horizon(plan, period, block_size, shortfall), F.lit(False)),
+        "in_mix": F.coalesce(slot < _horizon(plan, period, shortfall), F.lit(False)),
     }
-    # The plan holds one number for each slot of the period, whose length has been checked.
-    placed = join_with_nulls(numbered, F.broadcast(plan), ["source"], "left")
-    return placed.select("row", *named(columns))
+    return _with_plan(numbered, block, plan, period).select("row", *named(columns))
+
+
+def _with_plan(rows: DataFrame, block: Column, plan: DataFrame, period: int) -> DataFrame:
+    """Give each row its source's part of the plan, which has a number for each slot of a period."""
+    if period <= _BROADCAST_SLOTS:
+        return join_with_nulls(rows, F.broadcast(plan), ["source"], "left")
+    salts = F.sequence(F.lit(0), F.least("blocks", F.lit(_SALTS)) - 1)
+    copies = plan.withColumn("salt", F.explode(salts)).hint("merge")
+    salted = rows.withColumn("salt", block % _SALTS)
+    return join_with_nulls(salted, copies, ["source", "salt"], "left")
 
 
 def _row_hash() -> Column:
@@ -112,56 +130,91 @@ def _row_hash() -> Column:
 
 
 def _weighted_sources(documents: DataFrame, weights: DataFrame) -> tuple[DataFrame, int]:
-    """Return the ``source``, ``weight`` and ``size`` of the sources to mix, and the period."""
+    """Return the sources, with ``weight``, ``size`` and ``seat`` in their tier, and the period."""
     if not weights.schema["weight"].dataType.simpleString().endswith("int"):
         raise TypeError("weights must be whole numbers, such as parts per thousand")
     wanted = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     sizes = documents.groupBy("source").agg(F.count("*").alias("size"))
-    sources = materialize(join_with_nulls(wanted, sizes, ["source"]))
-    (period,) = sources.agg(F.sum("weight")).first()
-    if period and period > MAX_PERIOD:
-        raise ValueError(f"the weights add up to {period}; scale them to at most {MAX_PERIOD}")
-    return sources, period or 1
+    listed = in_even_blocks(join_with_nulls(wanted, sizes, ["source"]), ["source"])
+    period, resolution = listed.agg(F.sum("weight"), F.sum_distinct("weight")).first()
+    if resolution and resolution > MAX_RESOLUTION:
+        raise ValueError(
+            f"the different weights add up to {resolution}; scale them to at most {MAX_RESOLUTION}"
+        )
+    counting = {"seat": (F.sum, F.lit(1))}
+    seated = with_preceding(listed, ["weight"], ["source"], F.col("block"), counting)
+    return seated.withColumn("seat", F.zeroifnull("seat")).drop("block"), period or 1
 
 
 def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """Run earliest-deadline-first for one period, and add each source's ``slots`` in it."""
+    """Run earliest-deadline-first for one period, and add each source's ``slots`` in it.
+
+    A first pass keeps only the tiers' counters at the start of each stretch of slots. The stretches
+    are then played again side by side, so no task holds the whole period.
+    """
+    tiers = sources.groupBy("weight").agg(F.count("*").alias("seats"))
+    heaviest_first = F.sort_array(F.collect_list(F.struct("weight", "seats")), asc=False)
+    zero = F.lit(0).cast("long")
+    start = (
+        tiers.agg(heaviest_first.alias("tiers"))
+        .where(F.size("tiers") > 0)
+        .withColumns({"slot": zero, "served": F.array_repeat(zero, F.size("tiers"))})
+    )
+    stretch = isqrt(period)
+    stretches = _played(start, period, stretch, period).repartition(_tasks(sources), "slot")
+    states = _played(stretches, stretch, 1, period)
+
+    tier, served = F.get("tiers", "winner"), F.get("served", "winner")
+    turns = (
+        states.withColumn("winner", _most_urgent(F.col("served"), F.col("slot"), period))
+        .groupBy(tier["weight"].alias("weight"), (served % tier["seats"]).alias("seat"))
+        .agg(F.array_sort(F.collect_list("slot")).alias("slots"))
+    )
+    return sources.join(turns, ["weight", "seat"])
 
-    def serve(state: Column, slot: Column) -> Column:
-        def bid(source: Column, index: Column) -> Column:
-            block, weight = state["served"][index], source["weight"]
-            offer = F.struct(_deadline(block, weight, period), index.alias("index"))
-            return F.when(_release(block, weight, period) <= slot, offer)
 
-        def record(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda n, i: n + (i == winner).cast("int"))
-            turns = F.concat(state["turns"], F.array(winner))
-            return F.struct(served.alias("served"), turns.alias("turns"))
+def _played(states: DataFrame, slots: int, stride: int, period: int) -> DataFrame:
+    """Play ``slots`` slots on from each state, and return the state before every ``stride``-th."""
+
+    def serve(served: Column, slot: Column) -> Column:
+        def counted(winner: Column) -> Column:
+            return F.transform(served, lambda count, tier: count + (tier == winner).cast("int"))
 
         # Passing the winner through an array of one has it computed once.
-        return F.transform(F.array(F.array_min(F.transform("sources", bid))["index"]), record)[0]
+        return F.transform(F.array(_most_urgent(served, slot, period)), counted)[0]
 
-    start = F.struct(
-        F.array_repeat(F.lit(0), F.size("sources")).cast("array<int>").alias("served"),
-        F.array().cast("array<int>").alias("turns"),
-    )
-    turns = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, serve)["turns"]
-    winners = F.transform(turns, lambda index: F.get("sources", index))
-    return (
-        sources.agg(F.array_sort(F.collect_list(F.struct(*sources.columns))).alias("sources"))
-        .where(F.size("sources") > 0)
-        .select(F.posexplode(winners).alias("slot", "winner"))
-        .select("slot", "winner.*")
-        .groupBy(*sources.columns)
-        .agg(F.array_sort(F.collect_list("slot")).alias("slots"))
-    )
+    def advance(history: Column, slot: Column) -> Column:
+        later = F.aggregate(F.sequence(slot, slot + stride - 1), F.element_at(history, -1), serve)
+        return F.concat(history, F.array(later))
+
+    stops = F.sequence("slot", F.least(F.col("slot") + slots, F.lit(period)) - 1, F.lit(stride))
+    history = F.slice(F.aggregate(stops, F.array("served"), advance), 1, F.size(stops))
+    passed = F.arrays_zip(stops.alias("slot"), history.alias("served"))
+    return states.select("tiers", F.inline(passed))
+
+
+def _most_urgent(served: Column, slot: Column, period: int) -> Column:
+    """The index of the tier whose next block is released and has the earliest deadline."""
 
+    def bid(tier: Column, index: Column) -> Column:
+        block, weight = _divide(served[index], tier["seats"]), tier["weight"]
+        offer = F.struct(_deadline(block, weight, period), index.alias("index"))
+        return F.when(_release(block, weight, period) <= slot, offer)
 
-def _horizon(plan: DataFrame, period: int, block_size: int, shortfall: float) -> Column:
+    return F.array_min(F.transform("tiers", bid))["index"]
+
+
+def _horizon(plan: DataFrame, period: int, shortfall: float) -> Column:
     """The first empty slot at which the sources that ran out hold too much of the weight."""
-    ends = plan.select("weight", _slot(F.ceil(F.col("size") / block_size), period).alias("end"))
-    gone = ends.withColumn("gone", F.sum("weight").over(Window.orderBy("end")))
-    return gone.where(F.col("gone") > shortfall * period).agg(F.min("end")).scalar()
+    weight = F.col("weight")
+    ends = plan.select(weight, _slot(F.col("blocks"), period).alias("end"))
+    # No two sources end at the same slot, so a range of slots holds a bounded number of them.
+    gone = with_preceding(ends, [], ["end"], F.shiftright("end", 16), {"gone": (F.sum, weight)})
+    return gone.where(F.zeroifnull("gone") + weight > shortfall * period).agg(F.min("end")).scalar()
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _slot(block: Column, period: int) -> Column:

@@ -6,7 +6,7 @@ from math import ceil, floor
 
 import pytest
 
-from gaugeline.llm.mixing import MAX_PERIOD, flattened_weights, mix_sources, schedule_sources
+from gaugeline.llm.mixing import MAX_RESOLUTION, flattened_weights, mix_sources, schedule_sources
 from tests.comparison import assert_rows, rows_of
 from tests.llm.made_up import ODD_ROWS, documents_of
 from tests.made_up import frame
@@ -23,13 +23,19 @@ def earliest_deadline_first(shares, slots):
     served = Counter()
     for slot in range(slots):
         released = [name for name in shares if floor(served[name] / shares[name]) <= slot]
-        winner = min(released, key=lambda name: (ceil((served[name] + 1) / shares[name]), name))
+        deadlines = {name: ceil((served[name] + 1) / shares[name]) for name in released}
+        winner = min(released, key=lambda name: (deadlines[name], -shares[name], name))
         served[winner] += 1
         yield slot, winner
 
 
 @pytest.mark.parametrize(
-    "weights", [{"a": 5, "b": 3, "c": 3}, {"hot": 30, **dict.fromkeys("abcdefghijk", 1)}]
+    "weights",
+    [
+        {"a": 5, "b": 3, "c": 3},
+        {"hot": 30, **dict.fromkeys("abcdefghijk", 1)},
+        {"a": 2, "b": 7, "c": 2, "d": 7, "e": 13, "f": 2, "g": 1},
+    ],
 )
 def test_every_prefix_is_within_one_block_of_the_weights(spark, weights):
     period = sum(weights.values())
@@ -47,6 +53,18 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark, weights):
         assert all(abs(served[name] - share * (slot + 1)) < 1 for name, share in shares.items())
 
 
+def test_tens_of_thousands_of_sources_all_meet_their_deadlines(spark):
+    source = "CASE WHEN id >= 15000 THEN string(id) END AS source"
+    rows = spark.range(45_000).selectExpr("id AS doc_id", source)
+    result = schedule_sources(rows, flattened_weights(rows), block_size=1).collect()
+
+    shares = {row.source: row.weight for row in result}
+    assert shares[None] / shares["15000"] == pytest.approx(15_000**0.5, rel=0.01)
+    assert len({row.slot for row in result}) == len(result) == 45_000
+    assert all(row.release <= row.slot < row.deadline for row in result)
+    assert all(row.in_mix for row in result if row.source)
+
+
 def test_mixture_outlasts_a_tiny_source_but_ends_with_a_large_one(spark):
     rows = sized(spark, {"hot": 900, "plain": 200, "tiny": 1, "unweighted": 7})
     weights = [("hot", 20), ("plain", 15), ("plain", 5), ("tiny", 1), ("absent", 90), (None, None)]
@@ -70,7 +88,7 @@ def test_weights_must_be_whole_numbers_of_bounded_sum(spark):
     with pytest.raises(TypeError, match="whole numbers"):
         schedule_sources(rows, frame(spark, "source string, weight double", [("a", 0.5)]))
     with pytest.raises(ValueError, match="scale them"):
-        schedule_sources(rows, frame(spark, WEIGHTS, [("a", MAX_PERIOD + 1)]))
+        schedule_sources(rows, frame(spark, WEIGHTS, [("a", MAX_RESOLUTION + 1)]))
 
 
 def test_odd_rows_each_get_a_position(odd, empty):
