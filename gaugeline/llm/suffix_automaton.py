@@ -10,33 +10,33 @@ class SuffixAutomaton:
     """
 
     def __init__(self, passages: Iterable[tuple[int, Sequence[Hashable]]]) -> None:
-        moves, links, lengths, first_ends = [{}], [-1], [0], [0]
-        last = 0
+        text, first_ends = [], [0]
         for position, words in passages:
             # No word equals None, so no match runs from one passage into the next.
-            for end, word in enumerate([*words, None], position):
-                state, last = last, len(moves)
-                moves.append({})
-                links.append(0)
+            text += [*words, None]
+            first_ends += range(position, position + len(words) + 1)
+
+        # State n stands for the first n words. These are laid out at once, and clones follow them.
+        moves = [{word: target} for target, word in enumerate(text, 1)] + [{}]
+        links, lengths = [-1] + [0] * len(text), list(range(len(moves)))
+        for last, word in enumerate(text, 1):
+            state = links[last - 1]
+            while state >= 0 and (known := moves[state].setdefault(word, last)) == last:
+                state = links[state]
+            if state < 0:
+                continue
+
+            links[last] = known
+            if lengths[known] > lengths[state] + 1:
+                clone = len(moves)
+                moves.append(moves[known].copy())
+                links.append(links[known])
                 lengths.append(lengths[state] + 1)
-                first_ends.append(end)
-                while state >= 0 and word not in moves[state]:
-                    moves[state][word] = last
+                first_ends.append(first_ends[known])
+                links[known] = links[last] = clone
+                while state >= 0 and moves[state][word] == known:
+                    moves[state][word] = clone
                     state = links[state]
-                if state < 0:
-                    continue
-
-                known = links[last] = moves[state][word]
-                if lengths[known] > lengths[state] + 1:
-                    clone = len(moves)
-                    moves.append(moves[known].copy())
-                    links.append(links[known])
-                    lengths.append(lengths[state] + 1)
-                    first_ends.append(first_ends[known])
-                    links[known] = links[last] = clone
-                    while state >= 0 and moves[state][word] == known:
-                        moves[state][word] = clone
-                        state = links[state]
         self._tables = moves, links, lengths, first_ends
 
     def matching_statistics(self, position: int, words: Sequence[Hashable]) -> list[int]:
