@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import SPACED_WORDS, Tokens, gram_hashes, slices
+from gaugeline.llm.arrays import SPACED_WORDS, Tokens, gram_hashes, offsets_of, ranges, slices
 from gaugeline.llm.corpus import IDENTITY, freeing_shuffles, identity, parts_for, texts
 from gaugeline.llm.suffix_automaton import SuffixAutomaton
 from gaugeline.operators.groups import named
@@ -172,21 +172,22 @@ def _sharded(passages: DataFrame, min_words: int, sharding: Sharding) -> DataFra
 def _repeated_spans(passages: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
     """Stream every passage through its shard's automaton, and store each document's ``spans``.
 
-    A reference shard holds each distinct passage once, at its first position. Many copies make
-    only the stream long; it is then dealt to several lanes, which all get the shard.
+    A reference shard holds each distinct passage once, at its first position. A task that gets a
+    shard's whole stream finds those in it. Many copies make only the stream long; it is then dealt
+    to several lanes, and each of them is sent the reference shard.
     """
 
     def match(reference: pa.Table, stream: pa.Table) -> pa.Table:
-        return _match_shard(_as_tuples(reference), _as_tuples(stream), min_words)
+        return _match_shard(reference, stream, min_words)
 
     needed = F.ceil(F.count("*") / sharding.streamed_passages).alias("lanes")
     busy = materialize(passages.groupBy("shard").agg(needed).where("lanes > 1"))
     lanes = F.coalesce("lanes", F.lit(1))
 
     first = F.min(F.struct(*_POSITION)).alias("first")
-    firsts = materialize(passages.groupBy("shard", "text").agg(first))
+    firsts = materialize(passages.join(busy, "shard").groupBy("shard", "lanes", "text").agg(first))
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
-    reference = firsts.join(busy, "shard", "left").select("shard", every_lane, "first.*", "text")
+    reference = firsts.select("shard", every_lane, "first.*", "text")
     own_lane = F.pmod(F.xxhash64(*_POSITION), lanes)
     stream = passages.join(busy, "shard", "left").withColumn("lane", own_lane).drop("lanes")
 
@@ -197,25 +198,31 @@ def _repeated_spans(passages: DataFrame, min_words: int, sharding: Sharding) ->
     return spans
 
 
-def _as_tuples(passages: pa.Table) -> list[tuple]:
-    columns = (passages[name].to_numpy().tolist() for name in (*_POSITION, "text"))
-    return list(zip(*columns, strict=True))
+def _match_shard(reference: pa.Table, stream: pa.Table, min_words: int) -> pa.Table:
+    """Return the repeated spans of the streamed passages, as word numbers of their documents."""
+    sides = [side.select([*_POSITION, "text"]) for side in (stream, reference)]
+    passages = pa.concat_tables(sides, promote_options="default")
+    place, version, start = (passages[name].to_numpy() for name in _POSITION)
+    _, document = np.unique(np.column_stack([place, version]), axis=0, return_inverse=True)
+    positions = (document.ravel() << 32) + start
 
-
-def _match_shard(reference: list[tuple], stream: list[tuple], min_words: int) -> pa.Table:
-    in_order = sorted({passage[:2] for passage in reference + stream})
-    origin = {document: number << 32 for number, document in enumerate(in_order)}
-    firsts = {text: origin[place, version] + start for place, version, start, text in reference}
-    automaton = SuffixAutomaton(sorted((first, text.split()) for text, first in firsts.items()))
+    distinct = passages["text"].combine_chunks().dictionary_encode()
+    codes, words = distinct.indices.to_numpy(), list(map(bytes.split, distinct.dictionary.tolist()))
+    firsts = np.full(len(words), np.iinfo(np.int64).max)
+    np.minimum.at(firsts, codes, positions)
+    automaton = SuffixAutomaton(sorted(zip(firsts.tolist(), words, strict=True)))
 
     # All later copies of a passage have the same matching statistics, so one is streamed for all.
-    spans, found = [], {}
-    for place, version, start, text in stream:
-        position = origin[place, version] + start
-        if (case := (text, position == firsts[text])) not in found:
-            found[case] = list(automaton.repeated_spans(position, text.split(), min_words))
-        spans += [(place, version, start + low, start + high) for low, high in found[case]]
-    return pa.table(list(np.array(spans, np.int64).reshape(-1, 4).T), [*_POSITION, "end"])
+    cases = (2 * codes + (positions > firsts[codes]))[: len(stream)]
+    _, chosen, case = np.unique(cases, return_index=True, return_inverse=True)
+    streamed = zip(positions[chosen].tolist(), codes[chosen].tolist(), strict=True)
+    found = [list(automaton.repeated_spans(at, words[code], min_words)) for at, code in streamed]
+
+    counts = np.array(list(map(len, found)), np.int64)
+    bounds = np.array([span for spans in found for span in spans], np.int64).reshape(-1, 2)
+    rows = np.repeat(np.arange(len(stream)), counts[case])
+    low, high = bounds[ranges(offsets_of(counts)[case], counts[case])].T + start[rows]
+    return pa.table([place[rows], version[rows], low, high], [*_POSITION, "end"])
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
