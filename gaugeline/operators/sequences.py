@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import HOUR
-from gaugeline.operators.groups import Combine, named
+from gaugeline.operators.groups import Combine, named, with_group_totals
 from gaugeline.session import materialize
 
 
@@ -92,3 +92,20 @@ def with_preceding(
         .where("_own")
         .drop("_block", "_own")
     )
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Return for each key with values that are not null their number, ``size``, and ``median``.
+
+    Equal values are counted before they are sorted, and a large group is sorted by many tasks.
+    """
+    counts = rows.where(value.isNotNull()).groupBy(*keys, value.alias("_value")).count()
+    blocks = in_even_blocks(counts, [*keys, "_value"])
+    count, size, below = F.col("count"), F.col("size"), F.zeroifnull("_below")
+    sized = with_group_totals(blocks, keys, {"size": F.sum(count)}, spread_by=["_value"])
+    return (
+        with_preceding(sized, keys, ["_value"], F.col("block"), {"_below": (F.sum, count)})
+        .where(size.between(2 * below, 2 * (below + count)))
+        .groupBy(*keys, size)
+        .agg(F.avg("_value").alias("median"))
+    )

@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from itertools import groupby
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from gaugeline.functions.times import DAY, HOUR, period_number
 from gaugeline.operators import groups, pruning
 from gaugeline.operators.asof import join_as_of
-from gaugeline.operators.sequences import Nearby, in_even_blocks, with_nearby, with_preceding
+from gaugeline.operators.sequences import (
+    Nearby,
+    exact_medians,
+    in_even_blocks,
+    with_nearby,
+    with_preceding,
+)
 from gaugeline.operators.spans import find_spans
 from gaugeline.operators.windows import Windows
 from gaugeline.streaming.settings import ADAPTIVE, session_settings
@@ -72,6 +79,20 @@ def test_preceding_totals_are_carried_across_blocks(events, blocks):
     assert_rows(summed.select("id", "total"), wanted)
 
 
+def test_medians_are_exact_across_blocks_and_with_ties(spark):
+    values = {
+        "hot": [float(n * n) for n in range(500)],
+        "tied in the middle": [1.0, 2.0, 2.0, 9.0],
+        "tied on both sides": [1.0, 1.0, 4.0, 4.0],
+        None: [-3.0, 5.0, 6.0],
+    }
+    listed = [(key, value) for key in values for value in (*values[key], None)]
+    rows = frame(spark, "key string, value double", [*listed, ("without values", None)])
+    with session_settings(spark, {ADAPTIVE: "false"}):
+        medians = exact_medians(rows, ["key"], F.col("value"))
+    assert_rows(medians, [(key, len(each), median(each)) for key, each in values.items()])
+
+
 @pytest.mark.parametrize("gap", [1, 3, 600])
 def test_spans_end_only_at_pauses_longer_than_the_gap(spark, gap):
     dense = made_up_events(6000, 2000) + [(0, "endless", at(0, second)) for second in range(4000)]
