@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.arrays import binary_column, flat_bytes, mix, offsets_of, ranges, slices
 from gaugeline.llm.corpus import texts
 from gaugeline.llm.hilbert import hilbert_keys
-from gaugeline.llm.tokenizing import Encoder
+from gaugeline.llm.tokenizing import Encoder, worker_encoder
 from gaugeline.operators.sequences import in_even_blocks, with_preceding
 from gaugeline.session import materialize
 
@@ -56,14 +56,13 @@ def pack_documents(
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text(encoding="utf-8")
     stored_type = np.min_scalar_type(max(Encoder(definition).id_limit - 1, separator_id))
+    encoder = worker_encoder(documents.sparkSession, definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
-            encoder = encoder or Encoder(definition)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             closed = np.insert(ids.astype(stored_type), offsets[1:], separator_id)
             lengths = np.diff(offsets) + 1
             yield pa.record_batch(

@@ -1,10 +1,12 @@
 """Token ids from a ``tokenizers`` definition, encoding each distinct word only once."""
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from gaugeline.llm.arrays import (
@@ -70,7 +72,10 @@ class Encoder:
         """Return where distinct words are remembered, after encoding those that are not."""
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
-        entries = np.array(pc.index_in(words, self._words).fill_null(-1))
+        # Arrow hashes the second argument anew on each call, so that is the batch's few words.
+        places = pc.index_in(self._words, words)
+        entries = np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._words) + np.arange(len(unknown))
         if len(unknown):
@@ -100,6 +105,23 @@ class Encoder:
         return np.array(encoding.ids, np.uint32)
 
 
+def worker_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
+    """Return a function that gives the tasks of one Python worker the same encoder.
+
+    A worker keeps its copy of a broadcast from task to task. The encoder is kept in that copy, so a
+    task starts with the words of those before it. The ids do not depend on what is remembered.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["definition"])
+        return kept["encoder"]
+
+    return encoder
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (

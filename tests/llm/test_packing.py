@@ -86,6 +86,14 @@ def test_copies_are_packed_by_id_and_assembled(spark, ids_of):
     assert doc_ids == sorted(doc_ids) and {len(row.ids) for row in sequences[:-1]} == {4 * 16}
 
 
+def test_tasks_that_follow_each_other_in_a_worker_give_the_same_ids(spark, ids_of):
+    texts = [prose(number, 20) for number in range(120)]
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    pieces = pack_documents(documents(spark, texts).repartition(tasks), sequence_length=1 << 20)
+    wanted = [np.array(ids_of(text), "<u4").tobytes() for text in texts]
+    assert_rows(pieces.select("doc_id", "ids"), enumerate(wanted))
+
+
 def test_every_odd_row_is_packed(odd, empty, ids_of):
     pieces = pack_documents(odd).drop("ids")
     wanted = [(doc_id, len(ids_of(text))) for doc_id, text, _ in ODD_ROWS]
