@@ -23,10 +23,13 @@ from gaugeline.session import materialize
 MAX_RESOLUTION = 20_000
 BLOCK_SIZE = 4
 SHORTFALL = 0.05
+TINY_SOURCE = 0.01
 
 _SCHEDULE = ("weight", "block", "release", "deadline", "slot", "position", "in_mix")
 _BROADCAST_SLOTS = 20_000
 _SALTS = 1024
+# Stakes are whole numbers, so that their sums do not depend on the order of adding.
+_STAKE_PER_WEIGHT = 1 << 20
 # All whole numbers up to this one add up to less than MAX_RESOLUTION.
 _SAFE_WEIGHT = isqrt(2 * MAX_RESOLUTION) - 1
 
@@ -57,8 +60,14 @@ def schedule_sources(
 
     Adds the source's share as ``weight``; the row's ``block`` with its ``release``, ``deadline``
     and ``slot``; a unique ``position`` to sort by; and ``in_mix``. Input columns of these names are
-    replaced. A source that runs out leaves its slots empty, and ``in_mix`` turns false once that
-    has happened to more than ``shortfall`` of the weight.
+    replaced. A source that runs out leaves its slots empty, so the others go on in the same
+    proportions, and ``in_mix`` turns false once that has happened to more than ``shortfall`` of the
+    weight.
+
+    Tiny sources are mixed in but left out of that reckoning, so no number of them ends the mix.
+    A source is tiny below ``TINY_SOURCE`` times the mean size of a document's source. A weight of
+    one may have been rounded up from next to nothing, and counts for no more than the source's
+    share of the documents. A source that alone has over ``shortfall`` of the weight counts in full.
 
     There may be any number of sources. Weights are whole numbers, and the different ones add up to
     at most ``MAX_RESOLUTION``. A source's repeated weights add up, and those of sources without
@@ -205,12 +214,26 @@ def _most_urgent(served: Column, slot: Column, period: int) -> Column:
 
 
 def _horizon(plan: DataFrame, period: int, shortfall: float) -> Column:
-    """The first empty slot at which the sources that ran out hold too much of the weight."""
-    weight = F.col("weight")
-    ends = plan.select(weight, _slot(F.col("blocks"), period).alias("end"))
+    """The first empty slot at which the sources that ran out hold too much of the stakes."""
+    stake, end = F.col("stake"), _slot(F.col("blocks"), period)
+    ends = plan.select(_stake(plan, period, shortfall).alias("stake"), end.alias("end"))
+    allowed = shortfall * ends.agg(F.sum(stake)).scalar()
     # No two sources end at the same slot, so a range of slots holds a bounded number of them.
-    gone = with_preceding(ends, [], ["end"], F.shiftright("end", 16), {"gone": (F.sum, weight)})
-    return gone.where(F.zeroifnull("gone") + weight > shortfall * period).agg(F.min("end")).scalar()
+    gone = with_preceding(ends, [], ["end"], F.shiftright("end", 16), {"gone": (F.sum, stake)})
+    return gone.where(F.zeroifnull("gone") + stake > allowed).agg(F.min("end")).scalar()
+
+
+def _stake(plan: DataFrame, period: int, shortfall: float) -> Column:
+    """How much of a source's weight counts towards ending the mix when it runs out."""
+    weight, size = F.col("weight"), F.col("size").cast("decimal(18, 0)")
+    total, typical = plan.agg(F.sum(size), F.sum(size * size) / F.sum(size)).first()
+    counted = (
+        F.when(weight > shortfall * period, weight)
+        .when(size < TINY_SOURCE * F.lit(typical), 0)
+        .when(weight == 1, F.least(weight, size.cast("double") * period / F.lit(total)))
+        .otherwise(weight)
+    )
+    return F.ceil(counted * _STAKE_PER_WEIGHT)
 
 
 def _tasks(rows: DataFrame) -> int:

@@ -75,6 +75,28 @@ def test_mixture_outlasts_a_tiny_source_but_ends_with_a_large_one(spark):
     assert sources[:4] == ["hot", "plain", "hot", "plain"]
 
 
+@pytest.mark.parametrize(("count", "size"), [(60, 1), (60, 9), (3000, 1)])
+def test_tail_of_tiny_sources_barely_changes_what_the_large_ones_keep(spark, count, size):
+    tail = {f"tiny {n}": size for n in range(count)}
+    rows = sized(spark, {"hot": 8000, "a": 2000, "b": 2000, **tail})
+    mixed = Counter(row.source for row in mix_sources(rows, flattened_weights(rows)).collect())
+    # Four times the size gives twice the weight, with or without the tail.
+    assert mixed.pop("hot") == pytest.approx(4000, rel=0.02)
+    assert mixed == {"a": 2000, "b": 2000, **tail}
+
+
+def test_weights_that_were_rounded_up_do_not_end_the_mixture(spark):
+    sizes = {f"large {n}": 200 for n in range(50)} | {f"small {n}": 4 for n in range(4)}
+    rows = sized(spark, sizes)
+    assert mix_sources(rows, flattened_weights(rows, resolution=50)).count() == sum(sizes.values())
+
+
+def test_tiny_source_with_a_large_weight_still_ends_the_mixture(spark):
+    rows = sized(spark, {"a": 2, "b": 1000})
+    mixed = mix_sources(rows, frame(spark, WEIGHTS, [("a", 1), ("b", 1)]), block_size=1)
+    assert [row.source for row in mixed.collect()] == ["a", "b", "a", "b"]
+
+
 def test_schedule_does_not_depend_on_partitioning(spark):
     rows = sized(spark, {"a": 90, "b": 10})
     weights = flattened_weights(rows)
