@@ -3,6 +3,9 @@
 A chunk ends wherever a rolling hash of the last few bytes falls below one in ``block size``, so an
 edit changes only the chunks that it touches. Each chunk gives one letter of a signature. A
 fingerprint is ``block size:signature:signature at twice the block size``.
+
+In a repetitive passage one window may trigger over and over. So that it cannot crowd out the rest
+of the text, dense triggers are thinned, and a run of chunks that all occurred before counts as one.
 """
 
 import string
@@ -14,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import eight_byte_windows
+from gaugeline.llm.arrays import eight_byte_windows, mix
 from gaugeline.llm.corpus import texts
 
 _LETTERS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
@@ -23,7 +26,7 @@ _SMALLEST_BLOCK = 3
 # The block size aims at between half of this many chunks and all of them.
 _TARGET_CHUNKS = 64
 _FEWEST_CHUNKS = 16
-# Only a repetitive text has more; its last chunk then runs to the end of the text.
+# Only a repetitive text has more; all of it is then cut again, into longer chunks.
 _MOST_CHUNKS = 128
 
 
@@ -69,11 +72,9 @@ def piecewise_hash(data: bytes) -> str:
     while block * _TARGET_CHUNKS < len(data):
         block *= 2
     rolling = _rolling_hashes(data)
-    signature = _signature(data, rolling, block)
-    while len(signature) < _FEWEST_CHUNKS and block > _SMALLEST_BLOCK:
+    while len(_triggers(rolling, block)) + 1 < _FEWEST_CHUNKS and block > _SMALLEST_BLOCK:
         block //= 2
-        signature = _signature(data, rolling, block)
-    return f"{block}:{signature}:{_signature(data, rolling, 2 * block)}"
+    return f"{block}:{_signature(data, rolling, block)}:{_signature(data, rolling, 2 * block)}"
 
 
 def _rolling_hashes(data: bytes) -> np.ndarray:
@@ -83,7 +84,37 @@ def _rolling_hashes(data: bytes) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def _triggers(rolling: np.ndarray, block: int) -> np.ndarray:
+    return np.flatnonzero(rolling < np.uint64(2**64 // block)) + _WINDOW
+
+
 def _signature(data: bytes, rolling: np.ndarray, block: int) -> str:
-    triggers = np.flatnonzero(rolling < np.uint64(2**64 // block))[: _MOST_CHUNKS - 1] + _WINDOW
-    chunks = pairwise([0, *triggers.tolist(), len(data)] if data else [])
-    return "".join([_LETTERS[zlib.crc32(data[start:end]) % 64] for start, end in chunks])
+    triggers = _triggers(rolling, block)
+    strengths, spacing = _strengths(data, triggers), block / 4
+    while len(hashes := _chunk_hashes(data, triggers[strengths >= spacing])) > _MOST_CHUNKS:
+        spacing *= 2
+    # A CRC is linear: unmixed, its low bits could miss the same change in every line.
+    return "".join([_LETTERS[value % 64] for value in mix(np.array(hashes, np.uint64)).tolist()])
+
+
+def _strengths(data: bytes, triggers: np.ndarray) -> np.ndarray:
+    """Rate the triggers so that those of strength ``s`` or more lie about ``s`` bytes apart.
+
+    A strength depends only on the bytes since the trigger before, so an edit moves no later cut.
+    """
+    edges = np.append(0, triggers)
+    hashes = [zlib.crc32(data[start:end]) for start, end in pairwise(edges.tolist())]
+    draws = (mix(np.array(hashes, np.uint64)) + 1.0) / 2.0**64
+    return np.diff(edges) / draws
+
+
+def _chunk_hashes(data: bytes, cuts: np.ndarray) -> list[int]:
+    """Hash each new chunk, and each run of repeated chunks as a whole."""
+    hashes, seen, in_run = [], set(), False
+    for start, end in pairwise([0, *cuts.tolist(), len(data)] if data else []):
+        chunk = data[start:end]
+        repeated = chunk in seen
+        hashes.append(zlib.crc32(chunk, hashes.pop() if repeated and in_run else 0))
+        seen.add(chunk)
+        in_run = repeated
+    return hashes

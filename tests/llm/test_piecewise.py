@@ -1,5 +1,6 @@
 """Piecewise hashes change only where their text does."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.llm.piecewise import fingerprint, fingerprint_documents, likeness, piecewise_hash
@@ -43,6 +44,33 @@ def test_repetitive_text_has_a_short_fingerprint_that_still_covers_its_end():
     assert len(prints) > 1 and max(map(len, prints)) < 300
 
 
+@pytest.mark.parametrize("line", ["{words}\n", "{words} {number}\n"])
+def test_same_repetitive_head_does_not_hide_different_bodies(spark, line):
+    def text(seed, body):
+        head = "".join(line.format(words=prose(seed, 3), number=n) for n in range(150))
+        return head + body
+
+    # Only some of the heads hold a window that triggers.
+    one, other = prose("one", 4000), prose("other", 4000)
+    pairs = frame(spark, PAIRS, [(text(seed, one), text(seed, other)) for seed in range(100)])
+    compared = pairs.select(likeness(*(fingerprint(F.col(name)) for name in pairs.columns)))
+    assert max(score for (score,) in compared.collect()) < 0.5
+
+
+def test_both_halves_of_a_text_of_similar_lines_weigh_in(spark):
+    def lines(seed, numbers):
+        words = prose(seed, 12)
+        return "".join(f"{words} {number}\n" for number in numbers)
+
+    def scores(edited):
+        texts = [(lines(seed, range(1000, 1400)), lines(seed, edited)) for seed in range(30)]
+        compared = likeness(fingerprint(F.col("one")), fingerprint(F.col("other")))
+        return [score for (score,) in frame(spark, PAIRS, texts).select(compared).collect()]
+
+    assert max(scores([*range(1000, 1200), *range(7000, 7200)])) < 0.8
+    assert min(scores(range(1001, 1400))) > 0.8
+
+
 def test_every_odd_row_has_the_fingerprint_of_its_text(odd, empty):
     wanted = [(doc_id, piecewise_hash((text or "").encode())) for doc_id, text, _ in ODD_ROWS]
     assert wanted[0] == (1, "3::")
