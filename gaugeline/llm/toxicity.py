@@ -32,7 +32,7 @@ _CALIBRATION_RIDGE = 0.1
 _NEWTON_STEPS = 30
 
 _TAGGING = (
-    "n_words long, toxic_words double,"
+    "n_words long, toxic_words double, excess double,"
     " spans array<struct<start: long, end: long, probability: double>>"
 )
 
@@ -41,7 +41,8 @@ class ToxicityModel(NamedTuple):
     """The field's weights, and the logistic curve that turns its marginals into a score.
 
     The log-odds are ``base + slope * log(1 + excess)``, where the excess is the expected number of
-    toxic words beyond the ``clean_rate`` per word that clean texts have by chance.
+    toxic words beyond the ``clean_rate`` per word that clean texts have by chance. It is taken in
+    the stretch of the text where it is greatest, so clean words around a passage do not excuse it.
     """
 
     weights: np.ndarray
@@ -91,43 +92,54 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Every input row gives one row, also a repeated one or one with a null id. Texts of any length
     are tagged in full; a null or empty text has no spans and scores 0.
     """
-    tagging = _tagging(documents.sparkSession, model.weights).alias("tagging")
+    tagging = _tagging(documents.sparkSession, model).alias("tagging")
     tagged = documents.select(F.col("doc_id").cast("long"), tagging)
-    return tagged.select("doc_id", _score(F.col("tagging"), model).alias("score"), "tagging.*")
+    score = _score(F.col("tagging"), model).alias("score")
+    return tagged.select("doc_id", score, "tagging.*").drop("excess")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Keep, unchanged, the rows that score below ``threshold``; null and empty texts do."""
-    tagging = _tagging(documents.sparkSession, model.weights)
+    tagging = _tagging(documents.sparkSession, model)
     return documents.where(_score(tagging, model) < threshold)
 
 
 def _score(tagging: Column, model: ToxicityModel) -> Column:
-    words = tagging["n_words"]
-    excess = F.greatest(tagging["toxic_words"] - model.clean_rate * words, F.lit(0.0))
-    log_odds = model.base + model.slope * F.log1p(excess)
-    return F.when(words > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+    log_odds = model.base + model.slope * F.log1p(tagging["excess"])
+    return F.when(tagging["n_words"] > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
 
-def _tagging(spark: SparkSession, weights: np.ndarray) -> Column:
-    shared = spark.sparkContext.broadcast(weights)
+def _tagging(spark: SparkSession, model: ToxicityModel) -> Column:
+    shared, clean_rate = spark.sparkContext.broadcast(model.weights), model.clean_rate
 
     @F.arrow_udf(_TAGGING)
     def tag(column: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": column})])
-        return pa.concat_arrays([_tag_texts(part["text"], shared.value) for part in parts])
+        tagged = [_tag_texts(part["text"], shared.value, clean_rate) for part in parts]
+        return pa.concat_arrays(tagged)
 
     return tag(whole_text())
 
 
-def _tag_texts(column: pa.Array, weights: np.ndarray) -> pa.StructArray:
+def _tag_texts(column: pa.Array, weights: np.ndarray, clean_rate: float) -> pa.StructArray:
     words, traits = word_traits(column)
     tagged, _ = _infer(words, traits & (_BUCKETS - 1), weights)
     notable = tagged * (tagged >= _LEAST_MARGINAL)
     # The last digits depend on which texts share the batch.
     expected = np.bincount(words.rows, notable, len(column)).astype(np.float64).round(9)
-    fields = [words.counts, expected, _spans(words, tagged)]
-    return pa.StructArray.from_arrays(fields, ["n_words", "toxic_words", "spans"])
+    excess = _greatest_excess(words, notable, clean_rate).round(9)
+    fields = [words.counts, expected, excess, _spans(words, tagged)]
+    return pa.StructArray.from_arrays(fields, ["n_words", "toxic_words", "excess", "spans"])
+
+
+def _greatest_excess(words: Tokens, notable: np.ndarray, clean_rate: float) -> np.ndarray:
+    """For each text, the greatest sum of ``notable - clean_rate`` over consecutive words."""
+    greatest = np.zeros(len(words.counts))
+    for row in np.unique(words.rows[notable > clean_rate]):
+        own = notable[words.offsets[row] : words.offsets[row + 1]].astype(np.float64)
+        running = np.append(0.0, np.cumsum(own - clean_rate))
+        greatest[row] = (running - np.minimum.accumulate(running)).max()
+    return greatest
 
 
 def _infer(words: Tokens, index: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,12 +169,16 @@ def _spans(words: Tokens, tagged: np.ndarray) -> pa.ListArray:
 
 
 def _calibrated(sample: DataFrame, weights: np.ndarray) -> ToxicityModel:
-    """Fit the document score by Newton's method, on three numbers per sampled document."""
-    tagging = _tagging(sample.sparkSession, weights)
-    summary = sample.select("label", tagging["toxic_words"], tagging["n_words"])
-    labels, toxic, words = np.array(sorted(summary.collect()), np.float64).T
-    clean_rate = float(toxic[labels == 0].sum() / max(words[labels == 0].sum(), 1))
-    excess = np.maximum(toxic - clean_rate * words, 0)
+    """Find the clean rate, then fit the score by Newton's method on each document's excess."""
+
+    def summary(rows: DataFrame, clean_rate: float, *fields: str) -> np.ndarray:
+        tagging = _tagging(rows.sparkSession, ToxicityModel(weights, clean_rate=clean_rate))
+        numbers = sorted(rows.select("label", *(tagging[name] for name in fields)).collect())
+        return np.array(numbers, np.float64).reshape(-1, 1 + len(fields)).T
+
+    _, toxic, words = summary(sample.where("label = 0"), 0.0, "toxic_words", "n_words")
+    clean_rate = float(toxic.sum() / max(words.sum(), 1))
+    labels, excess = summary(sample, clean_rate, "excess")
     inputs = np.stack([np.ones(len(labels)), np.log1p(excess)], axis=1)
 
     ridge, fitted = _CALIBRATION_RIDGE * np.eye(2), np.zeros(2)

@@ -53,6 +53,26 @@ def test_spans_are_code_point_offsets_even_at_the_end_of_a_long_text(spark, mode
         assert quoted == ["FLÜRBLE grobnitz", "snarkwit"] and row.score > 0.5
 
 
+def test_clean_text_around_a_toxic_passage_does_not_excuse_it(spark, model):
+    # The insults are made up for the test.
+    passage = "ka grobnitz lo snarkwit mi zibblet su"
+    texts = [passage, f"{passage} {LONG_TEXT}", f"{LONG_TEXT} {passage} {prose(1)}", LONG_TEXT]
+    rows, lenient = documents(spark, texts), model._replace(clean_rate=2e-4)
+    scored = score_toxicity(rows, lenient)
+    alone, first, within, clean = (row.score for row in sorted(scored.collect()))
+    assert alone > 0.5 > clean and [first, within] == pytest.approx([alone, alone], abs=1e-3)
+    assert scored.columns == ["doc_id", "score", "n_words", "toxic_words", "spans"]
+    assert_rows(drop_toxic(rows, lenient).select("doc_id"), [(3,)])
+
+
+def test_hits_rarer_than_the_clean_rate_do_not_add_up(spark, model):
+    # The insult is made up for the test.
+    stretch = f"ka grobnitz {prose(2, 2000)} "
+    rows = documents(spark, [stretch, stretch * 20])
+    once, often = score_toxicity(rows, model._replace(clean_rate=1e-3)).collect()
+    assert often.score == pytest.approx(once.score)
+
+
 def test_near_copies_count_once_in_training(spark):
     copies = [(n, f"{prose('copied', 300)} {n}", 1) for n in range(30)]
     others = [(30, prose(30), 1), (31, "short", 1), (32, "brief", 1)]
