@@ -9,7 +9,7 @@ is banded as strictly as the wanted probability of a collision allows at its flo
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.corpus import IDENTITY, identity, texts
@@ -37,7 +37,8 @@ def find_licenses(
     The row has ``doc_id``, ``license``, the exact ``containment`` (the share of the template's
     three-word shingles found), and the match's ``start_word`` and ``end_word``, end exclusive.
     Case and punctuation are ignored. Where matches overlap, the one with the most shingles found
-    less those missing wins; of a license's equal matches, the first. ``notices`` may have up to
+    less those missing wins, and a match that lost displaces no other. Each license is reported by
+    the best of its matches that are left; of equal ones, the first. ``notices`` may have up to
     ``MAX_TEMPLATE_CHARS`` characters, since their index is broadcast.
 
     Texts are searched in full. Null, empty and unlicensed texts give no row, repeated rows give
@@ -130,6 +131,10 @@ def _signed_windows(documents: DataFrame, templates: DataFrame, hashes: int) ->
 
 def _verified(retrieved: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
     """Compare each retrieved template's shingles, as text, with those around the window."""
+
+    def needed(column: str) -> Column:
+        return F.array_max(F.transform("wanted", lambda each: F.array_position(column, each)))
+
     reach, first = F.col("reach"), F.greatest(F.col("window_start") - F.col("reach"), F.lit(0))
     around = F.slice("nearby", first - F.col("nearby_start") + 1, _WINDOW + 2 * reach)
     candidates = retrieved.select(
@@ -137,46 +142,65 @@ def _verified(retrieved: DataFrame, templates: DataFrame, min_containment: float
     ).distinct()
 
     shingles = F.array_distinct(_shingles(F.col("words"))).alias("wanted")
-    places = F.array_remove(F.transform("wanted", lambda each: F.array_position("seen", each)), 0)
     found, size = F.size(F.array_intersect("wanted", "seen")), F.size("wanted")
     return (
         candidates.join(F.broadcast(templates.select("template", "license", shingles)), "template")
         .withColumn("around", F.split("around", " "))
         # A generator keeps the filter below from computing the shingles once more.
         .withColumn("seen", F.explode(F.array(_shingles(F.col("around")))))
+        .where(found / size >= min_containment)
+        # Reading back from a match's end keeps its start out of a similar notice just before it.
+        .withColumn("last", needed("seen"))
+        .withColumn("backwards", F.reverse(F.slice("seen", 1, F.col("last"))))
         .select(
             *_DOCUMENT,
             "license",
             (2 * found - size).alias("merit"),
             (found / size).alias("containment"),
-            (F.col("first") + F.array_min(places) - 1).alias("start_word"),
-            (F.col("first") + F.array_max(places) - 1 + _SHINGLE_WORDS).alias("end_word"),
+            (F.col("first") + F.col("last") - needed("backwards")).alias("start_word"),
+            (F.col("first") + F.col("last") - 1 + _SHINGLE_WORDS).alias("end_word"),
         )
-        .where(F.col("containment") >= min_containment)
     )
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:
-    def beaten(match: Column) -> Column:
-        return F.exists(
-            "matches",
-            lambda rival: (rival["demerit"] < match["demerit"])
-            & (rival["start_word"] < match["end_word"])
-            & (match["start_word"] < rival["end_word"]),
-        )
-
+    """Resolve overlaps among all matches, then keep each license's best surviving one."""
     details = ["start_word", "end_word", "containment", "license"]
-    best = F.min(F.struct((-F.col("merit")).alias("demerit"), *details)).alias("best")
+    match = F.struct((-F.col("merit")).alias("demerit"), *details)
     return (
-        matches.groupBy(*_DOCUMENT, "license")
-        .agg(best)
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_list("best").alias("matches"))
-        .select("doc_id", F.inline(F.filter("matches", lambda match: ~beaten(match))))
-        .select("doc_id", "license", "containment", "start_word", "end_word")
+        _in_passages(matches)
+        .groupBy(*_DOCUMENT, "passage")
+        .agg(F.collect_set(match).alias("matches"))
+        .select(*_DOCUMENT, F.explode(_survivors(F.col("matches"))).alias("match"))
+        .groupBy(*_DOCUMENT, "match.license")
+        .agg(F.min("match").alias("best"))
+        .select("doc_id", "license", "best.containment", "best.start_word", "best.end_word")
     )
 
 
+def _in_passages(matches: DataFrame) -> DataFrame:
+    """Number a document's chains of overlapping matches in ``passage``; only those compete."""
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start_word")
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = matches.withColumn("opens", F.col("start_word") >= reached)
+    return marked.withColumn("passage", F.count_if("opens").over(in_order))
+
+
+def _survivors(matches: Column) -> Column:
+    """Going from the best matches to the worst, keep those that overlap no better one kept."""
+
+    def overlap(one: Column, other: Column) -> Column:
+        return (one["start_word"] < other["end_word"]) & (other["start_word"] < one["end_word"])
+
+    def admit(kept: Column, demerit: Column) -> Column:
+        equals = F.filter(matches, lambda match: match["demerit"] == demerit)
+        free = F.filter(equals, lambda match: ~F.exists(kept, lambda rival: overlap(match, rival)))
+        return F.concat(kept, free)
+
+    demerits = F.array_sort(F.array_distinct(matches["demerit"]))
+    return F.aggregate(demerits, F.slice(matches, 1, 0), admit)
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
 

@@ -23,6 +23,17 @@ def test_every_notice_is_found_at_any_offset_and_beats_its_relatives(spark):
     assert_rows(found, [(doc_id, name, 1.0, n) for doc_id, (name, _, n) in enumerate(planted)])
 
 
+def test_notice_is_found_although_a_better_match_of_its_license_is_beaten(spark):
+    header, notice = NOTICES["LGPL"][1], NOTICES["GPL-3.0"][0]
+    texts, wanted = [], []
+    for gap in (0, 5, 100):
+        for parts in ({"LGPL": header, "GPL-3.0": notice}, {"GPL-3.0": notice, "LGPL": header}):
+            (first, opening), (second, closing) = parts.items()
+            wanted += [(len(texts), first, 1.0), (len(texts), second, 1.0)]
+            texts.append(f"{opening}. {prose(gap, gap)} {closing}.")
+    assert_rows(find_licenses(documents(spark, texts)).drop("start_word", "end_word"), wanted)
+
+
 def test_edited_notices_match_exactly_when_enough_is_contained(spark):
     draw, template = random.Random(0), prose("terms", 42).split()
     texts, wanted = [], []
