@@ -39,10 +39,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list each document's secrets, and tell the live ones from copied examples."""
+    """Count and list each document's secrets, and tell the live ones from copied examples.
+
+    A span of a base kind is its pattern's whole match, so an assignment begins at its name.
+    """
     found = find_secrets(read_corpus_table(spark, data_dir, "documents"))
     kinds = [kind.name for kind in BASE_KINDS]
 
+    def reported(span: Column, position: Column) -> Column:
+        added = ~span["kind"].isin(*kinds)
+        start = F.when(added, span["start"]).otherwise(span["match_start"])
+        order = (start.alias("start"), added.alias("added"), position.alias("position"))
+        return F.struct(*order, *(span[field].alias(field) for field in ("kind", "end", "verdict")))
+
     def having(field: str, *values: str) -> Column:
         return F.filter("spans", lambda span: span[field].isin(*values))
 
@@ -54,7 +63,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in fields)))
         return F.array_join(entries, ",")
 
-    return found.select(
+    return found.withColumn("spans", F.array_sort(F.transform("spans", reported))).select(
         "doc_id",
         *(counted("kind", kind) for kind in kinds),
         F.sha2(listed(having("kind", *kinds)), 256).alias("base_sha256"),

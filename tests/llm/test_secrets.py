@@ -22,9 +22,9 @@ BASE = {
 }
 
 
-def base_spans(text):
+def base_spans(text, whole_match=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, (pattern, group, least) in BASE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -45,7 +45,7 @@ def test_base_spans_equal_a_plain_search(spark):
 
 def test_plan_digests_the_base_spans(spark, corpus):
     def summary(doc_id, text):
-        spans = base_spans(text)
+        spans = base_spans(text, whole_match=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in BASE)
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -55,6 +55,24 @@ def test_plan_digests_the_base_spans(spark, corpus):
     assert_rows(scan.select(scan.columns[:5]), [summary(*row) for row in texts])
 
 
+def test_plan_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # Made-up credentials, each with its counts, its base spans and the spans added to them.
+    cases = [
+        (f'🙂 Token = "{OWN}"', (1, 0, 1), "assign:2:51,hex:11:51", ""),
+        ("my_apikey:AKIA" + "Q7" * 7, (1, 1, 0), "assign:3:28,access:10:28", ""),
+        ("secret=abcdefghijk passwd=abcdefghijkl", (1, 0, 0), "assign:19:38", ""),
+        ("db://me:token=Zq8vLp2xWm4k!@host", (1, 0, 0), "assign:8:26", ",url:8:27"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(spark, [case[0] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    wanted = [
+        (doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), base + added)
+        for doc_id, (_, counts, base, added) in enumerate(cases)
+    ]
+    scan = plans.secret_scan(spark, str(tmp_path))
+    assert_rows(scan.select(scan.columns[:6]), wanted)
+
+
 @pytest.fixture
 def owned(spark):
     rows = [(n, f"see {COPIED}", owner) for n, owner in enumerate(["a", "a", "b", "b", None])]
