@@ -12,6 +12,9 @@ from gaugeline.sinks.partitioned import PartitionedTable, file_uri
 
 TARGET_FILE_BYTES = 128 << 20
 FILES_PER_EXCHANGE = 50_000
+_TASKS_PER_CORE = 4
+# A task sorts the rows of its folders, which take several times their files' size in memory.
+_SHARED_TASK_BYTES = 32 << 20
 
 
 def compact(
@@ -31,7 +34,8 @@ def compact(
         after = table.settle()
         due = _small_files_in_company(table, target_bytes // 2).take(files_per_exchange)
         if due:
-            rewritten += _merge(table, list(_bundles(due, target_bytes)), after)
+            tasks = _TASKS_PER_CORE * table.spark.sparkContext.defaultParallelism
+            rewritten += _merge(table, list(_shares(due, target_bytes, tasks)), after)
         if len(due) < files_per_exchange:
             return rewritten
 
@@ -55,15 +59,33 @@ def _bundles(files: Sequence[Row], target_bytes: int) -> Iterator[list[Row]]:
         yield bundle
 
 
-def _merge(table: PartitionedTable, bundles: list[list[Row]], after: int) -> int:
-    """Have one task write one file for each bundle, and exchange the files."""
-    paths = [file.path for bundle in bundles for file in bundle]
-    tasks = [{"uri": file.uri, "_task": n} for n, bundle in enumerate(bundles) for file in bundle]
+def _shares(files: Sequence[Row], target_bytes: int, tasks: int) -> Iterator[list[Row]]:
+    """Deal whole bundles to tasks by size, so that a tiny folder does not cost a task of its own.
+
+    Successive bundles of one folder exceed the target together, and so never share a task.
+    """
+    even_share = sum(file.length for file in files) // tasks
+    most_bytes = min(even_share, target_bytes, _SHARED_TASK_BYTES)
+    share, size = [], 0
+    for bundle in _bundles(files, target_bytes):
+        length = sum(file.length for file in bundle)
+        if share and size + length > most_bytes:
+            yield share
+            share, size = [], 0
+        share += bundle
+        size += length
+    yield share
+
+
+def _merge(table: PartitionedTable, shares: list[list[Row]], after: int) -> int:
+    """Have one task write each share, as one file per folder, and exchange the files."""
+    paths = [file.path for share in shares for file in share]
+    tasks = [{"uri": file.uri, "_task": n} for n, share in enumerate(shares) for file in share]
     rows = table.read(paths)
     # An exchange has a bounded number of files, so their list may be broadcast.
     assigned = F.broadcast(table.spark.createDataFrame(pa.Table.from_pylist(tasks)))
     numbered = rows.select("*", file_uri()).join(assigned, "uri")
-    dealt = numbered.repartitionById(len(bundles), F.col("_task").cast("int"))
+    dealt = numbered.repartitionById(len(shares), F.col("_task").cast("int"))
     draft = table.stage(dealt.select(rows.columns))
 
     expected, written = rows.count(), table.read_staged(draft).count()

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from gaugeline.storage import Storage
+from gaugeline.storage import Storage, for_each_at_once
 
 
 class Batch(NamedTuple):
@@ -47,10 +47,13 @@ def deliver(storage: Storage, path: str, write: Callable[[], str], batch: Batch
 
 def move_contents(storage: Storage, source: str, target: str) -> None:
     """Merge a tree's visible files into another. Running it again completes it after a stop."""
-    for name in storage.names(source, "[^_.]*"):
+
+    def move(name: str) -> None:
         try:
             storage.rename(f"{source}/{name}", f"{target}/{name}")
         except FileExistsError:
             # File names are unique, so a file that is there was moved by another helper.
             if storage.is_folder(f"{source}/{name}"):
                 move_contents(storage, f"{source}/{name}", f"{target}/{name}")
+
+    for_each_at_once(move, storage.names(source, "[^_.]*"))

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.storage import Storage
 
+# One task reads a whole row group. At the default 128 MB, a few tasks would parse a whole poll.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20}
+
 
 class PollReplay:
     """Hands recorded messages to a streaming job one ``poll_no`` at a time.
@@ -26,7 +29,7 @@ class PollReplay:
         self._deliveries = 0
 
         by_poll = messages.withColumn("poll", F.col("poll_no")).write.partitionBy("poll")
-        by_poll.parquet(self._waiting_folder)
+        by_poll.options(**_SMALL_ROW_GROUPS).parquet(self._waiting_folder)
         names = self._storage.names(self._waiting_folder, "poll=*")
         polls = (int(name.removeprefix("poll=")) for name in names)
         self._waiting = deque(sorted(polls, reverse=newest_first))

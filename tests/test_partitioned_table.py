@@ -167,6 +167,42 @@ def test_compaction_fills_files_up_to_the_target_in_steps_of_bounded_size(rig):
     assert (table.read().count(), table.files().count()) == (9000, 1)
 
 
+def table_of_tiny_folders(rig, folders):
+    """Return a table with two files of one row in each folder, and its rows."""
+    rows = rig.spark.range(folders).selectExpr("string(id) AS name", "id")
+    table = PartitionedTable.create(rig.spark, rig.path("t"), rows.dtypes, ["name"])
+    for _ in range(2):
+        table.append(rows)
+    return table, rows_of(rows) * 2
+
+
+def test_compaction_starts_no_task_per_tiny_file_or_folder(rig):
+    context = rig.spark.sparkContext
+    folders, tracker = 10 * context.defaultParallelism, context.statusTracker()
+    table, rows = table_of_tiny_folders(rig, folders)
+    context.setLocalProperty("spark.jobGroup.id", table.path)
+    try:
+        assert compact(table) == len(rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(table.read(), rows)
+    assert table.files().count() == folders
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(table.path))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < folders
+
+
+@pytest.mark.parametrize("step", [12, 50])
+def test_stop_among_overlapping_file_operations_loses_and_doubles_nothing(rig, monkeypatch, step):
+    table, rows = table_of_tiny_folders(rig, 20)
+    stop_at(monkeypatch, step)
+    with pytest.raises(Stop):
+        compact(table)
+    assert_rows(table.read(), rows)
+    assert table.files().count() == 20
+
+
 def test_compaction_keeps_rows_that_arrive_meanwhile(rig, lake, flat, monkeypatch):
     exchange = lake.exchange
 

@@ -31,3 +31,18 @@ def test_polls_are_replayed_in_numeric_order(rig):
     replay, batches = PollReplay(log, rig.path("replay")), []
     replay.feed(start_noting(replay.stream(), rig.options(once=False), batches))
     assert batches == [["a"], ["b"], ["c", "d"]]
+
+
+def test_a_large_poll_from_one_file_is_shared_by_several_tasks(rig):
+    # Made-up payloads that hardly compress.
+    columns = ("1 AS poll_no", "sha2(string(id), 512) AS payload")
+    log = rig.spark.range(100_000, numPartitions=1).selectExpr(*columns)
+    replay, shares = PollReplay(log, rig.path("replay")), []
+
+    def note(rows, batch):
+        tasks = rows.groupBy(F.spark_partition_id()).count()
+        shares.extend(task["count"] for task in tasks.collect())
+
+    run = rig.options(once=False).with_defaults({"spark.sql.files.maxPartitionBytes": "2m"})
+    replay.feed(run.to_sink(replay.stream(), note))
+    assert sum(shares) == 100_000 and max(shares) < 40_000
